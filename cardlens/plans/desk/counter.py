@@ -1,0 +1,94 @@
+"""One question at a time, with its values as arguments."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardlens.functions.text import title_name
+from cardlens.operators.skew import balanced_join
+from cardlens.plans.desk.lookups import NAMES
+from cardlens.plans.measures import total_value
+from cardlens.plans.reports import totals
+
+
+def by_ssn(ssn: int) -> Column:
+    """Selects the customer with this number."""
+    return F.col("ssn") == ssn
+
+
+def by_name(first: str, middle: str, last: str) -> Column:
+    """Selects everyone with this full name, however it is cased."""
+    return (
+        (F.col("first_name") == title_name(F.lit(first)))
+        & (F.col("middle_name") == F.lower(F.lit(middle)))
+        & (F.col("last_name") == title_name(F.lit(last)))
+    )
+
+
+def _chosen(column: str, choice: str, contains: bool) -> Column:
+    return F.col(column).contains(choice) if contains else F.col(column) == choice
+
+
+@dataclass(frozen=True)
+class Counter:
+    """Single lookups in the curated tables.
+
+    The arguments become literal filters, so a stored table is pruned to the months asked for and
+    the rest of the filter reaches the scan.
+    """
+
+    transactions: DataFrame
+    customers: DataFrame
+    branches: DataFrame
+
+    def zip_month(self, zip_code: int, year: int, month: int) -> DataFrame:
+        """One month's transactions by the customers living in a ZIP code, newest first."""
+        found = self._transactions_of(F.col("cust_zip") == zip_code, "cust_zip")
+        return _newest_first(found.where(_in_month(year, month))).select(
+            "timed", "cust_zip", "transaction_type", "transaction_id", "transaction_value"
+        )
+
+    def type_totals(self, transaction_type: str, contains: bool = False) -> DataFrame:
+        """The count and total of one type, or of every type that ``contains`` the text."""
+        chosen = _chosen("transaction_type", transaction_type, contains)
+        return totals.per_type(self.transactions.where(chosen))
+
+    def state_totals(self, state: str, contains: bool = False) -> DataFrame:
+        """The count and total at the branches of one state, or of each that ``contains`` the text."""
+        chosen = self.branches.where(_chosen("branch_state", state, contains))
+        return totals.per_branch_state(self.transactions, chosen)
+
+    def account(self, who: Column) -> DataFrame:
+        """The names of the selected customers with the branch and card of each transaction."""
+        return self._transactions_of(who, *NAMES).select(
+            F.col("cust_ssn").alias("ssn"), *NAMES, "branch_code", "cust_cc_no"
+        )
+
+    def bill(self, card: str, year: int, month: int) -> DataFrame:
+        """A card's total for one month; no row if it was not used."""
+        billed = self.transactions.where((F.col("cust_cc_no") == card) & _in_month(year, month))
+        return billed.groupBy("cust_cc_no", "month_key").agg(total_value().alias("bill_total"))
+
+    def history(self, who: Column, start: date, end: date) -> DataFrame:
+        """The selected customers' transactions between two dates, inclusive, newest first."""
+        first, last = (day.isoformat().replace("-", "") for day in (start, end))
+        found = self._transactions_of(who, *NAMES).where(
+            F.col("month_key").between(first[:6], last[:6]) & F.col("timed").between(first, last)
+        )
+        return _newest_first(found).select(
+            "timed", "cust_ssn", *NAMES, "transaction_type", "transaction_value", "transaction_id"
+        )
+
+    def _transactions_of(self, who: Column, *details: str) -> DataFrame:
+        people = self.customers.where(who).select(F.col("ssn").alias("cust_ssn"), *details)
+        return balanced_join(self.transactions, people, ["cust_ssn"])
+
+
+def _in_month(year: int, month: int) -> Column:
+    return F.col("month_key") == f"{year:04d}{month:02d}"
+
+
+def _newest_first(found: DataFrame) -> DataFrame:
+    return found.orderBy(F.desc("timed"), "transaction_id")
