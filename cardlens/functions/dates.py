@@ -6,6 +6,7 @@ Keys have four-digit years, so they sort and compare like the dates they stand f
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ISO_COMPLETE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 _ISO_WITHOUT_SEPARATORS = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 
@@ -83,7 +84,8 @@ def parse_instant(text: Column) -> Column:
     iso = F.when(iso.rlike(_ISO_INSTANT), F.translate(iso, " ,", "T."))
     with_time = F.regexp_replace(iso, r"\A.{10}\z", "$0T00:00")
     with_seconds = F.regexp_replace(with_time, r"T\d\d:\d\d(?!:)", "$0:00")
-    return F.regexp_replace(with_seconds, r"T[0-9:.]++\z", "$0Z").try_cast("timestamp")
+    with_offset = F.regexp_replace(with_seconds, r"T[0-9:.]++\z", "$0Z")
+    return F.when(text.rlike(_ISO_COMPLETE), text).otherwise(with_offset).try_cast("timestamp")
 
 
 def utc_date(instant: Column) -> Column:

@@ -9,7 +9,7 @@ long chain needs a logarithmic number of passes. No neighbour list is ever gathe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.sizing import Measured, measure
+from cardlens.operators.sizing import Measured, measure, write_out
 from cardlens.operators.skew import balanced_join
 
 
@@ -29,13 +29,14 @@ def link_to_lowest(members: DataFrame, node: str) -> DataFrame:
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``: the id of one member, the same for all nodes that ``edges`` connect."""
+    """Give each unique node a ``component``: one member's id, shared by all that edges connect."""
     passes = []
     remaining = _simple_edges(edges)
     while remaining.rows:
         leaders = _choose_leaders(remaining.frame, len(passes))
         passes.append(leaders)
-        remaining = _simple_edges(_follow(_follow(remaining.frame, "a", leaders), "b", leaders))
+        half_moved = _follow(remaining.frame, "a", leaders, probe=remaining)
+        remaining = _simple_edges(_follow(half_moved, "b", leaders, probe=remaining))
 
     labelled = nodes.withColumn("component", F.col(node))
     if not passes:
@@ -43,14 +44,15 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     # Later passes are smaller, so resolving them first touches each pass's rows only once.
     resolved = passes.pop()
     while passes:
-        resolved = measure(_follow(passes.pop().frame, "leader", resolved))
-    return _follow(labelled, "component", resolved)
+        earlier = passes.pop()
+        resolved = measure(_follow(earlier.frame, "leader", resolved, probe=earlier))
+    return _follow(labelled, "component", resolved, probe=False)
 
 
 def _simple_edges(edges: DataFrame) -> Measured:
     proper = edges.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return measure(ordered.distinct())
+    return measure(ordered.distinct(), write_out)
 
 
 def _rank(node: str, pass_no: int) -> Column:
@@ -69,8 +71,8 @@ def _choose_leaders(edges: DataFrame, pass_no: int) -> Measured:
     return measure(best.select("member", leader.alias("leader")))
 
 
-def _follow(frame: DataFrame, column: str, leaders: Measured) -> DataFrame:
+def _follow(frame: DataFrame, column: str, leaders: Measured, probe: Measured | bool) -> DataFrame:
     """Replace the ids in ``column`` by their leaders, where they have one."""
     lookup = leaders.select(F.col("member").alias(column), F.col("leader").alias("_leader"))
-    joined = balanced_join(frame, lookup, [column], "left")
+    joined = balanced_join(frame, lookup, [column], "left", probe)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -1,12 +1,13 @@
 """Checkpoints, and the size checks that decide between a direct plan and a split one."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from cardlens.session import shared_folder
+from cardlens.session import new_scratch_path, shared_folder
 
 HOT_KEY_ROWS_SETTING = "spark.cardlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -27,6 +28,10 @@ class Measured:
         """Rename or leave out columns, which cannot make the frame larger."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def where(self, condition: Column) -> "Measured":
+        """Leave out rows, which cannot make the frame larger."""
+        return replace(self, frame=self.frame.where(condition))
+
     def distinct(self) -> "Measured":
         """Leave out repeated rows, which cannot make the frame larger."""
         return replace(self, frame=self.frame.distinct())
@@ -43,15 +48,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Checkpoint the frame, counting its rows and bytes in the same pass."""
-    seen = Observation()
+def write_out(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, for frames that feed a loop.
+
+    A checkpoint keeps Spark's size estimate, which every further join multiplies, until after some
+    passes planning drowns in the digits. A table starts again from its true size.
+    """
+    path = new_scratch_path(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Compute the frame once into the shared folder, and count its rows and bytes."""
+    stored = store(frame)
     row_bytes = sum((_field_bytes(field) for field in frame.schema), F.lit(8))
-    stored = checkpoint(
-        frame.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    )
-    size = seen.get
-    return Measured(stored, size["rows"], size["bytes"] or 0)
+    rows, plain_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+    return Measured(stored, rows, plain_bytes or 0)
 
 
 def _field_bytes(field: StructField) -> Column | int:

@@ -44,12 +44,16 @@ def balanced_join(
     lookup: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "inner",
+    probe: DataFrame | Measured | bool = True,
 ) -> DataFrame:
     """Join ``facts`` to a smaller ``lookup`` on equally named keys, however skewed the facts are.
 
     The lookup is broadcast if its size allows. If Spark's estimate does not show that, the lookup
     is checkpointed and measured. One that is really too large is joined by shuffle, with the rows
     of a hot key spread over many tasks and only its partners on the other side copied to each.
+
+    Hot keys are found by sampling the facts. If those are costly to compute, ``probe`` can name a
+    cheaper frame with the same keys, or be ``False`` where no key can have many facts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
@@ -60,7 +64,7 @@ def balanced_join(
     left, right = frame_of(facts), frame_of(lookup)
     if fits:
         return left.join(F.broadcast(right), list(keys), how)
-    hot_on_left = hot_key_test(facts, keys)
+    hot_on_left = None if probe is False else hot_key_test(facts if probe is True else probe, keys)
     hot_on_right = hot_key_test(lookup, keys) if how == "inner" else None
     if hot_on_left is None and hot_on_right is None:
         return left.join(right, list(keys), how)
@@ -81,14 +85,17 @@ def _salted(frame: DataFrame, split: Column, copied: Column) -> DataFrame:
     # The input partition spreads even exact copies and, unlike a random number, is the same when
     # a lost task is run again.
     first = F.when(split, F.spark_partition_id() % salts).otherwise(0)
-    last = F.when(copied, salts - 1).otherwise(F.col("_salt"))
-    return frame.withColumn("_salt", first).withColumn("_salt", F.explode(F.sequence("_salt", last)))
+    every = F.sequence("_salt", F.when(copied, salts - 1).otherwise(F.col("_salt")))
+    return frame.withColumn("_salt", first).withColumn("_salt", F.explode(every))
 
 
-def flag_known(facts: DataFrame, known: DataFrame, name: str) -> DataFrame:
+def flag_known(
+    facts: DataFrame, known: DataFrame, name: str, probe: DataFrame | Measured | bool = True
+) -> DataFrame:
     """Add a flag telling whether ``known`` has the row's values in its columns.
 
     Nulls are never known, and repeats in ``known`` never multiply rows.
     """
     flags = known.distinct().withColumn(name, F.lit(True))
-    return balanced_join(facts, flags, known.columns, "left").withColumn(name, F.isnotnull(name))
+    flagged = balanced_join(facts, flags, known.columns, "left", probe)
+    return flagged.withColumn(name, F.isnotnull(name))

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.operators.components import link_to_lowest
 from cardlens.operators.sizing import checkpoint, measure
 from cardlens.operators.skew import balanced_join
 from cardlens.session import shuffle_tasks
@@ -56,7 +55,16 @@ def link_similar(
     entries = entries.select(
         F.col(node).alias("node"), F.col(text).alias("text"), F.struct(*block).alias("block")
     )
-    thirds = _thirds(entries)
+    # Equal entries are linked directly, and only one of them is compared with other spellings.
+    spellings = checkpoint(
+        entries.groupBy("block", "text").agg(
+            F.min("node").alias("node"), (F.min("node") < F.max("node")).alias("is_repeated")
+        )
+    )
+    repeated = spellings.where("is_repeated").select("block", "text", F.col("node").alias("a"))
+    equal = balanced_join(entries, repeated, ["block", "text"]).select("a", "node").toDF("a", "b")
+
+    thirds = _thirds(spellings.drop("is_repeated"))
     shared = (
         thirds.groupBy("third")
         .agg(F.count("*").alias("sharers"), (F.min("node") < F.max("node")).alias("is_shared"))
@@ -64,7 +72,7 @@ def link_similar(
         .select("third", (F.col("sharers") > direct_limit).alias("is_popular"))
     )
     candidates = checkpoint(balanced_join(thirds, measure(shared), ["third"]))
-    edges = _link_by_distance(candidates.where(~F.col("is_popular")))
+    edges = equal.unionByName(_link_by_distance(candidates.where(~F.col("is_popular"))))
     popular = candidates.where("is_popular").select("node", "text", "block")
     return edges if popular.isEmpty() else edges.unionByName(_link_by_patterns(popular))
 
@@ -124,6 +132,8 @@ def _link_by_patterns(entries: DataFrame) -> DataFrame:
         .withColumn("second", F.explode(F.sequence(first + first % 2, last_slot)))
         .select("node", "block", pattern.alias("pattern"))
     )
-    # Only a 128-bit digest of block and pattern is shuffled.
-    digest = [F.xxhash64(F.lit(half), "block", "pattern").alias(f"half{half}") for half in (1, 2)]
-    return link_to_lowest(patterns.select("node", *digest), "node")
+    # Only a 128-bit digest of block and pattern is shuffled. The texts are distinct, so the square
+    # of the alphabet bounds how many fit one pattern.
+    digest = [F.xxhash64(F.lit(half), "block", "pattern").alias(half) for half in ("high", "low")]
+    lowest = F.min("node").over(Window.partitionBy("high", "low"))
+    return patterns.select("node", *digest).select(lowest.alias("a"), F.col("node").alias("b"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.text import title_name
+from cardlens.operators.profile import stack_named
 from cardlens.operators.skew import balanced_join
 from cardlens.plans.desk.lookups import NAMES
 from cardlens.plans.measures import total_value
@@ -43,6 +44,16 @@ class Counter:
     customers: DataFrame
     branches: DataFrame
 
+    def choices(self) -> DataFrame:
+        """What can be chosen for totals: each type, and each state whose branches have business."""
+        used = self.transactions.select("branch_code").distinct()
+        menus = {
+            "transaction_type": self.transactions,
+            "branch_state": self.branches.join(used, "branch_code", "left_semi"),
+        }
+        values = {name: rows.select(F.col(name).alias("choice")) for name, rows in menus.items()}
+        return stack_named(values, "menu_name").dropna().distinct()
+
     def zip_month(self, zip_code: int, year: int, month: int) -> DataFrame:
         """One month's transactions by the customers living in a ZIP code, newest first."""
         found = self._transactions_of(F.col("cust_zip") == zip_code, "cust_zip")
@@ -56,7 +67,7 @@ class Counter:
         return totals.per_type(self.transactions.where(chosen))
 
     def state_totals(self, state: str, contains: bool = False) -> DataFrame:
-        """The count and total at the branches of one state, or of each that ``contains`` the text."""
+        """The count and total at one state's branches, or for each that ``contains`` the text."""
         chosen = self.branches.where(_chosen("branch_state", state, contains))
         return totals.per_branch_state(self.transactions, chosen)
 

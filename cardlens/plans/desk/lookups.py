@@ -10,54 +10,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.ordered import dense_rank, ordered_groups
-from cardlens.operators.sizing import measure
+from cardlens.operators.sizing import Measured, measure
 from cardlens.operators.skew import balanced_join
-from cardlens.plans.desk.requests import is_kind
+from cardlens.plans.desk.requests import NAME_KINDS, is_kind
 from cardlens.plans.measures import total_value
 
 NAMES = ("first_name", "middle_name", "last_name")
 
-# The customer columns by which each kind of request names the people that it is about.
-IDENTIFIED_BY = {
-    "zip_month": ("cust_zip",),
-    "account_ssn": ("ssn",),
-    "history_ssn": ("ssn",),
-    "account_name": NAMES,
-    "history_name": NAMES,
-}
 
-
-def people_asked_about(
-    questions: DataFrame, customers: DataFrame, kinds: Sequence[str], carry: Sequence[str] = ()
+def _people_asked_about(
+    questions: DataFrame, customers: DataFrame, kind: str, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per question and matching customer row. The kinds must name people alike."""
-    (keys,) = {IDENTIFIED_BY[kind] for kind in kinds}
-    asked = questions.where(is_kind(*kinds)).select("request_id", *keys, *carry)
-    people = balanced_join(customers.select("ssn", *NAMES, "cust_zip"), asked, keys)
+    """One row per question of the kind and customer row that has its number or full name."""
+    keys = NAMES if kind in NAME_KINDS else ["ssn"]
+    asked = questions.where(is_kind(kind)).select("request_id", *keys, *carry)
+    people = balanced_join(customers.select("ssn", *NAMES), asked, keys)
     return people.withColumnRenamed("ssn", "cust_ssn")
 
 
-def _newest_first(found: DataFrame) -> DataFrame:
-    """Put ``place`` after ``request_id``. Copies of a transaction share their place."""
-    groups = ordered_groups(measure(found), ["request_id"], [F.desc("timed"), "transaction_id"])
-    placed = groups.add(place=dense_rank("timed", "transaction_id")).rows()
-    return placed.select("request_id", "place", *found.columns[1:])
+def _with_place(found: Measured, answer: Sequence[str]) -> DataFrame:
+    """Number each answer's transactions, newest first. Copies of one share their ``place``."""
+    groups = ordered_groups(found, answer, [F.desc("timed"), "transaction_id"])
+    return groups.add(place=dense_rank("timed", "transaction_id")).rows()
 
 
 def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each ``zip_month`` question, that month's transactions by the ZIP's customers."""
-    keys = ["cust_ssn", "month_key"]
+    """For each ``zip_month`` question, that month's transactions by the ZIP's customers.
+
+    Each ZIP and month is listed and ordered once, however many questions ask for it.
+    """
+    keys = ["cust_zip", "month_key"]
     shown = ["transaction_type", "transaction_id", "transaction_value"]
-    people = people_asked_about(questions, customers, ["zip_month"], ["month_key"]).drop(*NAMES)
-    found = balanced_join(transactions.select(*keys, "timed", *shown), people, keys)
-    return _newest_first(found.select("request_id", "timed", "cust_zip", *shown))
+    asked = questions.where(is_kind("zip_month")).select("request_id", *keys)
+    homes = customers.select(F.col("ssn").alias("cust_ssn"), "cust_zip")
+    residents = balanced_join(homes, asked.select("cust_zip").distinct(), ["cust_zip"], "left_semi")
+    purchases = transactions.select("cust_ssn", "month_key", "timed", *shown)
+    located = balanced_join(purchases, residents, ["cust_ssn"])
+    found = measure(balanced_join(located, asked.select(keys).distinct(), keys, "left_semi"))
+    answers = balanced_join(_with_place(found, keys), asked, keys, probe=found)
+    return answers.select("request_id", "place", "timed", "cust_zip", *shown)
 
 
 def accounts(
     questions: DataFrame, transactions: DataFrame, customers: DataFrame, kind: str
 ) -> DataFrame:
     """For each account question of the kind, the customer's branch and card per transaction."""
-    people = people_asked_about(questions, customers, [kind]).drop("cust_zip")
+    people = _people_asked_about(questions, customers, kind)
     used = transactions.select("cust_ssn", "branch_code", "cust_cc_no")
     return balanced_join(used, people, ["cust_ssn"]).select(
         "request_id", F.col("cust_ssn").alias("ssn"), *NAMES, "branch_code", "cust_cc_no"
@@ -69,11 +67,14 @@ def histories(
 ) -> DataFrame:
     """For each history question of the kind, the transactions between its two dates, inclusive."""
     shown = ["transaction_type", "transaction_value", "transaction_id"]
-    people = people_asked_about(questions, customers, [kind], ["first_day", "last_day"])
-    found = balanced_join(
-        transactions.select("cust_ssn", "timed", *shown), people.drop("cust_zip"), ["cust_ssn"]
-    ).where(F.col("timed").between(F.col("first_day"), F.col("last_day")))
-    return _newest_first(found.select("request_id", "timed", "cust_ssn", *NAMES, *shown))
+    people = _people_asked_about(questions, customers, kind, ["first_day", "last_day"])
+    found = measure(
+        balanced_join(transactions.select("cust_ssn", "timed", *shown), people, ["cust_ssn"])
+        .where(F.col("timed").between(F.col("first_day"), F.col("last_day")))
+        .drop("first_day", "last_day")
+    )
+    answers = _with_place(found, ["request_id"])
+    return answers.select("request_id", "place", "timed", "cust_ssn", *NAMES, *shown)
 
 
 def bills(questions: DataFrame, transactions: DataFrame) -> DataFrame:

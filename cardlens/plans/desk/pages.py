@@ -1,14 +1,14 @@
 """Answers cut to the page that the desk shows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.profile import stack
-from cardlens.operators.sizing import Measured, checkpoint, measure
+from cardlens.operators.ordered import ordered_groups, row_number
+from cardlens.operators.sizing import Measured, measure
 from cardlens.operators.skew import balanced_join
 from cardlens.operators.top import top_per_group
-from cardlens.plans.desk import lookups
-from cardlens.plans.desk.requests import HISTORY_KINDS, interpret, is_kind
+from cardlens.plans.desk.lookups import NAMES, bills
+from cardlens.plans.desk.requests import HISTORY_KINDS, NAME_KINDS, SSN_KINDS, interpret, is_kind
 from cardlens.plans.loading.cleaning import TRANSACTION_COLUMNS
 from cardlens.session import run_together
 from cardlens.sources.warehouse import Warehouse
@@ -17,6 +17,7 @@ PAGE_ROWS = 1000
 
 # Stand-ins that sort below and above every real day key.
 _UNDATED, _END_OF_TIME = "", "99999999"
+_PERSON = (*NAMES, "cust_zip")
 
 
 def _newest_first(*tie_breakers: str) -> list[Column]:
@@ -34,107 +35,128 @@ def latest_pages(transactions: DataFrame, page_rows: int = PAGE_ROWS) -> DataFra
     return lines.join(sizes, "cust_ssn").select("cust_ssn", "line_no", *shown, "found_rows", is_cut)
 
 
-def answer_batch(warehouse: Warehouse, requests: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
+def answer_batch(
+    warehouse: Warehouse, requests: DataFrame, page_rows: int = PAGE_ROWS
+) -> DataFrame:
     """Answer a table of requests of every kind from the stored customers and transactions.
 
     Writes ``refused_requests``, ``bill_answers``, one page per request to ``transaction_answers``
     and, last, ``request_outcomes``, which is returned: whether each request was ``refused``, had
     ``no_match`` or was ``answered``, with the number of rows found and shown.
+
+    Complete answers are never built, since one account can hold much of the table. Each *subject*
+    (a customer number, full name or ZIP code) has its transactions numbered once, newest first. An
+    answer is then a run of consecutive numbers, which daily counts locate.
     """
     transactions, customers = warehouse["transactions"].read(), warehouse["customers"].read()
-    judged = checkpoint(interpret(requests))
+    judged = measure(_with_subject_and_period(interpret(requests)))
     questions = judged.where(F.isnull("reason"))
-    refused = judged.where(F.isnotnull("reason")).select("request_id", "request_kind", "reason")
 
     def write_pages() -> DataFrame:
-        sizes, pages = _answer_pages(questions, transactions, customers, page_rows)
-        warehouse["transaction_answers"].replace(pages)
-        return sizes
-
-    def write_others() -> None:
-        bills = lookups.bills(questions, transactions)
-        warehouse.replace_all(refused_requests=refused, bill_answers=bills)
+        asked = questions.where(F.isnotnull("subject"))
+        rows = _rows_of_subjects(asked.frame, transactions, customers)
+        runs = _answer_runs(asked, rows)
+        warehouse["transaction_answers"].replace(_pages(runs, rows, page_rows))
+        return runs.frame.select("request_id", "found_rows")
+
+    def write_others() -> DataFrame:
+        refused = judged.frame.where(F.isnotnull("reason"))
+        warehouse.replace_all(
+            refused_requests=refused.select("request_id", "request_kind", "reason"),
+            bill_answers=bills(questions.frame, transactions),
+        )
+        return warehouse["bill_answers"].read().select("request_id", F.lit(1).alias("found_rows"))
 
-    sizes, _ = run_together(warehouse.spark, write_pages, write_others)
-    billed = warehouse["bill_answers"].read().select("request_id", F.lit(1).alias("found_rows"))
-    outcomes = _outcomes(judged, sizes.unionByName(billed), page_rows)
+    listed, billed = run_together(warehouse.spark, write_pages, write_others)
+    outcomes = _outcomes(judged.frame, listed.unionByName(billed), page_rows)
     return warehouse["request_outcomes"].replace(outcomes).read()
 
 
-def _answer_pages(
-    questions: DataFrame, transactions: DataFrame, customers: DataFrame, page_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The size of each question's complete answer, and its first page.
-
-    Complete answers are never listed, since one account can hold much of the table. Their sizes
-    come from counts per customer and day, which also show the few newest days that fill the page.
-    """
-    people = measure(_people_and_periods(questions, customers))
-    own = balanced_join(
-        transactions.select(*TRANSACTION_COLUMNS).withColumn(
-            "day", F.coalesce("timed", F.lit(_UNDATED))
-        ),
-        people.select("cust_ssn").distinct(),
-        ["cust_ssn"],
-        "left_semi",
-    )
-    customer_day = ["cust_ssn", "day"]
-    days = measure(
-        balanced_join(own.groupBy(customer_day).count(), people, ["cust_ssn"])
-        .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
-        .drop("first_day", "last_day")
-    )
-    reach = _page_reach(days.frame, page_rows)
-    shown_days = (
-        balanced_join(days, reach.select("request_id", "oldest_shown"), ["request_id"])
-        .where(F.col("day") >= F.col("oldest_shown"))
-        .drop("count", "oldest_shown")
-    )
-    details = ["branch_code", "cust_cc_no", "cust_ssn"]
-    person = [*lookups.NAMES, "cust_zip"]
-    day_pages = top_per_group(own, customer_day, _newest_first(*details), page_rows).drop("place")
-    candidates = balanced_join(day_pages, shown_days, customer_day)
-    pages = top_per_group(
-        candidates, ["request_id"], _newest_first(*details, *person), page_rows, "line_no"
-    )
-    return (
-        reach.frame.select("request_id", "found_rows"),
-        pages.select("request_id", "line_no", *TRANSACTION_COLUMNS, *person),
-    )
+def _subjects() -> dict[tuple[str, ...], Column]:
+    """For each group of kinds, the text by which a question or customer row names its subject."""
+    full_name = F.when(F.concat(*NAMES).isNotNull(), F.to_json(F.array(*NAMES)))
+    return {
+        SSN_KINDS: F.concat(F.lit("ssn "), F.col("ssn").cast("string")),
+        NAME_KINDS: full_name,
+        ("zip_month",): F.concat(F.lit("zip "), F.col("cust_zip").cast("string")),
+    }
 
 
-def _people_and_periods(questions: DataFrame, customers: DataFrame) -> DataFrame:
-    """All questions but bills in one form: a customer row and an inclusive range of day keys."""
+def _with_subject_and_period(requests: DataFrame) -> DataFrame:
+    """Put all requests but bills in one form: a subject and an inclusive range of day keys."""
 
-    def bound(history: str, day_of_month: str, unbounded: str) -> Column:
+    def bound(typed: str, day_of_month: str, unbounded: str) -> Column:
         return (
-            F.when(is_kind(*HISTORY_KINDS), F.col(history))
+            F.when(is_kind(*HISTORY_KINDS), F.col(typed))
             .when(is_kind("zip_month"), F.concat("month_key", F.lit(day_of_month)))
             .otherwise(unbounded)
         )
 
-    periods = {
-        "first_day": bound("first_day", "01", _UNDATED),
-        "last_day": bound("last_day", "31", _END_OF_TIME),
-    }
-    bounded = questions.withColumns(periods)
-    return stack(
-        lookups.people_asked_about(bounded, customers, kinds, list(periods))
-        for kinds in (["zip_month"], ["account_ssn", "history_ssn"], ["account_name", "history_name"])
+    subjects = [F.when(is_kind(*kinds), subject) for kinds, subject in _subjects().items()]
+    return requests.select(
+        *("request_id", "request_kind", "reason", "cust_cc_no", "month_key"),
+        F.coalesce(*subjects).alias("subject"),
+        bound("first_day", "01", _UNDATED).alias("first_day"),
+        bound("last_day", "31", _END_OF_TIME).alias("last_day"),
     )
 
 
-def _page_reach(days: DataFrame, page_rows: int) -> Measured:
-    """Per request: ``found_rows``, and ``oldest_shown``, the day on which its page fills up."""
-    daily = days.groupBy("request_id", "day").agg(F.sum("count").alias("rows"))
-    so_far = F.sum("rows").over(Window.partitionBy("request_id").orderBy(F.desc("day")))
+def _day() -> Column:
+    return F.coalesce("timed", F.lit(_UNDATED))
+
+
+def _rows_of_subjects(asked: DataFrame, transactions: DataFrame, customers: DataFrame) -> Measured:
+    """The transactions of each subject asked about, within the span of the questions on it."""
+    spans = asked.groupBy("subject").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    )
+    subject = F.explode(F.array(*_subjects().values())).alias("subject")
+    named = customers.select(F.col("ssn").alias("cust_ssn"), *_PERSON, subject)
+    people = balanced_join(named, spans, ["subject"])
+    return measure(
+        balanced_join(transactions.select(*TRANSACTION_COLUMNS), people, ["cust_ssn"])
+        .where(_day().between(F.col("first_day"), F.col("last_day")))
+        .drop("first_day", "last_day")
+    )
+
+
+def _answer_runs(asked: Measured, rows: Measured) -> Measured:
+    """Per question with an answer: ``found_rows``, and the subject's newer rows ``skipped``."""
+    daily = rows.frame.groupBy("subject", _day().alias("day")).count()
+    periods = asked.select("request_id", "subject", "first_day", "last_day")
+    is_newer = F.col("day") > F.col("last_day")
     return measure(
-        daily.withColumn("is_shown", so_far - F.col("rows") < page_rows)
-        .groupBy("request_id")
+        balanced_join(daily, periods, ["subject"], probe=False)
+        .where(F.col("day") >= F.col("first_day"))
+        .groupBy("request_id", "subject")
         .agg(
-            F.sum("rows").alias("found_rows"),
-            F.min(F.when(F.col("is_shown"), F.col("day"))).alias("oldest_shown"),
+            F.sum(F.when(is_newer, F.col("count")).otherwise(0)).alias("skipped"),
+            F.sum(F.when(~is_newer, F.col("count"))).alias("found_rows"),
+        )
+        .where(F.col("found_rows") > 0)
+    )
+
+
+def _pages(runs: Measured, rows: Measured, page_rows: int) -> DataFrame:
+    """The first page of each run. It lies within two page-sized blocks of its subject's rows."""
+    order = _newest_first("branch_code", "cust_cc_no", "cust_ssn", *_PERSON)
+    numbered = ordered_groups(rows, ["subject"], order).add(number=row_number()).rows()
+
+    def block_of(number: Column) -> Column:
+        return F.floor((number - 1) / page_rows)
+
+    skipped, shown_rows = F.col("skipped"), F.least("found_rows", F.lit(page_rows))
+    blocks = F.sequence(block_of(skipped + 1), block_of(skipped + shown_rows))
+    return (
+        balanced_join(
+            numbered.withColumn("block", block_of(F.col("number"))),
+            runs.frame.withColumn("block", F.explode(blocks)),
+            ["subject", "block"],
+            probe=False,
         )
+        .withColumn("line_no", F.col("number") - skipped)
+        .where(F.col("line_no").between(1, shown_rows))
+        .select("request_id", "line_no", *TRANSACTION_COLUMNS, *_PERSON)
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.plans.dataset import Dataset
 from cardlens.plans.desk import lookups, pages, requests, views
+from cardlens.plans.desk.counter import Counter
 
 WINTER_HEALTHCARE = {"type": "Healthcare", "start": date(2023, 11, 15), "end": date(2024, 3, 15)}
 
@@ -68,6 +69,12 @@ def answer_request_batch(
     return pages.answer_batch(warehouse, data.raw("desk_requests"))
 
 
+def desk_menu_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction types and branch states whose totals the desk can ask for."""
+    data = Dataset(spark, data_dir)
+    return Counter(data.transactions, data.customers, data.branches).choices()
+
+
 def latest_transactions_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of newest transactions that the desk opens with for each customer."""
     return pages.latest_pages(Dataset(spark, data_dir).transactions)

@@ -8,7 +8,9 @@ from cardlens.functions.validators import is_digits
 from cardlens.operators.skew import balanced_join, flag_known
 
 HISTORY_KINDS = ("history_ssn", "history_name")
-KINDS = ("zip_month", "bill", "account_ssn", "account_name", *HISTORY_KINDS)
+SSN_KINDS = ("account_ssn", "history_ssn")
+NAME_KINDS = ("account_name", "history_name")
+KINDS = ("zip_month", "bill", *SSN_KINDS, *NAME_KINDS)
 
 # For each field of digits: the kinds that need it, and its fewest and most digits.
 _DIGIT_FIELDS = {

@@ -12,7 +12,7 @@ WITH pairs AS (
 )
 SELECT request_id, request_kind,
        CASE WHEN needed IS NULL THEN 'unknown_kind'
-            WHEN len([1 FOR text IN needed IF text IS NULL OR NOT regexp_full_match(text, '\d+')]) > 0
+            WHEN len([1 FOR text IN needed IF regexp_full_match(text, '\d+') IS NOT TRUE]) > 0
                 THEN 'not_digits'
             WHEN request_kind IN ('zip_month', 'bill') AND (
                 length(needed[1]) > if(request_kind = 'bill', 16, 5)

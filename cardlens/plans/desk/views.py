@@ -27,7 +27,7 @@ GROUP BY timed, cust_state
 
 
 def register_views(transactions: DataFrame, customers: DataFrame) -> None:
-    """Offer ``cust_table``, ``credit_table`` and ``credit_table_date``, where ``timed`` is a date."""
+    """Offer ``cust_table``, ``credit_table`` and ``credit_table_date`` (``timed`` as a date)."""
     customers.createOrReplaceTempView("cust_table")
     transactions.createOrReplaceTempView("credit_table")
     with_dates = transactions.withColumn("timed", parse_day_key(F.col("timed")))

@@ -4,7 +4,9 @@ Per customer and field the latest edit wins, whenever it arrived. The edits are
 per customer before they meet the table, so a much edited account joins like any other.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.sizing import checkpoint
@@ -65,6 +67,18 @@ def notes_with_widths(table: Table) -> dict:
     return notes if "widths" in notes else {**notes, "widths": rules.field_widths(table.read())}
 
 
+def single_edit(spark: SparkSession, ssn: int, field_name: str, new_value: str) -> DataFrame:
+    """A batch of one edit that is made now."""
+    now = F.lit(datetime.now(timezone.utc))
+    return spark.range(1, numPartitions=1).select(
+        F.unix_micros(now).alias("edit_id"),
+        F.lit(ssn).cast("bigint").alias("ssn"),
+        F.lit(field_name).alias("field_name"),
+        F.lit(new_value).alias("new_value"),
+        now.alias("edited_at"),
+    )
+
+
 def edit_customers(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     """Apply a batch of edits to the stored ``customers`` and list the rest in ``refused_edits``.
 

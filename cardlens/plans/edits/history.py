@@ -31,7 +31,7 @@ def audit_trail(customers: DataFrame, accepted: DataFrame) -> DataFrame:
     loaded = customers.groupBy("ssn").agg(F.array(*smallest).alias("loaded"))
     position = F.array_position(F.lit(list(EDITABLE_FIELDS)), F.col("field_name")).cast("int")
     old_value = F.coalesce("earlier", F.element_at("loaded", position))
-    return balanced_join(trail, loaded, ["ssn"]).select(
+    return balanced_join(trail, loaded, ["ssn"], probe=edits).select(
         "edit_id",
         "ssn",
         "field_name",

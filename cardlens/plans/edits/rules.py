@@ -42,10 +42,11 @@ def judge(edits: DataFrame, customers: DataFrame, widths: Mapping[str, int]) ->
     width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[field]
     reason = reason.when(F.length("normalized") > width, "too_long")
 
-    # A resent edit repeats its whole row.
-    once = edits.select("edit_id", "ssn", "field_name", "edited_at", "new_value").distinct()
+    typed = edits.select("edit_id", "ssn", "field_name", "edited_at", "new_value")
+    # A resent edit repeats its whole row, so distinct rows are distinct edits.
     return (
-        flag_known(once, customers.select("ssn"), "is_customer")
+        flag_known(typed, customers.select("ssn"), "is_customer")
+        .distinct()
         .withColumn("normalized", _normalized(field, value))
         .withColumn("reason", reason)
         .withColumn("stored_value", F.when(F.isnull("reason"), F.col("normalized")))

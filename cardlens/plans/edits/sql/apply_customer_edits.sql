@@ -1,7 +1,9 @@
 -- uses: customers, accepted_edits
 WITH winners AS (
     SELECT * FROM accepted_edits
-    QUALIFY row_number() OVER (PARTITION BY ssn, field_name ORDER BY edited_at DESC, edit_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY ssn, field_name ORDER BY edited_at DESC, edit_id DESC
+    ) = 1
 ), edited AS (
     SELECT ssn, map(list(field_name), list(stored_value)) AS edit, max(edited_at) AS edited_at
     FROM winners

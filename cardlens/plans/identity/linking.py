@@ -55,12 +55,9 @@ def resolve_people(raw_customers: DataFrame) -> DataFrame:
         text.spelled_integer(F.col("cust_zip")).alias("zip"),
         "street_name",
     ).dropna()
-    # Equal entries are linked directly, and only one of them is compared with other spellings.
-    spellings = rows.groupBy("name", "zip", "street_name").agg(F.min("ssn").alias("ssn"))
-    similar = link_similar(spellings, "ssn", "name", block=["zip", "street_name"])
     return _with_group_figures(
         enrolled.select("ssn").distinct(),
-        link_to_lowest(rows, "ssn").unionByName(similar),
+        link_similar(rows, "ssn", "name", block=["zip", "street_name"]),
         F.min("ssn").alias("person_id"),
         F.count("*").alias("ssn_count"),
     )

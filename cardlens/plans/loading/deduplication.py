@@ -18,10 +18,11 @@ from cardlens.sources.warehouse import MONTH, Warehouse
 def newest_customers(customers: DataFrame) -> DataFrame:
     """The most recently updated row of each ``ssn``, with the ``row_count`` it stands for."""
     details = [name for name in CUSTOMER_COLUMNS if name != "ssn"]
+    newest = F.min(nulls_last_struct("age", *details))
     return (
         customers.withColumn("age", -F.unix_micros("last_updated"))
         .groupBy("ssn")
-        .agg(F.min(nulls_last_struct("age", *details)).alias("row"), F.count("*").alias("row_count"))
+        .agg(newest.alias("row"), F.count("*").alias("row_count"))
         .select("ssn", *[f"row.{name}" for name in details], "row_count")
     )
 

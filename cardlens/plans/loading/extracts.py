@@ -1,4 +1,4 @@
-"""Follow-up extracts that are still lines of JSON text: reading, quarantine and schema inference."""
+"""Follow-up extracts that are still JSON text: reading, quarantine and schema inference."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from cardlens.sources.schemas import LINE_FEEDS, Feed
 
 
 def _with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps later filters from evaluating it again."""
+    """Add a costly column through a generator, so that later filters do not evaluate it again."""
     return frame.withColumn(name, F.explode(F.array(value)))
 
 

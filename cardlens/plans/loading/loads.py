@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.profile import key_violations, stack_named, string_widths
+from cardlens.operators.profile import key_violations, stack, stack_named, string_widths
+from cardlens.operators.sizing import checkpoint
 from cardlens.plans.loading import cleaning
 from cardlens.plans.measures import total_value, txn_count
 from cardlens.session import run_together
@@ -62,15 +63,29 @@ def build_warehouse(warehouse: Warehouse, sources: SourceFiles) -> DataFrame:
     table is replaced at once, so a run that stopped is simply started again.
     """
     spark = warehouse.spark
-    loads = {
-        "customers": partial(load_customers, warehouse, sources.customers, sources.area_codes),
-        "branches": partial(load_branches, warehouse, sources.branches),
-        "transactions": partial(load_transactions, warehouse, sources.transactions),
-        "loans": partial(load_loans, warehouse, sources.loans),
+    sources_read = {
+        "customers": files.read_json_lines(spark, sources.customers, CUSTOMER_FEED),
+        "branches": files.read_json_lines(spark, sources.branches, BRANCH_FEED),
+        "transactions": files.read_json_lines(spark, sources.transactions, TRANSACTION_FEED),
+        "loans": files.read_json_documents(spark, sources.loans, LOAN_FEED),
     }
-    published = dict(zip(loads, run_together(spark, *loads.values())))
+    area_codes = files.read_area_codes(spark, sources.area_codes)
+    cleaners = {
+        "customers": partial(cleaning.clean_customers, area_codes=area_codes),
+        "branches": cleaning.clean_branches,
+        "transactions": cleaning.clean_transactions,
+        "loans": cleaning.clean_loans,
+    }
+
+    def load(name: str) -> DataFrame:
+        # Parsing is the costly step, so the load and its account share one parse.
+        raw = checkpoint(sources_read[name])
+        return _account(name, raw, warehouse[name].replace(cleaners[name](raw)).read().drop(MONTH))
+
+    accounts = run_together(spark, *[partial(load, name) for name in sources_read])
+    published = {name: warehouse[name].read() for name in sources_read}
     warehouse.replace_all(
-        load_report=_load_report(_source_counts(spark, sources), published),
+        load_report=stack(accounts),
         column_widths=column_widths(published),
         repeated_ssns=key_violations(published["customers"], "ssn"),
     )
@@ -85,33 +100,20 @@ def column_widths(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_named(widths, "table_name")
 
 
-def _source_counts(spark: SparkSession, sources: SourceFiles) -> DataFrame:
-    """Rows read and dropped, counted on the files themselves so that they check the load."""
-    raw = {
-        "customers": files.read_json_lines(spark, sources.customers, CUSTOMER_FEED),
-        "branches": files.read_json_lines(spark, sources.branches, BRANCH_FEED),
-        "transactions": files.read_json_lines(spark, sources.transactions, TRANSACTION_FEED),
-        "loans": files.read_json_documents(spark, sources.loans, LOAN_FEED),
-    }
-    counts = {}
-    for name, rows in raw.items():
-        is_dropped = F.lit(False) if name == "loans" else F.isnull(cleaning.TABLE_KEYS[name])
-        counts[name] = rows.agg(
-            F.count("*").alias("rows_read"), F.count_if(is_dropped).alias("rows_dropped")
-        )
-    return stack_named(counts, "table_name")
-
-
-def _load_report(source_counts: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:
-    counts = {}
-    for name, rows in published.items():
-        null_cells = sum(F.isnull(column).cast("int") for column in rows.columns)
-        counts[name] = rows.agg(
-            F.count("*").alias("rows_published"),
-            F.count_distinct(cleaning.TABLE_KEYS[name]).alias("distinct_keys"),
-            F.coalesce(F.sum(null_cells), F.lit(0)).alias("null_cells"),
-        )
-    return source_counts.join(stack_named(counts, "table_name"), "table_name")
+def _account(name: str, raw: DataFrame, published: DataFrame) -> DataFrame:
+    """Counts of the source and of the stored table, taken apart so that they check each other."""
+    key = cleaning.TABLE_KEYS[name]
+    is_dropped = F.lit(False) if name == "loans" else F.isnull(key)
+    rows_read, rows_dropped = raw.agg(F.count("*"), F.count_if(is_dropped)).first()
+    null_cells = sum(F.count("*") - F.count(column) for column in published.columns)
+    return published.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(rows_read).cast("bigint").alias("rows_read"),
+        F.lit(rows_dropped).cast("bigint").alias("rows_dropped"),
+        F.count("*").alias("rows_published"),
+        F.count_distinct(key).alias("distinct_keys"),
+        null_cells.alias("null_cells"),
+    )
 
 
 def append_deliveries(table: Table, offered: DataFrame) -> list[str]:

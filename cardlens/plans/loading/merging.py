@@ -1,7 +1,8 @@
-"""Merging follow-up extracts into the stored customers and transactions.
+"""Merging follow-up extracts into the stored customers, branches and transactions.
 
 Each merge first lists what it will insert and update, and then changes the table in one step. A
-merge that stopped can be run again, and merging the same extract twice changes no value.
+merge that stopped can be run again, and merging the same extract twice changes no value. All
+return the whole table with a ``merge_action`` of ``inserted``, ``updated`` or ``kept``.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.sizing import Measured, checkpoint, measure
 from cardlens.operators.skew import balanced_join
-from cardlens.plans.loading.cleaning import clean_customers, clean_transactions
+from cardlens.plans.loading.cleaning import clean_branches, clean_customers, clean_transactions
 from cardlens.plans.loading.extracts import read_feed
 from cardlens.session import run_together
-from cardlens.sources.schemas import CUSTOMER_FEED, TRANSACTION_FEED
-from cardlens.sources.warehouse import MONTH, Warehouse, in_months, months_of
+from cardlens.sources.schemas import BRANCH_FEED, CUSTOMER_FEED, TRANSACTION_FEED
+from cardlens.sources.warehouse import MONTH, Table, Warehouse, in_months, months_of
 
 
 def _last_per_key(incoming: DataFrame, key: str, *order: str) -> DataFrame:
@@ -35,36 +36,40 @@ def _with_actions(merged: DataFrame, changes: Measured, key: str) -> DataFrame:
     return labelled.select(*merged.drop(MONTH).columns, action)
 
 
-def customer_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The newest incoming row of each customer, if it is new or newer than all stored rows."""
-    offers = _last_per_key(incoming, "ssn", "last_updated", "line_id")
+def newer_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The latest incoming row of each key, if the key is new or the row newer than all stored."""
+    offers = _last_per_key(incoming, key, "last_updated", "line_id")
     # Inside a struct, a null time is older than any other and equal to another null.
-    newest = stored.groupBy("ssn").agg(F.struct(F.max("last_updated")).alias("newest"))
-    action = F.when(F.isnull("newest"), "inserted").when(
-        F.struct("last_updated") > F.col("newest"), "updated"
-    )
-    judged = offers.join(newest, "ssn", "left").withColumn("merge_action", action)
+    newest = stored.groupBy(key).agg(F.struct(F.max("last_updated")).alias("newest"))
+    is_newer = F.struct("last_updated") > F.col("newest")
+    action = F.when(F.isnull("newest"), "inserted").when(is_newer, "updated")
+    judged = offers.join(newest, key, "left").withColumn("merge_action", action)
     return judged.where(F.isnotnull("merge_action")).drop("newest")
 
 
-def upsert_customers(warehouse: Warehouse, lines: DataFrame, area_codes: DataFrame) -> DataFrame:
-    """Add the extract's new customers to the stored table and replace the outdated ones.
-
-    Returns the whole table with a ``merge_action`` of ``inserted``, ``updated`` or ``kept``.
-    """
-    table = warehouse["customers"]
+def _upsert(table: Table, incoming: DataFrame, key: str) -> DataFrame:
     stored = table.read()
+    changes = measure(newer_rows(stored, incoming, key))
+    table.replace(_with_changes(stored, changes, key))
+    return _with_actions(table.read(), changes, key)
+
+
+def upsert_customers(warehouse: Warehouse, lines: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """Add the extract's new customers to the stored table and replace the outdated ones."""
     incoming = clean_customers(read_feed(lines, CUSTOMER_FEED), area_codes, keep=["line_id"])
-    changes = measure(customer_changes(stored, incoming))
-    table.replace(_with_changes(stored, changes, "ssn"))
-    return _with_actions(table.read(), changes, "ssn")
+    return _upsert(warehouse["customers"], incoming, "ssn")
+
+
+def upsert_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Add the extract's new branches to the stored table and replace the outdated ones."""
+    incoming = clean_branches(read_feed(lines, BRANCH_FEED), keep=["line_id"])
+    return _upsert(warehouse["branches"], incoming, "branch_code")
 
 
 def merge_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add the extract's new transactions to the stored table and replace the corrected ones.
 
-    Only months that gain or lose a row are rewritten; of the others just the ids are read. Returns
-    the whole table with a ``merge_action`` of ``inserted``, ``updated`` or ``kept``.
+    Only months that gain or lose a row are rewritten; of the others just the ids are read.
     """
     key = "transaction_id"
     table = warehouse["transactions"]

@@ -53,6 +53,15 @@ def upsert_customer_extract(
     return merging.upsert_customers(warehouse, lines, area_codes)
 
 
+def upsert_branch_extract(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the branches, then merge the follow-up extract into them."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.publish("branches", target=target)
+    return merging.upsert_branches(warehouse, data.raw("extract_lines"))
+
+
 def merge_transaction_extract(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

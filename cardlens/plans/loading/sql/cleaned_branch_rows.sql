@@ -4,7 +4,8 @@ SELECT branch_code, branch_name, branch_street, branch_city, branch_state,
            regexp_extract(branch_zip, '^[[:space:]]*([+-]?\d+)[[:space:]]*$', 1) AS INT
        ) END AS branch_zip,
        CASE WHEN length(digits) = 10
-            THEN '(' || digits[1:3] || ')' || digits[4:6] || '-' || digits[7:10] END AS branch_phone,
+            THEN '(' || digits[1:3] || ')' || digits[4:6] || '-' || digits[7:10]
+       END AS branch_phone,
        CASE WHEN regexp_matches(last_updated, ':\d\d[.\d]*(Z|[+-][\d:]+)$')
             THEN timezone('UTC', TRY_CAST(last_updated AS TIMESTAMPTZ))
             ELSE TRY_CAST(last_updated AS TIMESTAMP) END AS last_updated,

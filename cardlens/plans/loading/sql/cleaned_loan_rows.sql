@@ -2,7 +2,8 @@
 SELECT a.* REPLACE (
            TRY_CAST(regexp_extract(regexp_replace(dependents, '^(\d*)\+', '\1'),
                                    '^[[:space:]]*([+-]?\d+)[[:space:]]*$', 1) AS INT) AS dependents,
-           TRY_CAST(regexp_extract(credit_history, '^[[:space:]]*([+-]?\d+)[[:space:]]*$', 1) AS INT)
+           TRY_CAST(regexp_extract(credit_history,
+                                   '^[[:space:]]*([+-]?\d+)[[:space:]]*$', 1) AS INT)
                AS credit_history
        ),
        a AS raw

@@ -80,7 +80,7 @@ def _ridge_logistic_weights(design: np.ndarray, trials: np.ndarray, hits: np.nda
 
 
 def with_data_split(loans: DataFrame) -> DataFrame:
-    """Add ``data_split``: ``unlabelled`` if undecided, ``test`` for every fifth id, or ``train``."""
+    """Add ``data_split``: ``unlabelled`` if undecided, else ``test`` or ``train`` by id."""
     split = F.when(F.col("application_id") % 5 == 0, "test").otherwise("train")
     return loans.withColumn("data_split", F.when(_is_decided(), split).otherwise("unlabelled"))
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.sizing import Measured, checkpoint, measure
+from cardlens.operators.sizing import Measured, checkpoint, measure, write_out
 from cardlens.operators.skew import balanced_join
 from cardlens.sources.warehouse import Warehouse
 
@@ -65,7 +65,8 @@ def _proposal(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     vectors = checkpoint(
         shares.groupBy("cust_ssn").agg(array_to_vector(F.array(*profile)).alias("features"))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+    # The block solver fails if there are fewer different vectors than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(vectors)
     segment_no = (F.col("prediction") + 1).alias("segment_no")
     return model.transform(vectors).select("cust_ssn", segment_no)
 
@@ -142,4 +143,5 @@ def _improved(placed: DataFrame, segments: int) -> DataFrame | None:
         move = F.when(is_misplaced, F.col("nearest"))
     else:
         return None
-    return placed.select("cust_ssn", move.otherwise(F.col("segment_no")).alias("segment_no"))
+    segment_no = move.otherwise(F.col("segment_no")).alias("segment_no")
+    return write_out(placed.select("cust_ssn", segment_no))

@@ -1,12 +1,16 @@
 -- uses: ledger
 WITH totals AS (
-    SELECT branch_code, date_trunc('month', txn_date) AS month, round(sum(amount), 2)::DOUBLE AS total
+    SELECT branch_code, date_trunc('month', txn_date) AS month,
+           round(sum(amount), 2)::DOUBLE AS total
     FROM ledger
     WHERE branch_code IS NOT NULL AND txn_date IS NOT NULL
     GROUP BY ALL
 ), months AS (
     SELECT month, row_number() OVER (ORDER BY month) AS month_no
-    FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM totals)
+    FROM (
+        SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+        FROM totals
+    )
 ), series AS (
     SELECT branch_code, month, month_no, coalesce(total, 0) AS total
     FROM (SELECT DISTINCT branch_code FROM totals) CROSS JOIN months

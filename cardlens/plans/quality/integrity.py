@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.operators.sizing import measure
 from cardlens.operators.skew import balanced_join, flag_known
 from cardlens.plans.measures import total_value, txn_count
 
@@ -60,19 +61,19 @@ def cards_not_on_file(transactions: DataFrame, customers: DataFrame, edits: Data
     filed = customers.select("ssn", "credit_card_no").toDF(*pair)
     card_edits = edits.where(F.col("field_name") == "credit_card_no")
     asked_for = card_edits.select("ssn", "new_value").toDF(*pair).distinct()
-    strays = (
+    strays = measure(
         transactions.dropna(subset=pair)
         .groupBy(pair)
         .agg(txn_count(), total_value())
         .join(filed.distinct(), pair, "left_anti")
         .join(asked_for.withColumn("was_asked_for", F.lit(True)), pair, "left")
     )
-    strays = balanced_join(strays, filed.select("cust_ssn").distinct(), ["cust_ssn"], "left_semi")
+    known = balanced_join(strays, filed.select("cust_ssn").distinct(), ["cust_ssn"], "left_semi")
     explanation = (
         F.when(F.col("was_asked_for"), "replacement")
         .when(F.col("is_on_file"), "other_customer")
         .otherwise("unknown")
     )
-    return flag_known(strays, filed.select("cust_cc_no"), "is_on_file").select(
+    return flag_known(known, filed.select("cust_cc_no"), "is_on_file", probe=strays).select(
         *pair, explanation.alias("explanation"), "txn_count", "total_value"
     )

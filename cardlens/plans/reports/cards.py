@@ -26,7 +26,7 @@ def transactions_per_type(transactions: DataFrame) -> DataFrame:
 
 
 def type_count_bins(transactions: DataFrame) -> DataFrame:
-    """How many types are rare, middling or frequent, in three bins labelled like ``Low (12-340)``."""
+    """How many types are rare, middling or frequent, in bins labelled like ``Low (12-340)``."""
     names = ["Low", "Middle", "High"]
     bins = histogram(checkpoint(_type_counts(transactions)), F.col("txn_count"), len(names))
     edges = [F.rint(edge).cast("bigint") for edge in ("low_edge", "high_edge")]
@@ -41,7 +41,7 @@ def type_count_bins(transactions: DataFrame) -> DataFrame:
 
 
 def customers_per_state(customers: DataFrame, state_names: DataFrame) -> DataFrame:
-    """The customer rows of each state, with its full name and the class that colours it on a map."""
+    """The customer rows of each state, with its full name and the class that colours the map."""
     counts = measure(customers.groupBy("cust_state").agg(F.count("*").alias("customer_count")))
     placed = with_place(counts, [F.desc("customer_count"), F.asc_nulls_last("cust_state")])
     count_class = range_class(counts.frame, "customer_count", ["LOW", "MIDDLE", "HIGH"])

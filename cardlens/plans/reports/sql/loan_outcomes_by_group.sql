@@ -6,6 +6,7 @@ SELECT trait_name, trait_value, count(*) AS application_count,
        100 * rejected_count / application_count AS rejected_pct
 FROM (SELECT COLUMNS(* EXCLUDE (application_id))::VARCHAR FROM loans)
 UNPIVOT INCLUDE NULLS (trait_value FOR trait_name IN (
-    gender, married, dependents, education, self_employed, credit_history, property_area, income_band
+    gender, married, dependents, education, self_employed,
+    credit_history, property_area, income_band
 ))
 GROUP BY trait_name, trait_value

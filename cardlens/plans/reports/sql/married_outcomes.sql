@@ -10,6 +10,7 @@ WITH counts AS (
     ) categories(place, sex, outcome, status)
 )
 SELECT *, 100 * application_count / nullif(base_count, 0) AS share_pct,
-       format('{:.2f}%', (20000 * application_count + base_count) // nullif(2 * base_count, 0) / 100)
+       format('{:.2f}%',
+              (20000 * application_count + base_count) // nullif(2 * base_count, 0) / 100)
            AS share_text
 FROM counts

@@ -1,5 +1,6 @@
 -- uses: ledger
-SELECT branch_state, state_name, count(*) AS txn_count, round(sum(amount), 2)::DOUBLE AS total_value,
+SELECT branch_state, state_name, count(*) AS txn_count,
+       round(sum(amount), 2)::DOUBLE AS total_value,
        format('{:,.2f}', total_value) AS total_text
 FROM ledger
 JOIN bank_branches USING (branch_code)

@@ -47,7 +47,7 @@ def profiles(customers: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def ranking(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """All buying customers by total spending, with the running total and their third of the list."""
+    """All buying customers by total spending, with a running total and their third of the list."""
     totals = measure(
         customer_totals(transactions)
         .join(customers.select("ssn").distinct(), "ssn", "left_semi")

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.money import whole_cents
 from cardlens.operators.bins import histogram
+from cardlens.operators.sizing import checkpoint
 from cardlens.plans.measures import txn_count
 
 # 2**13 registers give a standard error of about 1.1%.
 _HLL_REGISTER_BITS = 13
 # Quantiles are off by at most one ten-thousandth of the rows.
 _QUANTILE_ACCURACY = 10_000
-# The sketches of the scan tasks are merged in this many groups before the last merge.
-_MERGE_GROUPS = 256
+# No one task merges the card sketches of all scan tasks; they are merged in this many parts.
+_SKETCHED_PARTS = 1024
 
 
 def value_histogram(transactions: DataFrame, bins: int = 20) -> DataFrame:
@@ -67,16 +68,19 @@ def active_customers(transactions: DataFrame) -> DataFrame:
 def frequent_cards(transactions: DataFrame, share: float = 0.001) -> DataFrame:
     """Every card with at least ``share`` of all transactions, and none with under half of that.
 
-    A frequent-items sketch with ten counters per ``share`` is off by under 0.27 shares. Its
-    estimate is an upper bound, so a cut at 0.8 shares meets both promises.
+    Each part of the table gets a frequent-items sketch with twenty counters per ``share``. Their
+    summed estimates are at most 0.25 shares too low and 0.14 too high, so the cut lies at 0.7.
     """
-    counters, reported = round(10 / share), round(2 / share)
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})"
-    return (
+    counters = round(20 / share)
+    sketches = checkpoint(
         transactions.where(F.isnotnull("cust_cc_no"))
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(cust_cc_no, {counters}) AS sketch"), txn_count())
-        .agg(F.expr(top).alias("top"), F.sum("txn_count").alias("all_count"))
-        .select(F.inline("top").alias("cust_cc_no", "approx_count"), "all_count")
-        .where(F.col("approx_count") >= F.col("all_count") * share * 0.8)
+        .groupBy(F.spark_partition_id() % _SKETCHED_PARTS)
+        .agg(F.expr(f"approx_top_k(cust_cc_no, {counters}, {counters})").alias("top"), txn_count())
+    )
+    return (
+        sketches.select(F.inline("top"))
+        .groupBy(F.col("item").alias("cust_cc_no"))
+        .agg(F.sum("count").alias("approx_count"))
+        .withColumn("all_count", sketches.agg(F.sum("txn_count")).scalar())
+        .where(F.col("approx_count") >= F.col("all_count") * share * 0.7)
     )

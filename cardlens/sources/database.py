@@ -1,10 +1,12 @@
 """Reading and publishing tables of a relational database over JDBC."""
 
+import operator
 import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -72,10 +74,7 @@ class Database:
     def append(self, rows: DataFrame, table: str) -> None:
         """Add the rows to a table all at once, creating it if it is absent."""
         self._write(rows.limit(0), _plain_name(table), {}, "append")
-        columns = ", ".join(self._quoted(name) for name in rows.columns)
-        with self._work_table() as loaded:
-            self._load(rows, loaded, {}, rows.count())
-            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {loaded}")
+        self._insert(rows, table, {}, rows.count())
 
     def replace(self, rows: DataFrame, table: str, primary_key: str | None = None) -> None:
         """Create or replace a table, with each text column just wide enough for its values.
@@ -85,12 +84,15 @@ class Database:
         is filled and unique.
         """
         _plain_name(table)
-        row_count, widths, has_null_text = self._measure(rows)
+        row_count, with_null_text, widths = self._measure(rows)
         if primary_key is not None:
             rows = rows.withColumn(primary_key, _declared_not_null(primary_key))
         with self._work_table() as fitted:
-            if self._is_derby and has_null_text:
-                self._load_through_unbounded_text(rows, fitted, widths, row_count)
+            # Spark sends null text as a CLOB, which Derby refuses to put straight into a VARCHAR.
+            if self._is_derby and with_null_text:
+                has_null = _has_null_text(rows)
+                self._load(rows.where(~has_null), fitted, widths, row_count - with_null_text)
+                self._insert(rows.where(has_null), fitted, widths, with_null_text)
             else:
                 self._load(rows, fitted, widths, row_count)
             if primary_key is not None:
@@ -133,20 +135,20 @@ class Database:
     def _quoted(self, column: str) -> str:
         return self._dialect.quoteIdentifier(column)
 
-    def _measure(self, rows: DataFrame) -> tuple[int, dict[str, int], bool]:
-        """The number of rows, the VARCHAR width of each text column, and if any text is null."""
+    def _measure(self, rows: DataFrame) -> tuple[int, int, dict[str, int]]:
+        """The number of rows, of those with null text, and each text column's VARCHAR width."""
         names = text_columns(rows)
         # Derby counts UTF-16 units, where other databases count code points.
         lengths = [
             F.octet_length(F.encode(name, "UTF-16BE")) / 2 if self._is_derby else F.length(name)
             for name in names
         ]
-        row_count, longest, filled = rows.agg(
-            F.count("*"), F.array(*map(F.max, lengths)), F.array(*map(F.count, names))
+        row_count, with_null_text, *longest = rows.agg(
+            F.count("*"), F.count_if(_has_null_text(rows)), *map(F.max, lengths)
         ).first()
         widths = {name: max(int(length or 0), 1) for name, length in zip(names, longest)}
         fitting = {name: width for name, width in widths.items() if width <= MAX_VARCHAR}
-        return row_count, fitting, any(count < row_count for count in filled)
+        return row_count, with_null_text, fitting
 
     def _load(self, rows: DataFrame, table: str, widths: Mapping[str, int], row_count: int) -> None:
         # A task that is lost just after its commit is run again and doubles its rows.
@@ -157,18 +159,17 @@ class Database:
                 return
         raise RuntimeError(f"the database received {loaded} rows instead of {row_count}")
 
-    def _load_through_unbounded_text(
-        self, rows: DataFrame, table: str, widths: Mapping[str, int], row_count: int
-    ) -> None:
-        """Spark sends null text as a CLOB, which Derby refuses for a VARCHAR, so Derby converts."""
-        self._write(rows.limit(0), table, widths, "overwrite")
-        columns = [
-            f"CAST({quoted} AS VARCHAR({widths[name]}))" if name in widths else quoted
-            for name, quoted in zip(rows.columns, map(self._quoted, rows.columns))
+    def _insert(self, rows: DataFrame, table: str, widths: Mapping[str, int], count: int) -> None:
+        """Load rows into a table of their own, and let the database copy them from there."""
+        columns = [self._quoted(name) for name in rows.columns]
+        values = [
+            f"CAST({column} AS VARCHAR({widths[name]}))" if name in widths else column
+            for name, column in zip(rows.columns, columns)
         ]
-        with self._work_table() as unbounded:
-            self._load(rows, unbounded, {}, row_count)
-            self._execute(f"INSERT INTO {table} SELECT {', '.join(columns)} FROM {unbounded}")
+        copy = f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(values)}"
+        with self._work_table() as loaded:
+            self._load(rows, loaded, {}, count)
+            self._execute(f"{copy} FROM {loaded}")
 
     def _read(self, **options: Any) -> DataFrame:
         return self.spark.read.load(format="jdbc", url=self.url, **{**options, **self.properties})
@@ -209,6 +210,10 @@ def _plain_name(table: str) -> str:
     return table
 
 
+def _has_null_text(rows: DataFrame) -> Column:
+    return reduce(operator.or_, map(F.isnull, text_columns(rows)), F.lit(False))
+
+
 def _declared_not_null(column: str) -> Column:
     """The same integers in a form that Spark knows to be filled, and so declares NOT NULL."""
     return F.coalesce(column, F.raise_error(f"{column} is null"), F.lit(0))

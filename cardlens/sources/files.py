@@ -22,10 +22,15 @@ def stream_raw_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_json_lines(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """JSON Lines with the feed's declared schema. A broken line gives a row of nulls."""
-    reader = spark.read.schema(feed.fields).option("allowNonNumericNumbers", False)
-    return reader.json(path).toDF(*feed.columns.names)
+def read_json_lines(spark: SparkSession, path: str, feed: Feed | None = None) -> DataFrame:
+    """JSON Lines with the feed's declared schema. A broken line gives a row of nulls.
+
+    Without a feed the schema is inferred, at the cost of a further pass over the files.
+    """
+    reader = spark.read.option("allowNonNumericNumbers", False)
+    if feed is None:
+        return reader.json(path)
+    return reader.schema(feed.fields).json(path).toDF(*feed.columns.names)
 
 
 def read_json_documents(spark: SparkSession, path: str, feed: Feed) -> DataFrame:

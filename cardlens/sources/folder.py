@@ -9,6 +9,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())

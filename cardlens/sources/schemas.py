@@ -23,7 +23,7 @@ def _schema(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of JSON record: its fields as the source spells them, and the field that is its key."""
+    """A kind of JSON record: its fields as the source spells them, one of which is its key."""
 
     name: str
     key: str

@@ -76,7 +76,7 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
-        """Add rows and notes, creating the table if it is absent."""
+        """Add rows and notes, creating the table if absent. Columns a side lacks are null there."""
         base = self._latest()
         self._write(rows, base, base.folders, {**base.notes, **(notes or {})})
         return self
@@ -98,8 +98,7 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted({*stored} - {*self._latest().folders})]
 
     def _write(self, rows: DataFrame, base: _Version, kept: list[str], notes: Notes) -> None:
-        if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(base.schema)):
-            raise ValueError(f"the new rows do not have the columns of {self.path}")
+        schema = _extended(StructType.fromJson(base.schema), rows.schema) if kept else rows.schema
         load = f"load={uuid.uuid4()}"
         if MONTH in rows.columns:
             # Rebalancing splits large months and packs small ones, giving evenly sized files.
@@ -108,7 +107,7 @@ class Table:
         else:
             rows.write.parquet(f"{self.path}/{load}")
             written = [load]
-        version = _Version(base.number + 1, rows.schema.jsonValue(), kept + written, dict(notes))
+        version = _Version(base.number + 1, schema.jsonValue(), kept + written, dict(notes))
         self._folder.create(f"{_VERSIONS}/{version.number:08d}.json", json.dumps(asdict(version)))
 
     def _month_folders(self, load: str) -> list[str]:
@@ -124,8 +123,14 @@ class Table:
         return _Version(**json.loads(self._folder.read(f"{_VERSIONS}/{max(names)}")))
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _extended(stored: StructType, added: StructType) -> StructType:
+    """The stored columns followed by the new ones, if old and new files can be read together."""
+    if (MONTH in stored.names) != (MONTH in added.names):
+        raise ValueError(f"either all rows of a table have a {MONTH} or none")
+    for name in {*stored.names} & {*added.names}:
+        if stored[name].simpleString() != added[name].simpleString():
+            raise ValueError(f"column {name} is stored as {stored[name].dataType.simpleString()}")
+    return StructType([*stored, *(column for column in added if column.name not in stored.names)])
 
 
 class Warehouse:

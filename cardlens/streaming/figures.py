@@ -23,7 +23,9 @@ from cardlens.streaming.batches import Batch, start_stream
 GRACE_DAYS = 7
 
 
-def track_bills(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def track_bills(
+    raw: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``running_bills`` current. A late row changes the bill of its own month, however old."""
 
     def store(batch: Batch) -> None:

@@ -36,7 +36,9 @@ def load_transaction_lines(
     return start_stream("load_transaction_lines", rows, warehouse, store, interval)
 
 
-def drop_resent(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def drop_resent(
+    raw: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append each different arriving transaction to ``transactions`` once, however late its copy.
 
     The table itself is the memory of what has passed, since no watermark could ever release that.
@@ -63,7 +65,9 @@ def _not_yet_in(table: Table, transactions: DataFrame) -> DataFrame:
     return arrived.frame.select("*", row).join(seen, "row", "left_anti").drop("row")
 
 
-def apply_edits(edits: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def apply_edits(
+    edits: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Merge arriving edits into the stored ``customers``, whatever their order.
 
     Accepted edits are kept in ``accepted_edits``. A customer in a batch gets the latest of *all*

@@ -1,7 +1,7 @@
 """Streams over a folder of raw tables.
 
-Each catches up with the files that have arrived, stops, and returns what it has stored. Called again
-with the same ``target``, it goes on from there and reads only new files.
+Each catches up with the files that have arrived, stops, and returns what it has stored. Called
+again with the same ``target``, it goes on from there and reads only new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession

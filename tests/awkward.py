@@ -226,7 +226,10 @@ def write_part(folder: Path, name: str, rows: Sequence[Row], part: int = 0) -> N
     """Add one file to a raw table."""
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_folder / f"part-{part}.parquet")
+    # The file appears whole, in case a stream is watching the folder.
+    draft = table_folder / "_draft"
+    pq.write_table(arrow_table(name, rows), draft)
+    draft.rename(table_folder / f"part-{part}.parquet")
 
 
 def write_tables(folder: Path, seed: int = 7, parts: int = 3) -> None:

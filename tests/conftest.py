@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardlens.operators.sizing import HOT_KEY_ROWS_SETTING
+from cardlens.plans.loading.loads import SourceFiles
 from cardlens.session import build_session
 from cardlens.sources.warehouse import Warehouse
-from tests import awkward
+from tests import awkward, tiny_sources
 from tests.helpers import settings
 
 
@@ -44,6 +45,22 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def source_files(tmp_path_factory: pytest.TempPathFactory) -> SourceFiles:
+    """A handful of source records whose results can be worked out by hand."""
+    folder = tmp_path_factory.mktemp("sources")
+    for name, text in tiny_sources.FILES.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    return SourceFiles(**{name: str(folder / name) for name in tiny_sources.FILES})
+
+
+@pytest.fixture
+def states_file(tmp_path: Path) -> str:
+    path = tmp_path / "states.csv"
+    path.write_text(tiny_sources.STATES, encoding="utf-8")
+    return str(path)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

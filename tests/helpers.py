@@ -1,17 +1,22 @@
 """Comparing results with each other and with SQL run by DuckDB."""
 
+import io
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardlens.sources.folder import Folder
 from cardlens.sources.schemas import RAW_TABLES
 
 
@@ -31,6 +36,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_saving(table: str, seen_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Stop the job inside at the worst moment: a table's files are written but not yet listed."""
+    create = Folder.create
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}"):
+            raise InterruptedError("stopped for the test")
+        create(folder, name, text)
+
+    with patch.object(Folder, "create", create_or_stop):
+        with pytest.raises(seen_as, match="stopped for the test"):
+            yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan, without expression ids."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def arrow_table(name: str, rows: Sequence[Mapping[str, Any]]) -> pa.Table:
     """Rows of a raw table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(RAW_TABLES[name]))
@@ -58,8 +85,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in RAW_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
