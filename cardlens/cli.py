@@ -72,8 +72,13 @@ def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     endpoints = spark.read.text(args.urls).toDF("url").where("url <> ''")
     responses = loan_feed.fetch_responses(warehouse, endpoints)
+    health = loan_feed.endpoint_health(responses)
+    failed = health.where("usable_count = 0")
+    if health.isEmpty() or not failed.isEmpty():
+        failed.show(truncate=False)
+        raise SystemExit("not every endpoint delivered a document; the loans are left as they were")
     loan_feed.load_responses(warehouse, responses)
-    return loan_feed.endpoint_health(responses)
+    return health
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -83,6 +88,12 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.publish(_database(spark), tables)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a table's many small appends, and list the folders that it no longer uses."""
+    unused = Warehouse(spark, args.warehouse)[args.table].compact().unused_folders()
+    return spark.createDataFrame([(folder,) for folder in unused], "unused_folder string")
+
+
 def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the tables behind the seven charts."""
     state_names = files.read_state_names(spark, args.states)
@@ -97,8 +108,9 @@ def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
 def _edit_batch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a Parquet table of customer edits and show those that were refused."""
     warehouse = Warehouse(spark, args.warehouse)
-    applying.edit_customers(warehouse, spark.read.parquet(args.edits))
-    return warehouse["refused_edits"].read()
+    edits = spark.read.parquet(args.edits)
+    applying.edit_customers(warehouse, edits)
+    return warehouse["refused_edits"].read().join(edits.select("edit_id").distinct(), "edit_id")
 
 
 def _edit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -193,6 +205,7 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--area-codes")
     add(_fetch, warehouse=str, urls=str)
     add(_publish, warehouse=str)
+    add(_compact, warehouse=str, table=str)
     add(_reports, warehouse=str, states=str)
     add(_answer, warehouse=str, requests=str)
     add(_edit_batch, warehouse=str, edits=str)

@@ -6,8 +6,9 @@ Keys have four-digit years, so they sort and compare like the dates they stand f
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_COMPLETE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_ISO_COMPLETE = _ISO_DATE + r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_ISO_INSTANT = _ISO_DATE + r"([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 _ISO_WITHOUT_SEPARATORS = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 
 # Year, month and day as typed at the desk. Two-digit months come first, so they are preferred.

@@ -3,12 +3,14 @@
 This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). In each pass every node joins the lowest-ranked of itself and its neighbours, and
 the edges move to those leaders. The graph only shrinks, finished components drop out, and even a
-long chain needs a logarithmic number of passes. No neighbour list is ever gathered.
+long chain needs a logarithmic number of passes. No neighbour list is ever gathered. Before each
+pass the tasks shorten the paths among their own edges, which saves most of the late, small passes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.operators.local_stars import as_local_stars
 from cardlens.operators.sizing import Measured, measure, write_out
 from cardlens.operators.skew import balanced_join
 
@@ -52,13 +54,12 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 def _simple_edges(edges: DataFrame) -> Measured:
     proper = edges.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return measure(ordered.distinct(), write_out)
+    return measure(as_local_stars(ordered.distinct()), write_out)
 
 
 def _rank(node: str, pass_no: int) -> Column:
-    # A ranking lasts two passes, which is what any star needs to collapse. The first is the id
-    # itself, under which the stars of link_to_lowest collapse at once.
-    return F.col(node) if pass_no < 2 else F.xxhash64(F.lit(pass_no // 2), node)
+    # Ranking by id collapses the tasks' stars at once; a fresh random ranking shortens any chain.
+    return F.col(node) if pass_no % 2 == 0 else F.xxhash64(F.lit(pass_no), node)
 
 
 def _choose_leaders(edges: DataFrame, pass_no: int) -> Measured:

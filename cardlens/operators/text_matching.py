@@ -10,7 +10,8 @@ from cardlens.operators.skew import balanced_join
 from cardlens.session import shuffle_tasks
 
 MAX_EDITS = 2
-DIRECT_COMPARISON_LIMIT = 64
+# Up to this many comparisons cost less than the wildcard patterns of a typical name.
+DIRECT_COMPARISON_LIMIT = 256
 
 
 def _between(text: Column, start: Column, end: Column) -> Column:

@@ -29,6 +29,12 @@ class Dataset:
         """The curated customers."""
         return cleaning.clean_customers(self.raw("card_customers"), self.raw("phone_area_codes"))
 
+    @cached_property
+    def cardholders(self) -> DataFrame:
+        """The curated customers without street, phone and time, which need no area-code list."""
+        cardholders = cleaning.clean_cardholders(self.raw("card_customers"))
+        return cardholders.drop("street_name", "apt_no", "cust_phone", "last_updated")
+
     @cached_property
     def branches(self) -> DataFrame:
         """The curated branches."""

@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 from cardlens.operators.ordered import dense_rank, ordered_groups
 from cardlens.operators.sizing import Measured, measure
 from cardlens.operators.skew import balanced_join
-from cardlens.plans.desk.requests import NAME_KINDS, is_kind
 from cardlens.plans.measures import total_value
 
 NAMES = ("first_name", "middle_name", "last_name")
 
 
 def _people_asked_about(
-    questions: DataFrame, customers: DataFrame, kind: str, carry: Sequence[str] = ()
+    questions: DataFrame, customers: DataFrame, by: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per question of the kind and customer row that has its number or full name."""
-    keys = NAMES if kind in NAME_KINDS else ["ssn"]
-    asked = questions.where(is_kind(kind)).select("request_id", *keys, *carry)
-    people = balanced_join(customers.select("ssn", *NAMES), asked, keys)
+    """One row per question and customer row that agree in ``by``: the number or all names."""
+    asked = questions.select("request_id", *by, *carry)
+    people = balanced_join(customers.select("ssn", *NAMES), asked, by)
     return people.withColumnRenamed("ssn", "cust_ssn")
 
 
@@ -35,13 +33,13 @@ def _with_place(found: Measured, answer: Sequence[str]) -> DataFrame:
 
 
 def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each ``zip_month`` question, that month's transactions by the ZIP's customers.
+    """For each question, that month's transactions by the ZIP's customers.
 
     Each ZIP and month is listed and ordered once, however many questions ask for it.
     """
     keys = ["cust_zip", "month_key"]
     shown = ["transaction_type", "transaction_id", "transaction_value"]
-    asked = questions.where(is_kind("zip_month")).select("request_id", *keys)
+    asked = questions.select("request_id", *keys)
     homes = customers.select(F.col("ssn").alias("cust_ssn"), "cust_zip")
     residents = balanced_join(homes, asked.select("cust_zip").distinct(), ["cust_zip"], "left_semi")
     purchases = transactions.select("cust_ssn", "month_key", "timed", *shown)
@@ -52,10 +50,10 @@ def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFra
 
 
 def accounts(
-    questions: DataFrame, transactions: DataFrame, customers: DataFrame, kind: str
+    questions: DataFrame, transactions: DataFrame, customers: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """For each account question of the kind, the customer's branch and card per transaction."""
-    people = _people_asked_about(questions, customers, kind)
+    """For each question, the customer's branch and card per transaction."""
+    people = _people_asked_about(questions, customers, by)
     used = transactions.select("cust_ssn", "branch_code", "cust_cc_no")
     return balanced_join(used, people, ["cust_ssn"]).select(
         "request_id", F.col("cust_ssn").alias("ssn"), *NAMES, "branch_code", "cust_cc_no"
@@ -63,11 +61,12 @@ def accounts(
 
 
 def histories(
-    questions: DataFrame, transactions: DataFrame, customers: DataFrame, kind: str
+    questions: DataFrame, transactions: DataFrame, customers: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """For each history question of the kind, the transactions between its two dates, inclusive."""
+    """For each question, the customer's transactions between its two dates, inclusive."""
     shown = ["transaction_type", "transaction_value", "transaction_id"]
-    people = _people_asked_about(questions, customers, kind, ["first_day", "last_day"])
+    forward = questions.where(F.col("first_day") <= F.col("last_day"))
+    people = _people_asked_about(forward, customers, by, ["first_day", "last_day"])
     found = measure(
         balanced_join(transactions.select("cust_ssn", "timed", *shown), people, ["cust_ssn"])
         .where(F.col("timed").between(F.col("first_day"), F.col("last_day")))
@@ -78,12 +77,12 @@ def histories(
 
 
 def bills(questions: DataFrame, transactions: DataFrame) -> DataFrame:
-    """For each ``bill`` question, the card's total of the month; no row if it was not used.
+    """For each question, the card's total of the month; no row if it was not used.
 
     Each bill is added up once, however many questions ask for it.
     """
     keys = ["cust_cc_no", "month_key"]
-    asked = questions.where(is_kind("bill")).select("request_id", *keys)
+    asked = questions.select("request_id", *keys)
     values = transactions.select(*keys, "transaction_value")
     wanted = balanced_join(values, asked.select(keys).distinct(), keys, "left_semi")
     totals = wanted.groupBy(keys).agg(total_value())

@@ -63,7 +63,7 @@ def answer_batch(
         refused = judged.frame.where(F.isnotnull("reason"))
         warehouse.replace_all(
             refused_requests=refused.select("request_id", "request_kind", "reason"),
-            bill_answers=bills(questions.frame, transactions),
+            bill_answers=bills(questions.frame.where(is_kind("bill")), transactions),
         )
         return warehouse["bill_answers"].read().select("request_id", F.lit(1).alias("found_rows"))
 

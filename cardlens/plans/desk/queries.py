@@ -13,46 +13,47 @@ from cardlens.plans.desk.counter import Counter
 WINTER_HEALTHCARE = {"type": "Healthcare", "start": date(2023, 11, 15), "end": date(2024, 3, 15)}
 
 
-def _desk_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, ...]:
     data = Dataset(spark, data_dir)
-    return requests.well_formed(data.raw("desk_requests")), data.transactions, data.customers
+    questions = requests.well_formed(data.raw("desk_requests"), kind)
+    return questions, data.transactions, data.cardholders
 
 
 def transactions_by_zip_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, a month's transactions by the customers of a ZIP code, newest first."""
-    return lookups.zip_months(*_desk_inputs(spark, data_dir))
+    return lookups.zip_months(*_inputs(spark, data_dir, "zip_month"))
 
 
 def account_by_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the names, branches and cards of the customer with a given number."""
-    return lookups.accounts(*_desk_inputs(spark, data_dir), "account_ssn")
+    return lookups.accounts(*_inputs(spark, data_dir, "account_ssn"), by=["ssn"])
 
 
 def account_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the names, branches and cards of everyone with a given full name."""
-    return lookups.accounts(*_desk_inputs(spark, data_dir), "account_name")
+    return lookups.accounts(*_inputs(spark, data_dir, "account_name"), by=lookups.NAMES)
 
 
 def history_by_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, one customer's transactions between two dates, newest first."""
-    return lookups.histories(*_desk_inputs(spark, data_dir), "history_ssn")
+    return lookups.histories(*_inputs(spark, data_dir, "history_ssn"), by=["ssn"])
 
 
 def history_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the transactions between two dates of everyone with a given full name."""
-    return lookups.histories(*_desk_inputs(spark, data_dir), "history_name")
+    return lookups.histories(*_inputs(spark, data_dir, "history_name"), by=lookups.NAMES)
 
 
 def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, one card's total for one month."""
     data = Dataset(spark, data_dir)
-    return lookups.bills(requests.well_formed(data.raw("desk_requests")), data.transactions)
+    return lookups.bills(requests.well_formed(data.raw("desk_requests"), "bill"), data.transactions)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the reason why it cannot be answered, if there is one."""
     data = Dataset(spark, data_dir)
-    return requests.validate(data.raw("desk_requests"), data.transactions, data.customers)
+    return requests.validate(data.raw("desk_requests"), data.transactions, data.cardholders)
 
 
 def parse_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def answer_request_batch(
 def desk_menu_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction types and branch states whose totals the desk can ask for."""
     data = Dataset(spark, data_dir)
-    return Counter(data.transactions, data.customers, data.branches).choices()
+    return Counter(data.transactions, data.cardholders, data.branches).choices()
 
 
 def latest_transactions_page(spark: SparkSession, data_dir: str) -> DataFrame:

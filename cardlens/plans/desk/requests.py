@@ -1,25 +1,36 @@
 """Reading and checking requests as they were typed at the desk."""
 
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions import dates, text
 from cardlens.functions.validators import is_digits
 from cardlens.operators.skew import balanced_join, flag_known
+from cardlens.plans.loading.cleaning import cased_names
 
 HISTORY_KINDS = ("history_ssn", "history_name")
 SSN_KINDS = ("account_ssn", "history_ssn")
 NAME_KINDS = ("account_name", "history_name")
 KINDS = ("zip_month", "bill", *SSN_KINDS, *NAME_KINDS)
 
-# For each field of digits: the kinds that need it, and its fewest and most digits.
+
+class _Digits(NamedTuple):
+    """The kinds of request that need a field of digits, and the fewest and most it may have."""
+
+    kinds: tuple[str, ...]
+    lengths: tuple[int, int] | None = None
+
+
 _DIGIT_FIELDS = {
-    "zip_text": (("zip_month",), 1, 5),
-    "card_text": (("bill",), 1, 16),
-    "year_text": (("zip_month", "bill"), 4, 4),
-    "month_text": (("zip_month", "bill"), 1, 2),
-    "start_text": (HISTORY_KINDS, 1, None),
-    "end_text": (HISTORY_KINDS, 1, None),
+    "zip_text": _Digits(("zip_month",), (1, 5)),
+    "card_text": _Digits(("bill",), (1, 16)),
+    "year_text": _Digits(("zip_month", "bill"), (4, 4)),
+    "month_text": _Digits(("zip_month", "bill"), (1, 2)),
+    "start_text": _Digits(HISTORY_KINDS),
+    "end_text": _Digits(HISTORY_KINDS),
 }
 
 
@@ -28,50 +39,54 @@ def is_kind(*kinds: str) -> Column:
     return F.col("request_kind").isin(*kinds)
 
 
-def interpret(requests: DataFrame) -> DataFrame:
+def interpret(requests: DataFrame, kinds: Collection[str] = KINDS) -> DataFrame:
     """Every request in the terms of the curated tables, with the ``reason`` if it is ill-formed.
 
     Names are cased like stored ones, ``cust_zip`` is an integer, year and month form ``month_key``,
     and the dates become the day keys ``first_day`` and ``last_day``. Typed text is only ever data.
+    Where the requests are all of certain ``kinds``, only the fields of those are read.
     """
-    typed = requests.withColumns(
-        {
-            "first_name": text.title_name(F.col("first_name")),
-            "middle_name": F.lower("middle_name"),
-            "last_name": text.title_name(F.col("last_name")),
-            "cust_zip": text.spelled_integer(F.col("zip_text")),
-            "cust_cc_no": F.col("card_text"),
-            "month_key": dates.month_key(F.col("year_text"), F.col("month_text")),
-            "first_day": dates.typed_day_key(F.col("start_text")),
-            "last_day": dates.typed_day_key(F.col("end_text")),
-        }
-    )
-    return typed.withColumn("reason", _fault_of_form()).drop(*_DIGIT_FIELDS)
-
-
-def _fault_of_form() -> Column:
+    needed = {name: rule for name, rule in _DIGIT_FIELDS.items() if {*rule.kinds} & {*kinds}}
+    typed = {}
+    if {*NAME_KINDS} & {*kinds}:
+        typed |= cased_names()
+    if "zip_text" in needed:
+        typed["cust_zip"] = text.spelled_integer(F.col("zip_text"))
+    if "card_text" in needed:
+        typed["cust_cc_no"] = F.col("card_text")
+    if "month_text" in needed:
+        typed["month_key"] = dates.month_key(F.col("year_text"), F.col("month_text"))
+    if "start_text" in needed:
+        typed["first_day"] = dates.typed_day_key(F.col("start_text"))
+        typed["last_day"] = dates.typed_day_key(F.col("end_text"))
+    return requests.withColumns(typed).withColumn("reason", _fault_of_form(needed))
+
+
+def _fault_of_form(fields: Mapping[str, _Digits]) -> Column:
     fault = F.when(F.isnull("request_kind") | ~is_kind(*KINDS), "unknown_kind")
-    for name, (kinds, _, _) in _DIGIT_FIELDS.items():
-        fault = fault.when(is_kind(*kinds) & ~is_digits(F.col(name)), "not_digits")
-    for name, (kinds, fewest, most) in _DIGIT_FIELDS.items():
-        if most is not None:
-            fits = F.length(name).between(fewest, most)
-            fault = fault.when(is_kind(*kinds) & ~fits, "bad_length")
-    return fault.when(is_kind(*HISTORY_KINDS) & _lacks_a_date(), "bad_date")
+    for name, rule in fields.items():
+        fault = fault.when(is_kind(*rule.kinds) & ~is_digits(F.col(name)), "not_digits")
+    for name, rule in fields.items():
+        if rule.lengths is not None:
+            fits = F.length(name).between(*rule.lengths)
+            fault = fault.when(is_kind(*rule.kinds) & ~fits, "bad_length")
+    if "start_text" in fields:
+        fault = fault.when(is_kind(*HISTORY_KINDS) & _lacks_a_date(), "bad_date")
+    return fault
 
 
 def _lacks_a_date() -> Column:
     return F.isnull("first_day") | F.isnull("last_day")
 
 
-def well_formed(requests: DataFrame) -> DataFrame:
-    """The interpreted requests that can be answered."""
-    return interpret(requests).where(F.isnull("reason")).drop("reason")
+def well_formed(requests: DataFrame, kind: str) -> DataFrame:
+    """The interpreted requests of one kind that can be answered."""
+    return interpret(requests.where(is_kind(kind)), [kind]).where(F.isnull("reason"))
 
 
 def history_periods(requests: DataFrame) -> DataFrame:
     """The start and end date of each history request, and ``bad_date`` if either is unreadable."""
-    return interpret(requests.where(is_kind(*HISTORY_KINDS))).select(
+    return interpret(requests.where(is_kind(*HISTORY_KINDS)), HISTORY_KINDS).select(
         "request_id",
         dates.parse_day_key(F.col("first_day")).alias("start_date"),
         dates.parse_day_key(F.col("last_day")).alias("end_date"),

@@ -67,6 +67,14 @@ def notes_with_widths(table: Table) -> dict:
     return notes if "widths" in notes else {**notes, "widths": rules.field_widths(table.read())}
 
 
+def new_refusals(refusals: Table, judged: DataFrame) -> DataFrame:
+    """The refused edits that the table of refusals does not list yet."""
+    refused = rules.refused(judged)
+    if not refusals.exists():
+        return refused
+    return refused.join(refusals.read().select("edit_id"), "edit_id", "left_anti")
+
+
 def single_edit(spark: SparkSession, ssn: int, field_name: str, new_value: str) -> DataFrame:
     """A batch of one edit that is made now."""
     now = F.lit(datetime.now(timezone.utc))
@@ -80,17 +88,17 @@ def single_edit(spark: SparkSession, ssn: int, field_name: str, new_value: str)
 
 
 def edit_customers(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
-    """Apply a batch of edits to the stored ``customers`` and list the rest in ``refused_edits``.
+    """Apply a batch of edits to the stored ``customers`` and add the rest to ``refused_edits``.
 
     Returns the new table with ``was_edited``. Running the batch again gives the same table.
     """
-    table = warehouse["customers"]
+    table, refusals = warehouse["customers"], warehouse["refused_edits"]
     stored, notes = table.read(), notes_with_widths(table)
     judged = checkpoint(rules.judge(edits, stored, notes["widths"]))
     accepted = rules.accepted(judged)
     run_together(
         warehouse.spark,
-        lambda: warehouse["refused_edits"].replace(rules.refused(judged)),
+        lambda: refusals.append(new_refusals(refusals, judged)),
         lambda: table.replace(apply_edits(stored, accepted), notes),
     )
     return flag_known(table.read(), accepted.select("ssn"), "was_edited")

@@ -9,7 +9,7 @@ from cardlens.plans.identity import linking
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customers who share cards or e-mail addresses, and what each group spends."""
     data = Dataset(spark, data_dir)
-    return linking.linked_accounts(data.customers, data.transactions)
+    return linking.linked_accounts(data.cardholders, data.transactions)
 
 
 def resolve_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,6 @@ TRANSACTION_COLUMNS = (
 # The ZIP code of a branch that has none.
 DEFAULT_BRANCH_ZIP = "99999"
 
-Keep = Sequence[Column | str]
-
 
 def region_area_codes(area_codes: DataFrame) -> DataFrame:
     """Each region's highest ``area_code``, the one its customers' phones get, and code count."""
@@ -62,30 +60,36 @@ def describe_regions(area_codes: DataFrame, state_names: DataFrame) -> DataFrame
     return with_state_name(region_area_codes(area_codes), state_names, "area_region")
 
 
-def clean_customers(raw: DataFrame, area_codes: DataFrame, keep: Keep = ()) -> DataFrame:
+def cased_names() -> dict[str, Column]:
+    """The three name columns as they are stored: the middle one lower-cased, the others titled."""
+    return {
+        "first_name": text.title_name(F.col("first_name")),
+        "middle_name": F.lower("middle_name"),
+        "last_name": text.title_name(F.col("last_name")),
+    }
+
+
+def clean_cardholders(raw: DataFrame) -> DataFrame:
+    """The part of :func:`clean_customers` that lookups and reports need: key, names and ZIP."""
+    zip_code = text.spelled_integer(F.col("cust_zip"))
+    return raw.where(F.isnotnull("ssn")).withColumns(cased_names() | {"cust_zip": zip_code})
+
+
+def clean_customers(raw: DataFrame, area_codes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Case the names, join the address, complete the phone by state, and type ZIP and time."""
     codes = region_area_codes(area_codes).select(
         F.col("area_region").alias("cust_state"), "area_code"
     )
-    return balanced_join(raw.where(F.isnotnull("ssn")), codes, ["cust_state"], "left").select(
-        "ssn",
-        text.title_name(F.col("first_name")).alias("first_name"),
-        F.lower("middle_name").alias("middle_name"),
-        text.title_name(F.col("last_name")).alias("last_name"),
-        "credit_card_no",
-        text.street_address(F.col("apt_no"), F.col("street_name")).alias("full_street_address"),
-        "cust_city",
-        "cust_state",
-        "cust_country",
-        text.spelled_integer(F.col("cust_zip")).alias("cust_zip"),
-        text.format_phone(F.col("cust_phone"), F.col("area_code")).alias("cust_phone"),
-        "cust_email",
-        dates.parse_instant(F.col("last_updated")).alias("last_updated"),
-        *keep,
-    )
+    completed = {
+        "full_street_address": text.street_address(F.col("apt_no"), F.col("street_name")),
+        "cust_phone": text.format_phone(F.col("cust_phone"), F.col("area_code")),
+        "last_updated": dates.parse_instant(F.col("last_updated")),
+    }
+    with_codes = balanced_join(clean_cardholders(raw), codes, ["cust_state"], "left")
+    return with_codes.withColumns(completed).select(*CUSTOMER_COLUMNS, *keep)
 
 
-def clean_branches(raw: DataFrame, keep: Keep = ()) -> DataFrame:
+def clean_branches(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Default a missing ZIP, format the phone, and type ZIP and time."""
     zip_text = F.coalesce("branch_zip", F.lit(DEFAULT_BRANCH_ZIP))
     return raw.where(F.isnotnull("branch_code")).select(
@@ -101,7 +105,7 @@ def clean_branches(raw: DataFrame, keep: Keep = ()) -> DataFrame:
     )
 
 
-def clean_transactions(raw: DataFrame, keep: Keep = ()) -> DataFrame:
+def clean_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fold the three date parts into the day key ``timed``.
 
     Its ``month_key`` comes along because the stored table is partitioned by it.

@@ -128,10 +128,8 @@ def append_deliveries(table: Table, offered: DataFrame) -> list[str]:
     new_days = sorted({day for (day,) in days.collect()} - loaded.keys())
     # Literal dates let the scan skip the files of the days that are loaded already.
     listed = ", ".join(f"DATE '{day}'" for day in new_days) or "NULL"
-    rows = cleaning.clean_transactions(
-        offered.where(f"delivered_on IN ({listed})"),
-        keep=["delivered_on", F.lit(run).alias("loaded_in_run")],
-    )
+    new = offered.where(f"delivered_on IN ({listed})").withColumn("loaded_in_run", F.lit(run))
+    rows = cleaning.clean_transactions(new, keep=["delivered_on", "loaded_in_run"])
     table.append(rows, {"runs": run, "deliveries": loaded | dict.fromkeys(new_days, run)})
     return new_days
 

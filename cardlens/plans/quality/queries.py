@@ -35,7 +35,7 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state codes in use that the area-code list or the state list does not know."""
     data = Dataset(spark, data_dir)
     area_codes, state_names = data.raw("phone_area_codes"), data.raw("state_names")
-    return values.lookup_misses(data.customers, data.branches, area_codes, state_names)
+    return values.lookup_misses(data.cardholders, data.branches, area_codes, state_names)
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +47,17 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of unknown customers or branches."""
     data = Dataset(spark, data_dir)
-    return integrity.orphans(data.transactions, data.customers, data.branches)
+    return integrity.orphans(data.transactions, data.cardholders, data.branches)
 
 
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why totals by customer, branch or month differ from the total of the ledger."""
     data = Dataset(spark, data_dir)
-    return integrity.reconcile(data.transactions, data.customers, data.branches)
+    return integrity.reconcile(data.transactions, data.cardholders, data.branches)
 
 
 def cards_not_on_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that customers pay with although their file shows another, and why."""
     data = Dataset(spark, data_dir)
     edits = data.raw("customer_edits")
-    return integrity.cards_not_on_file(data.transactions, data.customers, edits)
+    return integrity.cards_not_on_file(data.transactions, data.cardholders, edits)

@@ -22,7 +22,7 @@ def check_customer_fields(raw_customers: DataFrame, area_codes: DataFrame) -> Da
     Each check has a flag, and ``reason`` names the first that fails.
     """
     fields = cleaning.clean_customers(
-        raw_customers, area_codes, keep=[F.col("cust_zip").alias("zip_text")]
+        raw_customers.withColumn("zip_text", F.col("cust_zip")), area_codes, keep=["zip_text"]
     ).withColumn("cust_zip", F.col("zip_text"))
     flags = {f"{check}_ok": FORMS[name](F.col(name)) for check, name in _CHECKED_FIELDS.items()}
     reason = F.coalesce(*[F.when(~F.col(f"{check}_ok"), check) for check in _CHECKED_FIELDS])
@@ -62,23 +62,22 @@ def cleaning_losses(
 ) -> DataFrame:
     """For each converted column of the raw tables: values missing, lost to null, and defaulted."""
     no_date = F.isnull("txn_year") | F.isnull("txn_month") | F.isnull("txn_day")
+    customers = _with_missing(customers, "cust_zip", "cust_phone", "last_updated")
+    branches = _with_missing(branches, "branch_zip", "branch_phone", "last_updated")
+    transactions = _with_missing(transactions, timed=no_date)
     cleaned = {
-        "customers": cleaning.clean_customers(
-            customers, area_codes, keep=[_missing("cust_zip", "cust_phone", "last_updated")]
-        ),
-        "branches": cleaning.clean_branches(
-            branches, keep=[_missing("branch_zip", "branch_phone", "last_updated")]
-        ),
-        "transactions": cleaning.clean_transactions(transactions, keep=[_missing(timed=no_date)]),
-        "loans": cleaning.clean_loans(loans.select("*", _missing("dependents", "credit_history"))),
+        "customers": cleaning.clean_customers(customers, area_codes, keep=["missing"]),
+        "branches": cleaning.clean_branches(branches, keep=["missing"]),
+        "transactions": cleaning.clean_transactions(transactions, keep=["missing"]),
+        "loans": cleaning.clean_loans(_with_missing(loans, "dependents", "credit_history")),
     }
     return stack_named({name: _losses(rows) for name, rows in cleaned.items()}, "table_name")
 
 
-def _missing(*columns: str, **conditions: Column) -> Column:
-    """A struct that tells for each column whether its raw value is missing."""
+def _with_missing(raw: DataFrame, *columns: str, **conditions: Column) -> DataFrame:
+    """Add a struct ``missing`` that tells for each column whether its raw value is missing."""
     flags = {name: F.isnull(name) for name in columns} | conditions
-    return F.struct(*[flag.alias(name) for name, flag in flags.items()]).alias("missing")
+    return raw.withColumn("missing", F.struct(*[flag.alias(name) for name, flag in flags.items()]))
 
 
 def _losses(cleaned: DataFrame) -> DataFrame:

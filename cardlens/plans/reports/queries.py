@@ -33,13 +33,13 @@ def type_count_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked and classed by their number of customers."""
     data = Dataset(spark, data_dir)
-    return cards.customers_per_state(data.customers, data.raw("state_names"))
+    return cards.customers_per_state(data.cardholders, data.raw("state_names"))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who spent the most."""
     data = Dataset(spark, data_dir)
-    return cards.top_customers(data.transactions, data.customers)
+    return cards.top_customers(data.transactions, data.cardholders)
 
 
 def top_months(spark: SparkSession, data_dir: str) -> DataFrame:

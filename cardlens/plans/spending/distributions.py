@@ -15,8 +15,9 @@ from cardlens.plans.measures import txn_count
 
 # 2**13 registers give a standard error of about 1.1%.
 _HLL_REGISTER_BITS = 13
-# Quantiles are off by at most one ten-thousandth of the rows.
-_QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most one five-thousandth of the rows.
+_QUANTILE_ACCURACY = 5000
+_QUANTILE_TASKS = 16_384
 # No one task merges the card sketches of all scan tasks; they are merged in this many parts.
 _SKETCHED_PARTS = 1024
 
@@ -39,8 +40,10 @@ def value_quantiles(
     """Estimated percentiles of each type's values. Every estimate is a value that occurs."""
     fractions = [level / 100 for level in percents]
     estimates = F.percentile_approx("transaction_value", fractions, _QUANTILE_ACCURACY)
+    # One task merges all sketches of a type, so their number must not grow with the table.
     return (
         transactions.where(F.isnotnull("transaction_value"))
+        .coalesce(_QUANTILE_TASKS)
         .groupBy("transaction_type")
         .agg(F.count("*").alias("value_count"), estimates.alias("approx_value"))
         .withColumn("level_pct", F.lit(list(percents)))

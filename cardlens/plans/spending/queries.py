@@ -9,19 +9,19 @@ from cardlens.plans.spending import customers, distributions, places
 def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-row summary of every customer's card use, also of those who never bought anything."""
     data = Dataset(spark, data_dir)
-    return customers.profiles(data.customers, data.transactions)
+    return customers.profiles(data.cardholders, data.transactions)
 
 
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by spending and split into thirds, to show how concentrated it is."""
     data = Dataset(spark, data_dir)
-    return customers.ranking(data.customers, data.transactions)
+    return customers.ranking(data.cardholders, data.transactions)
 
 
 def top_customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers of each state who spent the most."""
     data = Dataset(spark, data_dir)
-    return customers.top_per_state(data.customers, data.transactions, data.raw("state_names"))
+    return customers.top_per_state(data.cardholders, data.transactions, data.raw("state_names"))
 
 
 def top_branches_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def top_branches_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spending by the ZIP code that customers live in."""
     data = Dataset(spark, data_dir)
-    return places.zip_month_totals(data.transactions, data.customers)
+    return places.zip_month_totals(data.transactions, data.cardholders)
 
 
 def state_type_month_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,14 @@ def state_type_month_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which states the customers of each state use their cards."""
     data = Dataset(spark, data_dir)
-    return places.cross_state(data.transactions, data.customers, data.branches)
+    return places.cross_state(data.transactions, data.cardholders, data.branches)
 
 
 def spend_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spending by where customers lived at the time, so that a move rewrites no past."""
     data = Dataset(spark, data_dir)
     edits = data.raw("customer_edits")
-    return places.by_state_at_purchase(data.transactions, data.customers, edits)
+    return places.by_state_at_purchase(data.transactions, data.cardholders, edits)
 
 
 def value_histogram_per_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from http.client import HTTPException
 from typing import Any
 
@@ -16,7 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# This is the only Python that runs in tasks. It travels with them, so executors need no install.
+from cardlens.session import shuffle_tasks
+
+# This code travels with the tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30
@@ -33,6 +36,7 @@ _ATTEMPTS = pa.schema(
 )
 
 Endpoint = Mapping[str, Any]
+Get = Callable[[Endpoint], tuple[int, str | None]]
 
 
 def http_get(endpoint: Endpoint) -> tuple[int, str]:
@@ -60,7 +64,7 @@ class Fetcher:
     connections and busy servers are tried again after a pause that doubles each time.
     """
 
-    get: Callable[[Endpoint], tuple[int, str | None]] = http_get
+    get: Get = http_get
     attempts: int = 3
     pause_seconds: float = 1.0
     connections: int = 8
@@ -71,33 +75,38 @@ class Fetcher:
 
         The frame is lazy and asks again whenever it is computed, so store it before using it.
         """
-        tasks = self.tasks or int(endpoints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = self.tasks or shuffle_tasks(endpoints.sparkSession)
         distinct = endpoints.dropna(subset=["url"]).dropDuplicates(["url"])
+        ask = partial(_ask, self.get, self.attempts, self.pause_seconds)
         return distinct.repartition(tasks, "url").mapInArrow(
-            self._fetch_batches, from_arrow_schema(_ATTEMPTS)
+            partial(_ask_all, ask, self.connections), from_arrow_schema(_ATTEMPTS)
         )
 
-    def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Bodies are handed on a few at a time, so a task never holds a whole batch of them.
-        step = self.connections * 4
-        with ThreadPoolExecutor(self.connections) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, step):
-                    tried = pool.map(self._ask, batch.slice(start, step).to_pylist())
-                    rows = [attempt for attempts in tried for attempt in attempts]
-                    yield pa.RecordBatch.from_pylist(rows, _ATTEMPTS)
-
-    def _ask(self, endpoint: Endpoint) -> list[dict[str, Any]]:
-        attempts = []
-        for attempt_no in range(1, self.attempts + 1):
-            if attempts:
-                time.sleep(self.pause_seconds * 2 ** (attempt_no - 2))
-            attempt = {"url": endpoint["url"], "attempt_no": attempt_no}
-            try:
-                attempt["http_status"], attempt["body_text"] = self.get(endpoint)
-            except (OSError, HTTPException, LookupError, ValueError) as failure:
-                attempt["error"] = f"{type(failure).__name__}: {failure}"
-            attempts.append({**attempt, "fetched_at": datetime.now(timezone.utc)})
-            if attempt.get("http_status") not in _WORTH_RETRYING:
-                break
-        return attempts
+
+def _ask_all(
+    ask: Callable[[Endpoint], list[dict]], connections: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    # Bodies are handed on a few at a time, so a task never holds a whole batch of them.
+    step = connections * 4
+    with ThreadPoolExecutor(connections) as pool:
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                tried = pool.map(ask, batch.slice(start, step).to_pylist())
+                rows = [attempt for attempts in tried for attempt in attempts]
+                yield pa.RecordBatch.from_pylist(rows, _ATTEMPTS)
+
+
+def _ask(get: Get, most_attempts: int, pause_seconds: float, endpoint: Endpoint) -> list[dict]:
+    attempts = []
+    for attempt_no in range(1, most_attempts + 1):
+        if attempts:
+            time.sleep(pause_seconds * 2 ** (attempt_no - 2))
+        attempt = {"url": endpoint["url"], "attempt_no": attempt_no}
+        try:
+            attempt["http_status"], attempt["body_text"] = get(endpoint)
+        except (OSError, HTTPException, LookupError, ValueError) as failure:
+            attempt["error"] = f"{type(failure).__name__}: {failure}"
+        attempts.append({**attempt, "fetched_at": datetime.now(timezone.utc)})
+        if attempt.get("http_status") not in _WORTH_RETRYING:
+            break
+    return attempts

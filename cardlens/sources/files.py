@@ -55,7 +55,9 @@ def read_extract(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A small CSV list with a header, whose columns are taken by position."""
-    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    # With a marker of its own for null, a quoted empty text stays empty text.
+    quoting = {"escape": '"', "multiLine": True, "nullValue": r"\N"}
+    return spark.read.csv(path, schema, header=True, mode="FAILFAST", **quoting)
 
 
 def read_area_codes(spark: SparkSession, path: str) -> DataFrame:

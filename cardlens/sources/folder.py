@@ -21,6 +21,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
+    def last(self, pattern: str) -> str | None:
+        """The last name in sort order that matches a glob, if any does."""
+        matches = self._files.globStatus(self._to_path(self._root, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._to_path(self._root, name))

@@ -14,6 +14,7 @@ a retention job what can go. A table must have one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -51,7 +52,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return bool(self._version_files())
+        return self._latest().number > 0
 
     def notes(self) -> dict[str, Any]:
         """What the writes since the table was last loaded afresh have recorded about it."""
@@ -91,6 +92,19 @@ class Table:
         self._write(rows, base, kept, {**base.notes, **(notes or {})})
         return self
 
+    def compact(self, max_folders: int = 16) -> "Table":
+        """Rewrite each month, or a table without months, that appends have left in many pieces."""
+        version = self._latest()
+        pieces = Counter(folder.partition(f"/{MONTH}=")[2] for folder in version.folders)
+        scattered = [month for month, count in pieces.items() if count > max_folders]
+        if not scattered:
+            return self
+        rows = self.read()
+        if MONTH not in rows.columns:
+            return self.replace(rows.hint("rebalance"), version.notes)
+        months = [None if month == _NO_MONTH else month for month in scattered]
+        return self.replace_months(rows.where(in_months(months)), months)
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of writes that stopped or are still running."""
         loads = [name for name in self._folder.list() if name.startswith("load=")]
@@ -113,14 +127,11 @@ class Table:
     def _month_folders(self, load: str) -> list[str]:
         return [f"{load}/{name}" for name in self._folder.list(load) if name.startswith(MONTH)]
 
-    def _version_files(self) -> list[str]:
-        return [name for name in self._folder.list(_VERSIONS) if name.endswith(".json")]
-
     def _latest(self) -> _Version:
-        names = self._version_files()
-        if not names:
+        name = self._folder.last(f"{_VERSIONS}/*.json")
+        if name is None:
             return _Version()
-        return _Version(**json.loads(self._folder.read(f"{_VERSIONS}/{max(names)}")))
+        return _Version(**json.loads(self._folder.read(f"{_VERSIONS}/{name}")))
 
 
 def _extended(stored: StructType, added: StructType) -> StructType:

@@ -58,10 +58,10 @@ def _not_yet_in(table: Table, transactions: DataFrame) -> DataFrame:
     arrived = measure(transactions)
     nearby = table.read().where(in_months(months_of(arrived.frame)))
     ids = arrived.select("transaction_id").distinct()
-    namesakes = balanced_join(nearby, ids, ["transaction_id"], "left_semi")
+    same_ids = balanced_join(nearby, ids, ["transaction_id"], "left_semi")
     # As a struct, rows with nulls are equal too.
     row = F.struct(*TRANSACTION_COLUMNS).alias("row")
-    seen = namesakes.select(row).distinct()
+    seen = same_ids.select(row).distinct()
     return arrived.frame.select("*", row).join(seen, "row", "left_anti").drop("row")
 
 
@@ -76,11 +76,6 @@ def apply_edits(
     customers = warehouse["customers"]
     journal, refusals = warehouse["accepted_edits"], warehouse["refused_edits"]
 
-    def record_refused(batch: Batch, refused: DataFrame) -> None:
-        if refusals.exists():
-            refused = refused.join(refusals.read().select("edit_id"), "edit_id", "left_anti")
-        batch.append(refusals, refused)
-
     def merge_accepted(batch: Batch, accepted: DataFrame, notes: dict) -> None:
         batch.append(journal, accepted)
         if not batch.is_in(customers):
@@ -93,7 +88,7 @@ def apply_edits(
         judged = checkpoint(rules.judge(batch.rows, customers.read(), notes["widths"]))
         run_together(
             judged.sparkSession,
-            lambda: record_refused(batch, rules.refused(judged)),
+            lambda: batch.append(refusals, applying.new_refusals(refusals, judged)),
             lambda: merge_accepted(batch, rules.accepted(judged), notes),
         )
 

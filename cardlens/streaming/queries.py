@@ -64,7 +64,7 @@ def stream_top_customers(
     """Keep the list of the ten highest-spending customers up to date."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
     arriving = data.stream("card_transactions")
-    figures.track_top_customers(arriving, data.customers, warehouse).awaitTermination()
+    figures.track_top_customers(arriving, data.cardholders, warehouse).awaitTermination()
     return warehouse["leading_customers"].read()
 
 

@@ -2,27 +2,25 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from cardlens.operators.sizing import HOT_KEY_ROWS_SETTING
 from cardlens.plans.loading.loads import SourceFiles
 from cardlens.session import build_session
 from cardlens.sources.warehouse import Warehouse
 from tests import awkward, tiny_sources
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    local = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-    }
-    session = build_session("local[*]", local)
+    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    # Started from an empty folder, Python workers cannot import the package, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -68,12 +66,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the plans of large ones: no broadcasts, and most keys hot."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        HOT_KEY_ROWS_SETTING: "6",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -16,9 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardlens.operators.sizing import HOT_KEY_ROWS_SETTING
 from cardlens.sources.folder import Folder
 from cardlens.sources.schemas import RAW_TABLES
 
+# Makes small tables take the plans of large ones: no broadcasts, and most keys hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    HOT_KEY_ROWS_SETTING: "6",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

@@ -54,6 +54,15 @@ def test_lookups_and_reports(run, built, states_file, small_data):
     assert "no_match" in run(f"answer {built} --requests {small_data}/desk_requests.parquet")
 
 
+def test_a_failed_fetch_leaves_the_loans_alone(run, built, warehouse, tmp_path):
+    urls = tmp_path / "urls.txt"
+    urls.write_text("not an address\n")
+    with pytest.raises(SystemExit, match="left as they were"):
+        run(f"fetch {built} --urls {urls}")
+    assert warehouse["loans"].read().count() == 2
+    assert warehouse["loan_responses"].read().first().error.startswith("ValueError")
+
+
 def test_changes_reach_the_published_database(spark, run, built, tmp_path, small_data):
     assert "Eton" in run(f"edit {built} --ssn 1 --field cust_city --value Eton")
     with pytest.raises(SystemExit, match="bad_value"):
@@ -64,6 +73,7 @@ def test_changes_reach_the_published_database(spark, run, built, tmp_path, small
     extract = tmp_path / "extract.json"
     extract.write_text('{"TRANSACTION_ID": 9, "TRANSACTION_TYPE": "Fee", "TRANSACTION_VALUE": 8}')
     assert "inserted" in run(f"merge transaction {built} --extract {extract}")
+    assert "/transactions/load=" in run(f"compact {built} --table transactions")
 
     with settings(spark, {URL_SETTING: Database.embedded(spark).url}):
         assert "distinct_count" in run(f"publish {built}")

@@ -15,30 +15,19 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def from_ledger(data_dir, select):
-    return in_order(run_sql(sqlspec.complete(f"-- uses: ledger\n{select}"), data_dir))
+def exact_rows(name, data_dir):
+    return in_order(run_sql(sqlspec.statement(name), data_dir))
 
 
 def test_active_customers(spark, data_dir):
-    exact = from_ledger(
-        data_dir,
-        """SELECT branch_code, month_key, count(*), count(DISTINCT cust_ssn) FROM ledger
-           WHERE cust_ssn IS NOT NULL AND branch_code IS NOT NULL AND month_key IS NOT NULL
-           GROUP BY CUBE (branch_code, month_key)""",
-    )
+    exact = exact_rows("exact_active_customers", data_dir)
     found = {row[:3]: row[3] for row in in_order(queries.approx_active_customers(spark, data_dir))}
     assert found.keys() == {row[:3] for row in exact}
     assert all(abs(found[row[:3]] - row[3]) <= max(0.05 * row[3], 2) for row in exact)
 
 
 def test_value_quantiles(spark, data_dir):
-    values = dict(
-        from_ledger(
-            data_dir,
-            """SELECT transaction_type, list_sort(list(transaction_value)) FROM ledger
-               WHERE transaction_value IS NOT NULL GROUP BY ALL""",
-        )
-    )
+    values = dict(exact_rows("sorted_values_per_type", data_dir))
     found = in_order(queries.approx_value_quantiles(spark, data_dir))
     assert {row[:2] for row in found} == {(t, p) for t in values for p in (25, 50, 75, 90, 99)}
     for kind, level, count, estimate in found:
@@ -58,9 +47,8 @@ def check_frequent_cards(found, exact):
 
 
 def test_frequent_cards(spark, data_dir, as_if_large):
-    exact = "SELECT cust_cc_no, count(*) FROM ledger WHERE cust_cc_no IS NOT NULL GROUP BY ALL"
     found = in_order(queries.approx_frequent_cards(spark, data_dir))
-    check_frequent_cards(found, dict(from_ledger(data_dir, exact)))
+    check_frequent_cards(found, dict(exact_rows("transactions_per_card", data_dir)))
 
 
 def test_frequent_cards_among_far_more_cards_than_counters(spark):

@@ -12,7 +12,7 @@ from cardlens.operators.text_matching import link_similar
 from cardlens.plans.identity import linking
 from cardlens.plans.identity.queries import resolve_duplicate_customers
 from tests.brute_force import edit_distance, groups_of
-from tests.helpers import frame, in_order, raw_table, sorted_rows
+from tests.helpers import frame, in_order, raw_table, settings, sorted_rows
 
 
 def check_components(spark, nodes, edges):
@@ -26,8 +26,10 @@ def check_components(spark, nodes, edges):
     assert found == groups_of(nodes, edges)
 
 
-def test_a_long_chain_in_id_order_is_one_component(spark):
-    check_components(spark, range(1001), list(pairwise(range(1000))))
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_a_long_chain_in_id_order_is_one_component(spark, in_one_task):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+        check_components(spark, range(1001), list(pairwise(range(1000))))
 
 
 def test_stars_loops_and_repeated_edges_without_broadcasts(spark, as_if_large):

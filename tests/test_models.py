@@ -42,18 +42,7 @@ def test_scores_match_a_lookup_table_on_held_out_rows(spark, medium_data, wareho
     scores = queries.loan_approval_scores(spark, medium_data, warehouse.path).toPandas()
     test = scores[scores.data_split == "test"]
     chance = test.approve_chance.where(test.application_status == "Y", 1 - test.approve_chance)
-    lookup_table = """
-        WITH decided AS (
-            SELECT *, application_status = 'Y' AS approved, application_id % 5 = 0 AS is_test
-            FROM loan_applications WHERE application_status IN ('Y', 'N')
-        ), guessed AS (
-            SELECT *, (count(*) FILTER (approved AND is_test IS NOT TRUE) OVER cell + 1)
-                      / (count(*) FILTER (is_test IS NOT TRUE) OVER cell + 2) AS chance
-            FROM decided WINDOW cell AS (PARTITION BY credit_history, income_band)
-        )
-        SELECT (SELECT count(*) FROM loan_applications), count(*),
-               avg(-ln(if(approved, chance, 1 - chance)))
-        FROM guessed WHERE is_test"""
+    lookup_table = sqlspec.statement("lookup_table_log_loss")
     ((all_rows, test_rows, lookup_loss),) = sorted_rows(run_sql(lookup_table, medium_data))
     assert (len(scores), len(test)) == (all_rows, test_rows)
     assert -np.log(chance).mean() <= lookup_loss + 0.01

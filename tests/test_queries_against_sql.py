@@ -1,35 +1,46 @@
 """Every query that has a SQL statement must return exactly what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardlens import sqlspec
 from cardlens.catalog import QUERIES
-from tests.helpers import assert_same, run_sql, settings
-
-stated_queries = pytest.mark.parametrize("name", list(filter(sqlspec.has_statement, QUERIES)))
-
-
-def check(spark, name, data_dir):
+from tests.helpers import AS_IF_LARGE, assert_same, run_sql, settings
+
+LENIENT_ABROAD = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.ansi.enabled": "false",
+}
+SCENARIOS = {
+    "typical_tables": ("medium_data", {}),
+    "awkward_tables_in_a_lenient_session_abroad": ("awkward_data", LENIENT_ABROAD),
+    "awkward_tables_with_the_plans_for_large_ones": ("awkward_data", AS_IF_LARGE),
+}
+
+
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(spark, request):
+    """A folder of tables and the coming results of the selected queries, which run side by side."""
+    data, session_settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(data)
+    tests = [test for test in request.session.items if "scenario" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def result_of(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with settings(spark, session_settings), ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(result_of, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", list(filter(sqlspec.has_statement, QUERIES)))
+def test_query_matches_its_statement(scenario, name):
+    data_dir, results = scenario
     expected = run_sql(sqlspec.statement(name), data_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, data_dir), expected)
-
-
-@stated_queries
-def test_on_typical_tables(spark, medium_data, name):
-    check(spark, name, medium_data)
-
-
-@stated_queries
-def test_on_awkward_tables_in_a_lenient_session_abroad(spark, awkward_data, name):
-    abroad = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, abroad):
-        check(spark, name, awkward_data)
-
-
-@stated_queries
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_data, as_if_large, name):
-    check(spark, name, awkward_data)
+    assert_same(results[name].result(), expected)
 
 
 def test_only_estimates_and_models_lack_a_statement():

@@ -10,17 +10,10 @@ from cardlens.streaming import figures
 from tests import awkward
 from tests.helpers import assert_same, run_sql, stop_before_saving
 
-QUARANTINED = """-- uses: quarantine_extract_lines
-    SELECT * FROM quarantine_extract_lines WHERE feed IN ('transaction')"""
-REFUSED = """-- uses: judge_customer_edits
-    SELECT edit_id, reason FROM judge_customer_edits WHERE reason IS NOT NULL"""
-LATE = """-- uses: ledger, branch_states
-    SELECT transaction_id, delivered_on FROM ledger JOIN branch_states USING (branch_code)
-    WHERE branch_state IS NOT NULL AND delivered_on > txn_date + 7"""
 SIDE_TABLES = {
-    "stream_load_transactions": ("quarantined_lines", QUARANTINED),
-    "stream_customer_edits": ("refused_edits", REFUSED),
-    "stream_state_daily_totals": ("late_transactions", LATE),
+    "stream_load_transactions": "quarantined_lines",
+    "stream_customer_edits": "refused_edits",
+    "stream_state_daily_totals": "late_transactions",
 }
 
 
@@ -55,8 +48,8 @@ def test_three_arrivals_with_a_stop_inside_the_second_batch(
 
     assert_same(result, run_sql(sqlspec.statement(name), str(tmp_path)))
     if name in SIDE_TABLES:
-        table, statement = SIDE_TABLES[name]
-        expected = run_sql(sqlspec.complete(statement), str(tmp_path))
+        table = SIDE_TABLES[name]
+        expected = run_sql(sqlspec.statement(table), str(tmp_path))
         assert_same(warehouse[table].read().select(expected.column_names), expected)
 
 

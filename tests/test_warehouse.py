@@ -43,6 +43,18 @@ def test_replacing_months_keeps_the_files_of_the_others(spark, warehouse):
     assert all(Path(folder).is_dir() for folder in table.unused_folders())
 
 
+@pytest.mark.parametrize("columns", [["month_key", "n"], ["n"]])
+def test_compaction_keeps_rows_and_notes_in_fewer_files(spark, warehouse, columns):
+    table = warehouse["appended"]
+    for n in range(3):
+        table.append(frame(spark, MONTHLY, [("202401", n), (None, n)]).select(columns), {"n": n})
+    before = table.read()
+    assert table.compact(max_folders=3).unused_folders() == []
+    assert_same(table.compact(max_folders=2).read(), before)
+    assert len(table.read().inputFiles()) == len(columns)
+    assert table.notes() == {"n": 2}
+
+
 def test_an_empty_table_keeps_its_columns(spark, warehouse):
     empty = frame(spark, MONTHLY, [])
     assert_same(warehouse["monthly"].replace(empty).read(), empty)
