@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlens.operators.sizing import Measured, checkpoint, frame_of, hot_key_rows, measure
-from cardlens.operators.skew import hot_key_test
+from cardlens.operators.skew import hot_keys, is_among
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -155,9 +155,10 @@ def ordered_groups(
     The source is read more than once, so :func:`measure` it first unless it is a plain scan.
     """
     frame = frame_of(source)
-    is_hot = hot_key_test(source, keys)
-    if is_hot is None:
+    hot = hot_keys(source, keys)
+    if not hot:
         return OrderedGroups(frame, None, keys, order)
+    is_hot = is_among(keys, hot)
     sliced = _cut_into_slices(frame.where(is_hot), [*keys, *order])
     return OrderedGroups(frame.where(~is_hot), sliced, keys, order)
 

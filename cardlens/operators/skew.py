@@ -1,6 +1,8 @@
 """Finding the keys that hold too many rows, and joining without piling them on one task."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +13,37 @@ from cardlens.session import shuffle_tasks
 # Only the largest keys are split. Any other then holds under 1/4096 of the rows and is processed
 # whole, with the same result.
 MAX_HOT_KEYS = 4096
-MAX_SALTS = 1024
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
-def hot_key_test(source: DataFrame | Measured, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or ``None`` if no key is hot.
+def hot_keys(
+    source: DataFrame | Measured, keys: Sequence[str], at_most: float = math.inf
+) -> dict[int, int]:
+    """The hash of each key that is too large for one task, and how many tasks it would fill.
 
-    Keys are counted on a sample and told apart by hash. A mistake either way only changes how a
-    key is processed, never the result. Null is a key like any other.
+    Keys are counted on a sample. A mistake either way only changes how a key is processed, never
+    the result. Null is a key like any other. ``at_most`` lowers the rows that a task may take.
     """
     frame = frame_of(source)
-    limit = hot_key_rows(frame.sparkSession)
+    limit = min(hot_key_rows(frame.sparkSession), at_most)
     if isinstance(source, Measured) and source.rows <= limit:
-        return None
+        return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    key_hash = F.xxhash64(*keys)
     largest = (
         frame.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
+        .groupBy(F.xxhash64(*keys))
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return key_hash.isin([row.key_hash for row in largest]) if largest else None
+    return {key_hash: math.ceil(seen / fraction / limit) for key_hash, seen in largest}
+
+
+def is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether a row's key is one of those that :func:`hot_keys` returned."""
+    return F.xxhash64(*keys).isin(list(hashes))
 
 
 def balanced_join(
@@ -46,47 +53,42 @@ def balanced_join(
     how: str = "inner",
     probe: DataFrame | Measured | bool = True,
 ) -> DataFrame:
-    """Join ``facts`` to a smaller ``lookup`` on equally named keys, however skewed the facts are.
+    """Join ``facts`` to a smaller ``lookup`` on equally named keys, however skewed they are.
 
     The lookup is broadcast if its size allows. If Spark's estimate does not show that, the lookup
     is checkpointed and measured. One that is really too large is joined by shuffle, with the rows
     of a hot key spread over many tasks and only its partners on the other side copied to each.
 
-    Hot keys are found by sampling the facts. If those are costly to compute, ``probe`` can name a
-    cheaper frame with the same keys, or be ``False`` where no key can have many facts.
+    Hot keys are found by sampling. If the facts are costly to compute, ``probe`` can name a cheaper
+    frame with the same keys, or be ``False`` where no key can have many facts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
-    fits = fits_broadcast(lookup)
-    if not fits and not isinstance(lookup, Measured):
-        lookup = measure(lookup)
-        fits = fits_broadcast(lookup)
+    lookup, fits = _sized(lookup)
     left, right = frame_of(facts), frame_of(lookup)
     if fits:
         return left.join(F.broadcast(right), list(keys), how)
-    hot_on_left = None if probe is False else hot_key_test(facts if probe is True else probe, keys)
-    hot_on_right = hot_key_test(lookup, keys) if how == "inner" else None
-    if hot_on_left is None and hot_on_right is None:
+
+    hot_left = {} if probe is False else hot_keys(facts if probe is True else probe, keys)
+    hot_right = hot_keys(lookup, keys) if how == "inner" else {}
+    if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+    if any(left.schema[key].simpleString() != right.schema[key].simpleString() for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    split_left = F.lit(False) if hot_on_left is None else hot_on_left
-    split_right = F.lit(False) if hot_on_right is None else hot_on_right & ~split_left
-    return (
-        _salted(left, split=split_left, copied=split_right)
-        .join(_salted(right, split=split_right, copied=split_left), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    tasks = shuffle_tasks(left.sparkSession)
+    parts = {"_left": _parts(keys, hot_left, tasks), "_right": _parts(keys, hot_right, tasks)}
+    salted_left, salted_right = _salted(left, parts, "_left"), _salted(right, parts, "_right")
+    return salted_left.join(salted_right, [*keys, *parts], how).drop(*parts)
 
 
-def _salted(frame: DataFrame, split: Column, copied: Column) -> DataFrame:
-    """Give ``split`` rows one of many salts, ``copied`` rows every salt and all others salt 0."""
-    salts = min(shuffle_tasks(frame.sparkSession), MAX_SALTS)
-    # The input partition spreads even exact copies and, unlike a random number, is the same when
-    # a lost task is run again.
-    first = F.when(split, F.spark_partition_id() % salts).otherwise(0)
-    every = F.sequence("_salt", F.when(copied, salts - 1).otherwise(F.col("_salt")))
-    return frame.withColumn("_salt", first).withColumn("_salt", F.explode(every))
+def narrowed(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Shed the facts that match no row of ``wanted``, if a broadcast can do that.
+
+    This only lightens later steps, which must not rely on it: a shuffle just to shed rows would
+    cost more than it saves, so with a large ``wanted`` all facts stay.
+    """
+    keys, fits = _sized(wanted.distinct())
+    return facts.join(F.broadcast(frame_of(keys)), wanted.columns, "left_semi") if fits else facts
 
 
 def flag_known(
@@ -99,3 +101,30 @@ def flag_known(
     flags = known.distinct().withColumn(name, F.lit(True))
     flagged = balanced_join(facts, flags, known.columns, "left", probe)
     return flagged.withColumn(name, F.isnotnull(name))
+
+
+def _sized(lookup: DataFrame | Measured) -> tuple[DataFrame | Measured, bool]:
+    """The lookup, measured unless Spark's estimate shows it to be small, and whether it is."""
+    fits = fits_broadcast(lookup)
+    if fits or isinstance(lookup, Measured):
+        return lookup, fits
+    return _sized(measure(lookup))
+
+
+def _parts(keys: Sequence[str], hot: Mapping[int, int], tasks: int) -> Column:
+    """Into how many parts a row's key is split. Powers of two keep the expression short."""
+    by_parts = defaultdict(list)
+    for key_hash, filled in hot.items():
+        by_parts[min(2 ** math.ceil(math.log2(filled)), tasks)].append(key_hash)
+    hot_parts = [F.when(is_among(keys, hashes), parts) for parts, hashes in by_parts.items()]
+    return F.coalesce(*hot_parts, F.lit(1))
+
+
+def _salted(frame: DataFrame, parts: Mapping[str, Column], side: str) -> DataFrame:
+    """Put each row in one part of its own side, and copy it for every part of the other."""
+    (other,) = parts.keys() - {side}
+    # The input partition spreads even exact copies and, unlike a random number, is the same when
+    # a lost task is run again.
+    own_part = F.spark_partition_id() % parts[side]
+    every_part = F.explode(F.sequence(F.lit(0), parts[other] - 1))
+    return frame.withColumn(side, own_part).withColumn(other, every_part)

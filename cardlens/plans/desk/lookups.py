@@ -1,4 +1,4 @@
-"""Complete answers to all requests of one kind, from a single pass over the transactions.
+"""Complete answers to all requests of one kind, without a pass per request.
 
 ``questions`` are requests after :func:`cardlens.plans.desk.requests.well_formed`. They are first
 resolved to customers, which is the small side of the work, and only then meet the transactions.
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.ordered import dense_rank, ordered_groups
 from cardlens.operators.sizing import Measured, measure
-from cardlens.operators.skew import balanced_join
+from cardlens.operators.skew import balanced_join, hot_keys, is_among, narrowed
 from cardlens.plans.measures import total_value
 
 NAMES = ("first_name", "middle_name", "last_name")
+_QUESTIONS_PER_CUSTOMER = 256
 
 
 def _people_asked_about(
@@ -41,10 +42,9 @@ def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFra
     shown = ["transaction_type", "transaction_id", "transaction_value"]
     asked = questions.select("request_id", *keys)
     homes = customers.select(F.col("ssn").alias("cust_ssn"), "cust_zip")
-    residents = balanced_join(homes, asked.select("cust_zip").distinct(), ["cust_zip"], "left_semi")
     purchases = transactions.select("cust_ssn", "month_key", "timed", *shown)
-    located = balanced_join(purchases, residents, ["cust_ssn"])
-    found = measure(balanced_join(located, asked.select(keys).distinct(), keys, "left_semi"))
+    located = balanced_join(purchases, narrowed(homes, asked.select("cust_zip")), ["cust_ssn"])
+    found = measure(narrowed(located, asked.select(keys)))
     answers = balanced_join(_with_place(found, keys), asked, keys, probe=found)
     return answers.select("request_id", "place", "timed", "cust_zip", *shown)
 
@@ -67,15 +67,30 @@ def histories(
     shown = ["transaction_type", "transaction_value", "transaction_id"]
     forward = questions.where(F.col("first_day") <= F.col("last_day"))
     people = _people_asked_about(forward, customers, by, ["first_day", "last_day"])
-    found = measure(
-        balanced_join(transactions.select("cust_ssn", "timed", *shown), people, ["cust_ssn"])
-        .where(F.col("timed").between(F.col("first_day"), F.col("last_day")))
-        .drop("first_day", "last_day")
-    )
-    answers = _with_place(found, ["request_id"])
+    found = _within_periods(transactions.select("cust_ssn", "timed", *shown), measure(people))
+    answers = _with_place(measure(found.drop("first_day", "last_day")), ["request_id"])
     return answers.select("request_id", "place", "timed", "cust_ssn", *NAMES, *shown)
 
 
+def _within_periods(transactions: DataFrame, people: Measured) -> DataFrame:
+    """Pair each question's customer with their transactions from ``first_day`` to ``last_day``.
+
+    Usually a transaction is tested against the few questions about its customer. Where those are
+    many, each is first resolved to the days with business in its period, and joined day by day.
+    """
+    key, key_and_day = ["cust_ssn"], ["cust_ssn", "timed"]
+    in_period = F.col("timed").between(F.col("first_day"), F.col("last_day"))
+    crowded = hot_keys(people, key, at_most=_QUESTIONS_PER_CUSTOMER)
+    is_crowded = is_among(key, crowded)
+    usual = balanced_join(transactions.where(~is_crowded), people.where(~is_crowded), key)
+    if not crowded:
+        return usual.where(in_period)
+    busy = transactions.where(is_crowded)
+    active = busy.select(key_and_day).distinct()
+    days = balanced_join(active, people.where(is_crowded), key, probe=False).where(in_period)
+    return usual.where(in_period).unionByName(balanced_join(busy, days, key_and_day))
+
+
 def bills(questions: DataFrame, transactions: DataFrame) -> DataFrame:
     """For each question, the card's total of the month; no row if it was not used.
 
@@ -83,9 +98,7 @@ def bills(questions: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     keys = ["cust_cc_no", "month_key"]
     asked = questions.select("request_id", *keys)
-    values = transactions.select(*keys, "transaction_value")
-    wanted = balanced_join(values, asked.select(keys).distinct(), keys, "left_semi")
-    totals = wanted.groupBy(keys).agg(total_value())
-    return balanced_join(asked, totals, keys).select(
+    totals = narrowed(transactions, asked.select(keys)).groupBy(keys).agg(total_value())
+    return balanced_join(totals, asked, keys, probe=False).select(
         "request_id", *keys, F.col("total_value").alias("bill_total")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardlens.functions import dates, text
 from cardlens.functions.validators import is_digits
-from cardlens.operators.skew import balanced_join, flag_known
+from cardlens.operators.sizing import checkpoint
+from cardlens.operators.skew import flag_known
 from cardlens.plans.loading.cleaning import cased_names
 
 HISTORY_KINDS = ("history_ssn", "history_name")
@@ -100,14 +101,11 @@ def validate(requests: DataFrame, transactions: DataFrame, customers: DataFrame)
     Beyond faults of form, a ZIP request is ``not_on_record`` if no customer of that ZIP ever bought
     anything, or if no known customer bought anything in that month.
     """
-    ssns = customers.select(F.col("ssn").alias("cust_ssn")).distinct()
-    purchases = transactions.select("cust_ssn", "month_key")
-    months = balanced_join(purchases, ssns, ["cust_ssn"], "left_semi").select("month_key")
-    buyers = transactions.select(F.col("cust_ssn").alias("ssn")).distinct()
+    activity = transactions.select(F.col("cust_ssn").alias("ssn"), "month_key").distinct()
     homes = customers.select("ssn", "cust_zip").distinct()
-    zips = homes.join(buyers, "ssn", "left_semi").select("cust_zip")
-
-    checked = flag_known(flag_known(interpret(requests), zips, "zip_known"), months, "month_known")
+    on_record = checkpoint(activity.join(homes, "ssn").select("cust_zip", "month_key").distinct())
+    checked = flag_known(interpret(requests), on_record.select("month_key"), "month_known")
+    checked = flag_known(checked, on_record.select("cust_zip"), "zip_known")
     off_record = is_kind("zip_month") & ~(F.col("zip_known") & F.col("month_known"))
     reason = F.coalesce("reason", F.when(off_record, "not_on_record"))
     return checked.select("request_id", "request_kind", reason.alias("reason"))

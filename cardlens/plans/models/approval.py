@@ -115,7 +115,9 @@ def fit_approval_model(decided: DataFrame) -> PipelineModel:
         inputCols=list(_categories()), outputCol="features", numFeatures=_FEATURE_SLOTS
     )
     # Spark averages the loss, so this is a standard normal prior on each weight.
-    regression = LogisticRegression(weightCol="weight", regParam=1 / rows, standardization=False)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / rows, standardization=False, tol=1e-4
+    )
     return Pipeline(stages=[hasher, regression]).fit(training)
 
 

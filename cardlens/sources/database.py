@@ -2,12 +2,14 @@
 
 import operator
 import re
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +57,9 @@ class Database:
         """A new database of the Derby engine that ships with Spark, for local sessions only."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
-        folder = new_scratch_path(spark, "database").removeprefix("file:")
+        scheme, _, folder, *_ = urlsplit(new_scratch_path(spark, "database"))
+        if scheme not in ("", "file"):
+            folder = f"{tempfile.mkdtemp(prefix='cardlens-')}/database"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
         return cls(spark, f"jdbc:derby:{folder};create=true", connections=2)
 

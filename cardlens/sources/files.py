@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlens.operators.ordered import ordered_table, row_number
+from cardlens.sources.folder import Folder
 from cardlens.sources.schemas import RAW_TABLES, Feed
 
 
@@ -18,8 +19,9 @@ def stream_raw_table(
 ) -> DataFrame:
     """A raw table as a stream of its files, in the order of their arrival."""
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    # Written as a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    # Spark streams a single file only if its name is written as a glob.
+    return reader.parquet(path if Folder(spark, path).exists() else f"{data_dir}/{name}[.]parquet")
 
 
 def read_json_lines(spark: SparkSession, path: str, feed: Feed | None = None) -> DataFrame:

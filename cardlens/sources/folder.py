@@ -14,6 +14,10 @@ class Folder:
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the path is a folder, and not a file or absent."""
+        return self._files.isDirectory(self._root)
+
     def list(self, name: str = ".") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
         path = self._to_path(self._root, name)

@@ -17,7 +17,13 @@ from tests.helpers import AS_IF_LARGE, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "50",
+        "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     # Started from an empty folder, Python workers cannot import the package, as on a cluster.
     with chdir(tmp_path_factory.mktemp("session")):
         session = build_session("local[*]", local)

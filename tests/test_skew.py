@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import ordered
 from cardlens.operators.sizing import HOT_KEY_ROWS_SETTING, fits_broadcast, measure
-from cardlens.operators.skew import balanced_join, hot_key_test
+from cardlens.operators.skew import balanced_join, hot_keys, is_among, narrowed
 from cardlens.operators.top import top_per_group
 from tests.helpers import assert_same, frame, settings
 
@@ -33,8 +33,17 @@ def largest_share(rows):
 
 def test_hot_keys_are_found_on_a_sample(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
-    assert rows.where(hot_key_test(rows, ["key"])).distinct().collect() == [(None,)]
-    assert hot_key_test(rows.dropna(), ["key"]) is None
+    hot = hot_keys(rows, ["key"])
+    assert rows.where(is_among(["key"], hot)).distinct().collect() == [(None,)]
+    assert list(hot.values()) in ([2], [3])
+    assert hot_keys(rows.dropna(), ["key"]) == {}
+
+
+def test_narrowing_sheds_rows_only_by_broadcast(spark):
+    facts, wanted = spark.range(10), spark.range(3).union(spark.range(2))
+    assert narrowed(facts, wanted).count() == 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert narrowed(facts, wanted) is facts
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
