@@ -57,8 +57,10 @@ def _bin_number(value: Column, low: Column, high: Column, bins: int) -> Column:
         return number.try_cast("decimal(33,0)") - low.try_cast("decimal(33,0)")
 
     by_decimals = F.call_function("div", above_low(value) * bins, above_low(high))
-    by_doubles = F.floor((value - low) * bins / (high - low))
-    index = F.coalesce(F.when((high - low) * bins > _EXACT_IN_DOUBLES, by_decimals), by_doubles)
+    by_doubles = F.floor(F.try_divide((value - low) * bins, high - low))
+    is_wide = (high - low) * bins > _EXACT_IN_DOUBLES
+    # Equal values too large to show their padding still belong in the middle.
+    index = F.coalesce(F.when(is_wide, by_decimals), by_doubles, F.lit(bins // 2))
     return F.least(index + 1, F.lit(bins)).cast("int")
 
 

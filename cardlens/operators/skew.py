@@ -14,11 +14,13 @@ from cardlens.session import shuffle_tasks
 # whole, with the same result.
 MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_ASKERS_PER_TASK = 2000
 
+Rows = DataFrame | Measured
+Probe = Rows | bool
 
-def hot_keys(
-    source: DataFrame | Measured, keys: Sequence[str], at_most: float = math.inf
-) -> dict[int, int]:
+
+def hot_keys(source: Rows, keys: Sequence[str], at_most: float = math.inf) -> dict[int, int]:
     """The hash of each key that is too large for one task, and how many tasks it would fill.
 
     Keys are counted on a sample. A mistake either way only changes how a key is processed, never
@@ -47,11 +49,11 @@ def is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
 
 
 def balanced_join(
-    facts: DataFrame | Measured,
-    lookup: DataFrame | Measured,
+    facts: Rows,
+    lookup: Rows,
     keys: Sequence[str],
     how: str = "inner",
-    probe: DataFrame | Measured | bool = True,
+    probe: Probe = True,
 ) -> DataFrame:
     """Join ``facts`` to a smaller ``lookup`` on equally named keys, however skewed they are.
 
@@ -68,32 +70,37 @@ def balanced_join(
     left, right = frame_of(facts), frame_of(lookup)
     if fits:
         return left.join(F.broadcast(right), list(keys), how)
-
-    hot_left = {} if probe is False else hot_keys(facts if probe is True else probe, keys)
     hot_right = hot_keys(lookup, keys) if how == "inner" else {}
-    if not hot_left and not hot_right:
-        return left.join(right, list(keys), how)
-    if any(left.schema[key].simpleString() != right.schema[key].simpleString() for key in keys):
-        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    tasks = shuffle_tasks(left.sparkSession)
-    parts = {"_left": _parts(keys, hot_left, tasks), "_right": _parts(keys, hot_right, tasks)}
-    salted_left, salted_right = _salted(left, parts, "_left"), _salted(right, parts, "_right")
-    return salted_left.join(salted_right, [*keys, *parts], how).drop(*parts)
+    return _salted_join(left, right, keys, how, _hot_facts(facts, keys, probe), hot_right)
 
 
-def narrowed(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+def fan_out(answers: DataFrame, askers: Rows, keys: Sequence[str], probe: Probe) -> DataFrame:
+    """An inner :func:`balanced_join` that gives each asker a copy of the many rows of its key.
+
+    The result can dwarf both inputs, so a key already counts as hot with a modest number of askers.
+    """
+    askers, fits = _sized(askers)
+    crowded = hot_keys(askers, keys, at_most=_ASKERS_PER_TASK)
+    if not fits:
+        hot = _hot_facts(answers, keys, probe)
+        return _salted_join(answers, frame_of(askers), keys, "inner", hot, crowded)
+    if crowded:
+        answers = answers.repartition(shuffle_tasks(answers.sparkSession))
+    return answers.join(F.broadcast(frame_of(askers)), list(keys))
+
+
+def narrowed(facts: DataFrame, wanted: Rows) -> DataFrame:
     """Shed the facts that match no row of ``wanted``, if a broadcast can do that.
 
     This only lightens later steps, which must not rely on it: a shuffle just to shed rows would
     cost more than it saves, so with a large ``wanted`` all facts stay.
     """
-    keys, fits = _sized(wanted.distinct())
-    return facts.join(F.broadcast(frame_of(keys)), wanted.columns, "left_semi") if fits else facts
+    wanted, fits = _sized(wanted)
+    keys = frame_of(wanted)
+    return facts.join(F.broadcast(keys), keys.columns, "left_semi") if fits else facts
 
 
-def flag_known(
-    facts: DataFrame, known: DataFrame, name: str, probe: DataFrame | Measured | bool = True
-) -> DataFrame:
+def flag_known(facts: DataFrame, known: DataFrame, name: str, probe: Probe = True) -> DataFrame:
     """Add a flag telling whether ``known`` has the row's values in its columns.
 
     Nulls are never known, and repeats in ``known`` never multiply rows.
@@ -103,7 +110,7 @@ def flag_known(
     return flagged.withColumn(name, F.isnotnull(name))
 
 
-def _sized(lookup: DataFrame | Measured) -> tuple[DataFrame | Measured, bool]:
+def _sized(lookup: Rows) -> tuple[Rows, bool]:
     """The lookup, measured unless Spark's estimate shows it to be small, and whether it is."""
     fits = fits_broadcast(lookup)
     if fits or isinstance(lookup, Measured):
@@ -111,6 +118,28 @@ def _sized(lookup: DataFrame | Measured) -> tuple[DataFrame | Measured, bool]:
     return _sized(measure(lookup))
 
 
+def _hot_facts(facts: Rows, keys: Sequence[str], probe: Probe) -> dict[int, int]:
+    return {} if probe is False else hot_keys(facts if probe is True else probe, keys)
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_left: Mapping[int, int],
+    hot_right: Mapping[int, int],
+) -> DataFrame:
+    if not hot_left and not hot_right:
+        return left.join(right, list(keys), how)
+    if any(left.schema[key].simpleString() != right.schema[key].simpleString() for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    tasks = shuffle_tasks(left.sparkSession)
+    parts = {"_left": _parts(keys, hot_left, tasks), "_right": _parts(keys, hot_right, tasks)}
+    salted_left, salted_right = _salted(left, parts, "_left"), _salted(right, parts, "_right")
+    return salted_left.join(salted_right, [*keys, *parts], how).drop(*parts)
+
+
 def _parts(keys: Sequence[str], hot: Mapping[int, int], tasks: int) -> Column:
     """Into how many parts a row's key is split. Powers of two keep the expression short."""
     by_parts = defaultdict(list)

@@ -108,7 +108,7 @@ def _link_by_distance(candidates: DataFrame) -> DataFrame:
     return pairs.where(
         (F.col("owner.node") != F.col("other.node"))
         & (F.col("owner.block") == F.col("other.block"))
-        & (F.levenshtein("owner.text", "other.text") <= MAX_EDITS)
+        & (F.levenshtein("owner.text", "other.text", threshold=MAX_EDITS) >= 0)
     ).select(F.col("owner.node").alias("a"), F.col("other.node").alias("b"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.ordered import dense_rank, ordered_groups
 from cardlens.operators.sizing import Measured, measure
-from cardlens.operators.skew import balanced_join, hot_keys, is_among, narrowed
+from cardlens.operators.skew import balanced_join, fan_out, hot_keys, is_among, narrowed
 from cardlens.plans.measures import total_value
 
 NAMES = ("first_name", "middle_name", "last_name")
@@ -40,12 +40,12 @@ def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFra
     """
     keys = ["cust_zip", "month_key"]
     shown = ["transaction_type", "transaction_id", "transaction_value"]
-    asked = questions.select("request_id", *keys)
+    asked = measure(questions.select("request_id", *keys))
     homes = customers.select(F.col("ssn").alias("cust_ssn"), "cust_zip")
     purchases = transactions.select("cust_ssn", "month_key", "timed", *shown)
     located = balanced_join(purchases, narrowed(homes, asked.select("cust_zip")), ["cust_ssn"])
     found = measure(narrowed(located, asked.select(keys)))
-    answers = balanced_join(_with_place(found, keys), asked, keys, probe=found)
+    answers = fan_out(_with_place(found, keys), asked, keys, probe=found)
     return answers.select("request_id", "place", "timed", "cust_zip", *shown)
 
 

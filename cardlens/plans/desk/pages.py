@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.ordered import ordered_groups, row_number
-from cardlens.operators.sizing import Measured, measure
-from cardlens.operators.skew import balanced_join
+from cardlens.operators.sizing import Measured, checkpoint, measure
+from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.operators.top import top_per_group
 from cardlens.plans.desk.lookups import NAMES, bills
 from cardlens.plans.desk.requests import HISTORY_KINDS, NAME_KINDS, SSN_KINDS, interpret, is_kind
@@ -57,7 +57,7 @@ def answer_batch(
         rows = _rows_of_subjects(asked.frame, transactions, customers)
         runs = _answer_runs(asked, rows)
         warehouse["transaction_answers"].replace(_pages(runs, rows, page_rows))
-        return runs.frame.select("request_id", "found_rows")
+        return runs.select("request_id", "found_rows")
 
     def write_others() -> DataFrame:
         refused = judged.frame.where(F.isnotnull("reason"))
@@ -120,12 +120,12 @@ def _rows_of_subjects(asked: DataFrame, transactions: DataFrame, customers: Data
     )
 
 
-def _answer_runs(asked: Measured, rows: Measured) -> Measured:
+def _answer_runs(asked: Measured, rows: Measured) -> DataFrame:
     """Per question with an answer: ``found_rows``, and the subject's newer rows ``skipped``."""
     daily = rows.frame.groupBy("subject", _day().alias("day")).count()
     periods = asked.select("request_id", "subject", "first_day", "last_day")
     is_newer = F.col("day") > F.col("last_day")
-    return measure(
+    return checkpoint(
         balanced_join(daily, periods, ["subject"], probe=False)
         .where(F.col("day") >= F.col("first_day"))
         .groupBy("request_id", "subject")
@@ -137,7 +137,7 @@ def _answer_runs(asked: Measured, rows: Measured) -> Measured:
     )
 
 
-def _pages(runs: Measured, rows: Measured, page_rows: int) -> DataFrame:
+def _pages(runs: DataFrame, rows: Measured, page_rows: int) -> DataFrame:
     """The first page of each run. It lies within two page-sized blocks of its subject's rows."""
     order = _newest_first("branch_code", "cust_cc_no", "cust_ssn", *_PERSON)
     numbered = ordered_groups(rows, ["subject"], order).add(number=row_number()).rows()
@@ -147,13 +147,10 @@ def _pages(runs: Measured, rows: Measured, page_rows: int) -> DataFrame:
 
     skipped, shown_rows = F.col("skipped"), F.least("found_rows", F.lit(page_rows))
     blocks = F.sequence(block_of(skipped + 1), block_of(skipped + shown_rows))
+    in_blocks = numbered.withColumn("block", block_of(F.col("number")))
+    askers = runs.withColumn("block", F.explode(blocks))
     return (
-        balanced_join(
-            numbered.withColumn("block", block_of(F.col("number"))),
-            runs.frame.withColumn("block", F.explode(blocks)),
-            ["subject", "block"],
-            probe=False,
-        )
+        fan_out(in_blocks, askers, ["subject", "block"], probe=False)
         .withColumn("line_no", F.col("number") - skipped)
         .where(F.col("line_no").between(1, shown_rows))
         .select("request_id", "line_no", *TRANSACTION_COLUMNS, *_PERSON)

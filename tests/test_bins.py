@@ -24,6 +24,7 @@ def test_equal_values_fall_in_the_middle_of_a_widened_range(spark):
     bins = bins_of(spark, [5, 5])
     assert [count for *_, count in bins] == [0, 2, 0]
     assert (bins[0][1], bins[-1][2]) == (4.5, 5.5)
+    assert [count for *_, count in bins_of(spark, [2**62])] == [0, 1, 0]
 
 
 def test_no_values_give_no_bins(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import ordered
 from cardlens.operators.sizing import HOT_KEY_ROWS_SETTING, fits_broadcast, measure
-from cardlens.operators.skew import balanced_join, hot_keys, is_among, narrowed
+from cardlens.operators.skew import balanced_join, fan_out, hot_keys, is_among, narrowed
 from cardlens.operators.top import top_per_group
 from tests.helpers import assert_same, frame, settings
 
@@ -61,6 +61,14 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
         assert largest_share(balanced_join(single, copies, ["key"])) < 0.2
 
 
+def test_an_answer_that_very_many_ask_for_is_copied_by_many_tasks(spark):
+    answer = spark.range(0, 200, numPartitions=1).selectExpr("id * 0 AS key", "id AS line")
+    askers = spark.range(0, 9000, numPartitions=1).selectExpr("id * 0 AS key", "id AS asker")
+    copies = fan_out(answer, askers, ["key"], probe=False)
+    assert copies.distinct().count() == copies.count() == 200 * 9000
+    assert largest_share(copies) < 0.2
+
+
 def test_salting_refuses_what_it_would_get_wrong(spark, events, as_if_large):
     with pytest.raises(ValueError):
         balanced_join(events, events, ["key"], "full")
