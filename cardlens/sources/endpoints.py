@@ -68,14 +68,14 @@ class Fetcher:
     attempts: int = 3
     pause_seconds: float = 1.0
     connections: int = 8
-    tasks: int | None = None
+    tasks: int = 32
 
     def fetch(self, endpoints: DataFrame) -> DataFrame:
         """One row per attempt at each different ``url``. A failure is a row, never an error.
 
         The frame is lazy and asks again whenever it is computed, so store it before using it.
         """
-        tasks = self.tasks or shuffle_tasks(endpoints.sparkSession)
+        tasks = min(self.tasks, shuffle_tasks(endpoints.sparkSession))
         distinct = endpoints.dropna(subset=["url"]).dropDuplicates(["url"])
         ask = partial(_ask, self.get, self.attempts, self.pause_seconds)
         return distinct.repartition(tasks, "url").mapInArrow(

@@ -29,7 +29,10 @@ class Batch:
 
     def is_in(self, table: Table) -> bool:
         """Whether the table has taken this batch already."""
-        return table.notes().get(f"stream:{self.stream}", -1) >= self.number
+        last = table.notes().get(f"stream:{self.stream}", -1)
+        if last > self.number:
+            raise RuntimeError(f"{table.path} is ahead of {self.stream}, whose progress was lost")
+        return last == self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append rows made from this batch, unless that has been done."""

@@ -3,11 +3,21 @@
 import json
 from datetime import date, datetime
 
+import pytest
+
+from cardlens import sqlspec
 from cardlens.plans.dataset import Dataset
 from cardlens.plans.loading import cleaning, deduplication, loads, merging
 from cardlens.sources import files
 from cardlens.sources.schemas import TRANSACTION_FEED
-from tests.helpers import assert_same, raw_table, settings, sorted_rows, stop_before_saving
+from tests.helpers import assert_same, raw_table, run_sql, settings, sorted_rows, stop_before_saving
+
+
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_cleaned_tables_match_their_statements(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    for name, rows in Dataset(spark, data_dir).curated().items():
+        assert_same(rows.drop("month_key"), run_sql(sqlspec.statement(name), data_dir))
 
 
 def test_build_publishes_cleaned_tables_and_accounts_for_every_row(warehouse, source_files, caplog):

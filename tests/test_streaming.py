@@ -7,6 +7,7 @@ from cardlens import sqlspec
 from cardlens.catalog import QUERIES
 from cardlens.sources.files import stream_raw_table
 from cardlens.streaming import figures
+from cardlens.streaming.batches import Batch
 from tests import awkward
 from tests.helpers import assert_same, run_sql, stop_before_saving
 
@@ -53,6 +54,15 @@ def test_three_arrivals_with_a_stop_inside_the_second_batch(
         assert_same(warehouse[table].read().select(expected.column_names), expected)
 
 
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_rows(spark, warehouse):
+    table, rows = warehouse["numbers"], spark.range(3)
+    for number in (0, 1, 1):
+        Batch("counting", number, rows).append(table, rows)
+    assert table.read().count() == 6
+    with pytest.raises(RuntimeError, match="progress was lost"):
+        Batch("counting", 0, rows).append(table, rows)
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, warehouse):
     rows = awkward.tables()["card_transactions"]
     awkward.write_part(tmp_path, "card_transactions", rows[:100])
