@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardlens.catalog import QUERIES, SUBJECTS
 from cardlens.plans.desk import pages
-from cardlens.plans.desk.counter import Counter, by_name, by_ssn
+from cardlens.plans.desk.single import Desk, by_name, by_ssn
 from cardlens.plans.edits import applying
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
 from cardlens.plans.loading import loads, loan_feed, merging, publishing
@@ -125,37 +125,37 @@ def _edit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _choices(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the transaction types and branch states that have totals."""
-    return _counter(spark, args).choices().orderBy("menu_name", "choice")
+    return _desk(spark, args).choices().orderBy("menu_name", "choice")
 
 
 def _zip_month(spark: SparkSession, args: Namespace) -> DataFrame:
     """List a month's transactions by the customers of a ZIP code."""
-    return _counter(spark, args).zip_month(args.zip, args.year, args.month)
+    return _desk(spark, args).zip_month(args.zip, args.year, args.month)
 
 
 def _type_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count and total the transactions of a type."""
-    return _counter(spark, args).type_totals(args.type, args.contains)
+    return _desk(spark, args).type_totals(args.type, args.contains)
 
 
 def _state_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count and total the transactions at a state's branches."""
-    return _counter(spark, args).state_totals(args.state, args.contains)
+    return _desk(spark, args).state_totals(args.state, args.contains)
 
 
 def _account(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the branches and cards that a customer has used."""
-    return _counter(spark, args).account(_who(args))
+    return _desk(spark, args).account(_who(args))
 
 
 def _bill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give a card's bill for a month."""
-    return _counter(spark, args).bill(args.card, args.year, args.month)
+    return _desk(spark, args).bill(args.card, args.year, args.month)
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     """List a customer's transactions between two dates."""
-    return _counter(spark, args).history(_who(args), args.start, args.end)
+    return _desk(spark, args).history(_who(args), args.start, args.end)
 
 
 def _database(spark: SparkSession) -> Database:
@@ -165,11 +165,11 @@ def _database(spark: SparkSession) -> Database:
     return database
 
 
-def _counter(spark: SparkSession, args: Namespace) -> Counter:
+def _desk(spark: SparkSession, args: Namespace) -> Desk:
     names = ("transactions", "customers", "branches")
     if args.warehouse is None:
-        return Counter(*[publishing.read_published(_database(spark), name) for name in names])
-    return Counter(*[Warehouse(spark, args.warehouse)[name].read() for name in names])
+        return Desk(*[publishing.read_published(_database(spark), name) for name in names])
+    return Desk(*[Warehouse(spark, args.warehouse)[name].read() for name in names])
 
 
 def _who(args: Namespace) -> Column:

@@ -15,6 +15,8 @@ from cardlens.operators.skew import balanced_join, fan_out, hot_keys, is_among,
 from cardlens.plans.measures import total_value
 
 NAMES = ("first_name", "middle_name", "last_name")
+
+# The most periods that one transaction is tested against.
 _QUESTIONS_PER_CUSTOMER = 256
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.plans.dataset import Dataset
 from cardlens.plans.desk import lookups, pages, requests, views
-from cardlens.plans.desk.counter import Counter
+from cardlens.plans.desk.single import Desk
 
 WINTER_HEALTHCARE = {"type": "Healthcare", "start": date(2023, 11, 15), "end": date(2024, 3, 15)}
 
@@ -73,7 +73,7 @@ def answer_request_batch(
 def desk_menu_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction types and branch states whose totals the desk can ask for."""
     data = Dataset(spark, data_dir)
-    return Counter(data.transactions, data.cardholders, data.branches).choices()
+    return Desk(data.transactions, data.cardholders, data.branches).choices()
 
 
 def latest_transactions_page(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _chosen(column: str, choice: str, contains: bool) -> Column:
 
 
 @dataclass(frozen=True)
-class Counter:
+class Desk:
     """Single lookups in the curated tables.
 
     The arguments become literal filters, so a stored table is pruned to the months asked for and

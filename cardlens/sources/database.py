@@ -25,6 +25,13 @@ _SETTING_PREFIX = "spark.cardlens.jdbc."
 MAX_VARCHAR = 16_000
 _LOAD_ATTEMPTS = 3
 
+# With its small default log sizes, Derby spends half of a bulk load waiting for the disk.
+_DERBY_BULK_LOAD = {
+    "derby.storage.logBufferSize": 2**22,
+    "derby.storage.logSwitchInterval": 2**25,
+    "derby.storage.checkpointInterval": 2**27,
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -60,8 +67,9 @@ class Database:
         scheme, _, folder, *_ = urlsplit(new_scratch_path(spark, "database"))
         if scheme not in ("", "file"):
             folder = f"{tempfile.mkdtemp(prefix='cardlens-')}/database"
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true", connections=2)
+        for name, value in {**_DERBY_BULK_LOAD, "derby.stream.error.file": f"{folder}.log"}.items():
+            spark._jvm.System.getProperties().putIfAbsent(name, str(value))
+        return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A whole table, over several connections if ``split_by`` names an integer column."""

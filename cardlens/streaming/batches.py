@@ -76,7 +76,6 @@ def start_stream(
     warehouse: Warehouse,
     store: Callable[[Batch], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``store`` for each batch of ``rows``, resuming where the named stream last stopped.
 
@@ -85,8 +84,7 @@ def start_stream(
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.path}/_streams/{name}")
+        rows.writeStream.option("checkpointLocation", f"{warehouse.path}/_streams/{name}")
         .foreachBatch(lambda frame, number: store(Batch(name, number, frame)))
         .trigger(**trigger)
         .start()

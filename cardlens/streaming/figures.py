@@ -112,18 +112,18 @@ def track_top_customers(
 def track_loan_outcomes(
     responses: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``loan_outcomes`` by gender, marriage and self-employment current as documents arrive.
-
-    These groups are few and do not grow with time, so Spark's state store holds their counts.
-    """
-    figures = (
-        applications_in(responses)
-        .groupBy("gender", "married", "self_employed")
-        .agg(*outcome_counts())
-        .select("*", outcome_percent("approved"))
-    )
+    """Keep ``loan_outcomes`` by gender, marriage and self-employment current."""
+    keys = ["gender", "married", "self_employed"]
 
     def store(batch: Batch) -> None:
-        warehouse["loan_outcomes"].replace(batch.rows)
+        figures = batch.rows.groupBy(keys).agg(*outcome_counts())
+        combine = dict.fromkeys(figures.drop(*keys).columns, F.sum)
+        batch.accumulate(warehouse["loan_outcomes"], figures, keys, combine)
+
+    rows = applications_in(responses).select(*keys, "application_status")
+    return start_stream("track_loan_outcomes", rows, warehouse, store, interval)
+
 
-    return start_stream("track_loan_outcomes", figures, warehouse, store, interval, "complete")
+def current_loan_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The counts as :func:`track_loan_outcomes` has them now, with the approval rate."""
+    return warehouse["loan_outcomes"].read().select("*", outcome_percent("approved"))

@@ -74,4 +74,4 @@ def stream_loan_outcomes(
     """Keep approval figures per group of applicants up to date with the arriving loan documents."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
     figures.track_loan_outcomes(data.stream("loan_responses"), warehouse).awaitTermination()
-    return warehouse["loan_outcomes"].read()
+    return figures.current_loan_outcomes(warehouse)

@@ -33,12 +33,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pytest
 from cardlens import sqlspec
 from cardlens.plans.dataset import Dataset
 from cardlens.plans.desk import pages, queries
-from cardlens.plans.desk.counter import Counter, by_name, by_ssn
+from cardlens.plans.desk.single import Desk, by_name, by_ssn
 from cardlens.plans.loading.loads import build_warehouse
 from cardlens.sources.warehouse import Warehouse
 from tests.helpers import assert_same, in_order, plan_of, run_sql, sorted_rows
@@ -17,50 +17,50 @@ CARD = "0000000000000001"
 
 
 @pytest.fixture(scope="module")
-def counter(spark, source_files, tmp_path_factory):
+def desk(spark, source_files, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("desk")))
     build_warehouse(warehouse, source_files)
-    return Counter(*[warehouse[name].read() for name in ("transactions", "customers", "branches")])
+    return Desk(*[warehouse[name].read() for name in ("transactions", "customers", "branches")])
 
 
-def test_zip_month_lists_newest_first(counter):
-    assert in_order(counter.zip_month(7501, 2024, 2)) == [
+def test_zip_month_lists_newest_first(desk):
+    assert in_order(desk.zip_month(7501, 2024, 2)) == [
         ("20240229", 7501, "Travel Insurance", 2, -0.5),
         ("20240203", 7501, "Travel", 1, 1200.0),
     ]
 
 
-def test_totals_match_exactly_unless_asked_to_contain(counter):
-    assert in_order(counter.type_totals("Travel")) == [("Travel", 2, 1234.5, "1,234.50")]
-    assert counter.type_totals("Travel", contains=True).count() == 2
-    assert in_order(counter.state_totals("AA")) == [("AA", 4, 1241.0, "1,241.00")]
-    assert [counter.state_totals("A", contains).count() for contains in (False, True)] == [0, 1]
+def test_totals_match_exactly_unless_asked_to_contain(desk):
+    assert in_order(desk.type_totals("Travel")) == [("Travel", 2, 1234.5, "1,234.50")]
+    assert desk.type_totals("Travel", contains=True).count() == 2
+    assert in_order(desk.state_totals("AA")) == [("AA", 4, 1241.0, "1,241.00")]
+    assert [desk.state_totals("A", contains).count() for contains in (False, True)] == [0, 1]
 
 
-def test_an_account_has_one_row_per_transaction(counter):
+def test_an_account_has_one_row_per_transaction(desk):
     expected = [(1, "Mary Ann", "lee", "Roe", 7, CARD)] * 4
-    assert in_order(counter.account(by_ssn(1))) == expected
-    assert in_order(counter.account(by_name("MARY ann", "Lee", "roe"))) == expected
-    assert counter.account(by_ssn(2)).isEmpty()
-    assert counter.account(by_name("%", "%", "' OR ''='")).isEmpty()
+    assert in_order(desk.account(by_ssn(1))) == expected
+    assert in_order(desk.account(by_name("MARY ann", "Lee", "roe"))) == expected
+    assert desk.account(by_ssn(2)).isEmpty()
+    assert desk.account(by_name("%", "%", "' OR ''='")).isEmpty()
 
 
-def test_a_bill_keeps_leading_zeros_and_includes_refunds(counter):
-    assert in_order(counter.bill(CARD, 2024, 2)) == [(CARD, "202402", 1199.5)]
-    assert counter.bill("1", 2024, 2).isEmpty()
+def test_a_bill_keeps_leading_zeros_and_includes_refunds(desk):
+    assert in_order(desk.bill(CARD, 2024, 2)) == [(CARD, "202402", 1199.5)]
+    assert desk.bill("1", 2024, 2).isEmpty()
 
 
-def test_history_includes_both_ends(counter):
-    found = counter.history(by_ssn(1), date(2024, 2, 29), date(2024, 3, 1))
+def test_history_includes_both_ends(desk):
+    found = desk.history(by_ssn(1), date(2024, 2, 29), date(2024, 3, 1))
     assert [row.timed for row in found.collect()] == ["20240301", "20240229"]
-    assert counter.history(by_ssn(1), date(2024, 3, 1), date(2024, 2, 29)).isEmpty()
+    assert desk.history(by_ssn(1), date(2024, 3, 1), date(2024, 2, 29)).isEmpty()
 
 
-def test_lookups_prune_months_and_push_their_filters(counter):
-    bill = plan_of(counter.bill(CARD, 2024, 2))
+def test_lookups_prune_months_and_push_their_filters(desk):
+    bill = plan_of(desk.bill(CARD, 2024, 2))
     assert "PartitionFilters: [isnotnull(month_key), (month_key = 202402)]" in bill
     assert f"EqualTo(cust_cc_no,{CARD})" in bill
-    history = plan_of(counter.history(by_ssn(1), date(2024, 2, 29), date(2024, 3, 1)))
+    history = plan_of(desk.history(by_ssn(1), date(2024, 2, 29), date(2024, 3, 1)))
     assert "(month_key >= 202402), (month_key <= 202403)]" in history
     assert "EqualTo(cust_ssn,1)" in history
 
