@@ -11,7 +11,15 @@ from cardlens.plans.desk import pages, queries
 from cardlens.plans.desk.single import Desk, by_name, by_ssn
 from cardlens.plans.loading.loads import build_warehouse
 from cardlens.sources.warehouse import Warehouse
-from tests.helpers import assert_same, in_order, plan_of, run_sql, sorted_rows
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_same,
+    in_order,
+    plan_of,
+    run_sql,
+    settings,
+    sorted_rows,
+)
 
 CARD = "0000000000000001"
 
@@ -65,14 +73,17 @@ def test_lookups_prune_months_and_push_their_filters(desk):
     assert "EqualTo(cust_ssn,1)" in history
 
 
-@pytest.mark.parametrize("page_rows", [7, 1000])
-def test_a_batch_writes_the_first_page_of_every_answer(spark, awkward_data, warehouse, page_rows):
+@pytest.mark.parametrize(("page_rows", "plans"), [(7, {}), (7, AS_IF_LARGE), (1000, {})])
+def test_a_batch_writes_the_first_page_of_every_answer(
+    spark, awkward_data, warehouse, page_rows, plans
+):
     def stated(name):
         return run_sql(sqlspec.statement(name), awkward_data)
 
     data = Dataset(spark, awkward_data)
     data.publish("customers", "transactions", target=warehouse.path)
-    outcomes = pages.answer_batch(warehouse, data.raw("desk_requests"), page_rows).collect()
+    with settings(spark, plans):
+        outcomes = pages.answer_batch(warehouse, data.raw("desk_requests"), page_rows).collect()
 
     written = defaultdict(list)
     answers = warehouse["transaction_answers"].read()
