@@ -1,8 +1,8 @@
 """Adding up and showing amounts of money.
 
 Amounts are added as cents held in doubles. Whole numbers add exactly up to 2**53, so a total of
-up to 90 trillion dollars does not depend on how the rows are partitioned. Unlike wide decimals
-this stays a primitive addition, and unlike longs it cannot overflow on an absurd amount.
+whole cents up to 90 trillion dollars does not depend on how the rows are partitioned. Unlike wide
+decimals this stays a primitive addition, and unlike longs it cannot overflow on an absurd amount.
 """
 
 from pyspark.sql import Column
@@ -24,9 +24,11 @@ def whole_cents(dollars: Column) -> Column:
 
 def to_dollars(cents: Column) -> Column:
     """Cents as dollars rounded to the cent, halves away from zero."""
-    # Sums of fractions carry binary noise, which must go before it can tip an exact half.
-    rounded = F.when(F.rint(cents) == cents, cents).otherwise(F.round(F.round(cents, 6)))
-    return rounded / 100
+    # Sums of fractions carry binary noise that grows with their size. So that it cannot tip an
+    # exact half, whatever lies that close below a half is taken for one.
+    noise = F.least(F.abs(cents) * 2.0**-46 + 1e-7, F.lit(0.01))
+    rounded = F.round(cents + F.signum(cents) * noise)
+    return F.when(F.rint(cents) == cents, cents).otherwise(rounded) / 100
 
 
 def total_dollars(dollars: Column) -> Column:

@@ -119,6 +119,12 @@ def test_totals_are_exact_and_round_halves_away_from_zero(spark):
     assert total([None]) is None
 
 
+def test_noise_in_a_large_sum_of_fractions_does_not_tip_a_half(spark):
+    noisy = 5679135329.499997
+    cases = {noisy: 56791353.30, -noisy: -56791353.30, 5679135329.499: 56791353.29, 0.49999: 0.0}
+    check(spark, money.to_dollars, cases, "a double")
+
+
 def test_formatting(spark):
     def shown(cents):
         return money.format_money(money.to_dollars(cents))
