@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlens.operators.sizing import Measured, checkpoint, frame_of, hot_key_rows, measure
-from cardlens.operators.skew import hot_keys, is_among
+from cardlens.operators.skew import hot_keys
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -131,11 +131,13 @@ class OrderedGroups:
     def _add_to_slices(self, columns: dict[str, Running]) -> DataFrame:
         part = F.struct(_SLICE, *self.keys).alias("_part")
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        # Slices are consecutive, so this has at most one row per hot key plus one per partition.
+        # Only the first group of a slice can continue an earlier one, so this has a row per slice.
         carries = (
             self.sliced.groupBy(_SLICE, *self.keys)
             .agg(*[c.summary().alias(name) for name, c in columns.items()])
             .withColumns({name: c.carried(F.col(name), slices) for name, c in columns.items()})
+            .withColumn("_continues", F.row_number().over(slices) > 1)
+            .where("_continues")
             .select(part, F.struct(*columns).alias("_carried"))
         )
         window = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
@@ -143,7 +145,7 @@ class OrderedGroups:
             name: c.combined(c.within(window), F.col("_carried")[name])
             for name, c in columns.items()
         }
-        joined = self.sliced.select("*", part).join(F.broadcast(carries), "_part")
+        joined = self.sliced.select("*", part).join(F.broadcast(carries), "_part", "left")
         return joined.withColumns(values).drop("_part", "_carried")
 
 
@@ -156,11 +158,10 @@ def ordered_groups(
     """
     frame = frame_of(source)
     hot = hot_keys(source, keys)
-    if not hot:
+    if hot is None:
         return OrderedGroups(frame, None, keys, order)
-    is_hot = is_among(keys, hot)
-    sliced = _cut_into_slices(frame.where(is_hot), [*keys, *order])
-    return OrderedGroups(frame.where(~is_hot), sliced, keys, order)
+    sliced = _cut_into_slices(hot.hot_rows(frame), [*keys, *order])
+    return OrderedGroups(hot.other_rows(frame), sliced, keys, order)
 
 
 def ordered_table(source: DataFrame | Measured, order: Sequence[Column | str]) -> OrderedGroups:

@@ -1,6 +1,6 @@
 """Checkpoints, and the size checks that decide between a direct plan and a split one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,11 @@ class Measured:
         """Leave out repeated rows, which cannot make the frame larger."""
         return replace(self, frame=self.frame.distinct())
 
+    def reduced(self, keys: Sequence[str], **picked: Column) -> "Measured":
+        """Keep one row per key, with aggregates that each pick a value of a column of their own."""
+        values = [value.alias(name) for name, value in picked.items()]
+        return replace(self, frame=self.frame.groupBy(*keys).agg(*values))
+
 
 def frame_of(source: DataFrame | Measured) -> DataFrame:
     """The rows of a frame that may have been measured."""

@@ -1,51 +1,73 @@
 """Finding the keys that hold too many rows, and joining without piling them on one task."""
 
-import math
-from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.sizing import Measured, fits_broadcast, frame_of, hot_key_rows, measure
+from cardlens.operators.naming import unused_name
+from cardlens.operators.sizing import (
+    Measured,
+    checkpoint,
+    fits_broadcast,
+    frame_of,
+    hot_key_rows,
+    measure,
+)
 from cardlens.session import shuffle_tasks
 
-# Only the largest keys are split. Any other then holds under 1/4096 of the rows and is processed
-# whole, with the same result.
-MAX_HOT_KEYS = 4096
+_BUCKETS = 1 << 20
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_ASKERS_PER_TASK = 2000
+# Parts reach tasks by hash, so it takes several parts per task to fill the tasks evenly.
+_PARTS_PER_TASK = 8
 
 Rows = DataFrame | Measured
 Probe = Rows | bool
 
 
-def hot_keys(source: Rows, keys: Sequence[str], at_most: float = math.inf) -> dict[int, int]:
-    """The hash of each key that is too large for one task, and how many tasks it would fill.
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys that are too large for one task, as a ``table`` of hash ``bucket`` and ``parts``.
+
+    The number of buckets is fixed, so the table can be broadcast however many keys are hot. A key
+    that shares the bucket of a hotter one is split as finely, which never changes a result.
+    """
+
+    keys: Sequence[str]
+    table: DataFrame
+
+    def with_parts(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add into how many parts each row's key is split; 1 if it is not hot."""
+        return self._join(frame, "left", name).withColumn(name, F.coalesce(name, F.lit(1)))
+
+    def hot_rows(self, frame: DataFrame) -> DataFrame:
+        """The rows of hot keys."""
+        return self._join(frame, "left_semi")
+
+    def other_rows(self, frame: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self._join(frame, "left_anti")
+
+    def _join(self, frame: DataFrame, how: str, parts: str | None = None) -> DataFrame:
+        bucket = unused_name("bucket", frame)
+        table = self.table.toDF(bucket, parts or unused_name("parts", frame))
+        return frame.join(F.broadcast(table), _bucket(self.keys) == F.col(bucket), how).drop(bucket)
+
+
+def hot_keys(source: Rows, keys: Sequence[str]) -> HotKeys | None:
+    """All keys that are too large for one task, if there are any.
 
     Keys are counted on a sample. A mistake either way only changes how a key is processed, never
-    the result. Null is a key like any other. ``at_most`` lowers the rows that a task may take.
+    the result. Null is a key like any other.
     """
     frame = frame_of(source)
-    limit = min(hot_key_rows(frame.sparkSession), at_most)
+    limit = hot_key_rows(frame.sparkSession)
     if isinstance(source, Measured) and source.rows <= limit:
-        return {}
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    largest = (
-        frame.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {key_hash: math.ceil(seen / fraction / limit) for key_hash, seen in largest}
-
-
-def is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
-    """Whether a row's key is one of those that :func:`hot_keys` returned."""
-    return F.xxhash64(*keys).isin(list(hashes))
+        return None
+    hot = _estimated_rows(frame, keys).where(F.col("rows") > limit)
+    table = _by_bucket(hot, parts=_parts_for(F.col("rows"), frame))
+    return None if table is None else HotKeys(keys, table)
 
 
 def balanced_join(
@@ -70,34 +92,44 @@ def balanced_join(
     left, right = frame_of(facts), frame_of(lookup)
     if fits:
         return left.join(F.broadcast(right), list(keys), how)
-    hot_right = hot_keys(lookup, keys) if how == "inner" else {}
-    return _salted_join(left, right, keys, how, _hot_facts(facts, keys, probe), hot_right)
+    hot_left = None if probe is False else hot_keys(facts if probe is True else probe, keys)
+    hot_right = hot_keys(lookup, keys) if how == "inner" else None
+    return _salted_join(left, right, keys, how, hot_left, hot_right)
 
 
 def fan_out(answers: DataFrame, askers: Rows, keys: Sequence[str], probe: Probe) -> DataFrame:
     """An inner :func:`balanced_join` that gives each asker a copy of the many rows of its key.
 
-    The result can dwarf both inputs, so a key already counts as hot with a modest number of askers.
+    The result can dwarf both inputs, so a key is split by the product of its rows on the two sides.
     """
     askers, fits = _sized(askers)
-    crowded = hot_keys(askers, keys, at_most=_ASKERS_PER_TASK)
-    if not fits:
-        hot = _hot_facts(answers, keys, probe)
-        return _salted_join(answers, frame_of(askers), keys, "inner", hot, crowded)
-    if crowded:
-        answers = answers.repartition(shuffle_tasks(answers.sparkSession))
-    return answers.join(F.broadcast(frame_of(askers)), list(keys))
-
+    right = frame_of(askers)
+    probed = answers if isinstance(probe, bool) else frame_of(probe)
+    sampled = _estimated_rows(probed.limit(0) if probe is False else probed, keys)
+    # A key that the sample misses may still have as many rows as one sampled row stands for.
+    rows, asking = F.coalesce("rows", F.lit(1 / _sampled_share(right))), F.col("count")
+    crowded = (
+        _counted(right, keys)
+        .where(asking > int(fits))
+        .join(sampled, ["bucket", "key"], "left")
+        .where(rows * asking > hot_key_rows(right.sparkSession))
+    )
+    # Splitting both sides in proportion to their sizes copies the fewest rows.
+    parts = _parts_for(rows * asking, right)
+    asker_parts = F.least(asking, parts, F.ceil(F.sqrt(parts * asking / rows)))
+    table = _by_bucket(crowded, answers=F.ceil(parts / asker_parts), askers=asker_parts)
+    if table is None:
+        return answers.join(F.broadcast(right) if fits else right, list(keys))
+    if fits:
+        answers = answers.join(F.broadcast(right), list(keys), "left_semi")
+    splits = [HotKeys(keys, table.select("bucket", side)) for side in ("answers", "askers")]
+    return _salted_join(answers, right, keys, "inner", *splits)
 
-def narrowed(facts: DataFrame, wanted: Rows) -> DataFrame:
-    """Shed the facts that match no row of ``wanted``, if a broadcast can do that.
 
-    This only lightens later steps, which must not rely on it: a shuffle just to shed rows would
-    cost more than it saves, so with a large ``wanted`` all facts stay.
-    """
-    wanted, fits = _sized(wanted)
-    keys = frame_of(wanted)
-    return facts.join(F.broadcast(keys), keys.columns, "left_semi") if fits else facts
+def narrowed(facts: DataFrame, wanted: Rows, probe: Probe = True) -> DataFrame:
+    """The facts that match a row of ``wanted`` in its columns."""
+    keys = wanted if fits_broadcast(wanted) else frame_of(wanted).distinct()
+    return balanced_join(facts, keys, frame_of(wanted).columns, "left_semi", probe)
 
 
 def flag_known(facts: DataFrame, known: DataFrame, name: str, probe: Probe = True) -> DataFrame:
@@ -118,8 +150,35 @@ def _sized(lookup: Rows) -> tuple[Rows, bool]:
     return _sized(measure(lookup))
 
 
-def _hot_facts(facts: Rows, keys: Sequence[str], probe: Probe) -> dict[int, int]:
-    return {} if probe is False else hot_keys(facts if probe is True else probe, keys)
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+
+
+def _counted(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return frame.groupBy(_bucket(keys).alias("bucket"), F.xxhash64(*keys).alias("key")).count()
+
+
+def _sampled_share(frame: DataFrame) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(frame.sparkSession))
+
+
+def _estimated_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    share = _sampled_share(frame)
+    seen = _counted(frame.select(*keys).sample(share, seed=0), keys)
+    return seen.select("bucket", "key", (F.col("count") / share).alias("rows"))
+
+
+def _parts_for(rows: Column, frame: DataFrame) -> Column:
+    spark = frame.sparkSession
+    tasks = F.least(rows / hot_key_rows(spark), F.lit(shuffle_tasks(spark)))
+    return F.ceil(tasks * _PARTS_PER_TASK)
+
+
+def _by_bucket(hot: DataFrame, **parts: Column) -> DataFrame | None:
+    """The most parts that a key of each bucket needs; ``None`` if no key is hot."""
+    most = [F.max(value).cast("int").alias(name) for name, value in parts.items()]
+    table = checkpoint(hot.groupBy("bucket").agg(*most))
+    return None if table.isEmpty() else table
 
 
 def _salted_join(
@@ -127,33 +186,42 @@ def _salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_left: Mapping[int, int],
-    hot_right: Mapping[int, int],
+    hot_left: HotKeys | None,
+    hot_right: HotKeys | None,
 ) -> DataFrame:
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
     if any(left.schema[key].simpleString() != right.schema[key].simpleString() for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    tasks = shuffle_tasks(left.sparkSession)
-    parts = {"_left": _parts(keys, hot_left, tasks), "_right": _parts(keys, hot_right, tasks)}
-    salted_left, salted_right = _salted(left, parts, "_left"), _salted(right, parts, "_right")
-    return salted_left.join(salted_right, [*keys, *parts], how).drop(*parts)
-
-
-def _parts(keys: Sequence[str], hot: Mapping[int, int], tasks: int) -> Column:
-    """Into how many parts a row's key is split. Powers of two keep the expression short."""
-    by_parts = defaultdict(list)
-    for key_hash, filled in hot.items():
-        by_parts[min(2 ** math.ceil(math.log2(filled)), tasks)].append(key_hash)
-    hot_parts = [F.when(is_among(keys, hashes), parts) for parts, hashes in by_parts.items()]
-    return F.coalesce(*hot_parts, F.lit(1))
-
-
-def _salted(frame: DataFrame, parts: Mapping[str, Column], side: str) -> DataFrame:
-    """Put each row in one part of its own side, and copy it for every part of the other."""
-    (other,) = parts.keys() - {side}
-    # The input partition spreads even exact copies and, unlike a random number, is the same when
-    # a lost task is run again.
-    own_part = F.spark_partition_id() % parts[side]
-    every_part = F.explode(F.sequence(F.lit(0), parts[other] - 1))
-    return frame.withColumn(side, own_part).withColumn(other, every_part)
+    salts = [unused_name(side, left, right) for side in ("left_part", "right_part")]
+    left = _copied(_dealt(left, hot_left, salts[0]), hot_right, salts[1])
+    right = _copied(_dealt(right, hot_right, salts[1]), hot_left, salts[0])
+    # Naming the number of tasks keeps Spark from merging small inputs that have large outputs.
+    spread = left.repartition(shuffle_tasks(left.sparkSession), *keys, *salts)
+    return spread.join(right, [*keys, *salts], how).drop(*salts)
+
+
+def _dealt(frame: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
+    """Put each row in one of its key's parts.
+
+    The row's hash spreads rows that lie together, and its input partition spreads exact copies.
+    Unlike a random number, both are the same when a lost task is run again.
+    """
+    if hot is None:
+        return frame.withColumn(salt, F.lit(0))
+    hashable = [
+        frame[at]
+        for at, (_, kind) in enumerate(frame.dtypes)
+        if "map<" not in kind and "variant" not in kind
+    ]
+    scattered = F.xxhash64(F.spark_partition_id(), *hashable)
+    part = F.when(F.col(salt) > 1, F.pmod(scattered, F.col(salt))).otherwise(0)
+    return hot.with_parts(frame, salt).withColumn(salt, part.cast("int"))
+
+
+def _copied(frame: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
+    """Copy each row for every part of its key on the other side."""
+    if hot is None:
+        return frame.withColumn(salt, F.lit(0))
+    every_part = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+    return hot.with_parts(frame, salt).withColumn(salt, every_part)

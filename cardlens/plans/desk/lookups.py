@@ -6,27 +6,20 @@ resolved to customers, which is the small side of the work, and only then meet t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.functions import dates
 from cardlens.operators.ordered import dense_rank, ordered_groups
 from cardlens.operators.sizing import Measured, measure
-from cardlens.operators.skew import balanced_join, fan_out, hot_keys, is_among, narrowed
+from cardlens.operators.skew import balanced_join, fan_out, narrowed
 from cardlens.plans.measures import total_value
 
 NAMES = ("first_name", "middle_name", "last_name")
 
-# The most periods that one transaction is tested against.
-_QUESTIONS_PER_CUSTOMER = 256
-
-
-def _people_asked_about(
-    questions: DataFrame, customers: DataFrame, by: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """One row per question and customer row that agree in ``by``: the number or all names."""
-    asked = questions.select("request_id", *by, *carry)
-    people = balanced_join(customers.select("ssn", *NAMES), asked, by)
-    return people.withColumnRenamed("ssn", "cust_ssn")
+_SHOWN = ("transaction_type", "transaction_value", "transaction_id")
+# Histories are handed out in blocks of this many places, so a question meets few rows in vain.
+_PLACES_PER_BLOCK = 256
 
 
 def _with_place(found: Measured, answer: Sequence[str]) -> DataFrame:
@@ -35,29 +28,43 @@ def _with_place(found: Measured, answer: Sequence[str]) -> DataFrame:
     return groups.add(place=dense_rank("timed", "transaction_id")).rows()
 
 
+def _in_asked_months(transactions: DataFrame, asked: DataFrame, first: str, last: str) -> DataFrame:
+    """The transactions of the months that some question touches, by a filter that prunes files.
+
+    The calendar bounds the number of these months.
+    """
+    touched = F.explode(F.sequence(dates.month_index(F.col(first)), dates.month_index(F.col(last))))
+    months = asked.select(touched.alias("month")).agg(F.collect_set("month")).first()[0]
+    keys = [f"{month // 12:04d}{month % 12 + 1:02d}" for month in sorted(months)]
+    return transactions.where(F.col("month_key").isin(keys))
+
+
 def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """For each question, that month's transactions by the ZIP's customers.
 
     Each ZIP and month is listed and ordered once, however many questions ask for it.
     """
     keys = ["cust_zip", "month_key"]
-    shown = ["transaction_type", "transaction_id", "transaction_value"]
     asked = measure(questions.select("request_id", *keys))
     homes = customers.select(F.col("ssn").alias("cust_ssn"), "cust_zip")
-    purchases = transactions.select("cust_ssn", "month_key", "timed", *shown)
-    located = balanced_join(purchases, narrowed(homes, asked.select("cust_zip")), ["cust_ssn"])
-    found = measure(narrowed(located, asked.select(keys)))
-    answers = fan_out(_with_place(found, keys), asked, keys, probe=found)
-    return answers.select("request_id", "place", "timed", "cust_zip", *shown)
+    residents = balanced_join(homes, asked.select(*keys).distinct(), ["cust_zip"])
+    purchases = _in_asked_months(transactions, asked.frame, "month_key", "month_key")
+    on = ["cust_ssn", "month_key"]
+    found = measure(balanced_join(purchases.select(*on, "timed", *_SHOWN), residents, on))
+    return fan_out(_with_place(found, keys), asked, keys, probe=found).select(
+        *("request_id", "place", "timed", "cust_zip"),
+        *("transaction_type", "transaction_id", "transaction_value"),
+    )
 
 
 def accounts(
     questions: DataFrame, transactions: DataFrame, customers: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """For each question, the customer's branch and card per transaction."""
-    people = _people_asked_about(questions, customers, by)
+    """For each question, the branch and card per transaction of the customers equal in ``by``."""
+    people = balanced_join(_people(customers, by), questions.select("request_id", *by), by)
     used = transactions.select("cust_ssn", "branch_code", "cust_cc_no")
-    return balanced_join(used, people, ["cust_ssn"]).select(
+    askers = people.select("request_id", "cust_ssn", *NAMES)
+    return fan_out(used, askers, ["cust_ssn"], probe=True).select(
         "request_id", F.col("cust_ssn").alias("ssn"), *NAMES, "branch_code", "cust_cc_no"
     )
 
@@ -65,32 +72,46 @@ def accounts(
 def histories(
     questions: DataFrame, transactions: DataFrame, customers: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """For each question, the customer's transactions between its two dates, inclusive."""
-    shown = ["transaction_type", "transaction_value", "transaction_id"]
+    """For each question, its customers' transactions between its two dates, inclusive.
+
+    The transactions of each customer number or name are ranked once, however many questions ask.
+    An answer is a run of those places, moved to begin at 1.
+    """
+    period = ["first_day", "last_day"]
+    in_period = F.col("timed").between(*map(F.col, period))
     forward = questions.where(F.col("first_day") <= F.col("last_day"))
-    people = _people_asked_about(forward, customers, by, ["first_day", "last_day"])
-    found = _within_periods(transactions.select("cust_ssn", "timed", *shown), measure(people))
-    answers = _with_place(measure(found.drop("first_day", "last_day")), ["request_id"])
-    return answers.select("request_id", "place", "timed", "cust_ssn", *NAMES, *shown)
+    asked = measure(forward.select("request_id", *by, *period))
+    spans = asked.reduced(by, first_day=F.min("first_day"), last_day=F.max("last_day"))
+    people = balanced_join(_people(customers, by), spans, by)
+    purchases = _in_asked_months(transactions, asked.frame, *period)
+    found = balanced_join(purchases.select("cust_ssn", "timed", *_SHOWN), people, ["cust_ssn"])
+    ranked = _with_place(measure(found.where(in_period).drop(*period)), by)
+
+    days = ranked.groupBy(*by, "timed").agg(
+        F.min("place").alias("low"), F.max("place").alias("high")
+    )
+    runs = (
+        balanced_join(days, asked, by, probe=False)
+        .where(in_period)
+        .groupBy("request_id", *by)
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .withColumn("block", F.explode(F.sequence(_block("low"), _block("high"))))
+    )
+    place = F.col("place")
+    return (
+        fan_out(ranked.withColumn("block", _block("place")), runs, [*by, "block"], probe=False)
+        .where(place.between(F.col("low"), F.col("high")))
+        .withColumn("place", place - F.col("low") + 1)
+        .select("request_id", "place", "timed", "cust_ssn", *NAMES, *_SHOWN)
+    )
 
 
-def _within_periods(transactions: DataFrame, people: Measured) -> DataFrame:
-    """Pair each question's customer with their transactions from ``first_day`` to ``last_day``.
+def _people(customers: DataFrame, by: Sequence[str]) -> DataFrame:
+    return customers.select(F.col("ssn").alias("cust_ssn"), *dict.fromkeys([*by, *NAMES]))
 
-    Usually a transaction is tested against the few questions about its customer. Where those are
-    many, each is first resolved to the days with business in its period, and joined day by day.
-    """
-    key, key_and_day = ["cust_ssn"], ["cust_ssn", "timed"]
-    in_period = F.col("timed").between(F.col("first_day"), F.col("last_day"))
-    crowded = hot_keys(people, key, at_most=_QUESTIONS_PER_CUSTOMER)
-    is_crowded = is_among(key, crowded)
-    usual = balanced_join(transactions.where(~is_crowded), people.where(~is_crowded), key)
-    if not crowded:
-        return usual.where(in_period)
-    busy = transactions.where(is_crowded)
-    active = busy.select(key_and_day).distinct()
-    days = balanced_join(active, people.where(is_crowded), key, probe=False).where(in_period)
-    return usual.where(in_period).unionByName(balanced_join(busy, days, key_and_day))
+
+def _block(place: str) -> Column:
+    return F.floor(F.col(place) / _PLACES_PER_BLOCK)
 
 
 def bills(questions: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -100,7 +121,7 @@ def bills(questions: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     keys = ["cust_cc_no", "month_key"]
     asked = questions.select("request_id", *keys)
-    totals = narrowed(transactions, asked.select(keys)).groupBy(keys).agg(total_value())
+    totals = narrowed(transactions, asked.select(*keys)).groupBy(keys).agg(total_value())
     return balanced_join(totals, asked, keys, probe=False).select(
         "request_id", *keys, F.col("total_value").alias("bill_total")
     )
