@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardlens.llm.columns import let, matches, running
 
 # Put before each piece to decode, so that a piece may itself begin with U+FEFF.
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 
 
 def located_matches(text: Column, pattern: str) -> Column:
