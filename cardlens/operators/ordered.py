@@ -131,13 +131,13 @@ class OrderedGroups:
     def _add_to_slices(self, columns: dict[str, Running]) -> DataFrame:
         part = F.struct(_SLICE, *self.keys).alias("_part")
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        # Only the first group of a slice can continue an earlier one, so this has a row per slice.
+        # Only the first and last group of a slice can be cut; so it has two rows here at most.
         carries = (
             self.sliced.groupBy(_SLICE, *self.keys)
             .agg(*[c.summary().alias(name) for name, c in columns.items()])
             .withColumns({name: c.carried(F.col(name), slices) for name, c in columns.items()})
-            .withColumn("_continues", F.row_number().over(slices) > 1)
-            .where("_continues")
+            .withColumn("_is_cut", F.count("*").over(Window.partitionBy(*self.keys)) > 1)
+            .where("_is_cut")
             .select(part, F.struct(*columns).alias("_carried"))
         )
         window = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)

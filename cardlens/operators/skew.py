@@ -193,25 +193,30 @@ def _salted_join(
         return left.join(right, list(keys), how)
     if any(left.schema[key].simpleString() != right.schema[key].simpleString() for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    salts = [unused_name(side, left, right) for side in ("left_part", "right_part")]
-    left = _copied(_dealt(left, hot_left, salts[0]), hot_right, salts[1])
-    right = _copied(_dealt(right, hot_right, salts[1]), hot_left, salts[0])
+    salts = []
+    if hot_left:
+        salts.append(salt := unused_name("left_part", left, right))
+        left, right = _dealt(left, hot_left, salt), _copied(right, hot_left, salt)
+    if hot_right:
+        salts.append(salt := unused_name("right_part", left, right))
+        left, right = _copied(left, hot_right, salt), _dealt(right, hot_right, salt)
+    # A key that Catalyst finds constant would leave the join, which would then shuffle once more.
+    opaque = {key: F.when(F.col(salt) >= 0, F.col(key)) for key in keys}
     # Naming the number of tasks keeps Spark from merging small inputs that have large outputs.
-    spread = left.repartition(shuffle_tasks(left.sparkSession), *keys, *salts)
-    return spread.join(right, [*keys, *salts], how).drop(*salts)
+    tasks, on = shuffle_tasks(left.sparkSession), [*keys, *salts]
+    left, right = (side.withColumns(opaque).repartition(tasks, *on) for side in (left, right))
+    return left.join(right, on, how).drop(*salts)
 
 
-def _dealt(frame: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
+def _dealt(frame: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     """Put each row in one of its key's parts.
 
     The row's hash spreads rows that lie together, and its input partition spreads exact copies.
     Unlike a random number, both are the same when a lost task is run again.
     """
-    if hot is None:
-        return frame.withColumn(salt, F.lit(0))
     hashable = [
-        frame[at]
-        for at, (_, kind) in enumerate(frame.dtypes)
+        "`" + name.replace("`", "``") + "`"
+        for name, kind in frame.dtypes
         if "map<" not in kind and "variant" not in kind
     ]
     scattered = F.xxhash64(F.spark_partition_id(), *hashable)
@@ -219,9 +224,7 @@ def _dealt(frame: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
     return hot.with_parts(frame, salt).withColumn(salt, part.cast("int"))
 
 
-def _copied(frame: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
+def _copied(frame: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     """Copy each row for every part of its key on the other side."""
-    if hot is None:
-        return frame.withColumn(salt, F.lit(0))
     every_part = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
     return hot.with_parts(frame, salt).withColumn(salt, every_part)

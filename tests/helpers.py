@@ -11,14 +11,17 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardlens.operators.sizing import HOT_KEY_ROWS_SETTING
 from cardlens.sources.folder import Folder
 from cardlens.sources.schemas import RAW_TABLES
+from cardlens.sources.warehouse import Table
 
 # Makes small tables take the plans of large ones: no broadcasts, and most keys hot.
 AS_IF_LARGE = {
@@ -27,6 +30,10 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "5",
     HOT_KEY_ROWS_SETTING: "6",
 }
+SIXTEEN_TASKS_WITHOUT_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+}
 
 
 @contextmanager
@@ -60,6 +67,12 @@ def stop_before_saving(table: str, seen_as: type[Exception] = InterruptedError)
             yield
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(result: DataFrame) -> str:
     """The formatted physical plan, without expression ids."""
     with redirect_stdout(io.StringIO()) as printed:
@@ -67,6 +80,11 @@ def plan_of(result: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", printed.getvalue())
 
 
+def rows_on_disk(table: Table) -> int:
+    """The rows of all files that were ever written for a table."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
+
+
 def arrow_table(name: str, rows: Sequence[Mapping[str, Any]]) -> pa.Table:
     """Rows of a raw table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(RAW_TABLES[name]))

@@ -79,5 +79,6 @@ def test_large_plans_pair_no_rows_blindly_and_force_no_broadcast(
 ):
     plan = plan_of(QUERIES[name](spark, small_data))
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
-    # The only broadcast left is the bounded one that carries running values between slices.
-    assert operators(plan).count("BroadcastHashJoin") == plan.count("Left keys [1]: [_part]")
+    # Only bounded broadcasts are left: what slices carry over, and the buckets of hot keys.
+    bounded = plan.count("Left keys [1]: [_part]") + plan.count("Right keys [1]: [_bucket]")
+    assert operators(plan).count("BroadcastHashJoin") == bounded

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import ordered
 from cardlens.operators.sizing import HOT_KEY_ROWS_SETTING, fits_broadcast, measure
-from cardlens.operators.skew import balanced_join, fan_out, hot_keys, is_among, narrowed
+from cardlens.operators.skew import balanced_join, fan_out, hot_keys, narrowed
 from cardlens.operators.top import top_per_group
-from tests.helpers import assert_same, frame, settings
+from tests.helpers import (
+    SIXTEEN_TASKS_WITHOUT_BROADCASTS,
+    assert_same,
+    frame,
+    largest_share,
+    settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -25,25 +31,26 @@ def events(spark):
     return frame(spark, "key int, at int, id int, value int", rows).repartition(5, "id")
 
 
-def largest_share(rows):
-    """The share of the rows that the fullest partition holds."""
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_hot_keys_are_found_on_a_sample(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     hot = hot_keys(rows, ["key"])
-    assert rows.where(is_among(["key"], hot)).distinct().collect() == [(None,)]
-    assert list(hot.values()) in ([2], [3])
-    assert hot_keys(rows.dropna(), ["key"]) == {}
+    assert hot.table.count() == 1
+    assert hot.other_rows(rows).where("key IS NULL").isEmpty()
+    assert 200_000 <= hot.hot_rows(rows).count() < 200_010
+    assert hot_keys(rows.dropna(), ["key"]) is None
+
 
+def test_every_one_of_very_many_hot_keys_is_split(spark, as_if_large):
+    rows = spark.range(50_000).select((F.col("id") % 5000).alias("key"))
+    split = hot_keys(rows, ["key"]).with_parts(rows, "parts").where("parts > 1")
+    assert split.select("key").distinct().count() == 5000
 
-def test_narrowing_sheds_rows_only_by_broadcast(spark):
+
+def test_narrowing_sheds_rows_with_and_without_a_broadcast(spark):
     facts, wanted = spark.range(10), spark.range(3).union(spark.range(2))
     assert narrowed(facts, wanted).count() == 3
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert narrowed(facts, wanted) is facts
+    with settings(spark, SIXTEEN_TASKS_WITHOUT_BROADCASTS):
+        assert narrowed(facts, wanted).count() == 3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -61,12 +68,21 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
         assert largest_share(balanced_join(single, copies, ["key"])) < 0.2
 
 
-def test_an_answer_that_very_many_ask_for_is_copied_by_many_tasks(spark):
+def test_a_hot_key_that_lies_in_one_partition_is_joined_by_many_tasks(spark):
+    facts = spark.range(0, 1_600_000, numPartitions=1).selectExpr("id * 0 AS key", "id")
+    with settings(spark, SIXTEEN_TASKS_WITHOUT_BROADCASTS):
+        assert largest_share(balanced_join(facts, spark.range(1).toDF("key"), ["key"])) < 0.2
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_an_answer_that_very_many_ask_for_is_copied_by_many_tasks(spark, broadcast_bytes):
     answer = spark.range(0, 200, numPartitions=1).selectExpr("id * 0 AS key", "id AS line")
     askers = spark.range(0, 9000, numPartitions=1).selectExpr("id * 0 AS key", "id AS asker")
-    copies = fan_out(answer, askers, ["key"], probe=False)
-    assert copies.distinct().count() == copies.count() == 200 * 9000
-    assert largest_share(copies) < 0.2
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    with settings(spark, SIXTEEN_TASKS_WITHOUT_BROADCASTS | threshold):
+        copies = fan_out(answer, askers, ["key"], probe=False)
+        assert copies.distinct().count() == copies.count() == 200 * 9000
+        assert largest_share(copies) < 0.2
 
 
 def test_salting_refuses_what_it_would_get_wrong(spark, events, as_if_large):
