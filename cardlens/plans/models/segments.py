@@ -1,20 +1,21 @@
 """K-means segments of customers by their mix of transaction types.
 
-Spark's KMeans proposes the segments from the common types. Passes of joins over *all* types then
+Spark's KMeans proposes the segments from sparse vectors over all types. Passes of joins then
 compute the exact centres and distances, fill any segment left empty, and move customers until
 almost none would rather be elsewhere. Usually the first pass already confirms the proposal.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardlens.operators.ordered import ordered_table, row_number
 from cardlens.operators.sizing import Measured, checkpoint, measure, write_out
 from cardlens.operators.skew import balanced_join
 from cardlens.sources.warehouse import Warehouse
 
-_PROPOSAL_TYPES = 64
 _MISPLACED_SHARE = 0.01
 # Squared distances closer than this are equal but for floating-point error.
 _NOISE = 1e-13
@@ -29,7 +30,7 @@ def segment_customers(
     its centre's share of each type are stored in ``segment_centres``.
     """
     shares = _shares(transactions)
-    members = _proposal(shares.frame, segments, seed)
+    members = _proposal(shares, segments, seed)
     while True:
         centres = _centres(shares, members)
         placed = _placed(shares, members, centres, segments)
@@ -53,18 +54,30 @@ def _shares(transactions: DataFrame) -> Measured:
     return measure(balanced_join(counts, totals, ["cust_ssn"]).select(*counts.frame.columns, share))
 
 
-def _proposal(shares: DataFrame, segments: int, seed: int) -> DataFrame:
-    """A first ``segment_no`` per customer, learned from the most widely used types."""
-    kind = F.col("transaction_type")
-    common = shares.groupBy(kind).count().orderBy(F.desc("count"), kind).take(_PROPOSAL_TYPES)
-    if not common:
-        return shares.select("cust_ssn", F.lit(1).alias("segment_no"))
-    profile = [
-        F.max(F.when(kind == row.transaction_type, F.col("share")).otherwise(0.0)) for row in common
-    ]
-    vectors = checkpoint(
-        shares.groupBy("cust_ssn").agg(array_to_vector(F.array(*profile)).alias("features"))
+def profile_vectors(shares: Measured) -> DataFrame:
+    """Each customer's profile as sparse ``features``, with one dimension for every type."""
+    types = measure(shares.frame.select("transaction_type").distinct())
+    numbered = ordered_table(types, ["transaction_type"]).add(number=row_number()).rows()
+    entry = F.struct((F.col("number") - 1).alias("index"), "share")
+    profiles = balanced_join(shares, numbered, ["transaction_type"]).groupBy("cust_ssn")
+    # No built-in function makes a sparse vector, but the JSON reader takes one by its fields.
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(types.rows).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.col("entries.share").alias("values"),
     )
+    schema = StructType().add("features", VectorUDT())
+    vector = F.from_json(F.to_json(F.struct(fields.alias("features"))), schema)["features"]
+    entries = profiles.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return entries.select("cust_ssn", vector.alias("features"))
+
+
+def _proposal(shares: Measured, segments: int, seed: int) -> DataFrame:
+    """A first ``segment_no`` per customer."""
+    if not shares.rows:
+        return shares.frame.select("cust_ssn", F.lit(1).alias("segment_no"))
+    vectors = checkpoint(profile_vectors(shares))
     # The block solver fails if there are fewer different vectors than segments.
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(vectors)
     segment_no = (F.col("prediction") + 1).alias("segment_no")

@@ -1,8 +1,11 @@
 """Learned results, checked by their optimality conditions and on held-out rows."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from cardlens import sqlspec
 from cardlens.plans.dataset import Dataset
@@ -121,3 +124,18 @@ def test_a_trend_counts_idle_months_as_zero_and_needs_two_months(spark):
         (2, 3, 0.0, 0.0, "202402", 0.0),
     ]
     assert trends([(1, "202312", 30.0)]) == [(1, 1, 30.0, None, "202401", None)]
+
+
+def test_segments_are_fitted_on_every_type(spark, warehouse):
+    # Everyone buys the hundred common types alike, so only the rarest types tell the groups apart.
+    rows = [
+        (ssn, kind)
+        for ssn in range(50)
+        for kind in [*map(str, range(100)), str(ssn), *[f"rare {ssn % 5}"] * 50]
+    ]
+    transactions = frame(spark, "cust_ssn bigint, transaction_type string", rows)
+    with patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        found = segments.segment_customers(warehouse, transactions).collect()
+    assert fit.call_args.args[1].first().features.size == 105
+    assert len({(row.cust_ssn % 5, row.segment_no) for row in found}) == 5
+    assert {row.segment_no for row in found} == {1, 2, 3, 4, 5}
