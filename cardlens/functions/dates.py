@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _ISO_COMPLETE = _ISO_DATE + r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-_ISO_INSTANT = _ISO_DATE + r"([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
-_ISO_WITHOUT_SEPARATORS = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
+_ISO_INSTANT = _ISO_DATE + r"(T\d\d(:\d\d(:\d\d([.,]\d+)?)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+# The basic format leaves out the separators of the date, the minutes and the seconds.
+_ISO_SEPARATORS = {
+    r"\A(\d{4})(\d\d)(\d\d)(?=T|\z)": "$1-$2-$3",
+    r"(T\d\d)(\d\d)": "$1:$2",
+    r"(T\d\d:\d\d)(\d\d)": "$1:$2",
+}
 
 # Year, month and day as typed at the desk. Two-digit months come first, so they are preferred.
 _TYPED_DATE = r"\A([0-9]{4})(1[0-2]|0?[1-9])(3[01]|[12][0-9]|0?[1-9])\z"
@@ -41,7 +46,8 @@ def day_key(date: Column) -> Column:
 
 def parse_day_key(key: Column) -> Column:
     """The date of a day key."""
-    return F.try_to_date(key, "yyyyMMdd")
+    parts = [F.substring(key, start, length) for start, length in ((1, 4), (5, 2), (7, 2))]
+    return F.when(F.length(key) == 8, F.concat_ws("-", *parts)).try_cast("date")
 
 
 def month_of(key: Column) -> Column:
@@ -81,9 +87,11 @@ def parse_instant(text: Column) -> Column:
     A plain cast would read such text in the session's zone, and would also accept fragments
     such as ``2024`` or ``10:30``. So the text is checked and completed first.
     """
-    iso = F.regexp_replace(text, _ISO_WITHOUT_SEPARATORS, "$1-$2-$3T$4:$5:$6")
-    iso = F.when(iso.rlike(_ISO_INSTANT), F.translate(iso, " ,", "T."))
-    with_time = F.regexp_replace(iso, r"\A.{10}\z", "$0T00:00")
+    iso = F.translate(text, " ,", "T.")
+    for basic, extended in _ISO_SEPARATORS.items():
+        iso = F.regexp_replace(iso, basic, extended)
+    with_hour = F.regexp_replace(F.when(iso.rlike(_ISO_INSTANT), iso), r"\A.{10}\z", "$0T00")
+    with_time = F.regexp_replace(with_hour, r"T\d\d(?!:)", "$0:00")
     with_seconds = F.regexp_replace(with_time, r"T\d\d:\d\d(?!:)", "$0:00")
     with_offset = F.regexp_replace(with_seconds, r"T[0-9:.]++\z", "$0Z")
     return F.when(text.rlike(_ISO_COMPLETE), text).otherwise(with_offset).try_cast("timestamp")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardlens.functions import json_text
 from cardlens.operators.ordered import ordered_table, row_number
 from cardlens.sources.folder import Folder
 from cardlens.sources.schemas import RAW_TABLES, Feed
@@ -36,8 +37,17 @@ def read_json_lines(spark: SparkSession, path: str, feed: Feed | None = None) ->
 
 
 def read_json_documents(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Files that each hold one JSON array of the feed's records, over any number of lines."""
-    return spark.read.schema(feed.fields).json(path, multiLine=True).toDF(*feed.columns.names)
+    """Files that each hold one JSON array of the feed's records, over any number of lines.
+
+    A file that is anything else, such as a cut-off download or an error page, stops the job with
+    its path, so no table is replaced by part of its rows. One task holds a whole file.
+    """
+    body = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    complaint = F.concat("_metadata.file_path", F.lit(" is not one JSON array of objects"))
+    items = F.coalesce(json_text.parse_object_array(body, feed.fields), F.raise_error(complaint))
+    records = spark.read.text(path, wholetext=True).select(F.explode(items).alias("item"))
+    values = [json_text.field(F.col("item"), declared) for declared in feed.fields]
+    return records.select(*values).toDF(*feed.columns.names)
 
 
 def read_extract(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
