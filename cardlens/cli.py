@@ -2,15 +2,17 @@
 
 import inspect
 import logging
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.catalog import QUERIES, SUBJECTS
 from cardlens.plans.desk import pages
-from cardlens.plans.desk.single import Desk, by_name, by_ssn
+from cardlens.plans.desk.lookups import NAMES
+from cardlens.plans.desk.requests import Refusal
+from cardlens.plans.desk.single import Desk
 from cardlens.plans.edits import applying
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
 from cardlens.plans.loading import loads, loan_feed, merging, publishing
@@ -84,7 +86,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the curated tables to the database of the spark.cardlens.jdbc.* settings."""
     warehouse = Warehouse(spark, args.warehouse)
-    tables = {name: warehouse[name].read() for name in TABLE_KEYS}
+    tables = {name: warehouse[name].read_with_keys() for name in TABLE_KEYS}
     return publishing.publish(_database(spark), tables)
 
 
@@ -130,32 +132,34 @@ def _choices(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _zip_month(spark: SparkSession, args: Namespace) -> DataFrame:
     """List a month's transactions by the customers of a ZIP code."""
-    return _desk(spark, args).zip_month(args.zip, args.year, args.month)
+    period = {"year_text": args.year, "month_text": args.month}
+    return _ask(spark, args, "zip_month", zip_text=args.zip, **period)
 
 
 def _type_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count and total the transactions of a type."""
-    return _desk(spark, args).type_totals(args.type, args.contains)
+    return _matched(_desk(spark, args).type_totals(args.type, args.contains))
 
 
 def _state_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count and total the transactions at a state's branches."""
-    return _desk(spark, args).state_totals(args.state, args.contains)
+    return _matched(_desk(spark, args).state_totals(args.state, args.contains))
 
 
 def _account(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the branches and cards that a customer has used."""
-    return _desk(spark, args).account(_who(args))
+    return _ask_about_person(spark, args, "account")
 
 
 def _bill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give a card's bill for a month."""
-    return _desk(spark, args).bill(args.card, args.year, args.month)
+    period = {"year_text": args.year, "month_text": args.month}
+    return _ask(spark, args, "bill", card_text=args.card, **period)
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     """List a customer's transactions between two dates."""
-    return _desk(spark, args).history(_who(args), args.start, args.end)
+    return _ask_about_person(spark, args, "history", start_text=args.start, end_text=args.end)
 
 
 def _database(spark: SparkSession) -> Database:
@@ -168,12 +172,34 @@ def _database(spark: SparkSession) -> Database:
 def _desk(spark: SparkSession, args: Namespace) -> Desk:
     names = ("transactions", "customers", "branches")
     if args.warehouse is None:
-        return Desk(*[publishing.read_published(_database(spark), name) for name in names])
-    return Desk(*[Warehouse(spark, args.warehouse)[name].read() for name in names])
+        tables = [publishing.read_published(_database(spark), name) for name in names]
+    else:
+        tables = [Warehouse(spark, args.warehouse)[name].read_with_keys() for name in names]
+    return Desk(*tables, files.read_state_names(spark, args.states) if args.states else None)
+
+
+def _ask(spark: SparkSession, args: Namespace, kind: str, **typed: str | int) -> DataFrame:
+    try:
+        return _matched(_desk(spark, args).ask(kind, **typed))
+    except Refusal as refusal:
+        raise SystemExit(f"refused: {refusal}") from None
+
+
+def _ask_about_person(spark: SparkSession, args: Namespace, topic: str, **typed: str) -> DataFrame:
+    if args.name is None:
+        return _ask(spark, args, f"{topic}_ssn", ssn=args.ssn, **typed)
+    return _ask(spark, args, f"{topic}_name", **dict(zip(NAMES, args.name)), **typed)
+
+
+def _matched(answer: DataFrame) -> DataFrame:
+    if answer.isEmpty():
+        print("no match")
+    return answer
 
 
-def _who(args: Namespace) -> Column:
-    return by_ssn(args.ssn) if args.name is None else by_name(*args.name)
+def _typed_day(text: str) -> str:
+    """A day is typed as digits, or else like ``2024-01-31``."""
+    return text.replace("-", "") if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else text
 
 
 def _parser() -> ArgumentParser:
@@ -193,6 +219,7 @@ def _parser() -> ArgumentParser:
     def add_lookup(run: Command, **required: Callable[[str], object]) -> ArgumentParser:
         command = add(run, **required)
         command.add_argument("--warehouse", help="without it, the configured database is asked")
+        command.add_argument("--states", help="the CSV list of states, to show their names")
         return command
 
     query = add(_query, data=str)
@@ -213,12 +240,11 @@ def _parser() -> ArgumentParser:
     edit.add_argument("--field", choices=EDITABLE_FIELDS, required=True)
 
     add_lookup(_choices)
-    add_lookup(_zip_month, zip=int, year=int, month=int)
-    add_lookup(_bill, card=str, year=int, month=int)
+    add_lookup(_zip_month, zip=str, year=str, month=str)
+    add_lookup(_bill, card=str, year=str, month=str)
     for totals in (add_lookup(_type_totals, type=str), add_lookup(_state_totals, state=str)):
         totals.add_argument("--contains", action="store_true", help="match it as a substring")
-    day = date.fromisoformat
-    for personal in (add_lookup(_account), add_lookup(_history, start=day, end=day)):
+    for personal in (add_lookup(_account), add_lookup(_history, start=_typed_day, end=_typed_day)):
         who = personal.add_mutually_exclusive_group(required=True)
         who.add_argument("--ssn", type=int)
         who.add_argument("--name", nargs=3, metavar=("FIRST", "MIDDLE", "LAST"))

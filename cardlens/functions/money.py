@@ -1,19 +1,37 @@
 """Adding up and showing amounts of money.
 
-Amounts are added as cents held in doubles. Whole numbers add exactly up to 2**53, so a total of
-whole cents up to 90 trillion dollars does not depend on how the rows are partitioned. Unlike wide
-decimals this stays a primitive addition, and unlike longs it cannot overflow on an absurd amount.
+Amounts are added as *cents*: a struct of ``whole`` cents and the ``millionths`` of a cent beyond
+them, both whole numbers held in doubles. Those add exactly up to 2**53, so a total of up to 90
+trillion dollars does not depend on how the rows are partitioned, and is rounded without any
+tolerance. Unlike wide decimals this stays a primitive addition, and unlike longs it cannot overflow
+on an absurd amount.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+CENT_PARTS = ("whole", "millionths")
+_MILLION = 1_000_000
+
+
+def cents_of(whole: Column, millionths: Column) -> Column:
+    """Cents from their two parts."""
+    return F.struct(whole.alias("whole"), millionths.alias("millionths"))
+
 
 def to_cents(dollars: Column) -> Column:
     """Dollars as cents, free of binary noise. Real fractions of a cent are kept."""
-    scaled = dollars * 100
-    whole = F.rint(scaled)
-    return F.when(whole / 100 == dollars, whole).otherwise(F.round(scaled, 6))
+    whole = F.rint(dollars * 100)
+    beyond = dollars.try_cast("decimal(22,8)") * 100 - whole.try_cast("decimal(16,0)")
+    millionths = F.coalesce((beyond * _MILLION).cast("double"), F.lit(0.0))
+    return cents_of(whole, F.when(whole / 100 != dollars, millionths).otherwise(0.0))
+
+
+def sum_cents(cents: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the exact sum of the non-null cents, or that over a ``window``."""
+    added = F.col(cents) if isinstance(cents, str) else cents
+    sums = [F.sum(added[part]) for part in CENT_PARTS]
+    return cents_of(*[total if window is None else total.over(window) for total in sums])
 
 
 def whole_cents(dollars: Column) -> Column:
@@ -24,16 +42,14 @@ def whole_cents(dollars: Column) -> Column:
 
 def to_dollars(cents: Column) -> Column:
     """Cents as dollars rounded to the cent, halves away from zero."""
-    # Sums of fractions carry binary noise that grows with their size. So that it cannot tip an
-    # exact half, whatever lies that close below a half is taken for one.
-    noise = F.least(F.abs(cents) * 2.0**-46 + 1e-7, F.lit(0.01))
-    rounded = F.round(cents + F.signum(cents) * noise)
-    return F.when(F.rint(cents) == cents, cents).otherwise(rounded) / 100
+    whole, millionths = cents["whole"], cents["millionths"]
+    sign = F.signum(whole * _MILLION + millionths)
+    return (whole + sign * F.floor((sign * millionths + _MILLION / 2) / _MILLION) + 0.0) / 100
 
 
 def total_dollars(dollars: Column) -> Column:
     """Aggregate: the sum of the non-null amounts rounded to cents, null if there is none."""
-    return to_dollars(F.sum(to_cents(dollars)))
+    return to_dollars(sum_cents(to_cents(dollars)))
 
 
 def format_money(dollars: Column) -> Column:

@@ -1,11 +1,27 @@
 """Measurements of any table: text widths, column statistics and key violations."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+
+def literal_rows(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows of figures as one constant of a plan, which needs no Python worker."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

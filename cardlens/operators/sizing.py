@@ -36,6 +36,10 @@ class Measured:
         """Leave out repeated rows, which cannot make the frame larger."""
         return replace(self, frame=self.frame.distinct())
 
+    def subset(self, choose: Callable[[DataFrame], DataFrame]) -> "Measured":
+        """Apply a function that only leaves out rows and columns."""
+        return replace(self, frame=choose(self.frame))
+
     def reduced(self, keys: Sequence[str], **picked: Column) -> "Measured":
         """Keep one row per key, with aggregates that each pick a value of a column of their own."""
         values = [value.alias(name) for name, value in picked.items()]

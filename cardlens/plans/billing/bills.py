@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import parse_day_key
-from cardlens.functions.money import to_dollars
-from cardlens.operators.ordered import ordered_groups, row_number, running_sum
-from cardlens.plans.measures import cents, dated, or_zero, txn_count, with_branch_value
+from cardlens.functions.money import CENT_PARTS, cents_of, sum_cents, to_dollars
+from cardlens.operators.ordered import ordered_groups, row_number
+from cardlens.plans.measures import (
+    cents,
+    dated,
+    or_zero,
+    running_cents,
+    running_total,
+    txn_count,
+    with_branch_value,
+)
 from cardlens.sources.warehouse import Table, in_months
 
 BILL = ("cust_cc_no", "month_key")
@@ -23,7 +31,7 @@ def billable(transactions: DataFrame) -> DataFrame:
 
 
 def _total_where(condition: Column) -> Column:
-    return or_zero(to_dollars(F.sum(F.when(condition, F.col("cents")))))
+    return or_zero(to_dollars(sum_cents(F.when(condition, F.col("cents")))))
 
 
 def monthly_bills(transactions: DataFrame) -> DataFrame:
@@ -34,9 +42,9 @@ def monthly_bills(transactions: DataFrame) -> DataFrame:
         .groupBy(*BILL)
         .agg(
             txn_count(),
-            _total_where(F.col("cents") > 0).alias("charges"),
-            _total_where(F.col("cents") < 0).alias("refunds"),
-            to_dollars(F.sum("cents")).alias("bill_total"),
+            _total_where(F.col("transaction_value") > 0).alias("charges"),
+            _total_where(F.col("transaction_value") < 0).alias("refunds"),
+            to_dollars(sum_cents("cents")).alias("bill_total"),
         )
     )
 
@@ -47,7 +55,7 @@ def statement_lines(transactions: DataFrame, branches: DataFrame) -> DataFrame:
     purchases = billable(transactions).select(*BILL, *details)
     lines = (
         ordered_groups(purchases, BILL, [F.asc_nulls_last(name) for name in details])
-        .add(line_no=row_number(), cents_so_far=running_sum(cents()))
+        .add(line_no=row_number(), **running_cents(cents()))
         .rows()
     )
     return with_branch_value(lines, branches, "branch_city").select(
@@ -59,7 +67,7 @@ def statement_lines(transactions: DataFrame, branches: DataFrame) -> DataFrame:
         "branch_code",
         "branch_city",
         "transaction_value",
-        to_dollars(F.col("cents_so_far")).alias("running_total"),
+        running_total(),
     )
 
 
@@ -87,7 +95,7 @@ def restated_bills(deliveries: DataFrame, issue_day: int = ISSUE_DAY) -> DataFra
             _total_where(~is_late).alias("issued_total"),
             F.count_if(is_late).alias("late_count"),
             _total_where(is_late).alias("late_total"),
-            or_zero(to_dollars(F.sum("cents"))).alias("final_total"),
+            or_zero(to_dollars(sum_cents("cents"))).alias("final_total"),
             F.max("delivered_on").alias("last_delivery"),
         )
         .where(F.col("late_count") > 0)
@@ -102,7 +110,7 @@ def rolling_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
     daily = (
         billable(transactions)
         .groupBy("cust_cc_no", "timed")
-        .agg(F.count("*").alias("day_count"), or_zero(F.sum(cents())).alias("cents"))
+        .agg(F.count("*").alias("day_count"), sum_cents(cents()).alias("cents"))
         .withColumn("txn_date", parse_day_key(F.col("timed")))
         .withColumn("day_no", F.unix_date("txn_date"))
     )
@@ -111,9 +119,9 @@ def rolling_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
         "cust_cc_no",
         "txn_date",
         "day_count",
-        to_dollars(F.col("cents")).alias("day_total"),
+        or_zero(to_dollars(F.col("cents"))).alias("day_total"),
         F.sum("day_count").over(period).alias("period_count"),
-        to_dollars(F.sum("cents").over(period)).alias("period_total"),
+        or_zero(to_dollars(sum_cents("cents", period))).alias("period_total"),
     )
 
 
@@ -134,6 +142,7 @@ def double_charges(transactions: DataFrame) -> DataFrame:
         )
         .where(F.col("charge_count") > 1)
     )
+    excess = [cents()[part] * (F.col("charge_count") - 1) for part in CENT_PARTS]
     return repeated.select(
         "cust_cc_no",
         parse_day_key(F.col("timed")).alias("txn_date"),
@@ -141,5 +150,5 @@ def double_charges(transactions: DataFrame) -> DataFrame:
         "charge_count",
         "first_id",
         "last_id",
-        to_dollars(cents() * (F.col("charge_count") - 1)).alias("excess_value"),
+        to_dollars(cents_of(*excess)).alias("excess_value"),
     )

@@ -29,6 +29,11 @@ class Dataset:
         """The curated customers."""
         return cleaning.clean_customers(self.raw("card_customers"), self.raw("phone_area_codes"))
 
+    @cached_property
+    def keyed_customers(self) -> DataFrame:
+        """The curated customers as they are stored."""
+        return cleaning.keyed_customers(self.raw("card_customers"), self.raw("phone_area_codes"))
+
     @cached_property
     def cardholders(self) -> DataFrame:
         """The curated customers without street, phone and time, which need no area-code list."""
@@ -61,4 +66,8 @@ class Dataset:
 
     def publish(self, *names: str, target: str | None = None) -> Warehouse:
         """Store the named curated tables, or all four, in the warehouse at ``target``."""
-        return Warehouse(self.spark, target).replace_all(**self.curated(*names))
+        stored = {
+            name: self.keyed_customers if name == "customers" else getattr(self, name)
+            for name in names or cleaning.TABLE_KEYS
+        }
+        return Warehouse(self.spark, target).replace_all(**stored)

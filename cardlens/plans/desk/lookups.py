@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cardlens.functions import dates
 from cardlens.operators.ordered import dense_rank, ordered_groups
 from cardlens.operators.sizing import Measured, measure
-from cardlens.operators.skew import balanced_join, fan_out, narrowed
+from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.plans.measures import total_value
+from cardlens.sources.lookup_keys import with_lookup_keys
 
 NAMES = ("first_name", "middle_name", "last_name")
 
@@ -36,7 +37,7 @@ def _in_asked_months(transactions: DataFrame, asked: DataFrame, first: str, last
     touched = F.explode(F.sequence(dates.month_index(F.col(first)), dates.month_index(F.col(last))))
     months = asked.select(touched.alias("month")).agg(F.collect_set("month")).first()[0]
     keys = [f"{month // 12:04d}{month % 12 + 1:02d}" for month in sorted(months)]
-    return transactions.where(F.col("month_key").isin(keys))
+    return with_lookup_keys("transactions", transactions).where(F.col("month_key").isin(keys))
 
 
 def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -107,7 +108,8 @@ def histories(
 
 
 def _people(customers: DataFrame, by: Sequence[str]) -> DataFrame:
-    return customers.select(F.col("ssn").alias("cust_ssn"), *dict.fromkeys([*by, *NAMES]))
+    keyed = with_lookup_keys("customers", customers)
+    return keyed.select(F.col("ssn").alias("cust_ssn"), *dict.fromkeys([*by, *NAMES]))
 
 
 def _block(place: str) -> Column:
@@ -121,7 +123,9 @@ def bills(questions: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     keys = ["cust_cc_no", "month_key"]
     asked = questions.select("request_id", *keys)
-    totals = narrowed(transactions, asked.select(*keys)).groupBy(keys).agg(total_value())
+    totals = with_lookup_keys("transactions", transactions).groupBy(keys).agg(total_value())
+    # Spark moves a broadcast semi join below the aggregate, and otherwise shuffles only totals.
+    totals = totals.join(asked.select(*keys), keys, "left_semi")
     return balanced_join(totals, asked, keys, probe=False).select(
         "request_id", *keys, F.col("total_value").alias("bill_total")
     )

@@ -11,6 +11,7 @@ from cardlens.plans.desk.lookups import NAMES, bills
 from cardlens.plans.desk.requests import HISTORY_KINDS, NAME_KINDS, SSN_KINDS, interpret, is_kind
 from cardlens.plans.loading.cleaning import TRANSACTION_COLUMNS
 from cardlens.session import run_together
+from cardlens.sources.lookup_keys import NAME_KEYS
 from cardlens.sources.warehouse import Warehouse
 
 PAGE_ROWS = 1000
@@ -48,7 +49,8 @@ def answer_batch(
     (a customer number, full name or ZIP code) has its transactions numbered once, newest first. An
     answer is then a run of consecutive numbers, which daily counts locate.
     """
-    transactions, customers = warehouse["transactions"].read(), warehouse["customers"].read()
+    transactions = warehouse["transactions"].read_with_keys()
+    customers = warehouse["customers"].read_with_keys()
     judged = measure(_with_subject_and_period(interpret(requests)))
     questions = judged.where(F.isnull("reason"))
 
@@ -74,7 +76,7 @@ def answer_batch(
 
 def _subjects() -> dict[tuple[str, ...], Column]:
     """For each group of kinds, the text by which a question or customer row names its subject."""
-    full_name = F.when(F.concat(*NAMES).isNotNull(), F.to_json(F.array(*NAMES)))
+    full_name = F.when(F.concat(*NAME_KEYS).isNotNull(), F.to_json(F.array(*NAME_KEYS)))
     return {
         SSN_KINDS: F.concat(F.lit("ssn "), F.col("ssn").cast("string")),
         NAME_KINDS: full_name,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlens.plans.dataset import Dataset
 from cardlens.plans.desk import lookups, pages, requests, views
 from cardlens.plans.desk.single import Desk
+from cardlens.sources.lookup_keys import NAME_KEYS
 
 WINTER_HEALTHCARE = {"type": "Healthcare", "start": date(2023, 11, 15), "end": date(2024, 3, 15)}
 
@@ -31,7 +32,7 @@ def account_by_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the names, branches and cards of everyone with a given full name."""
-    return lookups.accounts(*_inputs(spark, data_dir, "account_name"), by=lookups.NAMES)
+    return lookups.accounts(*_inputs(spark, data_dir, "account_name"), by=NAME_KEYS)
 
 
 def history_by_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def history_by_ssn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the transactions between two dates of everyone with a given full name."""
-    return lookups.histories(*_inputs(spark, data_dir, "history_name"), by=lookups.NAMES)
+    return lookups.histories(*_inputs(spark, data_dir, "history_name"), by=NAME_KEYS)
 
 
 def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions import dates, text
 from cardlens.functions.validators import is_digits
 from cardlens.operators.sizing import checkpoint
 from cardlens.operators.skew import flag_known
-from cardlens.plans.loading.cleaning import cased_names
+from cardlens.sources.lookup_keys import name_keys
+from cardlens.sources.schemas import RAW_TABLES
 
 HISTORY_KINDS = ("history_ssn", "history_name")
 SSN_KINDS = ("account_ssn", "history_ssn")
@@ -18,6 +19,10 @@ NAME_KINDS = ("account_name", "history_name")
 KINDS = ("zip_month", "bill", *SSN_KINDS, *NAME_KINDS)
 
 
+class Refusal(ValueError):
+    """A typed question is ill-formed. The message is the reason, as a batch would record it."""
+
+
 class _Digits(NamedTuple):
     """The kinds of request that need a field of digits, and the fewest and most it may have."""
 
@@ -43,14 +48,14 @@ def is_kind(*kinds: str) -> Column:
 def interpret(requests: DataFrame, kinds: Collection[str] = KINDS) -> DataFrame:
     """Every request in the terms of the curated tables, with the ``reason`` if it is ill-formed.
 
-    Names are cased like stored ones, ``cust_zip`` is an integer, year and month form ``month_key``,
+    Names get their lower-cased keys, ``cust_zip`` is an integer, year and month form ``month_key``,
     and the dates become the day keys ``first_day`` and ``last_day``. Typed text is only ever data.
     Where the requests are all of certain ``kinds``, only the fields of those are read.
     """
     needed = {name: rule for name, rule in _DIGIT_FIELDS.items() if {*rule.kinds} & {*kinds}}
     typed = {}
     if {*NAME_KINDS} & {*kinds}:
-        typed |= cased_names()
+        typed |= name_keys() | {"middle_name": F.lower("middle_name")}
     if "zip_text" in needed:
         typed["cust_zip"] = text.spelled_integer(F.col("zip_text"))
     if "card_text" in needed:
@@ -85,6 +90,19 @@ def well_formed(requests: DataFrame, kind: str) -> DataFrame:
     return interpret(requests.where(is_kind(kind)), [kind]).where(F.isnull("reason"))
 
 
+def read_question(spark: SparkSession, kind: str, **typed: str | int) -> Row:
+    """One typed question, interpreted as in a table of requests; :class:`Refusal` if ill-formed."""
+    given = {"request_kind": kind, **typed}
+    fields = RAW_TABLES["desk_requests"]
+    if unknown := given.keys() - {*fields.names}:
+        raise TypeError(f"a request has no field {min(unknown)}")
+    values = [F.lit(given.get(own.name)).cast(own.dataType).alias(own.name) for own in fields]
+    question = interpret(spark.range(1, numPartitions=1).select(*values)).first()
+    if question.reason is not None:
+        raise Refusal(question.reason)
+    return question
+
+
 def history_periods(requests: DataFrame) -> DataFrame:
     """The start and end date of each history request, and ``bad_date`` if either is unreadable."""
     return interpret(requests.where(is_kind(*HISTORY_KINDS)), HISTORY_KINDS).select(

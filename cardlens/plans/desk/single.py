@@ -1,48 +1,71 @@
-"""One question at a time, with its values as arguments."""
+"""One question at a time, typed or with its values as arguments."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.text import title_name
 from cardlens.operators.profile import stack_named
 from cardlens.operators.skew import balanced_join
+from cardlens.plans.desk import requests
 from cardlens.plans.desk.lookups import NAMES
-from cardlens.plans.measures import total_value
+from cardlens.plans.measures import total_value, with_state_name
 from cardlens.plans.reports import totals
+from cardlens.sources.lookup_keys import NAME_KEYS, with_lookup_keys
 
 
-def by_ssn(ssn: int) -> Column:
+def by_ssn(ssn: int | None) -> Column:
     """Selects the customer with this number."""
     return F.col("ssn") == ssn
 
 
-def by_name(first: str, middle: str, last: str) -> Column:
-    """Selects everyone with this full name, however it is cased."""
-    return (
-        (F.col("first_name") == title_name(F.lit(first)))
-        & (F.col("middle_name") == F.lower(F.lit(middle)))
-        & (F.col("last_name") == title_name(F.lit(last)))
+def by_name(first: str | None, middle: str | None, last: str | None) -> Column:
+    """Selects everyone whose full name is this one when both are lower-cased."""
+    same_first, same_middle, same_last = (
+        F.col(key) == F.lower(F.lit(name)) for key, name in zip(NAME_KEYS, (first, middle, last))
     )
+    return same_first & same_middle & same_last
 
 
 def _chosen(column: str, choice: str, contains: bool) -> Column:
     return F.col(column).contains(choice) if contains else F.col(column) == choice
 
 
-@dataclass(frozen=True)
 class Desk:
-    """Single lookups in the curated tables.
+    """Single lookups in the curated tables. With ``state_names``, states are shown by name too.
 
-    The arguments become literal filters, so a stored table is pruned to the months asked for and
-    the rest of the filter reaches the scan.
+    The arguments become literal filters, so a stored table that was read with its keys is pruned to
+    the months asked for, and the rest of the filter reaches the scan or the database.
     """
 
-    transactions: DataFrame
-    customers: DataFrame
-    branches: DataFrame
+    def __init__(
+        self,
+        transactions: DataFrame,
+        customers: DataFrame,
+        branches: DataFrame,
+        state_names: DataFrame | None = None,
+    ):
+        self.transactions = with_lookup_keys("transactions", transactions)
+        self.customers = with_lookup_keys("customers", customers)
+        self.branches = branches
+        self.state_names = state_names
+
+    def ask(self, kind: str, **typed: str | int) -> DataFrame:
+        """Answer a question whose fields are ``typed`` as in a table of requests.
+
+        An ill-formed question raises :class:`~cardlens.plans.desk.requests.Refusal`, so an answer
+        without rows always means that nothing matches.
+        """
+        asked = requests.read_question(self.transactions.sparkSession, kind, **typed)
+        if kind == "zip_month":
+            return self.zip_month(asked.cust_zip, int(asked.year_text), int(asked.month_text))
+        if kind == "bill":
+            return self.bill(asked.cust_cc_no, int(asked.year_text), int(asked.month_text))
+        names = [asked[name] for name in NAMES]
+        who = by_ssn(asked.ssn) if kind in requests.SSN_KINDS else by_name(*names)
+        if kind in requests.HISTORY_KINDS:
+            return self.history(who, *map(date.fromisoformat, (asked.first_day, asked.last_day)))
+        return self.account(who)
 
     def choices(self) -> DataFrame:
         """What can be chosen for totals: each type, and each state whose branches have business."""
@@ -52,7 +75,9 @@ class Desk:
             "branch_state": self.branches.join(used, "branch_code", "left_semi"),
         }
         values = {name: rows.select(F.col(name).alias("choice")) for name, rows in menus.items()}
-        return stack_named(values, "menu_name").dropna().distinct()
+        listed = stack_named(values, "menu_name").dropna().distinct()
+        state = F.when(F.col("menu_name") == "branch_state", F.col("choice"))
+        return self._with_state_name(listed.withColumn("branch_state", state)).drop("branch_state")
 
     def zip_month(self, zip_code: int, year: int, month: int) -> DataFrame:
         """One month's transactions by the customers living in a ZIP code, newest first."""
@@ -69,7 +94,7 @@ class Desk:
     def state_totals(self, state: str, contains: bool = False) -> DataFrame:
         """The count and total at one state's branches, or for each that ``contains`` the text."""
         chosen = self.branches.where(_chosen("branch_state", state, contains))
-        return totals.per_branch_state(self.transactions, chosen)
+        return self._with_state_name(totals.per_branch_state(self.transactions, chosen))
 
     def account(self, who: Column) -> DataFrame:
         """The names of the selected customers with the branch and card of each transaction."""
@@ -92,13 +117,20 @@ class Desk:
             "timed", "cust_ssn", *NAMES, "transaction_type", "transaction_value", "transaction_id"
         )
 
+    def _with_state_name(self, rows: DataFrame) -> DataFrame:
+        if self.state_names is None:
+            return rows
+        return with_state_name(rows, self.state_names, "branch_state")
+
     def _transactions_of(self, who: Column, *details: str) -> DataFrame:
         people = self.customers.where(who).select(F.col("ssn").alias("cust_ssn"), *details)
         return balanced_join(self.transactions, people, ["cust_ssn"])
 
 
 def _in_month(year: int, month: int) -> Column:
-    return F.col("month_key") == f"{year:04d}{month:02d}"
+    # A database has no month column, so there only the range of days is pushed down.
+    key = f"{year:04d}{month:02d}"
+    return (F.col("month_key") == key) & F.col("timed").between(f"{key}01", f"{key}31")
 
 
 def _newest_first(found: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.dates import parse_day_key
+from cardlens.plans.loading.cleaning import TRANSACTION_COLUMNS
+from cardlens.sources.lookup_keys import PURCHASE_DATE, with_lookup_keys, without_lookup_keys
 
 # Daily spending on one type by customer state. Both sides are reduced before they are joined, so a
 # customer with very many transactions or rows adds no more to the join than any other.
@@ -27,11 +28,14 @@ GROUP BY timed, cust_state
 
 
 def register_views(transactions: DataFrame, customers: DataFrame) -> None:
-    """Offer ``cust_table``, ``credit_table`` and ``credit_table_date`` (``timed`` as a date)."""
-    customers.createOrReplaceTempView("cust_table")
-    transactions.createOrReplaceTempView("credit_table")
-    with_dates = transactions.withColumn("timed", parse_day_key(F.col("timed")))
-    with_dates.createOrReplaceTempView("credit_table_date")
+    """Offer ``cust_table``, ``credit_table`` and ``credit_table_date`` (``timed`` as a date).
+
+    Over a stored table that was read with its keys, a condition on that date reaches the scan.
+    """
+    without_lookup_keys("customers", customers).createOrReplaceTempView("cust_table")
+    transactions.select(*TRANSACTION_COLUMNS).createOrReplaceTempView("credit_table")
+    dated = with_lookup_keys("transactions", transactions).withColumn("timed", F.col(PURCHASE_DATE))
+    dated.select(*TRANSACTION_COLUMNS).createOrReplaceTempView("credit_table_date")
 
 
 def run_statement(

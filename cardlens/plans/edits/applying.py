@@ -1,7 +1,8 @@
 """Bringing accepted edits into the customer table.
 
-Per customer and field the latest edit wins, whenever it arrived. The edits are reduced to one row
-per customer before they meet the table, so a much edited account joins like any other.
+Per customer and field the latest edit wins, whenever and however it arrived: batches, the desk and
+the stream share the journal ``accepted_edits``. The edits are reduced to one row per customer
+before they meet the table, so a much edited account joins like any other.
 """
 
 from datetime import datetime, timezone
@@ -9,40 +10,55 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.sizing import checkpoint
-from cardlens.operators.skew import balanced_join, flag_known
+from cardlens.operators.sizing import Measured, checkpoint, measure
+from cardlens.operators.skew import balanced_join, flag_known, narrowed
 from cardlens.plans.edits import rules
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
-from cardlens.plans.loading.cleaning import CUSTOMER_COLUMNS
 from cardlens.session import run_together
-from cardlens.sources.warehouse import Table, Warehouse
+from cardlens.sources.lookup_keys import KEY_OF_NAME, without_lookup_keys
+from cardlens.sources.warehouse import Notes, Table, Warehouse
 
+# A batch with more edits than this share of the customers rewrites the table instead of patching.
+_PATCH_SHARE = 0.25
 
-def _latest_per_field(accepted: DataFrame) -> DataFrame:
-    """One row per ``ssn`` whose ``edits`` array holds the winning edit of each edited field."""
-    edit = F.struct("edited_at", "edit_id", "field_name", "stored_value")
-    winners = accepted.groupBy("ssn", "field_name").agg(F.max(edit).alias("edit"))
-    return winners.groupBy("ssn").agg(F.collect_list("edit").alias("edits"))
 
+def _latest_per_field(accepted: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One row per ``ssn`` whose ``edits`` array holds the winning edit of each edited field.
 
-def _with_edits(customers: DataFrame, accepted: DataFrame) -> DataFrame:
-    return balanced_join(customers, _latest_per_field(accepted), ["ssn"], "left")
+    A field with only ``earlier`` edits has no value to store, since the table has had that one.
+    """
+    edits = accepted.withColumn("is_new", F.lit(True))
+    if earlier is not None:
+        edits = edits.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    latest = F.max(F.struct("edited_at", "edit_id", "field_name", "stored_value"))
+    winner = latest.withField("stored_value", F.when(F.max("is_new"), latest["stored_value"]))
+    winners = edits.groupBy("ssn", "field_name").agg(winner.alias("edit"))
+    return winners.groupBy("ssn").agg(F.collect_list("edit").alias("edits"))
 
 
 def _overlay(customers: DataFrame) -> DataFrame:
     """Write each row's ``edits`` over its fields and stamp it with the time of the latest."""
-    values = F.map_from_arrays("edits.field_name", "edits.stored_value")
+    values = F.col("values")
     changed = {
-        name: F.coalesce(rules.as_stored(name, F.col("values")[name]), name)
-        for name in EDITABLE_FIELDS
+        name: F.coalesce(rules.as_stored(name, values[name]), name) for name in EDITABLE_FIELDS
     }
+    for name, key in KEY_OF_NAME.items():
+        if key in customers.columns:
+            changed[key] = F.coalesce(F.lower(values[name]), key)
     changed["last_updated"] = F.coalesce(F.array_max("edits.edited_at"), "last_updated")
-    return customers.withColumn("values", values).withColumns(changed)
+    by_field = F.map_from_arrays("edits.field_name", "edits.stored_value")
+    return customers.withColumn("values", by_field).withColumns(changed)
+
 
+def apply_edits(
+    customers: DataFrame, accepted: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The customers with the accepted edits applied to every row of their ``ssn``.
 
-def apply_edits(customers: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The customers with the accepted edits applied to every row of their ``ssn``."""
-    return _overlay(_with_edits(customers, accepted)).select(*CUSTOMER_COLUMNS)
+    ``earlier`` are edits that the customers have already, which older ones must not undo.
+    """
+    joined = balanced_join(customers, _latest_per_field(accepted, earlier), ["ssn"], "left")
+    return _overlay(joined).select(customers.columns)
 
 
 def keep_newer_edits(reloaded: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -52,27 +68,9 @@ def keep_newer_edits(reloaded: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     loaded_at = F.col("last_updated")
     newer = F.filter("edits", lambda edit: loaded_at.isNull() | (edit["edited_at"] > loaded_at))
-    kept = _overlay(_with_edits(reloaded, accepted).withColumn("edits", newer))
+    joined = balanced_join(reloaded, _latest_per_field(accepted), ["ssn"], "left")
     fields_kept = F.coalesce(F.array_size("edits"), F.lit(0)).alias("fields_kept")
-    return kept.select(*CUSTOMER_COLUMNS, fields_kept)
-
-
-def notes_with_widths(table: Table) -> dict:
-    """The notes of the customer table, including its column ``widths`` as they were loaded.
-
-    The widths are measured before the first edit and then passed from version to version, so that
-    an edit which shortens the longest value does not change how later edits are judged.
-    """
-    notes = table.notes()
-    return notes if "widths" in notes else {**notes, "widths": rules.field_widths(table.read())}
-
-
-def new_refusals(refusals: Table, judged: DataFrame) -> DataFrame:
-    """The refused edits that the table of refusals does not list yet."""
-    refused = rules.refused(judged)
-    if not refusals.exists():
-        return refused
-    return refused.join(refusals.read().select("edit_id"), "edit_id", "left_anti")
+    return _overlay(joined.withColumn("edits", newer)).select(*reloaded.columns, fields_kept)
 
 
 def single_edit(spark: SparkSession, ssn: int, field_name: str, new_value: str) -> DataFrame:
@@ -87,30 +85,60 @@ def single_edit(spark: SparkSession, ssn: int, field_name: str, new_value: str)
     )
 
 
-def edit_customers(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
-    """Apply a batch of edits to the stored ``customers`` and add the rest to ``refused_edits``.
+def store_edits(warehouse: Warehouse, edits: DataFrame, mark: Notes | None = None) -> Measured:
+    """Judge a batch, apply it to ``customers``, and list it in the two journals of edits.
 
-    Returns the new table with ``was_edited``. Running the batch again gives the same table.
+    A small batch writes only the customers that it changes. Each table takes ``mark`` as a note.
+    Storing a batch again changes no row. Returns the accepted edits.
     """
-    table, refusals = warehouse["customers"], warehouse["refused_edits"]
-    stored, notes = table.read(), notes_with_widths(table)
-    judged = checkpoint(rules.judge(edits, stored, notes["widths"]))
-    accepted = rules.accepted(judged)
+    table, journal = warehouse["customers"], warehouse["accepted_edits"]
+    stored = table.read_with_keys()
+    # The widths are those of the load, so shortening the longest value refuses no later edit.
+    widths = table.notes().get("widths") or rules.field_widths(table.read())
+    notes = {**(mark or {}), "widths": widths}
+    judged = measure(rules.judge(edits, stored, widths))
+    accepted, refused = judged.subset(rules.accepted), judged.subset(rules.refused)
+    touched = accepted.select("ssn")
+    earlier = narrowed(journal.read(), touched) if journal.exists() else None
+
+    def change_customers() -> None:
+        if judged.rows > _PATCH_SHARE * stored.count():
+            table.rewrite(apply_edits(stored, accepted.frame, earlier), notes)
+        else:
+            changed = apply_edits(narrowed(stored, touched), accepted.frame, earlier)
+            table.patch(changed, "ssn", notes).compact()
+
     run_together(
         warehouse.spark,
-        lambda: refusals.append(new_refusals(refusals, judged)),
-        lambda: table.replace(apply_edits(stored, accepted), notes),
+        change_customers,
+        lambda: _list_once(journal, accepted, mark),
+        lambda: _list_once(warehouse["refused_edits"], refused, mark),
     )
-    return flag_known(table.read(), accepted.select("ssn"), "was_edited")
+    return accepted
+
+
+def edit_customers(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
+    """Like :func:`store_edits`, but return the new table, with ``was_edited`` by this batch."""
+    accepted = store_edits(warehouse, edits)
+    return flag_known(warehouse["customers"].read(), accepted.frame.select("ssn"), "was_edited")
 
 
 def reload_customers(warehouse: Warehouse, reloaded: DataFrame, edits: DataFrame) -> DataFrame:
     """Replace the stored ``customers`` by a fresh load, keeping the edits that are newer than it.
 
-    Returns the new table with ``fields_kept``.
+    Those are the given edits and the journal's. Returns the new table with ``fields_kept``.
     """
-    widths = rules.field_widths(reloaded)
-    accepted = rules.accepted(rules.judge(edits, reloaded, widths))
-    merged = checkpoint(keep_newer_edits(reloaded, accepted))
-    warehouse["customers"].replace(merged.drop("fields_kept"), {"widths": widths})
-    return merged
+    widths = rules.field_widths(without_lookup_keys("customers", reloaded))
+    journal = warehouse["accepted_edits"]
+    _list_once(journal, measure(rules.accepted(rules.judge(edits, reloaded, widths))))
+    merged = checkpoint(keep_newer_edits(reloaded, journal.read()))
+    warehouse["customers"].rewrite(merged.drop("fields_kept"), {"widths": widths})
+    return without_lookup_keys("customers", merged)
+
+
+def _list_once(journal: Table, edits: Measured, mark: Notes | None = None) -> None:
+    new = edits.frame
+    if journal.exists():
+        listed = narrowed(journal.read().select("edit_id"), edits.select("edit_id"), probe=False)
+        new = new.join(listed, "edit_id", "left_anti")
+    journal.append(new, mark).compact()

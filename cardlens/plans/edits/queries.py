@@ -32,7 +32,7 @@ def reload_keeping_edits(
     """Reload the customers without losing the edits that the source has not caught up with."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, target)
-    return applying.reload_customers(warehouse, data.customers, data.raw("customer_edits"))
+    return applying.reload_customers(warehouse, data.keyed_customers, data.raw("customer_edits"))
 
 
 def edit_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions import text, validators
-from cardlens.functions.money import to_dollars
+from cardlens.functions.money import sum_cents, to_dollars
 from cardlens.operators.components import link_to_lowest, with_component
 from cardlens.operators.sizing import measure
 from cardlens.operators.skew import balanced_join
@@ -31,13 +31,14 @@ def linked_accounts(customers: DataFrame, transactions: DataFrame) -> DataFrame:
         F.when(validators.is_card_number(card), card), F.when(email.contains("@"), F.lower(email))
     )
     holders = customers.select("ssn", F.explode(details).alias("detail")).dropna()
-    spent = transactions.groupBy(F.col("cust_ssn").alias("ssn")).agg(F.sum(cents()).alias("cents"))
+    by_customer = transactions.groupBy(F.col("cust_ssn").alias("ssn"))
+    spent = by_customer.agg(sum_cents(cents()).alias("cents"))
     return _with_group_figures(
         customers.select("ssn").distinct().join(spent, "ssn", "left"),
         link_to_lowest(holders, "ssn"),
         F.min("ssn").alias("group_id"),
         F.count("*").alias("group_size"),
-        or_zero(to_dollars(F.sum("cents"))).alias("group_total"),
+        or_zero(to_dollars(sum_cents("cents"))).alias("group_total"),
     )
 
 

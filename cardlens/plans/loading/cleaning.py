@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardlens.functions import dates, text
 from cardlens.operators.skew import balanced_join
 from cardlens.plans.measures import with_state_name
+from cardlens.sources.lookup_keys import LOOKUP_KEYS, name_keys
 
 TABLE_KEYS = {
     "customers": "ssn",
@@ -71,8 +72,8 @@ def cased_names() -> dict[str, Column]:
 
 def clean_cardholders(raw: DataFrame) -> DataFrame:
     """The part of :func:`clean_customers` that lookups and reports need: key, names and ZIP."""
-    zip_code = text.spelled_integer(F.col("cust_zip"))
-    return raw.where(F.isnotnull("ssn")).withColumns(cased_names() | {"cust_zip": zip_code})
+    zip_code = {"cust_zip": text.spelled_integer(F.col("cust_zip"))}
+    return raw.where(F.isnotnull("ssn")).withColumns(cased_names() | name_keys() | zip_code)
 
 
 def clean_customers(raw: DataFrame, area_codes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -89,6 +90,11 @@ def clean_customers(raw: DataFrame, area_codes: DataFrame, keep: Sequence[str] =
     return with_codes.withColumns(completed).select(*CUSTOMER_COLUMNS, *keep)
 
 
+def keyed_customers(raw: DataFrame, area_codes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`clean_customers` as they are stored, with the keys that their names are matched by."""
+    return clean_customers(raw, area_codes, keep=[*LOOKUP_KEYS["customers"], *keep])
+
+
 def clean_branches(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Default a missing ZIP, format the phone, and type ZIP and time."""
     zip_text = F.coalesce("branch_zip", F.lit(DEFAULT_BRANCH_ZIP))

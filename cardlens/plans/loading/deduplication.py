@@ -7,17 +7,17 @@ per key however many rows that key has. Ties fall to the smallest values, never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.dates import month_of
 from cardlens.functions.ordering import nulls_last_struct
-from cardlens.operators.sizing import checkpoint
+from cardlens.operators.sizing import checkpoint, measure
 from cardlens.operators.skew import balanced_join
 from cardlens.plans.loading.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
-from cardlens.sources.warehouse import MONTH, Warehouse
+from cardlens.sources.lookup_keys import without_lookup_keys
+from cardlens.sources.warehouse import Warehouse
 
 
 def newest_customers(customers: DataFrame) -> DataFrame:
     """The most recently updated row of each ``ssn``, with the ``row_count`` it stands for."""
-    details = [name for name in CUSTOMER_COLUMNS if name != "ssn"]
+    details = [name for name in customers.columns if name != "ssn"]
     newest = F.min(nulls_last_struct("age", *details))
     return (
         customers.withColumn("age", -F.unix_micros("last_updated"))
@@ -45,15 +45,27 @@ def deduplicate_customers(warehouse: Warehouse, customers: DataFrame) -> DataFra
     newest = checkpoint(newest_customers(customers))
     # The set-aside rows come first: once the table is replaced, a rerun could not find them.
     warehouse["set_aside_customers"].replace(set_aside_customers(customers, newest))
-    warehouse["customers"].replace(newest.drop("row_count"))
-    return newest
+    warehouse["customers"].rewrite(newest.drop("row_count"))
+    return without_lookup_keys("customers", newest)
 
 
 def last_delivered(deliveries: DataFrame) -> DataFrame:
     """The last delivered row of each ``transaction_id``.
 
     ``row_count`` tells how often the id arrived and ``was_corrected`` whether its content varied.
+    Few ids repeat, so a count of the ids finds them, and only their rows are compared.
     """
+    key = ["transaction_id"]
+    repeated = measure(deliveries.groupBy(key).count().where(F.col("count") > 1).select(key))
+    once, often = (
+        balanced_join(deliveries, repeated, key, how) for how in ("left_anti", "left_semi")
+    )
+    reduced = _last_of_each(often)
+    single = once.withColumns({"row_count": F.lit(1), "was_corrected": F.lit(False)})
+    return reduced.unionByName(single.select(reduced.columns))
+
+
+def _last_of_each(deliveries: DataFrame) -> DataFrame:
     details = [name for name in TRANSACTION_COLUMNS if name != "transaction_id"]
     content = F.struct(*details)
     return (
@@ -72,6 +84,4 @@ def last_delivered(deliveries: DataFrame) -> DataFrame:
 
 def deduplicate_transactions(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Write ``transactions`` with one row per ``transaction_id``."""
-    rows = last_delivered(deliveries).withColumn(MONTH, month_of(F.col("timed")))
-    table = warehouse["transactions"]
-    return table.replace(rows, table.notes()).read().drop(MONTH)
+    return warehouse["transactions"].rewrite(last_delivered(deliveries)).read()

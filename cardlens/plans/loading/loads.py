@@ -4,21 +4,39 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardlens.operators.profile import key_violations, stack, stack_named, string_widths
-from cardlens.operators.sizing import checkpoint
+from cardlens.operators.profile import (
+    key_violations,
+    literal_rows,
+    stack_named,
+    string_widths,
+    text_columns,
+)
 from cardlens.plans.loading import cleaning
 from cardlens.plans.measures import total_value, txn_count
 from cardlens.session import run_together
 from cardlens.sources import files
+from cardlens.sources.lookup_keys import with_lookup_keys
 from cardlens.sources.schemas import BRANCH_FEED, CUSTOMER_FEED, LOAN_FEED, TRANSACTION_FEED
 from cardlens.sources.warehouse import MONTH, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+_REPORT_COLUMNS = """table_name string, rows_read bigint, rows_dropped bigint,
+    rows_published bigint, distinct_keys bigint, null_cells bigint"""
+_WIDTH_COLUMNS = "table_name string, column_name string, longest int, fitted_width int"
+
+
+class _Account(NamedTuple):
+    """One table's row of ``load_report`` and its rows of ``column_widths``."""
+
+    report: tuple
+    widths: list[tuple]
+
 
 @dataclass(frozen=True)
 class SourceFiles:
@@ -35,7 +53,7 @@ def load_customers(warehouse: Warehouse, path: str, area_codes_path: str) -> Dat
     """Replace the ``customers`` table by the cleaned JSON Lines at ``path``."""
     raw = files.read_json_lines(warehouse.spark, path, CUSTOMER_FEED)
     area_codes = files.read_area_codes(warehouse.spark, area_codes_path)
-    return warehouse["customers"].replace(cleaning.clean_customers(raw, area_codes)).read()
+    return warehouse["customers"].replace(cleaning.keyed_customers(raw, area_codes)).read()
 
 
 def load_branches(warehouse: Warehouse, path: str) -> DataFrame:
@@ -47,7 +65,7 @@ def load_branches(warehouse: Warehouse, path: str) -> DataFrame:
 def load_transactions(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace the ``transactions`` table by the cleaned JSON Lines at ``path``."""
     raw = files.read_json_lines(warehouse.spark, path, TRANSACTION_FEED)
-    return warehouse["transactions"].replace(cleaning.clean_transactions(raw)).read().drop(MONTH)
+    return warehouse["transactions"].replace(cleaning.clean_transactions(raw)).read()
 
 
 def load_loans(warehouse: Warehouse, path: str) -> DataFrame:
@@ -71,23 +89,25 @@ def build_warehouse(warehouse: Warehouse, sources: SourceFiles) -> DataFrame:
     }
     area_codes = files.read_area_codes(spark, sources.area_codes)
     cleaners = {
-        "customers": partial(cleaning.clean_customers, area_codes=area_codes),
+        "customers": partial(cleaning.keyed_customers, area_codes=area_codes),
         "branches": cleaning.clean_branches,
         "transactions": cleaning.clean_transactions,
         "loans": cleaning.clean_loans,
     }
 
-    def load(name: str) -> DataFrame:
-        # Parsing is the costly step, so the load and its account share one parse.
-        raw = checkpoint(sources_read[name])
-        return _account(name, raw, warehouse[name].replace(cleaners[name](raw)).read().drop(MONTH))
+    def load(name: str) -> _Account:
+        counts = Observation()
+        observed = sources_read[name].observe(counts, *_source_counts(name))
+        published = warehouse[name].replace(cleaners[name](observed)).read()
+        if name == "customers":
+            warehouse["repeated_ssns"].replace(key_violations(published, "ssn"))
+        return _account(name, sources_read[name], counts, published)
 
     accounts = run_together(spark, *[partial(load, name) for name in sources_read])
-    published = {name: warehouse[name].read() for name in sources_read}
+    widths = [row for account in accounts for row in account.widths]
     warehouse.replace_all(
-        load_report=stack(accounts),
-        column_widths=column_widths(published),
-        repeated_ssns=key_violations(published["customers"], "ssn"),
+        load_report=literal_rows(spark, _REPORT_COLUMNS, [account.report for account in accounts]),
+        column_widths=literal_rows(spark, _WIDTH_COLUMNS, widths),
     )
     if repeats := warehouse["repeated_ssns"].read().count():
         log.warning("%d customer numbers occur more than once; see repeated_ssns", repeats)
@@ -100,20 +120,26 @@ def column_widths(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_named(widths, "table_name")
 
 
-def _account(name: str, raw: DataFrame, published: DataFrame) -> DataFrame:
+def _source_counts(name: str) -> list[Column]:
+    is_dropped = F.lit(False) if name == "loans" else F.isnull(cleaning.TABLE_KEYS[name])
+    return [F.count("*").alias("rows_read"), F.count(F.when(is_dropped, 1)).alias("rows_dropped")]
+
+
+def _account(name: str, raw: DataFrame, counts: Observation, published: DataFrame) -> _Account:
     """Counts of the source and of the stored table, taken apart so that they check each other."""
-    key = cleaning.TABLE_KEYS[name]
-    is_dropped = F.lit(False) if name == "loans" else F.isnull(key)
-    rows_read, rows_dropped = raw.agg(F.count("*"), F.count_if(is_dropped)).first()
-    null_cells = sum(F.count("*") - F.count(column) for column in published.columns)
-    return published.agg(
-        F.lit(name).alias("table_name"),
-        F.lit(rows_read).cast("bigint").alias("rows_read"),
-        F.lit(rows_dropped).cast("bigint").alias("rows_dropped"),
-        F.count("*").alias("rows_published"),
-        F.count_distinct(key).alias("distinct_keys"),
-        null_cells.alias("null_cells"),
-    )
+    texts = text_columns(published)
+    rows, keys, null_cells, *longest = published.agg(
+        F.count("*"),
+        F.count_distinct(cleaning.TABLE_KEYS[name]),
+        sum(F.count("*") - F.count(column) for column in published.columns),
+        *[F.max(F.length(column)) for column in texts],
+    ).first()
+    read, dropped = counts.get.values() if rows else (0, 0)
+    # A task that was run again is observed twice, and a write of no rows may not be observed.
+    if not rows or read != dropped + rows:
+        read, dropped = raw.agg(*_source_counts(name)).first()
+    widths = [(name, column, length, length or 1) for column, length in zip(texts, longest)]
+    return _Account((name, read, dropped, rows, keys, null_cells), widths)
 
 
 def append_deliveries(table: Table, offered: DataFrame) -> list[str]:
@@ -136,5 +162,6 @@ def append_deliveries(table: Table, offered: DataFrame) -> list[str]:
 
 def delivery_totals(transactions: DataFrame) -> DataFrame:
     """What each delivery appended by :func:`append_deliveries` added to each month."""
-    groups = transactions.groupBy("delivered_on", MONTH, "loaded_in_run")
+    keyed = with_lookup_keys("transactions", transactions)
+    groups = keyed.groupBy("delivered_on", MONTH, "loaded_in_run")
     return groups.agg(txn_count(), total_value())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.sizing import Measured, checkpoint, measure
 from cardlens.operators.skew import balanced_join
-from cardlens.plans.loading.cleaning import clean_branches, clean_customers, clean_transactions
+from cardlens.plans.loading.cleaning import clean_branches, clean_transactions, keyed_customers
 from cardlens.plans.loading.extracts import read_feed
 from cardlens.session import run_together
 from cardlens.sources.schemas import BRANCH_FEED, CUSTOMER_FEED, TRANSACTION_FEED
@@ -33,7 +33,7 @@ def _with_changes(stored: DataFrame, changes: Measured, key: str) -> DataFrame:
 def _with_actions(merged: DataFrame, changes: Measured, key: str) -> DataFrame:
     labelled = balanced_join(merged, changes.select(key, "merge_action"), [key], "left")
     action = F.coalesce("merge_action", F.lit("kept")).alias("merge_action")
-    return labelled.select(*merged.drop(MONTH).columns, action)
+    return labelled.select(*merged.columns, action)
 
 
 def newer_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -48,15 +48,15 @@ def newer_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def _upsert(table: Table, incoming: DataFrame, key: str) -> DataFrame:
-    stored = table.read()
+    stored = table.read_with_keys()
     changes = measure(newer_rows(stored, incoming, key))
-    table.replace(_with_changes(stored, changes, key))
+    table.rewrite(_with_changes(stored, changes, key))
     return _with_actions(table.read(), changes, key)
 
 
 def upsert_customers(warehouse: Warehouse, lines: DataFrame, area_codes: DataFrame) -> DataFrame:
     """Add the extract's new customers to the stored table and replace the outdated ones."""
-    incoming = clean_customers(read_feed(lines, CUSTOMER_FEED), area_codes, keep=["line_id"])
+    incoming = keyed_customers(read_feed(lines, CUSTOMER_FEED), area_codes, keep=["line_id"])
     return _upsert(warehouse["customers"], incoming, "ssn")
 
 
@@ -73,7 +73,7 @@ def merge_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     key = "transaction_id"
     table = warehouse["transactions"]
-    stored = table.read()
+    stored = table.read_with_keys()
     incoming = clean_transactions(read_feed(lines, TRANSACTION_FEED), keep=["line_id"])
     offers = measure(_last_per_key(incoming, key, "line_id"))
     replaced = checkpoint(

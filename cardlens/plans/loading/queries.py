@@ -75,7 +75,7 @@ def deduplicate_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the newest row of each customer, so that ``ssn`` can be a primary key."""
-    customers = Dataset(spark, data_dir).customers
+    customers = Dataset(spark, data_dir).keyed_customers
     return deduplication.deduplicate_customers(Warehouse(spark, target), customers)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.money import to_cents, total_dollars
+from cardlens.functions.money import CENT_PARTS, cents_of, to_cents, to_dollars, total_dollars
+from cardlens.operators.ordered import Running, running_sum
 from cardlens.operators.skew import balanced_join
 
 
@@ -12,6 +13,17 @@ def cents() -> Column:
     return to_cents(F.col("transaction_value"))
 
 
+def running_cents(amount: Column) -> dict[str, Running]:
+    """The running sums of cents to add to ordered groups, which :func:`running_total` reads."""
+    return {f"{part}_so_far": running_sum(amount[part]) for part in CENT_PARTS}
+
+
+def running_total() -> Column:
+    """The dollars of :func:`running_cents`."""
+    so_far = cents_of(*[F.col(f"{part}_so_far") for part in CENT_PARTS])
+    return to_dollars(so_far).alias("running_total")
+
+
 def txn_count() -> Column:
     """Aggregate: the number of transactions, with or without a value."""
     return F.count("*").alias("txn_count")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardlens.functions import dates
 from cardlens.operators.sizing import checkpoint
 from cardlens.operators.skew import balanced_join
-from cardlens.plans.measures import cents, or_zero
+from cardlens.plans.measures import or_zero, total_value
 
 
 def branch_trends(transactions: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def branch_trends(transactions: DataFrame) -> DataFrame:
     monthly = checkpoint(
         transactions.dropna(subset=["branch_code", "month_key"])
         .groupBy("branch_code", "month_key")
-        .agg(F.round(or_zero(F.sum(cents()))).alias("cents"))
+        .agg(F.rint(or_zero(total_value()) * 100).alias("cents"))
         .select("branch_code", dates.month_index(F.col("month_key")).alias("month"), "cents")
     )
     period = monthly.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last")))

@@ -17,6 +17,7 @@ TRAITS = (
     "property_area",
     "income_band",
 )
+OUTCOME_COUNTS = ("application_count", "approved_count", "rejected_count")
 
 
 def is_approved() -> Column:
@@ -31,11 +32,8 @@ def is_rejected() -> Column:
 
 def outcome_counts() -> list[Column]:
     """Aggregates: the numbers of all, of approved and of rejected applications."""
-    return [
-        F.count("*").alias("application_count"),
-        F.count_if(is_approved()).alias("approved_count"),
-        F.count_if(is_rejected()).alias("rejected_count"),
-    ]
+    counts = [F.count("*"), F.count_if(is_approved()), F.count_if(is_rejected())]
+    return [count.alias(name) for count, name in zip(counts, OUTCOME_COUNTS)]
 
 
 def outcome_percent(outcome: str) -> Column:

@@ -27,7 +27,7 @@ def refresh_reports(warehouse: Warehouse, state_names: DataFrame) -> DataFrame:
     finishes meanwhile.
     """
     transactions, customers, applications = (
-        warehouse[name].read() for name in ("transactions", "customers", "loans")
+        warehouse[name].read_with_keys() for name in ("transactions", "customers", "loans")
     )
     charts = [
         _Chart(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.money import format_money, to_dollars
+from cardlens.functions.money import format_money, sum_cents, to_dollars
 from cardlens.operators.text_matching import with_contained_values
 from cardlens.plans.measures import cents, total_value, txn_count
 
@@ -35,10 +35,15 @@ def per_branch_state(transactions: DataFrame, branches: DataFrame) -> DataFrame:
 
     A branch that is listed twice counts twice. Transactions are added up before the join.
     """
-    per_branch = transactions.groupBy("branch_code").agg(txn_count(), F.sum(cents()).alias("cents"))
+    per_branch = transactions.groupBy("branch_code").agg(
+        txn_count(), sum_cents(cents()).alias("cents")
+    )
     located = branches.where(F.isnotnull("branch_state")).select("branch_code", "branch_state")
     return _with_total_text(
         per_branch.join(located, "branch_code")
         .groupBy("branch_state")
-        .agg(F.sum("txn_count").alias("txn_count"), to_dollars(F.sum("cents")).alias("total_value"))
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
+            to_dollars(sum_cents("cents")).alias("total_value"),
+        )
     )

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.dates import parse_day_key
-from cardlens.functions.money import to_cents, to_dollars
-from cardlens.operators.ordered import ordered_table, row_number, running_sum
+from cardlens.functions.money import sum_cents, to_cents, to_dollars
+from cardlens.operators.ordered import ordered_table, row_number
 from cardlens.operators.sizing import measure
 from cardlens.operators.top import top_per_group
-from cardlens.plans.measures import cents, customer_totals, on_file, or_zero, with_state_name
+from cardlens.plans.measures import (
+    cents,
+    customer_totals,
+    on_file,
+    or_zero,
+    running_cents,
+    running_total,
+    with_state_name,
+)
 
 
 def profiles(customers: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -24,7 +32,7 @@ def profiles(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     ).agg(
         (F.grouping("transaction_type") == 0).alias("is_type"),
         F.count("*").alias("rows"),
-        F.sum(cents()).alias("cents"),
+        sum_cents(cents()).alias("cents"),
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
     )
@@ -32,7 +40,7 @@ def profiles(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     popularity = F.struct(-F.col("rows"), "transaction_type")
     per_customer = per_value.groupBy(F.col("cust_ssn").alias("ssn")).agg(
         F.sum(F.when(is_type, F.col("rows"))).alias("txn_count"),
-        to_dollars(F.sum(F.when(is_type, F.col("cents")))).alias("total_value"),
+        to_dollars(sum_cents(F.when(is_type, F.col("cents")))).alias("total_value"),
         parse_day_key(F.min("first_day").cast("string")).alias("first_date"),
         parse_day_key(F.max("last_day").cast("string")).alias("last_date"),
         F.count("month_key").alias("active_months"),
@@ -54,7 +62,7 @@ def ranking(customers: DataFrame, transactions: DataFrame) -> DataFrame:
         .select("ssn", or_zero(F.col("total_value")).alias("total_value"))
     )
     ranked = ordered_table(totals, [F.desc("total_value"), "ssn"]).add(
-        place=row_number(), cents_so_far=running_sum(to_cents(F.col("total_value")))
+        place=row_number(), **running_cents(to_cents(F.col("total_value")))
     )
     ahead = (F.col("place") - 1) * 3
     third = F.when(ahead < totals.rows, "HIGH").when(ahead < 2 * totals.rows, "MIDDLE")
@@ -62,7 +70,7 @@ def ranking(customers: DataFrame, transactions: DataFrame) -> DataFrame:
         "ssn",
         "total_value",
         "place",
-        to_dollars(F.col("cents_so_far")).alias("running_total"),
+        running_total(),
         third.otherwise("LOW").alias("spend_class"),
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions import dates
-from cardlens.functions.money import percent, to_dollars
+from cardlens.functions.money import percent, sum_cents, to_dollars
 from cardlens.operators.skew import balanced_join
 from cardlens.operators.top import top_per_group
 from cardlens.plans.measures import (
@@ -35,13 +35,13 @@ def zip_month_totals(transactions: DataFrame, customers: DataFrame) -> DataFrame
     return (
         dated(transactions)
         .groupBy(F.col("cust_ssn").alias("ssn"), "month_key")
-        .agg(txn_count(), F.sum(cents()).alias("cents"))
+        .agg(txn_count(), sum_cents(cents()).alias("cents"))
         .join(homes, "ssn")
         .groupBy("cust_zip", "month_key")
         .agg(
             F.sum("txn_count").alias("txn_count"),
             F.count("*").alias("customer_count"),
-            to_dollars(F.sum("cents")).alias("total_value"),
+            to_dollars(sum_cents("cents")).alias("total_value"),
         )
     )
 
@@ -96,7 +96,7 @@ def by_state_at_purchase(
     purchases = (
         dated(transactions)
         .groupBy(F.col("cust_ssn").alias("ssn"), "timed")
-        .agg(txn_count(), F.sum(cents()).alias("cents"))
+        .agg(txn_count(), sum_cents(cents()).alias("cents"))
         .withColumn("day", dates.parse_day_key(F.col("timed")))
     )
     # A day's purchases sort before its move, because their moved_to is null.
@@ -113,7 +113,7 @@ def by_state_at_purchase(
     return located.groupBy("cust_state", dates.month_of(F.col("timed")).alias("month_key")).agg(
         F.sum("txn_count").alias("txn_count"),
         F.sum(F.when(has_moved, F.col("txn_count")).otherwise(0)).alias("moved_count"),
-        to_dollars(F.sum("cents")).alias("total_value"),
+        to_dollars(sum_cents("cents")).alias("total_value"),
     )
 
 

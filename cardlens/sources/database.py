@@ -21,8 +21,6 @@ from cardlens.session import new_scratch_path, runs_in_one_process
 URL_SETTING = "spark.cardlens.jdbc.url"
 _SETTING_PREFIX = "spark.cardlens.jdbc."
 
-# The widest VARCHAR that common databases accept. Longer text keeps the unbounded text type.
-MAX_VARCHAR = 16_000
 _LOAD_ATTEMPTS = 3
 
 # With its small default log sizes, Derby spends half of a bulk load waiting for the disk.
@@ -93,13 +91,14 @@ class Database:
 
         The rows are loaded under another name and swapped in at the end, so the earlier table stays
         readable until then and survives a failed load. ``primary_key`` names an integer column that
-        is filled and unique.
+        is filled and unique. Text is never cut: a width that the database refuses is an error.
         """
         _plain_name(table)
         row_count, with_null_text, widths = self._measure(rows)
         if primary_key is not None:
             rows = rows.withColumn(primary_key, _declared_not_null(primary_key))
         with self._work_table() as fitted:
+            self._declare(rows, fitted, widths)
             # Spark sends null text as a CLOB, which Derby refuses to put straight into a VARCHAR.
             if self._is_derby and with_null_text:
                 has_null = _has_null_text(rows)
@@ -159,13 +158,21 @@ class Database:
             F.count("*"), F.count_if(_has_null_text(rows)), *map(F.max, lengths)
         ).first()
         widths = {name: max(int(length or 0), 1) for name, length in zip(names, longest)}
-        fitting = {name: width for name, width in widths.items() if width <= MAX_VARCHAR}
-        return row_count, with_null_text, fitting
+        return row_count, with_null_text, widths
+
+    def _declare(self, rows: DataFrame, table: str, widths: Mapping[str, int]) -> None:
+        with self.connection():
+            try:
+                self._write(rows.limit(0), table, widths, "overwrite")
+            except Py4JJavaError as refusal:
+                declared = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
+                raise ValueError(f"the database cannot hold a table with {declared}") from refusal
 
     def _load(self, rows: DataFrame, table: str, widths: Mapping[str, int], row_count: int) -> None:
         # A task that is lost just after its commit is run again and doubles its rows.
         for _ in range(_LOAD_ATTEMPTS):
-            self._write(rows, table, widths, "overwrite")
+            # Without the shuffle, the scan and the cleaning would also run in these few tasks.
+            self._write(rows.repartition(self.connections), table, widths, "overwrite")
             (loaded,) = self._read(query=f"SELECT COUNT(*) AS loaded FROM {table}").first()
             if loaded == row_count:
                 return

@@ -30,6 +30,10 @@ class Folder:
         matches = self._files.globStatus(self._to_path(self._root, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._to_path(self._root, name)).getLength()
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._to_path(self._root, name))

@@ -14,8 +14,8 @@ a retention job what can go. A table must have one writer at a time.
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -26,10 +26,16 @@ from pyspark.sql.types import StructType
 
 from cardlens.session import new_scratch_path, run_together
 from cardlens.sources.folder import Folder
+from cardlens.sources.lookup_keys import (
+    MONTH,
+    PURCHASE_DATE,
+    with_lookup_keys,
+    without_lookup_keys,
+)
 
-MONTH = "month_key"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
+_PATCH = "patch_no"
 
 Notes = Mapping[str, Any]
 
@@ -40,6 +46,8 @@ class _Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
+    patch_key: str | None = None
 
 
 class Table:
@@ -48,6 +56,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -60,27 +69,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them whatever is written later."""
+        return without_lookup_keys(self.name, self.read_with_keys())
+
+    def read_with_keys(self) -> DataFrame:
+        """Like :meth:`read`, with the table's :mod:`cardlens.sources.lookup_keys`."""
         version = self._latest()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        if not version.folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in version.folders]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        rows = self._read(version.folders, StructType.fromJson(version.schema))
+        if not version.patches:
+            return rows
+        patched = self._read_patches(version, version.patches).drop(_PATCH)
+        untouched = rows.join(patched.select(version.patch_key), version.patch_key, "left_anti")
+        return patched.unionByName(untouched)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
-        """Make ``rows`` the whole table and ``notes`` all its notes."""
-        self._write(rows, self._latest(), kept=[], notes=notes or {})
-        return self
+        """Load the table afresh: make ``rows`` all its rows and ``notes`` all its notes."""
+        return self._write(rows, _Version(self._latest().number), [], notes)
+
+    def rewrite(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
+        """Make ``rows`` the whole table, keeping its notes and adding to them."""
+        return self.replace(rows, {**self.notes(), **(notes or {})})
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
         """Add rows and notes, creating the table if absent. Columns a side lacks are null there."""
+        if self._latest().patches:
+            self.rewrite(self.read_with_keys())
         base = self._latest()
-        self._write(rows, base, base.folders, {**base.notes, **(notes or {})})
-        return self
+        return self._write(rows, base, base.folders, notes)
 
     def replace_months(
         self, rows: DataFrame, months: Collection[str | None], notes: Notes | None = None
@@ -89,40 +105,99 @@ class Table:
         base = self._latest()
         replaced = tuple(f"/{MONTH}={month or _NO_MONTH}" for month in months)
         kept = [folder for folder in base.folders if not folder.endswith(replaced)]
-        self._write(rows, base, kept, {**base.notes, **(notes or {})})
-        return self
+        return self._write(rows, base, kept, notes)
 
-    def compact(self, max_folders: int = 16) -> "Table":
-        """Rewrite each month, or a table without months, that appends have left in many pieces."""
-        version = self._latest()
-        pieces = Counter(folder.partition(f"/{MONTH}=")[2] for folder in version.folders)
-        scattered = [month for month, count in pieces.items() if count > max_folders]
+    def patch(self, rows: DataFrame, key: str, notes: Notes | None = None) -> "Table":
+        """Write only ``rows``, which readers then take in place of all stored rows of their keys."""
+        base = self._latest()
+        if MONTH in rows.columns or base.patch_key not in (None, key):
+            raise ValueError("only a table without months is patched, and by one key")
+        names = StructType.fromJson(base.schema).names
+        keyed = with_lookup_keys(self.name, rows)
+        written = self._store(keyed.select(*names, F.lit(base.number).alias(_PATCH)))
+        return self._save(base, notes, patches=base.patches + written, patch_key=key)
+
+    def compact(
+        self, max_folders: int = 16, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> "Table":
+        """Merge the small pieces of each month, or of a table without months, that has many.
+
+        ``combine`` may reduce the merged rows. Many patches are merged too, or worked into the
+        table once they have a quarter of its size.
+        """
+        base = self._latest()
+        if len(base.patches) > max_folders:
+            if 4 * self._bytes(base.patches) > self._bytes(base.folders):
+                return self.rewrite(self.read_with_keys().hint("rebalance"))
+            small = self._small_pieces(base.patches)
+            merged = self._store(self._read_patches(base, small).hint("rebalance"))
+            return self._save(base, None, patches=sorted({*base.patches} - {*small}) + merged)
+        by_month = defaultdict(list)
+        for folder in base.folders:
+            by_month[folder.partition("/")[2]].append(folder)
+        scattered = [pieces for pieces in by_month.values() if len(pieces) > max_folders]
         if not scattered:
             return self
-        rows = self.read()
-        if MONTH not in rows.columns:
-            return self.replace(rows.hint("rebalance"), version.notes)
-        months = [None if month == _NO_MONTH else month for month in scattered]
-        return self.replace_months(rows.where(in_months(months)), months)
+        small = [folder for pieces in scattered for folder in self._small_pieces(pieces)]
+        rows = self._read(small, StructType.fromJson(base.schema))
+        rows = rows if combine is None else combine(rows)
+        packed = rows if MONTH in rows.columns else rows.hint("rebalance")
+        return self._write(packed, base, sorted({*base.folders} - {*small}), None)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of writes that stopped or are still running."""
         loads = [name for name in self._folder.list() if name.startswith("load=")]
-        stored = [folder for load in loads for folder in self._month_folders(load) or [load]]
-        return [f"{self.path}/{name}" for name in sorted({*stored} - {*self._latest().folders})]
+        stored = {folder for load in loads for folder in self._month_folders(load) or [load]}
+        used = self._latest()
+        return [f"{self.path}/{name}" for name in sorted(stored - {*used.folders, *used.patches})]
+
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(map(self._folder.size, folders))
+
+    def _small_pieces(self, folders: list[str]) -> list[str]:
+        """All but those that outweigh all smaller ones, so a row is rewritten only a few times."""
+        sizes = {folder: self._folder.size(folder) for folder in folders}
+        pieces = sorted(folders, key=sizes.get)
+        while len(pieces) > 2 and sizes[pieces[-1]] > sum(map(sizes.get, pieces[:-1])):
+            pieces.pop()
+        return pieces
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.names)
 
-    def _write(self, rows: DataFrame, base: _Version, kept: list[str], notes: Notes) -> None:
+    def _read_patches(self, version: _Version, folders: list[str]) -> DataFrame:
+        rows = self._read(folders, StructType.fromJson(version.schema).add(_PATCH, "integer"))
+        newest = rows.groupBy(version.patch_key).agg(F.max(_PATCH).alias(_PATCH))
+        return rows.join(newest, newest.columns, "left_semi").select(rows.columns)
+
+    def _write(
+        self, rows: DataFrame, base: _Version, kept: list[str], notes: Notes | None
+    ) -> "Table":
+        if self.name == "transactions":
+            # Rows that joined the stored ones in a merge have no date yet.
+            rows = rows.drop(PURCHASE_DATE)
+        rows = with_lookup_keys(self.name, rows)
         schema = _extended(StructType.fromJson(base.schema), rows.schema) if kept else rows.schema
+        return self._save(base, notes, schema=schema.jsonValue(), folders=kept + self._store(rows))
+
+    def _store(self, rows: DataFrame) -> list[str]:
         load = f"load={uuid.uuid4()}"
-        if MONTH in rows.columns:
-            # Rebalancing splits large months and packs small ones, giving evenly sized files.
-            rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{self.path}/{load}")
-            written = self._month_folders(load)
-        else:
+        if MONTH not in rows.columns:
             rows.write.parquet(f"{self.path}/{load}")
-            written = [load]
-        version = _Version(base.number + 1, schema.jsonValue(), kept + written, dict(notes))
-        self._folder.create(f"{_VERSIONS}/{version.number:08d}.json", json.dumps(asdict(version)))
+            return [load]
+        # Rebalancing splits large months and packs small ones, giving evenly sized files.
+        rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{self.path}/{load}")
+        return self._month_folders(load)
+
+    def _save(self, base: _Version, notes: Notes | None, **changes: Any) -> "Table":
+        number, all_notes = base.number + 1, {**base.notes, **(notes or {})}
+        version = {**asdict(base), **changes, "number": number, "notes": all_notes}
+        self._folder.create(f"{_VERSIONS}/{number:08d}.json", json.dumps(version))
+        return self
 
     def _month_folders(self, load: str) -> list[str]:
         return [f"{load}/{name}" for name in self._folder.list(load) if name.startswith(MONTH)]

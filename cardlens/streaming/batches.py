@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlens.operators.sizing import checkpoint
-from cardlens.sources.warehouse import MONTH, Table, Warehouse, in_months, months_of
+from cardlens.sources.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -39,35 +38,32 @@ class Batch:
         if not self.is_in(table):
             table.append(rows, self.mark)
 
-    def accumulate(
-        self,
-        table: Table,
-        figures: DataFrame,
-        keys: Sequence[str],
-        combine: Mapping[str, Callable[[str], Column]],
-    ) -> None:
-        """Combine this batch's figures per key with the stored ones, unless that has been done.
-
-        The table is the only state, so nothing piles up on executors and any old key can still
-        change. A table with months has only those rewritten that the batch touches.
-        """
-        if self.is_in(table):
-            return
-        if not table.exists():
-            table.replace(figures, self.mark)
-            return
-
-        def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
-            merged = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-            return stored.unionByName(new).groupBy(*keys).agg(*merged)
-
-        if MONTH in keys:
-            figures = checkpoint(figures)
-            months = months_of(figures)
-            touched = table.read().where(in_months(months))
-            table.replace_months(combined(touched, figures), months, self.mark)
-        else:
-            table.replace(combined(table.read(), figures), self.mark)
+
+@dataclass(frozen=True)
+class RunningFigures:
+    """Figures per key, in a table to which each batch adds only its own share.
+
+    The table is the only state, so nothing piles up on executors and any old key can still change.
+    Readers ``combine`` the shares of a key, and so does the occasional compaction.
+    """
+
+    table: str
+    keys: Sequence[str]
+    combine: Mapping[str, Callable[[str], Column]]
+
+    def add(self, warehouse: Warehouse, batch: Batch, figures: DataFrame) -> None:
+        """Store a batch's figures, unless that has been done."""
+        batch.append(warehouse[self.table], figures)
+        warehouse[self.table].compact(combine=self.combined)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current figures, one row per key."""
+        return self.combined(warehouse[self.table].read())
+
+    def combined(self, shares: DataFrame) -> DataFrame:
+        """One row per key of some stored shares."""
+        merged = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
+        return shares.groupBy(*self.keys).agg(*merged)
 
 
 def start_stream(

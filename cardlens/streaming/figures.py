@@ -8,20 +8,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions.dates import parse_day_key
-from cardlens.functions.money import to_dollars
+from cardlens.functions.money import sum_cents, to_dollars
+from cardlens.operators.sizing import checkpoint
+from cardlens.operators.skew import narrowed
 from cardlens.operators.top import top_rows
 from cardlens.plans.billing.bills import BILL, billable
 from cardlens.plans.loading.cleaning import clean_transactions
 from cardlens.plans.loading.loan_feed import applications_in
 from cardlens.plans.measures import cents, dated, txn_count, with_branch_value
-from cardlens.plans.reports.loans import outcome_counts, outcome_percent
+from cardlens.plans.reports.loans import OUTCOME_COUNTS, outcome_counts, outcome_percent
 from cardlens.session import run_together
 from cardlens.sources.warehouse import MONTH, Warehouse
-from cardlens.streaming.batches import Batch, start_stream
+from cardlens.streaming.batches import Batch, RunningFigures, start_stream
 
 # A row delivered more than this many days after its purchase is late.
 GRACE_DAYS = 7
 
+_SPENDING = {"txn_count": F.sum, "cents": sum_cents}
+_BILLS = RunningFigures("running_bills", BILL, {**_SPENDING, "last_delivery": F.max})
+_STATE_TOTALS = RunningFigures(
+    "state_daily_totals", ["branch_state", MONTH, "txn_date"], {**_SPENDING, "late_count": F.sum}
+)
+_CUSTOMER_TOTALS = RunningFigures("customer_totals", ["ssn"], _SPENDING)
+_LOAN_OUTCOMES = RunningFigures(
+    "loan_outcomes",
+    ["gender", "married", "self_employed"],
+    dict.fromkeys(OUTCOME_COUNTS, F.sum),
+)
+
 
 def track_bills(
     raw: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -30,10 +44,11 @@ def track_bills(
 
     def store(batch: Batch) -> None:
         figures = batch.rows.groupBy(*BILL).agg(
-            txn_count(), F.sum("cents").alias("cents"), F.max("delivered_on").alias("last_delivery")
+            txn_count(),
+            sum_cents("cents").alias("cents"),
+            F.max("delivered_on").alias("last_delivery"),
         )
-        combine = {"txn_count": F.sum, "cents": F.sum, "last_delivery": F.max}
-        batch.accumulate(warehouse["running_bills"], figures, BILL, combine)
+        _BILLS.add(warehouse, batch, figures)
 
     purchases = billable(clean_transactions(raw, keep=["delivered_on"]))
     rows = purchases.select(*BILL, cents().alias("cents"), "delivered_on")
@@ -43,7 +58,7 @@ def track_bills(
 def current_bills(warehouse: Warehouse) -> DataFrame:
     """The bills as :func:`track_bills` has them now."""
     bill_total = to_dollars(F.col("cents")).alias("bill_total")
-    return warehouse["running_bills"].read().select(*BILL, "txn_count", bill_total, "last_delivery")
+    return _BILLS.read(warehouse).select(*BILL, "txn_count", bill_total, "last_delivery")
 
 
 def track_state_totals(
@@ -53,21 +68,19 @@ def track_state_totals(
 
     A row is late by its own delivery day and not by a watermark, so a replay gives the same totals.
     """
-    keys = ["branch_state", MONTH, "txn_date"]
     is_late = F.datediff("delivered_on", "txn_date") > GRACE_DAYS
 
     def store(batch: Batch) -> None:
         located = with_branch_value(batch.rows, branches, "branch_state")
         located = located.where(F.isnotnull("branch_state"))
-        figures = located.groupBy(keys).agg(
+        figures = located.groupBy(*_STATE_TOTALS.keys).agg(
             F.count_if(~is_late).alias("txn_count"),
-            F.sum(F.when(~is_late, cents())).alias("cents"),
+            sum_cents(F.when(~is_late, cents())).alias("cents"),
             F.count_if(is_late).alias("late_count"),
         )
-        combine = dict.fromkeys(["txn_count", "cents", "late_count"], F.sum)
         run_together(
             located.sparkSession,
-            lambda: batch.accumulate(warehouse["state_daily_totals"], figures, keys, combine),
+            lambda: _STATE_TOTALS.add(warehouse, batch, figures),
             lambda: batch.append(warehouse["late_transactions"], located.where(is_late)),
         )
 
@@ -79,7 +92,7 @@ def track_state_totals(
 def current_state_totals(warehouse: Warehouse) -> DataFrame:
     """The totals as :func:`track_state_totals` has them now."""
     total_value = to_dollars(F.col("cents")).alias("total_value")
-    stored = warehouse["state_daily_totals"].read()
+    stored = _STATE_TOTALS.read(warehouse)
     return stored.select("branch_state", "txn_date", "txn_count", total_value, "late_count")
 
 
@@ -93,17 +106,33 @@ def track_top_customers(
     """Keep the list ``leading_customers`` current.
 
     Refunds can bring anyone back into the list, so ``customer_totals`` keeps everybody's total.
+    Usually only the leaders and the batch's customers are ranked; all are if the bar has dropped.
     """
-    totals = warehouse["customer_totals"]
+    leaders = warehouse["leading_customers"]
 
-    def store(batch: Batch) -> None:
-        figures = batch.rows.groupBy("ssn").agg(txn_count(), F.sum("cents").alias("cents"))
-        batch.accumulate(totals, figures, ["ssn"], {"txn_count": F.sum, "cents": F.sum})
-        known = totals.read().join(customers.select("ssn").distinct(), "ssn", "left_semi")
+    def best_of(shares: DataFrame) -> DataFrame:
+        totals = _CUSTOMER_TOTALS.combined(shares)
+        known = totals.join(customers.select("ssn").distinct(), "ssn", "left_semi")
         known = known.withColumn("total_value", to_dollars(F.col("cents")))
         best = top_rows(known, [F.desc_nulls_last("total_value"), "ssn"], count)
-        leaders = best.select("place", "ssn", "txn_count", "total_value")
-        warehouse["leading_customers"].replace(leaders)
+        return checkpoint(best.select("place", "ssn", "txn_count", "total_value"))
+
+    def bar(best: DataFrame) -> tuple:
+        """What it takes to get into a list, in a form that is greater the more it takes."""
+        last = best.where(F.col("place") == count).first()
+        return (last.total_value is not None, last.total_value, -last.ssn) if last else ()
+
+    def store(batch: Batch) -> None:
+        figures = batch.rows.groupBy("ssn").agg(txn_count(), sum_cents("cents").alias("cents"))
+        _CUSTOMER_TOTALS.add(warehouse, batch, figures)
+        shares = warehouse[_CUSTOMER_TOTALS.table].read()
+        if leaders.notes().get("count") == count:
+            before = leaders.read()
+            best = best_of(narrowed(shares, batch.rows.select("ssn").union(before.select("ssn"))))
+            if bar(best) >= bar(before):
+                leaders.rewrite(best)
+                return
+        leaders.replace(best_of(shares), {"count": count})
 
     rows = clean_transactions(raw).select(F.col("cust_ssn").alias("ssn"), cents().alias("cents"))
     return start_stream("track_top_customers", rows, warehouse, store, interval)
@@ -113,17 +142,15 @@ def track_loan_outcomes(
     responses: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``loan_outcomes`` by gender, marriage and self-employment current."""
-    keys = ["gender", "married", "self_employed"]
 
     def store(batch: Batch) -> None:
-        figures = batch.rows.groupBy(keys).agg(*outcome_counts())
-        combine = dict.fromkeys(figures.drop(*keys).columns, F.sum)
-        batch.accumulate(warehouse["loan_outcomes"], figures, keys, combine)
+        figures = batch.rows.groupBy(*_LOAN_OUTCOMES.keys).agg(*outcome_counts())
+        _LOAN_OUTCOMES.add(warehouse, batch, figures)
 
-    rows = applications_in(responses).select(*keys, "application_status")
+    rows = applications_in(responses).select(*_LOAN_OUTCOMES.keys, "application_status")
     return start_stream("track_loan_outcomes", rows, warehouse, store, interval)
 
 
 def current_loan_outcomes(warehouse: Warehouse) -> DataFrame:
     """The counts as :func:`track_loan_outcomes` has them now, with the approval rate."""
-    return warehouse["loan_outcomes"].read().select("*", outcome_percent("approved"))
+    return _LOAN_OUTCOMES.read(warehouse).select("*", outcome_percent("approved"))

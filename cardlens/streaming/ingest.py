@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.operators.sizing import checkpoint, measure
 from cardlens.operators.skew import balanced_join
-from cardlens.plans.edits import applying, rules
+from cardlens.plans.edits.applying import store_edits
 from cardlens.plans.loading import extracts
 from cardlens.plans.loading.cleaning import TRANSACTION_COLUMNS, clean_transactions
 from cardlens.session import run_together
@@ -56,7 +56,7 @@ def _not_yet_in(table: Table, transactions: DataFrame) -> DataFrame:
     if not table.exists():
         return transactions
     arrived = measure(transactions)
-    nearby = table.read().where(in_months(months_of(arrived.frame)))
+    nearby = table.read_with_keys().where(in_months(months_of(arrived.frame)))
     ids = arrived.select("transaction_id").distinct()
     same_ids = balanced_join(nearby, ids, ["transaction_id"], "left_semi")
     # As a struct, rows with nulls are equal too.
@@ -70,26 +70,13 @@ def apply_edits(
 ) -> StreamingQuery:
     """Merge arriving edits into the stored ``customers``, whatever their order.
 
-    Accepted edits are kept in ``accepted_edits``. A customer in a batch gets the latest of *all*
-    their edits, so a late one cannot undo a newer. ``refused_edits`` lists each of the others once.
+    Each batch is stored like any other batch of edits, so a late edit cannot undo a newer one from
+    the stream or the desk, and ``accepted_edits`` and ``refused_edits`` list each edit once.
     """
-    customers = warehouse["customers"]
-    journal, refusals = warehouse["accepted_edits"], warehouse["refused_edits"]
-
-    def merge_accepted(batch: Batch, accepted: DataFrame, notes: dict) -> None:
-        batch.append(journal, accepted)
-        if not batch.is_in(customers):
-            touched = accepted.select("ssn").distinct()
-            history = balanced_join(journal.read(), touched, ["ssn"], "left_semi")
-            customers.replace(applying.apply_edits(customers.read(), history), notes | batch.mark)
+    tables = [warehouse[name] for name in ("customers", "accepted_edits", "refused_edits")]
 
     def store(batch: Batch) -> None:
-        notes = applying.notes_with_widths(customers)
-        judged = checkpoint(rules.judge(batch.rows, customers.read(), notes["widths"]))
-        run_together(
-            judged.sparkSession,
-            lambda: batch.append(refusals, applying.new_refusals(refusals, judged)),
-            lambda: merge_accepted(batch, rules.accepted(judged), notes),
-        )
+        if not all([batch.is_in(table) for table in tables]):
+            store_edits(warehouse, batch.rows, batch.mark)
 
     return start_stream("apply_edits", edits, warehouse, store, interval)

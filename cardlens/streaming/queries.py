@@ -34,7 +34,7 @@ def stream_customer_edits(
     """Apply arriving edits to the stored customers, which are loaded first if there are none."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
     if not warehouse["customers"].exists():
-        warehouse["customers"].replace(data.customers)
+        warehouse["customers"].replace(data.keyed_customers)
     ingest.apply_edits(data.stream("customer_edits"), warehouse).awaitTermination()
     return warehouse["customers"].read()
 

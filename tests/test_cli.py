@@ -54,6 +54,15 @@ def test_lookups_and_reports(run, built, states_file, small_data):
     assert "no_match" in run(f"answer {built} --requests {small_data}/desk_requests.parquet")
 
 
+def test_typed_questions_are_checked_and_states_are_named(run, built, states_file):
+    assert "20240203" in run(f"history {built} --ssn 1 --start 202411 --end 202431")
+    assert "no match" in run(f"bill {built} --card 1 --year 2024 --month 2")
+    with pytest.raises(SystemExit, match="refused: bad_length"):
+        run(f"bill {built} --card 1 --year 24 --month 2")
+    assert "Aaland" in run(f"choices {built} --states {states_file}")
+    assert "Aaland" in run(f"state-totals {built} --state AA --states {states_file}")
+
+
 def test_a_failed_fetch_leaves_the_loans_alone(run, built, warehouse, tmp_path):
     urls = tmp_path / "urls.txt"
     urls.write_text("not an address\n")

@@ -3,9 +3,11 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from cardlens.plans.desk.single import Desk, by_name
 from cardlens.plans.loading import publishing
+from cardlens.plans.loading.cleaning import clean_transactions, keyed_customers
 from cardlens.sources.database import Database
-from tests.helpers import assert_same, frame, settings
+from tests.helpers import assert_same, frame, plan_of, raw_table, settings
 
 PEOPLE = "ssn bigint, name string, note string"
 
@@ -38,10 +40,33 @@ def test_text_comes_back_unchanged_from_fitted_columns(spark, database):
     assert database.read("people", split_by="ssn").rdd.getNumPartitions() > 1
 
 
-def test_text_too_long_for_a_varchar_is_kept_whole(spark, database):
-    rows = frame(spark, PEOPLE, [(1, "a", "x" * 50_000), (2, None, None)])
+def test_long_text_is_fitted_like_any_other(spark, database):
+    rows = frame(spark, PEOPLE, [(1, "a", "x" * 20_000), (2, None, None)])
     database.replace(rows, "essays")
     assert_same(database.read("essays"), rows)
+    assert describe(database, "essays")[0] == {"name": 1, "note": 20_000}
+
+    with pytest.raises(ValueError, match=r"cannot hold .* note VARCHAR\(50000\)"):
+        database.replace(frame(spark, PEOPLE, [(1, "a", "x" * 50_000)]), "essays")
+    assert_same(database.read("essays"), rows)
+
+
+def test_the_published_desk_tells_similar_letters_apart_and_pushes_its_month(spark, database):
+    # The customers are made up.
+    people = [
+        {"ssn": ssn, "first_name": first, "middle_name": "a", "last_name": "b"}
+        for ssn, first in [(1, "ılgın"), (2, "ilgın")]
+    ]
+    purchases = [{"transaction_id": ssn, "cust_ssn": ssn} for ssn in (1, 2)]
+    no_codes = raw_table(spark, "phone_area_codes", [])
+    tables = {
+        "transactions": clean_transactions(raw_table(spark, "card_transactions", purchases)),
+        "customers": keyed_customers(raw_table(spark, "card_customers", people), no_codes),
+    }
+    publishing.publish(database, tables)
+    desk = Desk(*[publishing.read_published(database, name) for name in tables], branches=None)
+    assert [row.ssn for row in desk.account(by_name("ilgın", "A", "B")).collect()] == [2]
+    assert "GreaterThanOrEqual(timed,20240201)" in plan_of(desk.bill("1", 2024, 2))
 
 
 def test_ssn_is_the_primary_key_only_if_it_is_unique(spark, database, caplog):

@@ -4,18 +4,25 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlens import sqlspec
 from cardlens.plans.dataset import Dataset
-from cardlens.plans.desk import pages, queries
+from cardlens.plans.desk import lookups, pages, queries, requests, views
 from cardlens.plans.desk.single import Desk, by_name, by_ssn
+from cardlens.plans.loading import cleaning
 from cardlens.plans.loading.loads import build_warehouse
+from cardlens.sources.lookup_keys import NAME_KEYS
 from cardlens.sources.warehouse import Warehouse
+from tests import awkward
 from tests.helpers import (
     AS_IF_LARGE,
+    SIXTEEN_TASKS_WITHOUT_BROADCASTS,
     assert_same,
     in_order,
+    largest_share,
     plan_of,
+    raw_table,
     run_sql,
     settings,
     sorted_rows,
@@ -28,7 +35,8 @@ CARD = "0000000000000001"
 def desk(spark, source_files, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("desk")))
     build_warehouse(warehouse, source_files)
-    return Desk(*[warehouse[name].read() for name in ("transactions", "customers", "branches")])
+    names = ("transactions", "customers", "branches")
+    return Desk(*[warehouse[name].read_with_keys() for name in names])
 
 
 def test_zip_month_lists_newest_first(desk):
@@ -117,3 +125,106 @@ def test_parameters_of_a_statement_are_only_data(spark, small_data):
     assert count("Food' OR ''='") == 0
     assert dict(spark.table("credit_table_date").dtypes)["timed"] == "date"
     assert "full_street_address" in spark.table("cust_table").columns
+
+
+def test_views_show_the_curated_columns_and_push_a_range_of_dates(spark, desk):
+    statement = "SELECT * FROM credit_table_date WHERE timed BETWEEN :start AND :end"
+    period = {"start": date(2024, 2, 29), "end": date(2024, 3, 1)}
+    found = views.run_statement(desk.transactions, desk.customers, statement, period)
+    assert sorted(row.timed for row in found.collect()) == list(period.values())
+    assert "GreaterThanOrEqual(purchase_date,2024-02-29)" in plan_of(found)
+    assert tuple(found.columns) == cleaning.TRANSACTION_COLUMNS
+    assert tuple(spark.table("credit_table").columns) == cleaning.TRANSACTION_COLUMNS
+    assert tuple(spark.table("cust_table").columns) == cleaning.CUSTOMER_COLUMNS
+
+
+def test_a_typed_question_tells_a_refusal_from_no_match(desk):
+    assert desk.ask("history_ssn", ssn=1, start_text="202411", end_text="2024229").count() == 2
+    assert desk.ask("bill", card_text=CARD, year_text="2024", month_text="13").isEmpty()
+    with pytest.raises(requests.Refusal, match="bad_length"):
+        desk.ask("bill", card_text=CARD, year_text="24", month_text="2")
+    with pytest.raises(requests.Refusal, match="not_digits"):
+        desk.ask("zip_month", zip_text="7501", year_text="2024", month_text="Feb")
+    with pytest.raises(requests.Refusal, match="bad_date"):
+        desk.ask("history_ssn", ssn=1, start_text="20240230", end_text="20240301")
+
+
+def questions(spark, kind, count=1, **typed):
+    rows = [{"request_id": number, "request_kind": kind, **typed} for number in range(count)]
+    return requests.well_formed(raw_table(spark, "desk_requests", rows), kind)
+
+
+MARY_ANN = {"ssn": 1, "first_name": "mary ann", "middle_name": "lee", "last_name": "roe"}
+
+
+@pytest.mark.parametrize(
+    ("kind", "answer"),
+    [
+        ("zip_month", lookups.zip_months),
+        ("history_ssn", lambda *tables: lookups.histories(*tables, by=["ssn"])),
+        ("history_name", lambda *tables: lookups.histories(*tables, by=NAME_KEYS)),
+    ],
+)
+def test_only_asked_months_are_read_and_each_row_is_ranked_once(
+    spark, desk, monkeypatch, kind, answer
+):
+    measure, stored = lookups.measure, []
+
+    def recording(rows):
+        stored.append((plan_of(rows), measure(rows)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(lookups, "measure", recording)
+    march = {"year_text": "2024", "month_text": "3", "start_text": "202431", "end_text": "202439"}
+    asked = questions(spark, kind, count=5, zip_text="7501", **march, **MARY_ANN)
+    with settings(spark, SIXTEEN_TASKS_WITHOUT_BROADCASTS):
+        assert answer(asked, desk.transactions, desk.customers).count() == 5
+    plan, ranked = stored[-1]
+    assert "(month_key = 202403)" in plan.partition("PartitionFilters:")[2].splitlines()[0]
+    assert ranked.rows == 1
+
+
+@pytest.mark.parametrize(("kind", "by"), [("account_ssn", ["ssn"]), ("account_name", NAME_KEYS)])
+def test_a_much_asked_large_account_is_answered_by_many_tasks(spark, desk, kind, by):
+    used = spark.range(0, 4000, numPartitions=1).select(
+        F.lit(1).cast("bigint").alias("cust_ssn"),
+        (F.col("id") % 300).alias("branch_code"),
+        F.lit(CARD).alias("cust_cc_no"),
+    )
+    asked = questions(spark, kind, count=500, **MARY_ANN)
+    with settings(spark, SIXTEEN_TASKS_WITHOUT_BROADCASTS):
+        answers = lookups.accounts(asked, used, desk.customers, by)
+        assert answers.count() == 4000 * 500
+        assert largest_share(answers) < 0.2
+
+
+def test_names_match_lower_cased_and_not_title_cased(spark, tmp_path, warehouse):
+    # The customers are made up. The first two have the same name in title case.
+    firsts = {1: "ılgın", 2: "ilgın", 3: "élise"}
+    others = {"middle_name": "a", "last_name": "b"}
+    day = {"txn_year": 2024, "txn_month": 1, "txn_day": 1, "delivered_on": date(2024, 1, 1)}
+    period = {"start_text": "20240101", "end_text": "20240101"}
+    asked = [(kind, first) for kind in requests.NAME_KINDS for first in ("ilgın", "ÉLISE")]
+    tables = {
+        "card_customers": [{"ssn": n, "first_name": name, **others} for n, name in firsts.items()],
+        "card_transactions": [{"transaction_id": n, "cust_ssn": n, **day} for n in firsts],
+        "desk_requests": [
+            {"request_id": n, "request_kind": kind, "first_name": first, **others, **period}
+            for n, (kind, first) in enumerate(asked)
+        ],
+        "phone_area_codes": [],
+    }
+    for name, rows in tables.items():
+        awkward.write_part(tmp_path, name, rows)
+
+    def found(rows, ssn):
+        return sorted_rows(rows.select("request_id", ssn))
+
+    assert found(queries.account_by_name(spark, str(tmp_path)), "ssn") == [(0, 2), (1, 3)]
+    assert found(queries.history_by_name(spark, str(tmp_path)), "cust_ssn") == [(2, 2), (3, 3)]
+    queries.answer_request_batch(spark, str(tmp_path), warehouse.path)
+    answers = warehouse["transaction_answers"].read()
+    assert found(answers, "cust_ssn") == [(0, 2), (1, 3), (2, 2), (3, 3)]
+    stored = [warehouse[name].read_with_keys() for name in ("transactions", "customers")]
+    single = Desk(*stored, branches=None).ask("account_name", first_name="ılgın", **others)
+    assert [row.ssn for row in single.collect()] == [1]

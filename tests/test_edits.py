@@ -3,10 +3,14 @@
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlens.plans.edits import applying, rules
+from cardlens.plans.loading import deduplication, merging
 from cardlens.plans.loading.loads import load_customers
-from tests.helpers import assert_same, raw_table, sorted_rows, stop_before_saving
+from cardlens.streaming.queries import stream_customer_edits
+from tests import awkward
+from tests.helpers import assert_same, raw_table, rows_on_disk, sorted_rows, stop_before_saving
 
 
 @pytest.fixture
@@ -68,3 +72,77 @@ def test_a_batch_can_stop_and_be_repeated(spark, warehouse, customers):
     assert_same(applying.edit_customers(warehouse, edits), edited)
     refused = warehouse["refused_edits"].read()
     assert sorted_rows(refused.select("edit_id", "reason")) == [(3, "bad_value")]
+
+
+def edit(month, field, value):
+    made = {"edit_id": month, "edited_at": datetime(2024, month, 1, tzinfo=timezone.utc)}
+    return {**made, "ssn": 1, "field_name": field, "new_value": value}
+
+
+@pytest.fixture
+def batch(spark, warehouse, customers):
+    """Applies one edit as a batch."""
+    return lambda one: applying.edit_customers(warehouse, raw_table(spark, "customer_edits", [one]))
+
+
+@pytest.fixture
+def stream(spark, warehouse, customers, tmp_path):
+    """Lets one edit arrive by the stream."""
+
+    def arrive(one):
+        awkward.write_part(tmp_path, "customer_edits", [one], part=one["edit_id"])
+        stream_customer_edits(spark, str(tmp_path), warehouse.path)
+
+    return arrive
+
+
+def first_customer(warehouse, *fields):
+    (row,) = sorted_rows(warehouse["customers"].read_with_keys().where("ssn = 1").select(*fields))
+    return row
+
+
+def test_an_older_edit_in_a_later_batch_loses(warehouse, batch):
+    batch(edit(6, "cust_city", "Jun"))
+    batch(edit(1, "cust_city", "Jan"))
+    assert first_customer(warehouse, "cust_city", "last_updated") == ("Jun", datetime(2024, 6, 1))
+
+
+def test_the_stream_does_not_undo_an_edit_of_the_desk(warehouse, batch, stream):
+    stream(edit(1, "cust_city", "Jan"))
+    batch(edit(3, "cust_city", "Mar"))
+    stream(edit(4, "first_name", "JO"))
+    stream(edit(2, "cust_city", "Feb"))
+    shown = ("cust_city", "first_name", "first_name_key", "last_updated")
+    assert first_customer(warehouse, *shown) == ("Mar", "Jo", "jo", datetime(2024, 4, 1))
+    assert warehouse["accepted_edits"].read().count() == 4
+
+
+def test_a_reload_keeps_the_edits_of_the_journal(spark, warehouse, customers, batch):
+    batch(edit(6, "cust_city", "Jun"))
+    applying.reload_customers(warehouse, customers, edits_of(spark))
+    assert first_customer(warehouse, "cust_city") == ("Jun",)
+
+
+def test_notes_survive_merges_and_old_edits_do_not_return(spark, warehouse, batch, stream):
+    stream(edit(2, "cust_city", "Feb"))
+    notes = warehouse["customers"].notes()
+    assert notes.keys() == {"widths", "stream:apply_edits"}
+    moved = '{"SSN": 1, "CUST_CITY": "May", "LAST_UPDATED": "2024-05-01"}'
+    line = {"line_id": 1, "feed": "customer", "line_text": moved}
+    lines = raw_table(spark, "extract_lines", [line])
+    merging.upsert_customers(warehouse, lines, raw_table(spark, "phone_area_codes", []))
+    deduplication.deduplicate_customers(warehouse, warehouse["customers"].read_with_keys())
+    assert warehouse["customers"].notes() == notes
+    batch(edit(6, "first_name", "jo"))
+    assert first_customer(warehouse, "cust_city", "first_name") == ("May", "Jo")
+
+
+def test_one_edit_writes_one_customer(warehouse, customers, batch, stream):
+    numbers = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(100_000)))
+    table = warehouse["customers"].replace(customers.where("ssn = 1").withColumn("ssn", numbers))
+    written = rows_on_disk(table)
+    batch(edit(2, "cust_city", "Feb"))
+    stream(edit(3, "first_name", "jo"))
+    assert rows_on_disk(table) == written + 2
+    assert table.read().count() == 100_000
+    assert first_customer(warehouse, "cust_city", "first_name") == ("Feb", "Jo")

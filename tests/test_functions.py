@@ -119,17 +119,43 @@ def test_totals_are_exact_and_round_halves_away_from_zero(spark):
     assert total([None]) is None
 
 
-def test_noise_in_a_large_sum_of_fractions_does_not_tip_a_half(spark):
-    noisy = 5679135329.499997
-    cases = {noisy: 56791353.30, -noisy: -56791353.30, 5679135329.499: 56791353.29, 0.49999: 0.0}
-    check(spark, money.to_dollars, cases, "a double")
+@pytest.mark.parametrize("sign", [1, -1])
+@pytest.mark.parametrize(
+    ("amounts", "expected"),
+    [
+        ([9e9, 0.0049], 9e9),
+        ([9e9, 0.005], 9_000_000_000.01),
+        ([8e13, 0.00499999], 8e13),
+        ([56_791_353.195, *[0.0001] * 1000], 56_791_353.30),
+        ([1.0, -0.005], 1.0),
+        ([1.0, -0.0051], 0.99),
+    ],
+)
+def test_only_a_true_half_cent_rounds_up_however_large_the_total(spark, amounts, expected, sign):
+    rows = frame(spark, "a double", [(sign * amount,) for amount in amounts]).repartition(3)
+    assert rows.agg(money.total_dollars(F.col("a"))).first()[0] == sign * expected
+
+
+def test_basic_and_shortened_iso_forms_are_read(spark):
+    cases = {
+        "20240110T1230Z": datetime(2024, 1, 10, 12, 30),
+        "20240110T123045,5-0130": datetime(2024, 1, 10, 14, 0, 45, 500_000),
+        "2024-01-10T12Z": datetime(2024, 1, 10, 12),
+        "2024-01-10T12+02:00": datetime(2024, 1, 10, 10),
+        "20240110": datetime(2024, 1, 10),
+        "20240110T1": None,
+        "20240110T123": None,
+        "202401101": None,
+        "20240230": None,
+    }
+    check(spark, dates.parse_instant, cases)
 
 
 def test_formatting(spark):
-    def shown(cents):
-        return money.format_money(money.to_dollars(cents))
+    def shown(dollars):
+        return money.format_money(money.to_dollars(money.to_cents(dollars)))
 
-    check(spark, shown, {-123450.0: "-1,234.50", -0.4: "0.00", None: None}, "a double")
+    check(spark, shown, {-1234.5: "-1,234.50", -0.004: "0.00", None: None}, "a double")
     check(spark, money.format_percent, {7.5: "7.50%", 1.005: "1.01%", None: None}, "a double")
     check(spark, money.percent, {(1, 8): 12.5, (0, 0): None}, "a bigint, b bigint")
 

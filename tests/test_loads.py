@@ -1,15 +1,17 @@
 """Loads from source files, incremental loads and merges."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cardlens import sqlspec
 from cardlens.plans.dataset import Dataset
 from cardlens.plans.loading import cleaning, deduplication, loads, merging
 from cardlens.sources import files
-from cardlens.sources.schemas import TRANSACTION_FEED
+from cardlens.sources.schemas import CUSTOMER_FEED, LOAN_FEED, TRANSACTION_FEED
 from tests.helpers import assert_same, raw_table, run_sql, settings, sorted_rows, stop_before_saving
 
 
@@ -60,6 +62,40 @@ def test_single_loads_replace_their_table(warehouse, source_files):
     assert tuple(loaded[2].columns) == cleaning.TRANSACTION_COLUMNS
 
 
+def test_published_tables_have_only_the_curated_columns(warehouse, source_files):
+    loads.build_warehouse(warehouse, source_files)
+    assert tuple(warehouse["transactions"].read().columns) == cleaning.TRANSACTION_COLUMNS
+    assert tuple(warehouse["customers"].read().columns) == cleaning.CUSTOMER_COLUMNS
+
+
+def test_a_build_accounts_for_a_source_without_any_key(warehouse, source_files, tmp_path):
+    (tmp_path / "keyless.json").write_text("{}\n{}")
+    sources = replace(source_files, transactions=str(tmp_path / "keyless.json"))
+    assert ("transactions", 2, 2, 0, 0, 0) in sorted_rows(loads.build_warehouse(warehouse, sources))
+
+
+# These documents are damaged on purpose.
+@pytest.mark.parametrize(
+    "body", ['[{"Application_ID": 5}, {"Application_ID": 6}, {"App', "<html>", '{"error": "busy"}']
+)
+def test_a_damaged_loan_document_is_reported_and_adds_no_loan(
+    warehouse, source_files, tmp_path, body
+):
+    before = loads.load_loans(warehouse, source_files.loans)
+    (tmp_path / "damaged.json").write_text(body)
+    with pytest.raises(PySparkException, match="damaged.json is not one JSON array"):
+        loads.load_loans(warehouse, str(tmp_path / "damaged.json"))
+    assert_same(warehouse["loans"].read(), before)
+
+
+def test_files_keep_numbers_in_text_fields_as_written(spark, tmp_path):
+    (tmp_path / "line").write_text('{"SSN": 1, "CUST_PHONE": 555.0100, "APT_NO": 1e3}')
+    (tmp_path / "array").write_text('[{"Dependents":\n1.50}]', encoding="utf-8-sig")
+    customer = files.read_json_lines(spark, str(tmp_path / "line"), CUSTOMER_FEED).first()
+    loan = files.read_json_documents(spark, str(tmp_path / "array"), LOAN_FEED).first()
+    assert (customer.cust_phone, customer.apt_no, loan.dependents) == ("555.0100", "1e3", "1.50")
+
+
 def test_json_lines_can_be_read_without_a_schema(spark, source_files):
     inferred = files.read_json_lines(spark, source_files.transactions)
     assert set(inferred.schema) == set(TRANSACTION_FEED.fields)

@@ -1,5 +1,7 @@
 """Streams give the batch results whatever the batch boundaries, arrival order and restarts."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +11,7 @@ from cardlens.sources.files import stream_raw_table
 from cardlens.streaming import figures
 from cardlens.streaming.batches import Batch
 from tests import awkward
-from tests.helpers import assert_same, run_sql, stop_before_saving
+from tests.helpers import assert_same, rows_on_disk, run_sql, sorted_rows, stop_before_saving
 
 SIDE_TABLES = {
     "stream_load_transactions": "quarantined_lines",
@@ -77,3 +79,32 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, warehou
         stream.stop()
     expected = run_sql(sqlspec.statement("stream_monthly_bills"), str(tmp_path))
     assert_same(figures.current_bills(warehouse), expected)
+
+
+def purchase(number, value):
+    owner = {"cust_ssn": number, "credit_card_no": str(number), "transaction_value": value}
+    day = {"txn_year": 2024, "txn_month": 1, "txn_day": 1, "delivered_on": date(2024, 1, 2)}
+    return {"transaction_id": number, **owner, **day}
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_monthly_bills", "running_bills"), ("stream_top_customers", "customer_totals")],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, tmp_path, warehouse, name, table):
+    awkward.write_part(tmp_path, "card_customers", [{"ssn": number} for number in range(20)])
+    arrivals = [[purchase(number, 1.0) for number in range(100_000)], [purchase(15, 2.0)]]
+    for part, rows in enumerate(arrivals):
+        awkward.write_part(tmp_path, "card_transactions", rows, part)
+        result = QUERIES[name](spark, str(tmp_path), warehouse.path)
+    assert rows_on_disk(warehouse[table]) == 100_001
+    assert_same(result, run_sql(sqlspec.statement(name), str(tmp_path)))
+
+
+def test_a_refund_lets_a_customer_of_an_earlier_batch_return(spark, tmp_path, warehouse):
+    awkward.write_part(tmp_path, "card_customers", [{"ssn": number} for number in range(12)])
+    arrivals = [[purchase(number, 100.0 - number) for number in range(12)], [purchase(0, -50.0)]]
+    for part, rows in enumerate(arrivals):
+        awkward.write_part(tmp_path, "card_transactions", rows, part)
+        leaders = QUERIES["stream_top_customers"](spark, str(tmp_path), warehouse.path)
+    assert sorted_rows(leaders.select("place", "ssn")) == [(n, n) for n in range(1, 11)]

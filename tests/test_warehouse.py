@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlens.session import run_together, shared_folder
 from cardlens.sources.folder import Folder
 from cardlens.sources.warehouse import Warehouse
-from tests.helpers import assert_same, frame, sorted_rows
+from tests.helpers import assert_same, frame, rows_on_disk, sorted_rows
 
 MONTHLY = "month_key string, n int"
 
@@ -98,3 +98,30 @@ def test_side_by_side_steps_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_patches_replace_keys_until_compaction_works_them_in(spark, warehouse):
+    def rows(keys, value):
+        return frame(spark, "key int, value string", [(key, value) for key in keys]).coalesce(1)
+
+    table = warehouse["patched"].replace(rows([1, 1, 2, 3], "loaded"), {"kept": True})
+    table.patch(rows([1, 1, 2], "first"), "key").patch(rows([2], "second"), "key")
+    expected = [(1, "first"), (1, "first"), (2, "second"), (3, "loaded")]
+    assert sorted_rows(table.read()) == expected
+    assert table.unused_folders() == []
+    assert sorted_rows(table.compact(max_folders=1).read()) == expected
+    assert (len(table.unused_folders()), table.notes()) == (3, {"kept": True})
+
+
+@pytest.mark.parametrize("patching", [False, True])
+def test_compaction_leaves_a_large_piece_alone(spark, warehouse, patching):
+    table = warehouse["numbers"].replace(spark.range(100_000))
+    for number in range(3):
+        one = spark.range(number, number + 1, numPartitions=1)
+        if patching:
+            table.patch(one, "id")
+        else:
+            table.append(one)
+    table.compact(max_folders=2)
+    assert rows_on_disk(table) == 100_006
+    assert table.read().count() == (100_000 if patching else 100_003)
