@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -69,11 +69,11 @@ def write_out(frame: DataFrame) -> DataFrame:
 
 
 def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
-    """Compute the frame once into the shared folder, and count its rows and bytes."""
-    stored = store(frame)
+    """Compute the frame once into the shared folder, counting its rows and bytes on the way."""
     row_bytes = sum((_field_bytes(field) for field in frame.schema), F.lit(8))
-    rows, plain_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
-    return Measured(stored, rows, plain_bytes or 0)
+    size = Observation()
+    counted = frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+    return Measured(store(counted), size.get["rows"], size.get["bytes"] or 0)
 
 
 def _field_bytes(field: StructField) -> Column | int:

@@ -7,14 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.naming import unused_name
-from cardlens.operators.sizing import (
-    Measured,
-    checkpoint,
-    fits_broadcast,
-    frame_of,
-    hot_key_rows,
-    measure,
-)
+from cardlens.operators.sizing import Measured, fits_broadcast, frame_of, hot_key_rows, measure
 from cardlens.session import shuffle_tasks
 
 _BUCKETS = 1 << 20
@@ -177,8 +170,8 @@ def _parts_for(rows: Column, frame: DataFrame) -> Column:
 def _by_bucket(hot: DataFrame, **parts: Column) -> DataFrame | None:
     """The most parts that a key of each bucket needs; ``None`` if no key is hot."""
     most = [F.max(value).cast("int").alias(name) for name, value in parts.items()]
-    table = checkpoint(hot.groupBy("bucket").agg(*most))
-    return None if table.isEmpty() else table
+    table = measure(hot.groupBy("bucket").agg(*most))
+    return table.frame if table.rows else None
 
 
 def _salted_join(
