@@ -55,8 +55,8 @@ def fit_toxicity(
 
     At most ``max_examples`` labels are used, chosen by a hash of their id. The lexicon holds at
     most ``max_terms`` terms and ten times as many harmless words. Labels with a null id or value
-    are ignored, and an id marked both ways is toxic. Without examples of both kinds the lexicon is
-    empty, and no text is toxic.
+    are ignored, an id marked both ways is toxic, and an id with several texts lends the last in
+    sort order. Without examples of both kinds the lexicon is empty, and no text is toxic.
     """
     chosen = (
         labels.where(F.isnotnull(id_column) & F.isnotnull(label))
@@ -67,7 +67,8 @@ def fit_toxicity(
     )
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
-    examples = write_out(texts.join(F.broadcast(chosen), "id").select("text", "toxic", fold))
+    labelled = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic")
+    examples = write_out(labelled.agg(F.max("text").alias("text")).select("text", "toxic", fold))
     uses = write_out(_word_uses(examples))
 
     def findings_in_unseen(fold_no: int) -> list:
