@@ -12,7 +12,7 @@ from cardlens.catalog import QUERIES, SUBJECTS
 from cardlens.plans.desk import pages
 from cardlens.plans.desk.lookups import NAMES
 from cardlens.plans.desk.requests import Refusal
-from cardlens.plans.desk.single import Desk
+from cardlens.plans.desk.single import Desk, by_ssn
 from cardlens.plans.edits import applying
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
 from cardlens.plans.loading import loads, loan_feed, merging, publishing
@@ -111,7 +111,7 @@ def _edit_batch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a Parquet table of customer edits and show those that were refused."""
     warehouse = Warehouse(spark, args.warehouse)
     edits = spark.read.parquet(args.edits)
-    applying.edit_customers(warehouse, edits)
+    _store_edits(warehouse, edits)
     return warehouse["refused_edits"].read().join(edits.select("edit_id").distinct(), "edit_id")
 
 
@@ -119,10 +119,10 @@ def _edit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set one field of one customer."""
     warehouse = Warehouse(spark, args.warehouse)
     edit = applying.single_edit(spark, args.ssn, args.field, args.value)
-    customers = applying.edit_customers(warehouse, edit)
+    _store_edits(warehouse, edit)
     if refusal := warehouse["refused_edits"].read().join(edit, "edit_id", "left_semi").first():
         raise SystemExit(f"refused: {refusal.reason}")
-    return customers.where("was_edited")
+    return warehouse["customers"].read().where(by_ssn(args.ssn))
 
 
 def _choices(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,6 +169,14 @@ def _database(spark: SparkSession) -> Database:
     return database
 
 
+def _store_edits(warehouse: Warehouse, edits: DataFrame) -> None:
+    """Store edits, and show them at once in the configured database if it has the customers."""
+    edited = applying.store_edits(warehouse, edits).select("ssn")
+    database = Database.from_settings(warehouse.spark)
+    if database is not None and database.has_table("customers"):
+        publishing.publish_edits(database, warehouse["customers"].read_with_keys(), edited)
+
+
 def _desk(spark: SparkSession, args: Namespace) -> Desk:
     names = ("transactions", "customers", "branches")
     if args.warehouse is None:

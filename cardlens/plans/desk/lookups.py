@@ -125,7 +125,7 @@ def bills(questions: DataFrame, transactions: DataFrame) -> DataFrame:
     asked = questions.select("request_id", *keys)
     totals = with_lookup_keys("transactions", transactions).groupBy(keys).agg(total_value())
     # Spark moves a broadcast semi join below the aggregate, and otherwise shuffles only totals.
-    totals = totals.join(asked.select(*keys), keys, "left_semi")
+    totals = totals.join(asked.select(*keys).distinct(), keys, "left_semi")
     return balanced_join(totals, asked, keys, probe=False).select(
         "request_id", *keys, F.col("total_value").alias("bill_total")
     )

@@ -86,6 +86,11 @@ class Database:
         self._write(rows.limit(0), _plain_name(table), {}, "append")
         self._insert(rows, table, {}, rows.count())
 
+    def update(self, rows: DataFrame, table: str, key: str) -> None:
+        """Put the rows, all at once, in place of those of a table that have the same keys."""
+        row_count, _, widths = self._measure(rows)
+        self._insert(rows, _plain_name(table), widths if self._is_derby else {}, row_count, key)
+
     def replace(self, rows: DataFrame, table: str, primary_key: str | None = None) -> None:
         """Create or replace a table, with each text column just wide enough for its values.
 
@@ -178,7 +183,14 @@ class Database:
                 return
         raise RuntimeError(f"the database received {loaded} rows instead of {row_count}")
 
-    def _insert(self, rows: DataFrame, table: str, widths: Mapping[str, int], count: int) -> None:
+    def _insert(
+        self,
+        rows: DataFrame,
+        table: str,
+        widths: Mapping[str, int],
+        count: int,
+        replacing: str | None = None,
+    ) -> None:
         """Load rows into a table of their own, and let the database copy them from there."""
         columns = [self._quoted(name) for name in rows.columns]
         values = [
@@ -188,7 +200,12 @@ class Database:
         copy = f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(values)}"
         with self._work_table() as loaded:
             self._load(rows, loaded, {}, count)
-            self._execute(f"{copy} FROM {loaded}")
+            statements = [f"{copy} FROM {loaded}"]
+            if replacing is not None:
+                key = self._quoted(replacing)
+                replaced = f"{key} IN (SELECT {key} FROM {loaded})"
+                statements.insert(0, f"DELETE FROM {table} WHERE {replaced}")
+            self._execute(*statements)
 
     def _read(self, **options: Any) -> DataFrame:
         return self.spark.read.load(format="jdbc", url=self.url, **{**options, **self.properties})

@@ -87,3 +87,5 @@ def test_changes_reach_the_published_database(spark, run, built, tmp_path, small
     with settings(spark, {URL_SETTING: Database.embedded(spark).url}):
         assert "distinct_count" in run(f"publish {built}")
         assert "8.00" in run("type-totals --type Fee")
+        run(f"edit {built} --ssn 1 --field last_name --value poe")
+        assert "Poe" in run("account --name 'mary ann' lee POE")
