@@ -1,6 +1,8 @@
 """Fixtures: one local Spark session and the folders of test tables."""
 
 import os
+import re
+import threading
 from collections.abc import Iterator
 from contextlib import chdir
 from pathlib import Path
@@ -74,3 +76,29 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def losing_outputs(spark: SparkSession) -> Iterator[None]:
+    """Makes Spark forget one task's output of each new shuffle, as losing its executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+
+    def shuffles():
+        return set(map(int, re.findall(r"\d+", tracker.shuffleStatuses().keys().mkString(","))))
+
+    earlier, damaged, done = shuffles(), set(), threading.Event()
+
+    def lose():
+        while not done.wait(0.01):
+            for shuffle in shuffles() - earlier - damaged:
+                if tracker.getNumAvailableOutputs(shuffle) > 0:
+                    tracker.unregisterMapOutput(shuffle, 0, executor)
+                    damaged.add(shuffle)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+    assert damaged

@@ -1,8 +1,5 @@
 """Salted joins and sliced windows give the same rows when parts of them must be computed again."""
 
-import re
-import threading
-
 import pytest
 
 from cardlens import sqlspec
@@ -10,32 +7,6 @@ from cardlens.catalog import QUERIES
 from tests.helpers import assert_same, run_sql
 
 
-@pytest.fixture
-def losing_outputs(spark):
-    """Makes Spark forget one task's output of each new shuffle, as losing its executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-
-    def shuffles():
-        return set(map(int, re.findall(r"\d+", tracker.shuffleStatuses().keys().mkString(","))))
-
-    earlier, damaged, done = shuffles(), set(), threading.Event()
-
-    def lose():
-        while not done.wait(0.01):
-            for shuffle in shuffles() - earlier - damaged:
-                if tracker.getNumAvailableOutputs(shuffle) > 0:
-                    tracker.unregisterMapOutput(shuffle, 0, executor)
-                    damaged.add(shuffle)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-    assert damaged
-
-
 @pytest.mark.parametrize("name", ["card_statements", "history_by_ssn"])
 def test_lost_shuffle_outputs_change_nothing(
     spark, awkward_data, as_if_large, losing_outputs, name
