@@ -10,6 +10,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from re import _parser as syntax
 
+import numpy as np
+
+# A symbol beyond the bytes, which stands between two texts and returns to the start.
+RESTART = 256
+_LANE_SYMBOLS = 512
 _ALL_BYTES = frozenset(range(256))
 _CLASS_ESCAPES = {
     syntax.CATEGORY_DIGIT: rb"\d",
@@ -43,6 +48,26 @@ class Automaton:
                 end = at + 1
         return end
 
+    def states_after(self, symbols: np.ndarray) -> np.ndarray:
+        """The state after each of many symbols.
+
+        The symbols are cut into lanes that all advance at once, each from state 0. The beginning of
+        each lane is then corrected from the true state until both agree, mostly within a few bytes.
+        """
+        moves = np.pad(np.array(self.table, np.int32), [(0, 0), (0, 1)])
+        lanes = np.pad(symbols, (0, -len(symbols) % _LANE_SYMBOLS)).reshape(-1, _LANE_SYMBOLS)
+        steps = np.zeros((_LANE_SYMBOLS + 1, len(lanes)), np.int32)
+        for step, column in enumerate(np.ascontiguousarray(lanes.T)):
+            steps[step + 1] = moves.take(steps[step] * moves.shape[1] + column)
+        states = steps[1:].T.flatten()[: len(symbols)]
+        for start in range(_LANE_SYMBOLS, len(symbols), _LANE_SYMBOLS):
+            for at in range(start, len(symbols)):
+                true_state = moves[states[at - 1], symbols[at]]
+                if states[at] == true_state:
+                    break
+                states[at] = true_state
+        return states
+
 
 def compile_anchored(pattern: str) -> Automaton:
     """The automaton that accepts exactly the matches of a pattern."""

@@ -6,19 +6,19 @@ Only from those places does a rule's own automaton read on to the end of the mat
 scanned where they lie, without a shuffle.
 """
 
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.automaton import Automaton, compile_anchored, compile_start_finder
+from cardlens.llm.automaton import RESTART, Automaton, compile_anchored, compile_start_finder
 from cardlens.llm.columns import utf8
 from cardlens.llm.spans import kind_tag, replace_spans
-from cardlens.llm.tasks import map_values
+from cardlens.llm.tasks import map_slices
 
 
 @dataclass(frozen=True)
@@ -70,30 +70,33 @@ class Scanner:
     wholes: Sequence[Automaton]
     leads: Sequence[Automaton]
 
-    def __call__(self, data: bytes) -> list[tuple[str, int, int]]:
-        """The ``(kind, start, end)`` of each secret in UTF-8 text, by start and then by rule."""
+    def __call__(self, texts: list[bytes]) -> Iterator[list[tuple[str, int, int]]]:
+        """For each UTF-8 text, the ``(kind, start, end)`` of its secrets, by start and rule."""
+        bounds = np.cumsum([0, *[len(data) + 1 for data in texts]])
+        symbols = np.frombuffer(b" ".join([*texts, b""]), np.uint8).astype(np.uint16)
+        symbols[bounds[1:] - 1] = RESTART
+        states = self.combined.states_after(symbols[::-1])[::-1]
+        starts = np.flatnonzero(np.array([*map(bool, self.combined.accepts)])[states])
+        starts_by_text = np.split(starts, np.searchsorted(starts, bounds[1:]))
+        for data, offset, own in zip(texts, bounds, starts_by_text):
+            yield self._spans(data, own - offset, states[own]) if len(own) else []
+
+    def _spans(self, data: bytes, starts: np.ndarray, states: np.ndarray) -> list[tuple]:
+        starts_by_rule = defaultdict(list)
+        for start, state in zip(starts.tolist(), states.tolist()):
+            for rule in self.combined.accepts[state]:
+                starts_by_rule[rule].append(start)
         found = sorted(
             (start, rule, end)
-            for rule, starts in self._match_starts(data).items()
-            for start, end in self._matches(rule, data, reversed(starts))
+            for rule, own in starts_by_rule.items()
+            for start, end in self._matches(rule, data, own)
         )
         offsets = sorted({0, *(offset for start, _, end in found for offset in (start, end))})
         steps = (len(data[a:b].translate(None, _CONTINUATION_BYTES)) for a, b in pairwise(offsets))
         points = dict(zip(offsets, accumulate(steps, initial=0)))
         return [(self.rules[rule].kind, points[start], points[end]) for start, rule, end in found]
 
-    def _match_starts(self, data: bytes) -> dict[int, array]:
-        table, accepts = self.combined.table, self.combined.accepts
-        starts: dict[int, array] = defaultdict(lambda: array("q"))
-        state = 0
-        for read, byte in enumerate(data[::-1], start=1):
-            state = table[state][byte]
-            if accepts[state]:
-                for rule in accepts[state]:
-                    starts[rule].append(len(data) - read)
-        return starts
-
-    def _matches(self, rule: int, data: bytes, starts: Iterator[int]) -> Iterator[tuple[int, int]]:
+    def _matches(self, rule: int, data: bytes, starts: list[int]) -> Iterator[tuple[int, int]]:
         end = 0
         for start in starts:
             if start >= end:
@@ -126,7 +129,7 @@ def scan_secrets(
     are. Other odd input is treated as the package describes.
     """
     span_type = "array<struct<kind: string, start: int, end: int>>"
-    scanned = docs.withColumn(output, map_values(utf8(text), compile_rules(rules), span_type))
+    scanned = docs.withColumn(output, map_slices(utf8(text), compile_rules(rules), span_type))
     spans = F.col(output)
     masked = replace_spans(F.col(text), spans, kind_tag)
     return scanned.withColumn(output, F.struct(spans.alias("spans"), masked.alias("text")))

@@ -56,12 +56,12 @@ def test_one_pass_finds_what_a_search_per_rule_finds():
     rng = random.Random(6)
     names = ["token", "PassWord", "passwd", "api_key", "APIKEY", "ſecret", "token=", "AKIA"]
     pieces = [*names, *"=: \"'\né🏠", " = ", "abc", "0123456789ab", "ABCDEF12"]
-    scan, kinds = secrets.compile_rules(secrets.BASE_RULES), set()
-    for _ in range(20_000):
-        text = "".join(rng.choices(pieces, k=rng.randint(0, 16)))
-        assert scan(text.encode()) == plain_spans(text)
-        kinds |= {kind for kind, _, _ in plain_spans(text)}
-    assert kinds == PLAIN_RULES.keys()
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 16))) for _ in range(20_000)]
+    texts.append(f"token{' ' * 2000}={' ' * 2000}{'x' * 2000}")
+    expected = list(map(plain_spans, texts))
+    assert {kind for spans in expected for kind, _, _ in spans} == PLAIN_RULES.keys()
+    scan = secrets.compile_rules(secrets.BASE_RULES)
+    assert list(scan([text.encode() for text in texts])) == expected
 
 
 def test_secrets_are_masked(spark):
