@@ -1,4 +1,4 @@
-"""The corpus operators over a folder with the tables ``documents``, ``labels`` and ``benchmark``."""
+"""The corpus operators over a folder of ``documents``, ``labels`` and ``benchmark`` tables."""
 
 from collections.abc import Iterable
 
@@ -47,7 +47,10 @@ def new_slot_map(docs: DataFrame) -> sharding.SlotMap:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ``shard``, of eight with equal bytes, and its position there as ``slot``."""
+    """Each document's ``shard``, of eight with equal bytes, and its position there as ``slot``.
+
+    The checksum of a null text is null.
+    """
     docs = read_table(spark, data_dir, "documents")
     checked = docs.withColumn("text_crc32", F.crc32(F.col("text").cast("binary")))
     return sharding.assign_shards(checked, new_slot_map(docs)).select(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from cardlens.llm import queries
+from cardlens.llm.__main__ import main
 from cardlens.operators.sizing import write_out
-from tests.helpers import frame, plan_of
+from tests.helpers import assert_same, frame, plan_of
 from tests.llm.corpora import prose
 
 
@@ -83,3 +84,12 @@ def test_built_in_operators_run_no_python_and_no_cross_join(spark, small_data, m
 def test_scans_read_each_text_once_and_shuffle_nothing(spark, small_data, name):
     steps = re.findall(r"\n\(\d+\) (\w+)", plan_of(getattr(queries, name)(spark, small_data)))
     assert steps.count("ArrowEvalPython") == 1 and "Exchange" not in steps
+
+
+@pytest.mark.parametrize("name", ["shard_documents", "remove_repeated_passages"])
+def test_lost_shuffle_outputs_change_nothing(spark, small_data, tmp_path, request, name):
+    main([name, "--data", small_data, "--output", f"{tmp_path}/undisturbed"])
+    for fixture in ("as_if_large", "losing_outputs"):
+        request.getfixturevalue(fixture)
+    disturbed = getattr(queries, name)(spark, small_data)
+    assert_same(disturbed, spark.read.parquet(f"{tmp_path}/undisturbed"))
