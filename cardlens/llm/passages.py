@@ -46,9 +46,8 @@ def remove_repeated_passages(
         .groupBy(key)
         .agg(_merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias(output))
     )
-    marked = balanced_join(
-        keyed.drop(output), measure(removals, write_out), [key], "left", probe=hashed
-    )
+    # The removals grow with the corpus, so they are neither stored nor sized for a broadcast.
+    marked = keyed.drop(output).join(removals, key, "left")
     removed = F.coalesce(output, F.array())
     left = remove_spans(F.col(text), removed)
     result = F.struct(removed.alias("removed"), left.alias("text"))
