@@ -10,6 +10,7 @@ from cardlens.operators.skew import balanced_join
 from cardlens.session import shuffle_tasks
 
 MAX_EDITS = 2
+_SLOTS_PER_STRETCH = 32
 # Up to this many comparisons cost less than the wildcard patterns of a typical name.
 DIRECT_COMPARISON_LIMIT = 256
 
@@ -125,11 +126,14 @@ def _link_by_patterns(entries: DataFrame) -> DataFrame:
         return _between(text, F.shiftright(after_slot + 1, 1), F.shiftright(before_slot, 1))
 
     pattern = F.array(kept(F.lit(0), first), kept(first, second), kept(second, last_slot))
-    # Each text becomes hundreds of rows, so the texts are spread over all tasks beforehand.
+    # Each text becomes hundreds of rows, so the texts are spread over all tasks beforehand, and a
+    # long one in several stretches.
+    start, step = F.col("start"), F.lit(_SLOTS_PER_STRETCH)
     patterns = (
-        entries.repartition(shuffle_tasks(entries.sparkSession), "node", "text")
+        entries.withColumn("start", F.explode(F.sequence(F.lit(0), last_slot, step)))
+        .repartition(shuffle_tasks(entries.sparkSession), "node", "text", "start")
         .distinct()
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last_slot)))
+        .withColumn("first", F.explode(F.sequence(start, F.least(start + step - 1, last_slot))))
         .withColumn("second", F.explode(F.sequence(first + first % 2, last_slot)))
         .select("node", "block", pattern.alias("pattern"))
     )

@@ -108,7 +108,7 @@ class Table:
         return self._write(rows, base, kept, notes)
 
     def patch(self, rows: DataFrame, key: str, notes: Notes | None = None) -> "Table":
-        """Write only ``rows``, which readers then take in place of all stored rows of their keys."""
+        """Write only ``rows``, which readers take in place of all stored rows of their keys."""
         base = self._latest()
         if MONTH in rows.columns or base.patch_key not in (None, key):
             raise ValueError("only a table without months is patched, and by one key")
