@@ -151,7 +151,7 @@ def fit_label_model(
 def judge_quality(
     measured: DataFrame, model: LabelModel, min_words: int = 50, signals: str = "quality"
 ) -> DataFrame:
-    """Extend the counts of :func:`measure_texts` by ``votes``, ``probability`` and the verdict.
+    """Extend the counts of :func:`measure_texts` by ``votes``, ``probability`` and the decision.
 
     A text has ``base_failed`` if it has under ``min_words`` words, as null and empty ones do, or if
     over half of them are repeats. Any other is ``kept`` if its probability is at least one half.
@@ -163,12 +163,13 @@ def judge_quality(
         for rule, weights in zip(model.rules, model.vote_weights())
     )
     failed = (found["n_words"] < min_words) | (2 * found["n_repeat_words"] > found["n_words"])
-    verdict = (
+    decision = (
         found.withField("probability", (1 + F.tanh(log_odds / 2)) / 2)
         .withField("base_failed", failed)
         .withField("kept", ~failed & (log_odds >= 0))
     )
-    return measured.withColumn(signals, found.withField("votes", votes)).withColumn(signals, verdict)
+    voted = measured.withColumn(signals, found.withField("votes", votes))
+    return voted.withColumn(signals, decision)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -213,11 +214,10 @@ def _most_likely_model(
         return (part + _PRIOR_TEXTS * prior) / (part + rest + _PRIOR_TEXTS)
 
     def accuracy(rule_no: int, truth: int) -> float:
-        right, wrong = (
-            sum(count for (votes, _), count in zip(patterns, texts[truth]) if votes[rule_no] == vote)
-            for vote in (truth, -truth)
-        )
-        return smoothed(right, wrong, _PRIOR_ACCURACY[truth])
+        by_vote = dict.fromkeys((GOOD, ABSTAIN, BAD), 0.0)
+        for (votes, _), count in zip(patterns, texts[truth]):
+            by_vote[votes[rule_no]] += count
+        return smoothed(by_vote[truth], by_vote[-truth], _PRIOR_ACCURACY[truth])
 
     def accuracies(rule_no: int) -> dict[int, float]:
         # A rule may prove useless, but its objection never speaks for a text.

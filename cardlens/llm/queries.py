@@ -102,8 +102,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = write_out(quality.measure_texts(docs).select("doc_id", "quality"))
     judged = quality.judge_quality(measured, quality.fit_label_model(measured))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdict = ["base_failed", "kept", "probability"]
-    return judged.select("doc_id", *[f"quality.{name}" for name in counts + verdict])
+    decision = ["base_failed", "kept", "probability"]
+    return judged.select("doc_id", *[f"quality.{name}" for name in counts + decision])
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardlens.llm import mixing, queries
 from tests.helpers import frame, settings

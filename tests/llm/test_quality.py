@@ -1,4 +1,4 @@
-"""Exact counts, accuracies learned without labels, and verdicts."""
+"""Exact counts, accuracies learned without labels, and decisions."""
 
 import random
 from collections import Counter
