@@ -32,12 +32,24 @@ def _with_place(found: Measured, answer: Sequence[str]) -> DataFrame:
 def _in_asked_months(transactions: DataFrame, asked: DataFrame, first: str, last: str) -> DataFrame:
     """The transactions of the months that some question touches, by a filter that prunes files.
 
-    The calendar bounds the number of these months.
+    The calendar bounds what is collected: the longest period that begins in each month.
     """
-    touched = F.explode(F.sequence(dates.month_index(F.col(first)), dates.month_index(F.col(last))))
-    months = asked.select(touched.alias("month")).agg(F.collect_set("month")).first()[0]
-    keys = [f"{month // 12:04d}{month % 12 + 1:02d}" for month in sorted(months)]
-    return with_lookup_keys("transactions", transactions).where(F.col("month_key").isin(keys))
+    begin, end = (dates.month_index(F.col(name)) for name in (first, last))
+    months: list[int] = []
+    for start, stop in sorted(asked.groupBy(begin).agg(F.max(end) + 1).collect()):
+        months += range(max(start, months[-1] + 1) if months else start, stop)
+    keyed = with_lookup_keys("transactions", transactions)
+    if not months:
+        return keyed.limit(0)
+    gaps = sorted({*range(months[0], months[-1])} - {*months})
+    within = keyed.where(f"month_key BETWEEN {_listed(months[:1])} AND {_listed(months[-1:])}")
+    if len(gaps) > len(months):
+        return within.where(f"month_key IN ({_listed(months)})")
+    return within.where(f"month_key NOT IN ({_listed(gaps)})") if gaps else within
+
+
+def _listed(months: Sequence[int]) -> str:
+    return ", ".join(f"'{month // 12:04d}{month % 12 + 1:02d}'" for month in months)
 
 
 def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -46,7 +58,8 @@ def zip_months(questions: DataFrame, transactions: DataFrame, customers: DataFra
     Each ZIP and month is listed and ordered once, however many questions ask for it.
     """
     keys = ["cust_zip", "month_key"]
-    asked = measure(questions.select("request_id", *keys))
+    possible = questions.where(dates.month_of_year(F.col("month_key")).between(1, 12))
+    asked = measure(possible.select("request_id", *keys))
     homes = customers.select(F.col("ssn").alias("cust_ssn"), "cust_zip")
     residents = balanced_join(homes, asked.select(*keys).distinct(), ["cust_zip"])
     purchases = _in_asked_months(transactions, asked.frame, "month_key", "month_key")

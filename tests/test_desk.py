@@ -180,10 +180,30 @@ def test_only_asked_months_are_read_and_each_row_is_ranked_once(
     with settings(spark, SIXTEEN_TASKS_WITHOUT_BROADCASTS):
         assert answer(asked, desk.transactions, desk.customers).count() == 5
     plan, ranked = stored[-1]
-    assert "(month_key = 202403)" in plan.partition("PartitionFilters:")[2].splitlines()[0]
+    pruning = plan.partition("PartitionFilters:")[2].splitlines()[0]
+    assert "(month_key >= 202403), (month_key <= 202403)" in pruning
     assert ranked.rows == 1
 
 
+@pytest.mark.parametrize(
+    ("periods", "expected"),
+    [
+        ([("10000101", "99991231")], [(0, 1, 3), (0, 2, 2), (0, 3, 1)]),
+        ([("20230101", "20240131"), ("20240301", "20250101")], [(1, 1, 3)]),
+        ([("10000101", "10000101"), ("20240201", "20240228")], [(1, 1, 1)]),
+        ([], []),
+    ],
+)
+def test_histories_of_very_long_and_very_distant_periods(spark, desk, periods, expected):
+    rows = [
+        {"request_id": n, "request_kind": "history_ssn", "ssn": 1, "start_text": a, "end_text": b}
+        for n, (a, b) in enumerate(periods)
+    ]
+    asked = requests.well_formed(raw_table(spark, "desk_requests", rows), "history_ssn")
+    found = lookups.histories(asked, desk.transactions, desk.customers, ["ssn"])
+    assert sorted_rows(found.select("request_id", "place", "transaction_id")) == expected
+
+
 @pytest.mark.parametrize(("kind", "by"), [("account_ssn", ["ssn"]), ("account_name", NAME_KEYS)])
 def test_a_much_asked_large_account_is_answered_by_many_tasks(spark, desk, kind, by):
     used = spark.range(0, 4000, numPartitions=1).select(
