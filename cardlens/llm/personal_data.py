@@ -84,10 +84,10 @@ def sanitise(
 def _holders(corpus: DataFrame) -> DataFrame:
     """Each distinct text with identifiers: its ``copies``, and the ``identifiers``."""
     candidates = corpus.where(may_hold_identifier(F.col("text")))
-    distinct = candidates.groupBy("digest", "text").agg(F.count("*").alias("copies"))
     # The generator keeps the filter from searching the text a second time.
     found = F.explode(F.array(find_identifiers(F.col("text"))))
-    return distinct.withColumn("identifiers", found).where(F.size("identifiers") > 0)
+    holding = candidates.withColumn("identifiers", found).where(F.size("identifiers") > 0)
+    return holding.groupBy(holding.columns).agg(F.count("*").alias("copies"))
 
 
 def _entity(identifier: Column) -> Column:
