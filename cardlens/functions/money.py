@@ -21,10 +21,14 @@ def cents_of(whole: Column, millionths: Column) -> Column:
 
 def to_cents(dollars: Column) -> Column:
     """Dollars as cents, free of binary noise. Real fractions of a cent are kept."""
+    return cents_of(*_cent_parts(dollars))
+
+
+def _cent_parts(dollars: Column) -> tuple[Column, Column]:
     whole = F.rint(dollars * 100)
     beyond = dollars.try_cast("decimal(22,8)") * 100 - whole.try_cast("decimal(16,0)")
     millionths = F.coalesce((beyond * _MILLION).cast("double"), F.lit(0.0))
-    return cents_of(whole, F.when(whole / 100 != dollars, millionths).otherwise(0.0))
+    return whole, F.when(whole / 100 != dollars, millionths).otherwise(0.0)
 
 
 def sum_cents(cents: Column | str, window: WindowSpec | None = None) -> Column:
@@ -42,14 +46,17 @@ def whole_cents(dollars: Column) -> Column:
 
 def to_dollars(cents: Column) -> Column:
     """Cents as dollars rounded to the cent, halves away from zero."""
-    whole, millionths = cents["whole"], cents["millionths"]
+    return _rounded_dollars(*[cents[part] for part in CENT_PARTS])
+
+
+def _rounded_dollars(whole: Column, millionths: Column) -> Column:
     sign = F.signum(whole * _MILLION + millionths)
     return (whole + sign * F.floor((sign * millionths + _MILLION / 2) / _MILLION) + 0.0) / 100
 
 
 def total_dollars(dollars: Column) -> Column:
     """Aggregate: the sum of the non-null amounts rounded to cents, null if there is none."""
-    return to_dollars(sum_cents(to_cents(dollars)))
+    return _rounded_dollars(*map(F.sum, _cent_parts(dollars)))
 
 
 def format_money(dollars: Column) -> Column:

@@ -3,10 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardlens.functions.dates import month_of
 from cardlens.plans.loading import cleaning
 from cardlens.sources.files import read_raw_table, stream_raw_table
-from cardlens.sources.warehouse import Warehouse
+from cardlens.sources.warehouse import MONTH, Warehouse
 
 
 class Dataset:
@@ -50,6 +52,15 @@ class Dataset:
         """The curated transactions."""
         return cleaning.clean_transactions(self.raw("card_transactions"))
 
+    @cached_property
+    def transactions_by_day(self) -> DataFrame:
+        """The curated transactions, for jobs that test the day and the month several times.
+
+        The generator keeps Catalyst from copying the date arithmetic into each of those tests.
+        """
+        dated = self.transactions.withColumn("timed", F.explode(F.array("timed")))
+        return dated.withColumn(MONTH, month_of(F.col("timed")))
+
     @cached_property
     def deliveries(self) -> DataFrame:
         """The curated transactions with ``delivered_on``, the day each row arrived."""

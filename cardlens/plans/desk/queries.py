@@ -17,7 +17,8 @@ WINTER_HEALTHCARE = {"type": "Healthcare", "start": date(2023, 11, 15), "end": d
 def _inputs(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, ...]:
     data = Dataset(spark, data_dir)
     questions = requests.well_formed(data.raw("desk_requests"), kind)
-    return questions, data.transactions, data.cardholders
+    transactions = data.transactions if kind.startswith("account") else data.transactions_by_day
+    return questions, transactions, data.cardholders
 
 
 def transactions_by_zip_month(spark: SparkSession, data_dir: str) -> DataFrame:

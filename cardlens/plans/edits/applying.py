@@ -96,13 +96,15 @@ def store_edits(warehouse: Warehouse, edits: DataFrame, mark: Notes | None = Non
     # The widths are those of the load, so shortening the longest value refuses no later edit.
     widths = table.notes().get("widths") or rules.field_widths(table.read())
     notes = {**(mark or {}), "widths": widths}
-    judged = measure(rules.judge(edits, stored, widths))
+    judged, customers = run_together(
+        warehouse.spark, lambda: measure(rules.judge(edits, stored, widths)), stored.count
+    )
     accepted, refused = judged.subset(rules.accepted), judged.subset(rules.refused)
     touched = accepted.select("ssn")
     earlier = narrowed(journal.read(), touched) if journal.exists() else None
 
     def change_customers() -> None:
-        if judged.rows > _PATCH_SHARE * stored.count():
+        if judged.rows > _PATCH_SHARE * customers:
             table.rewrite(apply_edits(stored, accepted.frame, earlier), notes)
         else:
             changed = apply_edits(narrowed(stored, touched), accepted.frame, earlier)

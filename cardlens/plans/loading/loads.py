@@ -81,12 +81,14 @@ def build_warehouse(warehouse: Warehouse, sources: SourceFiles) -> DataFrame:
     table is replaced at once, so a run that stopped is simply started again.
     """
     spark = warehouse.spark
-    sources_read = {
-        "customers": files.read_json_lines(spark, sources.customers, CUSTOMER_FEED),
-        "branches": files.read_json_lines(spark, sources.branches, BRANCH_FEED),
-        "transactions": files.read_json_lines(spark, sources.transactions, TRANSACTION_FEED),
-        "loans": files.read_json_documents(spark, sources.loans, LOAN_FEED),
+    readers = {
+        "transactions": partial(files.read_json_lines, feed=TRANSACTION_FEED),
+        "customers": partial(files.read_json_lines, feed=CUSTOMER_FEED),
+        "loans": partial(files.read_json_documents, feed=LOAN_FEED),
+        "branches": partial(files.read_json_lines, feed=BRANCH_FEED),
     }
+    opening = [partial(read, spark, getattr(sources, name)) for name, read in readers.items()]
+    sources_read = dict(zip(readers, run_together(spark, *opening)))
     area_codes = files.read_area_codes(spark, sources.area_codes)
     cleaners = {
         "customers": partial(cleaning.keyed_customers, area_codes=area_codes),
@@ -99,9 +101,10 @@ def build_warehouse(warehouse: Warehouse, sources: SourceFiles) -> DataFrame:
         counts = Observation()
         observed = sources_read[name].observe(counts, *_source_counts(name))
         published = warehouse[name].replace(cleaners[name](observed)).read()
+        steps = [partial(_account, name, sources_read[name], counts, published)]
         if name == "customers":
-            warehouse["repeated_ssns"].replace(key_violations(published, "ssn"))
-        return _account(name, sources_read[name], counts, published)
+            steps.append(partial(_report_repeats, warehouse, published))
+        return run_together(spark, *steps)[0]
 
     accounts = run_together(spark, *[partial(load, name) for name in sources_read])
     widths = [row for account in accounts for row in account.widths]
@@ -109,11 +112,15 @@ def build_warehouse(warehouse: Warehouse, sources: SourceFiles) -> DataFrame:
         load_report=literal_rows(spark, _REPORT_COLUMNS, [account.report for account in accounts]),
         column_widths=literal_rows(spark, _WIDTH_COLUMNS, widths),
     )
-    if repeats := warehouse["repeated_ssns"].read().count():
-        log.warning("%d customer numbers occur more than once; see repeated_ssns", repeats)
     return warehouse["load_report"].read()
 
 
+def _report_repeats(warehouse: Warehouse, customers: DataFrame) -> None:
+    repeated = warehouse["repeated_ssns"].replace(key_violations(customers, "ssn"))
+    if repeats := repeated.read().count():
+        log.warning("%d customer numbers occur more than once; see repeated_ssns", repeats)
+
+
 def column_widths(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The longest value of every text column of the curated tables."""
     widths = {name: string_widths(rows.drop(MONTH)) for name, rows in tables.items()}
