@@ -37,7 +37,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     window: int = 20
     kept_characters: int = 3
 
