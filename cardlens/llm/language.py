@@ -19,7 +19,7 @@ from cardlens.llm.columns import text_or_empty, utf8
 from cardlens.llm.context_tree import MAX_ORDER, ContextTree, grams_of
 from cardlens.llm.tasks import map_slices, small_slices
 from cardlens.operators.ordered import ordered_groups, row_number
-from cardlens.operators.sizing import measure
+from cardlens.operators.sizing import Measured, measure
 
 UNDETERMINED = "und"
 
@@ -57,10 +57,7 @@ def fit_languages(
     )
     forms = F.array(*[_last_bytes(F.col("gram"), length) for length in range(1, order + 2)])
     nodes = measure(_summed(longest.withColumn("gram", F.explode(forms))))
-    share = max_nodes // max(1, nodes.frame.select("language").distinct().count())
-    # A gram is no more frequent than its shorter forms and sorts after them, so they stay with it.
-    ranked = ordered_groups(nodes, ["language"], [F.desc("n"), "gram"]).add(rank=row_number())
-    kept = ranked.rows().where(F.col("rank") <= share).drop("rank").toArrow().to_pandas()
+    kept = _pruned(nodes, max_nodes).toArrow().to_pandas()
     trees = {
         name: ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
         for name, own in kept.sort_values("gram").groupby("language")
@@ -99,6 +96,16 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
 
 
+def _pruned(nodes: Measured, max_nodes: int) -> DataFrame:
+    sizes = nodes.frame.groupBy("language").count()
+    languages, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+    if languages * largest <= max_nodes:
+        return nodes.frame
+    # A gram is no more frequent than its shorter forms and sorts after them, so they stay with it.
+    ranked = ordered_groups(nodes, ["language"], [F.desc("n"), "gram"]).add(rank=row_number())
+    return ranked.rows().where(F.col("rank") <= max_nodes // languages).drop("rank")
+
+
 def _last_bytes(gram: Column, length: int) -> Column:
     marker = 1 << 8 * length
     return gram.bitwiseAND(marker - 1).bitwiseOR(marker)
