@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardlens.operators.sizing import checkpoint
 from cardlens.operators.skew import balanced_join
 from cardlens.plans.reports.loans import is_approved, is_rejected
-from cardlens.session import run_together
+from cardlens.session import new_scratch_path, run_together
 from cardlens.sources.warehouse import Warehouse
 
 # What a score may depend on. Gender and marriage are left out on purpose.
@@ -118,7 +118,11 @@ def fit_approval_model(decided: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / rows, standardization=False, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has
+    # observed a frame. A model that is read back has no summary.
+    path = new_scratch_path(decided.sparkSession, "model")
+    Pipeline(stages=[hasher, regression]).fit(training).save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, loans: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 
 from cardlens import sqlspec
+from cardlens.operators.sizing import measure
 from cardlens.plans.dataset import Dataset
 from cardlens.plans.loading.cleaning import clean_loans
 from cardlens.plans.models import approval, queries, segments, spending_patterns
@@ -139,3 +140,9 @@ def test_segments_are_fitted_on_every_type(spark, warehouse):
     assert fit.call_args.args[1].first().features.size == 105
     assert len({(row.cust_ssn % 5, row.segment_no) for row in found}) == 5
     assert {row.segment_no for row in found} == {1, 2, 3, 4, 5}
+
+
+def test_a_model_scores_in_a_session_that_has_measured_a_frame(spark, small_data):
+    loans = measure(Dataset(spark, small_data).loans.where("application_status IN ('Y', 'N')"))
+    scores = approval.score(approval.fit_approval_model(loans.frame), loans.frame)
+    assert scores.where("approve_chance > 0").count() == loans.rows
