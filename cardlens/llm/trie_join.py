@@ -5,9 +5,15 @@ pair is dropped when it has spent too many or one of its nodes is empty. Spark w
 trie, a few bits per pass, with one row for each value under each pair. A pair with few enough
 values is finished by one task. Larger pairs descend further, so crowded regions are split as deep
 as they need, and no task holds more than a fixed number of values.
+
+Near the root every node is filled, so errors spent there only multiply the pairs. The join avoids
+them with a search scheme (Kucherov et al., 2016). Values within distance k agree in one of k + 1
+blocks of bits, so the trie is walked in k + 1 turns. Each turn rotates another block to the root
+and grants the error budget only below it. Down to there, a value is under one pair per turn.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache, reduce
 
 import numpy as np
@@ -21,8 +27,39 @@ from cardlens.session import shuffle_tasks
 
 _BITS_PER_PASS = 4
 _PAIRS_AT_ONCE = 1 << 16
-# A pair of nodes: the lower of their prefixes, the bits in which these differ, and their length.
-_PAIR = ["prefix", "flips", "depth"]
+# A pair of nodes: its turn, the lower prefix, the bits where the prefixes differ, and their length.
+_PAIR = ["turn", "prefix", "flips", "depth"]
+
+
+@dataclass(frozen=True)
+class _Scheme:
+    """The turns in which the trie is walked, and the errors that a pair may spend in them."""
+
+    max_distance: int
+
+    @property
+    def block_bits(self) -> int:
+        return 64 // (self.max_distance + 1)
+
+    def budget(self, depth: int) -> int:
+        """The errors allowed within the first ``depth`` bits."""
+        return self.max_distance if depth > self.block_bits else 0
+
+    def rotations(self, value: str) -> Column:
+        """The value as each turn sees it."""
+        shifts = [turn * self.block_bits for turn in range(self.max_distance + 1)]
+        halves = [(F.shiftleft(value, n), F.shiftrightunsigned(value, -n % 64)) for n in shifts]
+        return F.array(*[high.bitwiseOR(low) for high, low in halves])
+
+    def new_pairs(self, turn: int, rotated: np.ndarray) -> np.ndarray:
+        """Two rows of values rotated back, without the pairs that belong to another turn."""
+        shift = turn * self.block_bits
+        pairs = rotated >> np.uint64(shift) | rotated << np.uint64(-shift % 64)
+        for block in range(turn + 1):
+            mask = np.uint64((2**self.block_bits - 1) << (64 - (block + 1) * self.block_bits))
+            agree = (pairs[0] ^ pairs[1]) & mask == 0
+            pairs = pairs.compress(agree if block == turn else ~agree, axis=1)
+        return pairs
 
 
 def close_pairs(values: DataFrame, max_distance: int, values_per_task: int = 250_000) -> DataFrame:
@@ -32,9 +69,12 @@ def close_pairs(values: DataFrame, max_distance: int, values_per_task: int = 250
     """
     if values_per_task < 2:
         raise ValueError("a task must take at least two values")
-    members, finished = values.select("value", F.lit(0).cast("bigint").alias("flips")), []
+    if not 0 <= max_distance < 64:
+        raise ValueError("the distance must be from 0 to 63")
+    scheme = _Scheme(max_distance)
+    members, finished = _under_roots(values, scheme), []
     for depth in range(_BITS_PER_PASS, 65, _BITS_PER_PASS):
-        members = _descend(members, depth, max_distance)
+        members = _descend(members, depth, scheme)
         pairs = measure(_live_pairs(members, depth))
         is_large = F.col("size") > values_per_task
         small, large = (
@@ -44,13 +84,14 @@ def close_pairs(values: DataFrame, max_distance: int, values_per_task: int = 250
         finished.append(small)
         if pairs.frame.where(is_large).isEmpty():
             break
-        members = write_out(large.select("value", "flips"))
+        members = write_out(large.select("turn", "value", "flips"))
 
     def finish(pair: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, flips, depth = (part.as_py() for part in pair)
+        turn, _, flips, depth = (part.as_py() for part in pair)
         own = np.concatenate([batch["value"].to_numpy() for batch in batches]).view(np.uint64)
-        for a, b in _walk(np.sort(own), depth, flips % 2**64, max_distance):
-            yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
+        for close in _walk(np.sort(own), depth, flips % 2**64, scheme):
+            a, b = scheme.new_pairs(turn, close).view(np.int64)
+            yield pa.record_batch({"a": a, "b": b})
 
     tasks = shuffle_tasks(values.sparkSession)
     dealt = reduce(DataFrame.unionByName, finished).repartition(tasks, *_PAIR)
@@ -61,14 +102,21 @@ def _node(depth: int) -> Column:
     return F.shiftleft(F.shiftright("value", 64 - depth), 64 - depth)
 
 
-def _descend(members: DataFrame, depth: int, max_distance: int) -> DataFrame:
+def _under_roots(values: DataFrame, scheme: _Scheme) -> DataFrame:
+    turned = F.posexplode(scheme.rotations("value")).alias("turn", "value")
+    return values.select(turned, F.lit(0).cast("bigint").alias("flips"))
+
+
+def _descend(members: DataFrame, depth: int, scheme: _Scheme) -> DataFrame:
     """Move each value under the pairs, ``depth`` bits deep, that its errors left can reach."""
-    new_flips = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(2**_BITS_PER_PASS - 1)))
+    free_bits = min(max(depth - scheme.block_bits, 0), _BITS_PER_PASS)
+    new_flips = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(2**free_bits - 1)))
     return (
-        members.select("value", "flips", new_flips.alias("new_flips"))
+        members.select("turn", "value", "flips", new_flips.alias("new_flips"))
         .withColumn("flips", F.col("flips").bitwiseOR(F.shiftleft("new_flips", 64 - depth)))
-        .where(F.bit_count("flips") <= max_distance)
+        .where(F.bit_count("flips") <= scheme.budget(depth))
         .select(
+            "turn",
             F.least(_node(depth), _node(depth).bitwiseXOR(F.col("flips"))).alias("prefix"),
             "flips",
             F.lit(depth).alias("depth"),
@@ -86,10 +134,8 @@ def _live_pairs(members: DataFrame, depth: int) -> DataFrame:
     return counted.where((size > 1) & ((F.col("flips") == 0) | under_first.between(1, size - 1)))
 
 
-def _walk(
-    values: np.ndarray, depth: int, flips: int, max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs under one pair of nodes, whose sorted values are given.
+def _walk(values: np.ndarray, depth: int, flips: int, scheme: _Scheme) -> Iterator[np.ndarray]:
+    """The close pairs, as columns, under one pair of nodes whose sorted values are given.
 
     A node is a range of the values. A frontier has a column per pair: the start and end of both
     nodes, and the errors spent. Large frontiers are walked in pieces, depth first.
@@ -111,8 +157,8 @@ def _walk(
         bit, frontier = stack.pop()
         at_leaves = (frontier[1] - frontier[0] == 1) & (frontier[3] - frontier[2] == 1)
         a, b = values[frontier[0, at_leaves]], values[frontier[2, at_leaves]]
-        if (close := (a != b) & (np.bitwise_count(a ^ b) <= max_distance)).any():
-            yield a[close], b[close]
+        if (close := (a != b) & (np.bitwise_count(a ^ b) <= scheme.max_distance)).any():
+            yield np.stack([a[close], b[close]])
         if at_leaves.all():
             continue
         a_start, a_end, b_start, b_end, errors = frontier.compress(~at_leaves, axis=1)
@@ -121,7 +167,7 @@ def _walk(
             for b_bit, b_node in enumerate(b_children):
                 spent = errors + (a_bit != b_bit)
                 filled = (a_node[0] < a_node[1]) & (b_node[0] < b_node[1])
-                alive = filled & (spent <= max_distance) & (a_node[0] <= b_node[0])
+                alive = filled & (spent <= scheme.budget(64 - bit)) & (a_node[0] <= b_node[0])
                 deeper.append(np.stack([*a_node, *b_node, spent]).compress(alive, axis=1))
         frontier = np.hstack(deeper)
         for start in range(0, frontier.shape[1], _PAIRS_AT_ONCE):

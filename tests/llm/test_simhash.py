@@ -29,10 +29,12 @@ def test_fingerprints_equal_plain_ones():
         assert simhash.fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("max_distance", "values_per_task"), [(2, 10_000), (3, 10_000), (2, 150)])
+@pytest.mark.parametrize(
+    ("max_distance", "values_per_task"), [*[(bits, 10_000) for bits in (0, 1, 2, 3, 20)], (2, 150)]
+)
 def test_the_trie_join_finds_each_close_pair_once(spark, max_distance, values_per_task):
     rng = random.Random(10)
-    values = {0, 2**63, 2**64 - 1, *[rng.getrandbits(52) for _ in range(300)]}
+    values = {0, 2**63, 2**64 - 1, *[rng.getrandbits(40) for _ in range(300)]}
     for centre in [0, 2**64 - 1, *[rng.getrandbits(64) for _ in range(30)]]:
         for _ in range(20):
             values.add(centre ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(0, 3))}))
@@ -43,6 +45,15 @@ def test_the_trie_join_finds_each_close_pair_once(spark, max_distance, values_pe
     assert sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
+def test_a_deep_descent_copies_a_value_once_per_turn(spark):
+    scheme = trie_join._Scheme(max_distance=2)
+    values = spark.range(100).select(F.xxhash64("id").alias("value"))
+    members = trie_join._under_roots(values, scheme)
+    for depth in range(4, 21, 4):
+        members = trie_join._descend(members, depth, scheme)
+    assert members.count() == 300
+
+
 def test_the_query_gives_the_components_of_all_close_pairs(spark, medium_data):
     docs = queries.read_table(spark, medium_data, "documents").collect()
     prints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
