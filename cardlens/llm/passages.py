@@ -29,8 +29,8 @@ def remove_repeated_passages(
     A sentence is removed if it lies in a run that meets the ``rule`` and whose words, white space
     aside, occur earlier: in the same text, or in a document with a lower id. Null ids come last,
     and different texts of one id are ordered by hash. Rows equal in id and text are one document
-    and fare alike. A null or empty text stays as it is. Other odd input is treated as the package
-    describes.
+    and fare alike. A null or empty text stays as it is, and one without punctuation loses clauses
+    in place of sentences. Other odd input is treated as the package describes.
     """
     key = unused_name("document", docs)
     spans_of_text = map_values(F.make_valid_utf8(text_or_empty(text)), rule.spans, SPANS_TYPE)

@@ -2,17 +2,22 @@
 
 import re
 import struct
+import zlib
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 # A sentence runs to the end of its line, or to closing punctuation with white space behind it.
 _SENTENCE = re.compile(
     r"""(?=\S)(?:[^.!?。！？\n]++|[.!?]++["'”’»)\]]*+(?=\S))*+"""
     r"""[.!?。！？]*+["'”’»)\]]*+\s*+"""
 )
+_SPACED_WORD = re.compile(r"\S++\s*+")
 
 SPANS_TYPE = """array<struct<
     hash: bigint, check: int, start: int, end: int, repeats_own_text: boolean>>"""
@@ -25,37 +30,74 @@ class SpanRule:
     A run needs ``sentences`` sentences and ``min_words`` words, so that a few stock phrases are no
     passage. With ``long_words`` words it needs no more sentences, so that a passage is found even
     where sentences are very long or its first and last are joined to other text.
+
+    Text that runs on for over ``run_on_words`` words without ending a sentence, as transcripts do,
+    is cut into clauses of up to ``clause_words`` words, and these count as sentences. A passage
+    within such text is always found from ``long_words + 2 * clause_words - 1`` words on.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 25
+    run_on_words: int = 40
+    clause_words: int = 13
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.long_words) < 1:
             raise ValueError("a span needs a sentence and a word")
+        if not 1 <= self.clause_words <= self.run_on_words:
+            raise ValueError("a clause needs a word, and cannot be longer than a sentence")
 
     def spans(self, text: str) -> list[tuple[int, int, int, int, bool]]:
         """The shortest such run that starts, and that which ends, at each sentence.
 
         Together these cover every longer run. Each has a 96-bit hash of its words, its offsets
-        with the white space behind it, and whether the same text had it before.
+        with the white space behind it, and whether the same text had it before. Such repeats need
+        no join, so those that overlap are given as one, with the hash 0.
         """
-        found = _SENTENCE.findall(text)
-        offsets = list(accumulate(map(len, found), initial=len(text) - len(text.lstrip())))
-        words = [sentence.split() for sentence in found]
+        found = list(self._sentences(text))
+        if not found:
+            return []
+        lengths, words = zip(*found)
+        offsets = list(accumulate(lengths, initial=len(text) - len(text.lstrip())))
         plain = [" ".join(own).encode() for own in words]
         before = list(accumulate(map(len, words), initial=0))
         runs = {(first, self._end(before, first)) for first in range(len(found))}
         runs |= {(self._first(before, end), end) for end in range(1, len(before))}
-        spans, seen = [], set()
+        spans, repeats, seen = [], [], set()
         for first, end in sorted(runs):
-            if first >= 0 and end <= len(found):
-                digest = xxhash.xxh3_128_digest(b" ".join(plain[first:end]))
-                hashes = struct.unpack_from(">qi", digest)
-                spans.append((*hashes, offsets[first], offsets[end], digest in seen))
+            if first < 0 or end > len(found):
+                continue
+            digest = xxhash.xxh3_128_digest(b" ".join(plain[first:end]))
+            if digest not in seen:
                 seen.add(digest)
-        return spans
+                hashes = struct.unpack_from(">qi", digest)
+                spans.append((*hashes, offsets[first], offsets[end], False))
+            elif repeats and first <= repeats[-1][1]:
+                repeats[-1][1] = max(repeats[-1][1], end)
+            else:
+                repeats.append([first, end])
+        return spans + [(0, 0, offsets[first], offsets[end], True) for first, end in repeats]
+
+    def _sentences(self, text: str) -> Iterator[tuple[int, list[str]]]:
+        """The length and the words of each sentence, or of each clause of one that runs on."""
+        for sentence in _SENTENCE.findall(text):
+            words = sentence.split()
+            if len(words) <= self.run_on_words:
+                yield len(sentence), words
+            else:
+                offsets = list(accumulate(map(len, _SPACED_WORD.findall(sentence)), initial=0))
+                for first, end in pairwise(self._clause_bounds(words)):
+                    yield offsets[end] - offsets[first], words[first:end]
+
+    def _clause_bounds(self, words: list[str]) -> list[int]:
+        """Cut behind the word with the lowest hash in every window (Schleimer et al., 2003).
+
+        The words alone decide, so a passage is cut alike wherever it stands.
+        """
+        hashes = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32)
+        lowest = sliding_window_view(hashes, self.clause_words).argmin(axis=1)
+        return np.union1d(np.arange(len(lowest)) + lowest + 1, [0, len(words)]).tolist()
 
     def _end(self, before: list[int], first: int) -> int:
         usual = max(first + self.sentences, bisect_left(before, before[first] + self.min_words))

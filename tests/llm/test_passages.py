@@ -43,9 +43,24 @@ def test_a_passage_stays_in_its_first_document_and_stock_phrases_stay_everywhere
 
 
 def test_long_texts_are_handled_whole(spark):
-    endless = "word " * 100_000
+    endless, stutter = prose(1, 100_000).replace(".", ""), "word " * 100_000
     texts = [LONG_TEXT, f"New start. {LONG_TEXT}", endless, endless, "." * 100_000]
-    assert left_of(spark, texts) == [LONG_TEXT, "New start. ", endless, "", texts[4]]
+    expected = [LONG_TEXT, "New start. ", endless, "", texts[4]]
+    assert left_of(spark, [*texts, stutter, stutter]) == [*expected, "word ", ""]
+
+
+def test_a_passage_within_unpunctuated_text_goes_and_its_surroundings_stay(spark):
+    def run_on(seed, words):
+        return prose(seed, words).replace(".", "")
+
+    shared = [run_on(1000 + number // 2, 50) for number in range(200)]
+    own = [(run_on(number, 1 + number % 30), run_on(500 + number, 17)) for number in range(200)]
+    texts = [f"{start} {passage} {end}" for passage, (start, end) in zip(shared, own)]
+    left = left_of(spark, texts)
+    assert left[::2] == texts[::2]
+    for text, rest, (start, end) in list(zip(texts, left, own))[1::2]:
+        assert rest.startswith(start) and rest.endswith(end)
+        assert len(text.split()) - len(rest.split()) >= 25
 
 
 def test_the_query_empties_later_copies(spark, medium_data):
