@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.catalog import QUERIES, SUBJECTS
-from cardlens.plans.desk import pages
+from cardlens.operators.sizing import Measured
+from cardlens.plans.desk import pages, replay
 from cardlens.plans.desk.lookups import NAMES
 from cardlens.plans.desk.requests import Refusal
 from cardlens.plans.desk.single import Desk, by_ssn
 from cardlens.plans.edits import applying
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
-from cardlens.plans.loading import loads, loan_feed, merging, publishing
+from cardlens.plans.loading import loads, loan_feed, merging, publishing, updating
 from cardlens.plans.loading.cleaning import TABLE_KEYS
 from cardlens.plans.reports.refresh import refresh_reports
 from cardlens.session import build_session
@@ -69,6 +70,13 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return merged.groupBy("merge_action").count()
 
 
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a Parquet table of extract lines of all feeds, and account for every line."""
+    lines = spark.read.parquet(args.lines)
+    area_codes = files.read_area_codes(spark, args.area_codes)
+    return updating.update_warehouse(Warehouse(spark, args.warehouse), lines, area_codes)
+
+
 def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the loan endpoints listed in a text file and load their applications."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -107,11 +115,26 @@ def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     return pages.answer_batch(Warehouse(spark, args.warehouse), spark.read.parquet(args.requests))
 
 
+def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the whole answer to each of a Parquet table of requests, in numbered pages."""
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = [warehouse[name].read_with_keys() for name in ("transactions", "customers")]
+    return pages.whole_answers(spark.read.parquet(args.requests), *tables)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Parquet tables of requests and of edits together, in the order of their times."""
+    warehouse = Warehouse(spark, args.warehouse)
+    requests, edits = spark.read.parquet(args.requests), spark.read.parquet(args.edits)
+    _publish_edits(warehouse, replay.replay_session(warehouse, requests, edits))
+    return warehouse["session_answers"].read()
+
+
 def _edit_batch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a Parquet table of customer edits and show those that were refused."""
     warehouse = Warehouse(spark, args.warehouse)
     edits = spark.read.parquet(args.edits)
-    _store_edits(warehouse, edits)
+    _publish_edits(warehouse, applying.store_edits(warehouse, edits))
     return warehouse["refused_edits"].read().join(edits.select("edit_id").distinct(), "edit_id")
 
 
@@ -119,7 +142,7 @@ def _edit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set one field of one customer."""
     warehouse = Warehouse(spark, args.warehouse)
     edit = applying.single_edit(spark, args.ssn, args.field, args.value)
-    _store_edits(warehouse, edit)
+    _publish_edits(warehouse, applying.store_edits(warehouse, edit))
     if refusal := warehouse["refused_edits"].read().join(edit, "edit_id", "left_semi").first():
         raise SystemExit(f"refused: {refusal.reason}")
     return warehouse["customers"].read().where(by_ssn(args.ssn))
@@ -169,9 +192,9 @@ def _database(spark: SparkSession) -> Database:
     return database
 
 
-def _store_edits(warehouse: Warehouse, edits: DataFrame) -> None:
-    """Store edits, and show them at once in the configured database if it has the customers."""
-    edited = applying.store_edits(warehouse, edits).select("ssn")
+def _publish_edits(warehouse: Warehouse, accepted: Measured) -> None:
+    """Show stored edits at once in the configured database, if it has the customers."""
+    edited = accepted.select("ssn")
     database = Database.from_settings(warehouse.spark)
     if database is not None and database.has_table("customers"):
         publishing.publish_edits(database, warehouse["customers"].read_with_keys(), edited)
@@ -238,11 +261,14 @@ def _parser() -> ArgumentParser:
     merge = add(_merge, warehouse=str, extract=str)
     merge.add_argument("feed", choices=[feed.name for feed in LINE_FEEDS])
     merge.add_argument("--area-codes")
+    add(_update, warehouse=str, lines=str, area_codes=str)
     add(_fetch, warehouse=str, urls=str)
     add(_publish, warehouse=str)
     add(_compact, warehouse=str, table=str)
     add(_reports, warehouse=str, states=str)
     add(_answer, warehouse=str, requests=str)
+    add(_pages, warehouse=str, requests=str)
+    add(_replay, warehouse=str, requests=str, edits=str)
     add(_edit_batch, warehouse=str, edits=str)
     edit = add(_edit, warehouse=str, ssn=int, value=str)
     edit.add_argument("--field", choices=EDITABLE_FIELDS, required=True)

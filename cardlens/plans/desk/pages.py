@@ -1,4 +1,6 @@
-"""Answers cut to the page that the desk shows."""
+"""Answers in the pages that the desk shows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,18 +9,26 @@ from cardlens.operators.ordered import ordered_groups, row_number
 from cardlens.operators.sizing import Measured, checkpoint, measure
 from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.operators.top import top_per_group
+from cardlens.plans.desk import subjects
 from cardlens.plans.desk.lookups import NAMES, bills
-from cardlens.plans.desk.requests import HISTORY_KINDS, NAME_KINDS, SSN_KINDS, interpret, is_kind
+from cardlens.plans.desk.requests import ACCOUNT_KINDS, HISTORY_KINDS, is_kind
+from cardlens.plans.desk.subjects import PERIOD, PERSON
 from cardlens.plans.loading.cleaning import TRANSACTION_COLUMNS
 from cardlens.session import run_together
-from cardlens.sources.lookup_keys import NAME_KEYS
 from cardlens.sources.warehouse import Warehouse
 
 PAGE_ROWS = 1000
 
-# Stand-ins that sort below and above every real day key.
-_UNDATED, _END_OF_TIME = "", "99999999"
-_PERSON = (*NAMES, "cust_zip")
+# The columns of a whole answer, and the kinds of request that show each.
+_SHOWN_BY = {
+    **dict.fromkeys(
+        ("timed", "transaction_id", "transaction_value", "transaction_type"),
+        ("zip_month", *HISTORY_KINDS),
+    ),
+    **dict.fromkeys(("cust_ssn", *NAMES), (*ACCOUNT_KINDS, *HISTORY_KINDS)),
+    **dict.fromkeys(("branch_code", "cust_cc_no"), ACCOUNT_KINDS),
+    "cust_zip": ("zip_month",),
+}
 
 
 def _newest_first(*tie_breakers: str) -> list[Column]:
@@ -51,20 +61,23 @@ def answer_batch(
     """
     transactions = warehouse["transactions"].read_with_keys()
     customers = warehouse["customers"].read_with_keys()
-    judged = measure(_with_subject_and_period(interpret(requests)))
+    judged = measure(subjects.as_questions(requests))
     questions = judged.where(F.isnull("reason"))
 
     def write_pages() -> DataFrame:
-        asked = questions.where(F.isnotnull("subject"))
-        rows = _rows_of_subjects(asked.frame, transactions, customers)
-        runs = _answer_runs(asked, rows)
-        warehouse["transaction_answers"].replace(_pages(runs, rows, page_rows))
+        asked, keys = questions.where(F.isnotnull("subject")), ["subject"]
+        rows = measure(_rows_of_subjects(asked.frame, keys, transactions, customers))
+        runs = _answer_runs(asked, rows, keys)
+        first_pages = runs.withColumn("found_rows", F.least("found_rows", F.lit(page_rows)))
+        order = _newest_first("branch_code", "cust_cc_no", "cust_ssn", *PERSON)
+        lines = _lines(first_pages, rows, keys, order, page_rows)
+        shown = lines.select("request_id", "line_no", *TRANSACTION_COLUMNS, *PERSON)
+        warehouse["transaction_answers"].replace(shown)
         return runs.select("request_id", "found_rows")
 
     def write_others() -> DataFrame:
-        refused = judged.frame.where(F.isnotnull("reason"))
         warehouse.replace_all(
-            refused_requests=refused.select("request_id", "request_kind", "reason"),
+            refused_requests=subjects.refusals(judged.frame),
             bill_answers=bills(questions.frame.where(is_kind("bill")), transactions),
         )
         return warehouse["bill_answers"].read().select("request_id", F.lit(1).alias("found_rows"))
@@ -74,63 +87,55 @@ def answer_batch(
     return warehouse["request_outcomes"].replace(outcomes).read()
 
 
-def _subjects() -> dict[tuple[str, ...], Column]:
-    """For each group of kinds, the text by which a question or customer row names its subject."""
-    full_name = F.when(F.concat(*NAME_KEYS).isNotNull(), F.to_json(F.array(*NAME_KEYS)))
-    return {
-        SSN_KINDS: F.concat(F.lit("ssn "), F.col("ssn").cast("string")),
-        NAME_KINDS: full_name,
-        ("zip_month",): F.concat(F.lit("zip "), F.col("cust_zip").cast("string")),
-    }
-
-
-def _with_subject_and_period(requests: DataFrame) -> DataFrame:
-    """Put all requests but bills in one form: a subject and an inclusive range of day keys."""
-
-    def bound(typed: str, day_of_month: str, unbounded: str) -> Column:
-        return (
-            F.when(is_kind(*HISTORY_KINDS), F.col(typed))
-            .when(is_kind("zip_month"), F.concat("month_key", F.lit(day_of_month)))
-            .otherwise(unbounded)
-        )
+def whole_answers(
+    requests: DataFrame, transactions: DataFrame, customers: DataFrame, page_rows: int = PAGE_ROWS
+) -> DataFrame:
+    """Every row of the answer to every request, newest first, with ``page_no`` and ``line_no``.
 
-    subjects = [F.when(is_kind(*kinds), subject) for kinds, subject in _subjects().items()]
-    return requests.select(
-        *("request_id", "request_kind", "reason", "cust_cc_no", "month_key"),
-        F.coalesce(*subjects).alias("subject"),
-        bound("first_day", "01", _UNDATED).alias("first_day"),
-        bound("last_day", "31", _END_OF_TIME).alias("last_day"),
+    A request that is refused or has no match gives no rows, and columns that its kind does not show
+    are null. Each subject is sorted once per kind of request, however many requests ask about it.
+    """
+    questions = measure(subjects.as_questions(requests).where(F.isnull("reason")))
+    asked, keys = questions.where(F.isnotnull("subject")), ["subject", "request_kind"]
+    shown = [F.when(is_kind(*kinds), F.col(name)).alias(name) for name, kinds in _SHOWN_BY.items()]
+    found = _rows_of_subjects(asked.frame, keys, transactions, customers)
+    rows = measure(found.select(*keys, *shown))
+    order = _newest_first("cust_ssn", *NAMES, "branch_code", "cust_cc_no")
+    listed = _lines(_answer_runs(asked, rows, keys), rows, keys, order, page_rows)
+    billed = bills(questions.frame.where(is_kind("bill")), transactions).withColumns(
+        {"request_kind": F.lit("bill"), "line_no": F.lit(1)}
     )
+    before = F.col("line_no") - 1
+    paged = listed.unionByName(billed, allowMissingColumns=True).select(
+        *("request_id", "request_kind"),
+        (F.floor(before / page_rows) + 1).alias("page_no"),
+        (before % page_rows + 1).cast("int").alias("line_no"),
+        *(*_SHOWN_BY, "month_key", "bill_total"),
+    )
+    return paged.withColumnRenamed("cust_ssn", "ssn")
 
 
-def _day() -> Column:
-    return F.coalesce("timed", F.lit(_UNDATED))
-
-
-def _rows_of_subjects(asked: DataFrame, transactions: DataFrame, customers: DataFrame) -> Measured:
-    """The transactions of each subject asked about, within the span of the questions on it."""
-    spans = asked.groupBy("subject").agg(
+def _rows_of_subjects(
+    asked: DataFrame, keys: Sequence[str], transactions: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """For each group of questions equal in ``keys``, its subject's transactions in their span."""
+    spans = asked.groupBy(*keys).agg(
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
-    subject = F.explode(F.array(*_subjects().values())).alias("subject")
-    named = customers.select(F.col("ssn").alias("cust_ssn"), *_PERSON, subject)
+    named = customers.select(F.col("ssn").alias("cust_ssn"), *PERSON, subjects.each_subject())
     people = balanced_join(named, spans, ["subject"])
-    return measure(
-        balanced_join(transactions.select(*TRANSACTION_COLUMNS), people, ["cust_ssn"])
-        .where(_day().between(F.col("first_day"), F.col("last_day")))
-        .drop("first_day", "last_day")
-    )
+    owned = balanced_join(transactions.select(*TRANSACTION_COLUMNS), people, ["cust_ssn"])
+    return owned.where(subjects.in_period(subjects.day())).drop(*PERIOD)
 
 
-def _answer_runs(asked: Measured, rows: Measured) -> DataFrame:
+def _answer_runs(asked: Measured, rows: Measured, keys: Sequence[str]) -> DataFrame:
     """Per question with an answer: ``found_rows``, and the subject's newer rows ``skipped``."""
-    daily = rows.frame.groupBy("subject", _day().alias("day")).count()
-    periods = asked.select("request_id", "subject", "first_day", "last_day")
+    daily = rows.frame.groupBy(*keys, subjects.day().alias("day")).count()
     is_newer = F.col("day") > F.col("last_day")
     return checkpoint(
-        balanced_join(daily, periods, ["subject"], probe=False)
+        balanced_join(daily, asked.select("request_id", *keys, *PERIOD), keys, probe=False)
         .where(F.col("day") >= F.col("first_day"))
-        .groupBy("request_id", "subject")
+        .groupBy("request_id", *keys)
         .agg(
             F.sum(F.when(is_newer, F.col("count")).otherwise(0)).alias("skipped"),
             F.sum(F.when(~is_newer, F.col("count"))).alias("found_rows"),
@@ -139,37 +144,32 @@ def _answer_runs(asked: Measured, rows: Measured) -> DataFrame:
     )
 
 
-def _pages(runs: DataFrame, rows: Measured, page_rows: int) -> DataFrame:
-    """The first page of each run. It lies within two page-sized blocks of its subject's rows."""
-    order = _newest_first("branch_code", "cust_cc_no", "cust_ssn", *_PERSON)
-    numbered = ordered_groups(rows, ["subject"], order).add(number=row_number()).rows()
+def _lines(
+    runs: DataFrame, rows: Measured, keys: Sequence[str], order: Sequence[Column], block_rows: int
+) -> DataFrame:
+    """The rows of each run with their ``line_no``, fetched in blocks of their subject's rows."""
+    numbered = ordered_groups(rows, keys, order).add(number=row_number()).rows()
 
     def block_of(number: Column) -> Column:
-        return F.floor((number - 1) / page_rows)
+        return F.floor((number - 1) / block_rows)
 
-    skipped, shown_rows = F.col("skipped"), F.least("found_rows", F.lit(page_rows))
-    blocks = F.sequence(block_of(skipped + 1), block_of(skipped + shown_rows))
+    skipped, found_rows = F.col("skipped"), F.col("found_rows")
+    blocks = F.sequence(block_of(skipped + 1), block_of(skipped + found_rows))
     in_blocks = numbered.withColumn("block", block_of(F.col("number")))
     askers = runs.withColumn("block", F.explode(blocks))
     return (
-        fan_out(in_blocks, askers, ["subject", "block"], probe=False)
+        fan_out(in_blocks, askers, [*keys, "block"], probe=False)
         .withColumn("line_no", F.col("number") - skipped)
-        .where(F.col("line_no").between(1, shown_rows))
-        .select("request_id", "line_no", *TRANSACTION_COLUMNS, *_PERSON)
+        .where(F.col("line_no").between(1, found_rows))
     )
 
 
 def _outcomes(judged: DataFrame, sizes: DataFrame, page_rows: int) -> DataFrame:
     found_rows = F.coalesce("found_rows", F.lit(0))
-    outcome = (
-        F.when(F.isnotnull("reason"), "refused")
-        .when(found_rows == 0, "no_match")
-        .otherwise("answered")
-    )
     return judged.join(sizes, "request_id", "left").select(
         "request_id",
         "request_kind",
-        outcome.alias("outcome"),
+        subjects.outcome(found_rows),
         found_rows.alias("found_rows"),
         F.least(found_rows, F.lit(page_rows)).alias("shown_rows"),
     )

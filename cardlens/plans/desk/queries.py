@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.plans.dataset import Dataset
-from cardlens.plans.desk import lookups, pages, requests, views
+from cardlens.plans.desk import lookups, pages, replay, requests, views
 from cardlens.plans.desk.single import Desk
 from cardlens.sources.lookup_keys import NAME_KEYS
 
@@ -72,6 +72,21 @@ def answer_request_batch(
     return pages.answer_batch(warehouse, data.raw("desk_requests"))
 
 
+def request_answer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole answer to every request, whatever its kind, in pages of 1,000 rows."""
+    data = Dataset(spark, data_dir)
+    tables = data.transactions_by_day, data.cardholders
+    return pages.whole_answers(data.raw("desk_requests"), *tables)
+
+
+def replay_desk_session(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load customers and transactions, then run the edits and requests in the order of time."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.publish("customers", "transactions", target=target)
+    replay.replay_session(warehouse, data.raw("desk_requests"), data.raw("customer_edits"))
+    return warehouse["session_answers"].read()
+
+
 def desk_menu_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction types and branch states whose totals the desk can ask for."""
     data = Dataset(spark, data_dir)

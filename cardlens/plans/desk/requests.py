@@ -13,6 +13,7 @@ from cardlens.operators.skew import flag_known
 from cardlens.sources.lookup_keys import name_keys
 from cardlens.sources.schemas import RAW_TABLES
 
+ACCOUNT_KINDS = ("account_ssn", "account_name")
 HISTORY_KINDS = ("history_ssn", "history_name")
 SSN_KINDS = ("account_ssn", "history_ssn")
 NAME_KINDS = ("account_name", "history_name")

@@ -6,6 +6,7 @@ before they meet the table, so a much edited account joins like any other.
 """
 
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ from cardlens.sources.warehouse import Notes, Table, Warehouse
 _PATCH_SHARE = 0.25
 
 
+class Batch(NamedTuple):
+    """Edits as ``judged`` against a stored table, with that table's text widths and rows."""
+
+    judged: Measured
+    widths: dict[str, int]
+    customers: int
+
+
 def _latest_per_field(accepted: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """One row per ``ssn`` whose ``edits`` array holds the winning edit of each edited field.
 
@@ -86,25 +95,36 @@ def single_edit(spark: SparkSession, ssn: int, field_name: str, new_value: str)
 
 
 def store_edits(warehouse: Warehouse, edits: DataFrame, mark: Notes | None = None) -> Measured:
-    """Judge a batch, apply it to ``customers``, and list it in the two journals of edits.
+    """Judge edits and store them as :func:`store_batch` does."""
+    return store_batch(warehouse, judge_batch(warehouse["customers"], edits), mark)
 
-    A small batch writes only the customers that it changes. Each table takes ``mark`` as a note.
-    Storing a batch again changes no row. Returns the accepted edits.
-    """
-    table, journal = warehouse["customers"], warehouse["accepted_edits"]
+
+def judge_batch(table: Table, edits: DataFrame) -> Batch:
+    """Judge edits against the stored customers, changing nothing."""
     stored = table.read_with_keys()
     # The widths are those of the load, so shortening the longest value refuses no later edit.
     widths = table.notes().get("widths") or rules.field_widths(table.read())
-    notes = {**(mark or {}), "widths": widths}
     judged, customers = run_together(
-        warehouse.spark, lambda: measure(rules.judge(edits, stored, widths)), stored.count
+        table.spark, lambda: measure(rules.judge(edits, stored, widths)), stored.count
     )
+    return Batch(judged, widths, customers)
+
+
+def store_batch(warehouse: Warehouse, batch: Batch, mark: Notes | None = None) -> Measured:
+    """Apply a judged batch to ``customers``, and list it in the two journals of edits.
+
+    A small batch writes only the customers that it changes. Each table takes ``mark`` as a note.
+    Storing a batch again changes no row. Returns the accepted edits.
+    """
+    table, journal = warehouse["customers"], warehouse["accepted_edits"]
+    stored, judged = table.read_with_keys(), batch.judged
+    notes = {**(mark or {}), "widths": batch.widths}
     accepted, refused = judged.subset(rules.accepted), judged.subset(rules.refused)
     touched = accepted.select("ssn")
     earlier = narrowed(journal.read(), touched) if journal.exists() else None
 
     def change_customers() -> None:
-        if judged.rows > _PATCH_SHARE * customers:
+        if judged.rows > _PATCH_SHARE * batch.customers:
             table.rewrite(apply_edits(stored, accepted.frame, earlier), notes)
         else:
             changed = apply_edits(narrowed(stored, touched), accepted.frame, earlier)

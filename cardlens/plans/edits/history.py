@@ -1,6 +1,7 @@
 """What customers' fields were before each edit."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from cardlens.functions.ordering import nulls_last_struct
 from cardlens.operators.ordered import following, ordered_groups, previous, row_number
 from cardlens.operators.sizing import measure
-from cardlens.operators.skew import balanced_join
+from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.plans.edits.rules import EDITABLE_FIELDS, as_stored
+from cardlens.sources.lookup_keys import KEY_OF_NAME
 
 ADDRESS_FIELDS = ("full_street_address", "cust_city", "cust_state", "cust_zip")
 
@@ -49,7 +51,8 @@ def address_history(customers: DataFrame, accepted: DataFrame) -> DataFrame:
     Version 1 is the loaded address, valid since always. Every instant whose edits really change the
     address starts the next version, which is valid until the one after it starts.
     """
-    events = measure(_loaded_addresses(customers).unionByName(_address_edits(accepted)))
+    edits = _edits_per_instant(accepted, ADDRESS_FIELDS)
+    events = measure(_loaded_addresses(customers).unionByName(edits))
     changes = [
         F.isnotnull(name) & ~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in ADDRESS_FIELDS
     ]
@@ -69,6 +72,35 @@ def address_history(customers: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def customer_versions(
+    customers: DataFrame, accepted: DataFrame, fields: Sequence[str]
+) -> DataFrame:
+    """The ``fields`` of every customer row as they were from ``valid_from`` until ``valid_to``.
+
+    Each instant at which one of them was edited starts a version; a null bound is open. The keys
+    that names are matched by follow their edits.
+    """
+    since_always = customers.select("ssn").distinct()
+    edits = _edits_per_instant(accepted, fields)
+    events = measure(edits.unionByName(since_always, allowMissingColumns=True))
+    carried = {f"old_{name}": previous(F.col(name)) for name in fields}
+    set_so_far = F.struct(*[F.coalesce(name, f"old_{name}").alias(name) for name in fields])
+    periods = (
+        ordered_groups(events, ["ssn"], [F.asc_nulls_first("valid_from")])
+        .add(**carried, valid_to=following(F.col("valid_from")))
+        .rows()
+        .select("ssn", "valid_from", "valid_to", set_so_far.alias("edited"))
+    )
+    values = {name: F.col("edited")[name] for name in fields}
+    for name, key in KEY_OF_NAME.items():
+        if name in fields and key in customers.columns:
+            values[key] = F.lower(values[name])
+    return fan_out(periods, customers.select("ssn", *values), ["ssn"], probe=events).select(
+        *("ssn", "valid_from", "valid_to"),
+        *[F.coalesce(value, name).alias(name) for name, value in values.items()],
+    )
+
+
 def _loaded_addresses(customers: DataFrame) -> DataFrame:
     """The address of each customer's most recently updated row."""
     newest = (
@@ -80,15 +112,14 @@ def _loaded_addresses(customers: DataFrame) -> DataFrame:
     return newest.select("ssn", since_always, *[f"row.{name}" for name in ADDRESS_FIELDS])
 
 
-def _address_edits(accepted: DataFrame) -> DataFrame:
-    """One row per customer and instant with the address fields set then; the others are null."""
+def _edits_per_instant(accepted: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per customer and instant with those of the fields set then; the others are null."""
     field = F.col("field_name")
     last_set = {
-        name: F.max_by("stored_value", F.when(field == name, F.col("edit_id")))
-        for name in ADDRESS_FIELDS
+        name: F.max_by("stored_value", F.when(field == name, F.col("edit_id"))) for name in fields
     }
     return (
-        accepted.where(field.isin(*ADDRESS_FIELDS))
+        accepted.where(field.isin(*fields))
         .groupBy("ssn", F.col("edited_at").alias("valid_from"))
         .agg(*[as_stored(name, value).alias(name) for name, value in last_set.items()])
     )

@@ -28,7 +28,14 @@ log = logging.getLogger(__name__)
 
 _REPORT_COLUMNS = """table_name string, rows_read bigint, rows_dropped bigint,
     rows_published bigint, distinct_keys bigint, null_cells bigint"""
-_WIDTH_COLUMNS = "table_name string, column_name string, longest int, fitted_width int"
+WIDTH_COLUMNS = "table_name string, column_name string, longest int, fitted_width int"
+
+
+class Profile(NamedTuple):
+    """A curated table's rows, different keys and null cells, and its rows of ``column_widths``."""
+
+    counts: tuple[int, int, int]
+    widths: list[tuple]
 
 
 class _Account(NamedTuple):
@@ -103,19 +110,20 @@ def build_warehouse(warehouse: Warehouse, sources: SourceFiles) -> DataFrame:
         published = warehouse[name].replace(cleaners[name](observed)).read()
         steps = [partial(_account, name, sources_read[name], counts, published)]
         if name == "customers":
-            steps.append(partial(_report_repeats, warehouse, published))
+            steps.append(partial(report_repeats, warehouse, published))
         return run_together(spark, *steps)[0]
 
     accounts = run_together(spark, *[partial(load, name) for name in sources_read])
     widths = [row for account in accounts for row in account.widths]
     warehouse.replace_all(
         load_report=literal_rows(spark, _REPORT_COLUMNS, [account.report for account in accounts]),
-        column_widths=literal_rows(spark, _WIDTH_COLUMNS, widths),
+        column_widths=literal_rows(spark, WIDTH_COLUMNS, widths),
     )
     return warehouse["load_report"].read()
 
 
-def _report_repeats(warehouse: Warehouse, customers: DataFrame) -> None:
+def report_repeats(warehouse: Warehouse, customers: DataFrame) -> None:
+    """List the customer numbers that occur more than once in ``repeated_ssns``, and warn."""
     repeated = warehouse["repeated_ssns"].replace(key_violations(customers, "ssn"))
     if repeats := repeated.read().count():
         log.warning("%d customer numbers occur more than once; see repeated_ssns", repeats)
@@ -132,8 +140,8 @@ def _source_counts(name: str) -> list[Column]:
     return [F.count("*").alias("rows_read"), F.count(F.when(is_dropped, 1)).alias("rows_dropped")]
 
 
-def _account(name: str, raw: DataFrame, counts: Observation, published: DataFrame) -> _Account:
-    """Counts of the source and of the stored table, taken apart so that they check each other."""
+def profile(name: str, published: DataFrame) -> Profile:
+    """Measure the curated table of that name in one pass."""
     texts = text_columns(published)
     rows, keys, null_cells, *longest = published.agg(
         F.count("*"),
@@ -141,11 +149,17 @@ def _account(name: str, raw: DataFrame, counts: Observation, published: DataFram
         sum(F.count("*") - F.count(column) for column in published.columns),
         *[F.max(F.length(column)) for column in texts],
     ).first()
+    widths = [(name, column, length, length or 1) for column, length in zip(texts, longest)]
+    return Profile((rows, keys, null_cells), widths)
+
+
+def _account(name: str, raw: DataFrame, counts: Observation, published: DataFrame) -> _Account:
+    """Counts of the source and of the stored table, taken apart so that they check each other."""
+    (rows, keys, null_cells), widths = profile(name, published)
     read, dropped = counts.get.values() if rows else (0, 0)
     # A task that was run again is observed twice, and a write of no rows may not be observed.
     if not rows or read != dropped + rows:
         read, dropped = raw.agg(*_source_counts(name)).first()
-    widths = [(name, column, length, length or 1) for column, length in zip(texts, longest)]
     return _Account((name, read, dropped, rows, keys, null_cells), widths)
 
 

@@ -1,8 +1,9 @@
 """Merging follow-up extracts into the stored customers, branches and transactions.
 
 Each merge first lists what it will insert and update, and then changes the table in one step. A
-merge that stopped can be run again, and merging the same extract twice changes no value. All
-return the whole table with a ``merge_action`` of ``inserted``, ``updated`` or ``kept``.
+merge that stopped can be run again, and merging the same extract twice changes no value. The
+``store_`` functions return only the changed rows, and the others the whole table, with a
+``merge_action`` of ``inserted``, ``updated`` or ``kept``.
 """
 
 from pyspark.sql import DataFrame
@@ -47,26 +48,44 @@ def newer_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return judged.where(F.isnotnull("merge_action")).drop("newest")
 
 
-def _upsert(table: Table, incoming: DataFrame, key: str) -> DataFrame:
+def upsert_customers(warehouse: Warehouse, lines: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """All customers after :func:`store_customers`."""
+    changes = store_customers(warehouse, lines, area_codes)
+    return _with_actions(warehouse["customers"].read(), changes, "ssn")
+
+
+def upsert_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """All branches after :func:`store_branches`."""
+    changes = store_branches(warehouse, lines)
+    return _with_actions(warehouse["branches"].read(), changes, "branch_code")
+
+
+def merge_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """All transactions after :func:`store_transactions`."""
+    changes = store_transactions(warehouse, lines)
+    return _with_actions(warehouse["transactions"].read(), changes, "transaction_id")
+
+
+def _upsert(table: Table, incoming: DataFrame, key: str) -> Measured:
     stored = table.read_with_keys()
     changes = measure(newer_rows(stored, incoming, key))
     table.rewrite(_with_changes(stored, changes, key))
-    return _with_actions(table.read(), changes, key)
+    return changes
 
 
-def upsert_customers(warehouse: Warehouse, lines: DataFrame, area_codes: DataFrame) -> DataFrame:
+def store_customers(warehouse: Warehouse, lines: DataFrame, area_codes: DataFrame) -> Measured:
     """Add the extract's new customers to the stored table and replace the outdated ones."""
     incoming = keyed_customers(read_feed(lines, CUSTOMER_FEED), area_codes, keep=["line_id"])
     return _upsert(warehouse["customers"], incoming, "ssn")
 
 
-def upsert_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def store_branches(warehouse: Warehouse, lines: DataFrame) -> Measured:
     """Add the extract's new branches to the stored table and replace the outdated ones."""
     incoming = clean_branches(read_feed(lines, BRANCH_FEED), keep=["line_id"])
     return _upsert(warehouse["branches"], incoming, "branch_code")
 
 
-def merge_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def store_transactions(warehouse: Warehouse, lines: DataFrame) -> Measured:
     """Add the extract's new transactions to the stored table and replace the corrected ones.
 
     Only months that gain or lose a row are rewritten; of the others just the ids are read.
@@ -86,4 +105,4 @@ def merge_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         lambda: months_of(replaced.select(MONTH).union(offers.frame.select(MONTH))),
     )
     table.replace_months(_with_changes(stored.where(in_months(months)), changes, key), months)
-    return _with_actions(table.read(), changes, key)
+    return changes

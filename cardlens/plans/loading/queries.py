@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.plans.dataset import Dataset
-from cardlens.plans.loading import deduplication, extracts, loads, loan_feed, merging, publishing
+from cardlens.plans.loading import (
+    deduplication,
+    extracts,
+    loads,
+    loan_feed,
+    merging,
+    publishing,
+    updating,
+)
 from cardlens.sources.database import Database
 from cardlens.sources.schemas import CUSTOMER_FEED
 from cardlens.sources.warehouse import Warehouse
@@ -71,6 +79,14 @@ def merge_transaction_extract(
     return merging.merge_transactions(warehouse, data.raw("extract_lines"))
 
 
+def update_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load three tables, merge all feeds of the extract into them, and account for every line."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.publish(*updating.FEED_OF_TABLE, target=target)
+    lines, area_codes = data.raw("extract_lines"), data.raw("phone_area_codes")
+    return updating.update_warehouse(warehouse, lines, area_codes)
+
+
 def deduplicate_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from cardlens.catalog import QUERIES
 from cardlens.cli import main
 from cardlens.sources.database import URL_SETTING, Database
+from tests import awkward
 from tests.helpers import settings
 
 
@@ -63,6 +64,23 @@ def test_typed_questions_are_checked_and_states_are_named(run, built, states_fil
     assert "Aaland" in run(f"state-totals {built} --state AA --states {states_file}")
 
 
+def test_an_update_shows_in_pages_and_in_a_session(run, built, source_files, tmp_path):
+    fee = '{"TRANSACTION_ID": 9, "CUST_SSN": 1, "BRANCH_CODE": 4711, "TRANSACTION_VALUE": 8}'
+    line = {"line_id": 1, "feed": "transaction", "file_name": "a.json", "line_text": fee}
+    now = awkward.INSTANTS[0]
+    request = {"request_id": 1, "requested_at": now, "request_kind": "account_ssn", "ssn": 1}
+    edit = {"edit_id": 1, "edited_at": now, "ssn": 1, "field_name": "last_name", "new_value": "poe"}
+    rows = {"extract_lines": line, "desk_requests": request, "customer_edits": edit}
+    for name, row in rows.items():
+        awkward.write_part(tmp_path, name, [row])
+    lines, requests, edits = (tmp_path / f"{name}.parquet" for name in rows)
+
+    assert "1249.0" in run(f"update {built} --lines {lines} --area-codes {source_files.area_codes}")
+    assert "4711" in run(f"pages {built} --requests {requests}")
+    assert "Poe" in run(f"replay {built} --requests {requests} --edits {edits}")
+    assert "4711" in run(f"account {built} --name 'mary ann' lee POE")
+
+
 def test_a_failed_fetch_leaves_the_loans_alone(run, built, warehouse, tmp_path):
     urls = tmp_path / "urls.txt"
     urls.write_text("not an address\n")
