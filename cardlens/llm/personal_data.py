@@ -7,10 +7,10 @@ probabilities are shares of the documents of the whole corpus. A term that discl
 generalised to its first characters, or removed if those still disclose too much.
 
 The entities are the identifiers in the corpus. Texts that hold one are stored once however many
-copies they have, and terms are paired only with identifiers near them, so the work is linear.
+copies they have. An entity is counted with the terms of its whole texts. The pairs stay few because
+most terms are too common to disclose enough even if they stood in all of the entity's documents.
 """
 
-import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from cardlens.llm.columns import let, matches, running, utf8
 from cardlens.llm.identifiers import IDENTIFIERS, find_identifiers, may_hold_identifier
 from cardlens.llm.spans import gaps, kind_tag, located_matches, replace_spans
 from cardlens.operators.naming import unused_name
-from cardlens.operators.sizing import Measured, measure, write_out
+from cardlens.operators.sizing import measure, write_out
 from cardlens.operators.skew import balanced_join
 
 _TERM = r"[\p{L}\p{N}]++"
@@ -31,14 +31,13 @@ _PAIR = ["entity", "form"]
 class Policy:
     """When a term gives an entity away.
 
-    A term and an entity occur together if at most ``window`` terms apart. That must be seen in
+    A term and an entity occur together if a text has both, however far apart. That must be seen in
     ``min_texts`` different texts, and disclose ``max_disclosure`` of the entity or more. A
     generalised term keeps ``kept_characters``.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 2
-    window: int = 20
     kept_characters: int = 3
 
     def generalised(self, term: Column) -> Column:
@@ -62,10 +61,10 @@ def sanitise(
     """Add the ``spans`` to hide ``(kind, start, end, replacement)``, and the sanitised ``text``.
 
     The kinds are those of the identifiers, ``generalised`` and ``removed``; spans are sorted by
-    start and then in that order. A term that gives away an identifier near it is hidden throughout
-    that text. A text without identifiers, a null or empty one too, stays as it is. Repeated rows
-    count in the probabilities, but as one text towards ``min_texts``. Other odd input is treated as
-    the package describes.
+    start and then in that order. A term that gives away an identifier is hidden throughout every
+    text that holds the identifier. A text without identifiers, a null or empty one too, stays as it
+    is. Repeated rows count in the probabilities, but as one text towards ``min_texts``. Other odd
+    input is treated as the package describes.
     """
     digest = F.unhex(F.sha2(utf8(text), 256))
     corpus = docs.select(digest.alias("digest"), F.col(text).alias("text"))
@@ -94,59 +93,69 @@ def _entity(identifier: Column) -> Column:
     return F.concat_ws(":", identifier["kind"], identifier["value"])
 
 
-def _frequent(rows: DataFrame, keys: list[str], name: str, policy: Policy) -> Measured:
-    """The keys that enough texts have, with their documents. A text has one row for each key."""
-    counted = rows.groupBy(keys).agg(F.count("*").alias("texts"), F.sum("copies").alias(name))
-    return measure(counted.where(F.col("texts") >= policy.min_texts).drop("texts"))
+def _entities(holders: DataFrame, documents: int, policy: Policy) -> DataFrame:
+    """Each text's ``digest`` with each ``entity``, which is in ``with_entity`` documents.
 
+    A form in more than ``max_with_form`` documents cannot give the entity away. Entities that stand
+    in the very same texts score alike, so one stands for all, and a directory is not squared.
+    """
+    own_entities = F.explode(F.array_distinct(F.transform("identifiers", _entity)))
+    named = holders.select("digest", "copies", own_entities.alias("entity"))
+    own_texts = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)])
+    counted = named.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), own_texts.alias("own_texts"), F.count("*").alias("n")
+    )
+    counted = counted.where(F.col("n") >= policy.min_texts)
+    chosen = counted.groupBy("own_texts", "with_entity").agg(F.min("entity").alias("entity"))
+    held = balanced_join(named.drop("copies"), measure(chosen.drop("own_texts")), ["entity"])
+    leeway = F.pow(documents / F.col("with_entity"), 1 - policy.max_disclosure)
+    return held.withColumn("max_with_form", F.ceil(F.col("with_entity") * leeway))
 
-def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
-    """Each mention of an ``entity``, with the terms ``near`` it that are part of no identifier."""
-
-    def surroundings(terms_by_gap: Column) -> Column:
-        places = running(F.transform(terms_by_gap, lambda terms: F.size(terms)), operator.add)
-
-        def around(terms: Column, place: Column) -> Column:
-            skipped = F.greatest(place - policy.window, F.lit(0))
-            return F.slice(terms, skipped + 1, place - skipped + policy.window)
-
-        return let(
-            F.flatten(terms_by_gap),
-            lambda terms: F.zip_with(
-                "identifiers",
-                F.slice(places, 1, F.size("identifiers")),
-                lambda own, place: F.struct(_entity(own), around(terms, place)),
-            ),
-        )
 
-    between = gaps(F.col("text"), F.col("identifiers"))
-    mentions = let(F.transform(between, lambda gap: matches(gap, _TERM)), surroundings)
-    return holders.select("digest", "copies", F.inline(mentions).alias("entity", "near"))
+def _rare_forms(
+    holders: DataFrame, entities: DataFrame, corpus: DataFrame, policy: Policy
+) -> DataFrame:
+    """Each holder with each ``form`` whose ``with_form`` is low enough for one of its entities."""
+    whole = policy.forms(matches("text", _TERM))
+    # An identifier may begin or end within a term. The rest is then a term of that text too.
+    outside = F.array_join(gaps(F.col("text"), F.col("identifiers")), " ")
+    rests = F.array_except(policy.forms(matches(outside, _TERM)), "whole")
+    bounds = entities.groupBy("digest").agg(F.max("max_with_form").alias("bound"))
+    texts = write_out(
+        holders.join(bounds, "digest")
+        .withColumn("whole", whole)
+        .select("digest", "copies", "bound", "whole", rests.alias("rests"))
+    )
+    own_forms = F.explode(F.concat("whole", "rests")).alias("form")
+    own = texts.select("digest", "copies", "bound", own_forms)
+    counted = (
+        corpus.select(F.explode(whole).alias("form"), F.lit(1).alias("copies"))
+        .unionByName(texts.select(F.explode("rests").alias("form"), "copies"))
+        .unionByName(own.select("form", "bound"), allowMissingColumns=True)
+        .groupBy("form")
+        .agg(F.sum("copies").alias("with_form"), F.max("bound").alias("bound"))
+    )
+    is_rare = F.col("with_form") <= F.col("bound")
+    rare = measure(counted.where(is_rare).drop("bound"), write_out)
+    return balanced_join(own, rare, ["form"]).where(is_rare).drop("bound")
 
 
 def _revealing_forms(holders: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
-    """Each text's ``digest`` with each ``form`` that gives away an entity near it."""
-    own_entities = F.explode(F.array_distinct(F.transform("identifiers", _entity)))
-    named = holders.select("copies", own_entities.alias("entity"))
-    entities = _frequent(named, ["entity"], "with_entity", policy)
-    recurring = balanced_join(
-        _mentions(holders, policy), entities.select("entity"), ["entity"], "left_semi", probe=named
-    )
-    near_forms = F.explode(policy.forms(F.col("near"))).alias("form")
-    together = measure(
-        recurring.select("digest", "copies", "entity", near_forms).distinct(), write_out
+    """Each text's ``digest`` with each ``form`` that gives away one of its entities."""
+    documents = corpus.count()
+    entities = measure(_entities(holders, documents, policy), write_out)
+    forms = measure(_rare_forms(holders, entities.frame, corpus, policy), write_out)
+    paired = balanced_join(forms, entities, ["digest"])
+    together = paired.where(F.col("with_form") <= F.col("max_with_form"))
+    counted = together.groupBy(*_PAIR, "with_entity", "with_form").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("with_both")
     )
-    pairs = _frequent(together.frame, _PAIR, "with_both", policy)
-
-    all_forms = corpus.select(F.explode(policy.forms(matches("text", _TERM))).alias("form"))
-    forms = all_forms.groupBy("form").agg(F.count("*").alias("with_form"))
-    counted = balanced_join(forms, pairs, ["form"], probe=False)
-    counted = balanced_join(counted, entities, ["entity"], probe=pairs)
+    counted = counted.where(F.col("texts") >= policy.min_texts)
     # An entity that is in every document has no information to disclose.
-    information = F.log(corpus.count() / F.col("with_entity"))
+    information = F.log(documents / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
     risky = counted.where(F.try_divide(mutual_information, information) >= policy.max_disclosure)
-    revealing = balanced_join(together, measure(risky.select(_PAIR)), _PAIR, "left_semi")
+    revealing = balanced_join(together, measure(risky.select(_PAIR), write_out), _PAIR, "left_semi")
     return write_out(revealing.select("digest", "form").distinct())
 
 

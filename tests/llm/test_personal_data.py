@@ -82,6 +82,17 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, plans):
     assert stricter[1].text == "b: the [REMOVED] [REMOVED] Qui*, [EMAIL]"
 
 
+@pytest.mark.parametrize("plans", [{}, AS_IF_LARGE])
+def test_a_telling_term_is_hidden_however_far_from_the_identifier(spark, plans):
+    # The name is close to the address in one letter only.
+    bodies = ["the quiet end " * 30 * number for number in range(10)]
+    letters = [f"Quillfeather {body}zq@host.example" for body in bodies]
+    others = ["the quiet end"] * 90
+    with settings(spark, plans):
+        found = [result.text for result in sanitised(spark, letters + others)]
+    assert found == [f"Qui* {body}[EMAIL]" for body in bodies] + others
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     texts = [*["Quillfeather zq@host.example"] * 5, *[prose(seed, 5) for seed in range(20)]]
     assert sanitised(spark, texts)[0].text == "Quillfeather [EMAIL]"
