@@ -31,9 +31,10 @@ _PAIR = ["entity", "form"]
 class Policy:
     """When a term gives an entity away.
 
-    A term and an entity occur together if a text has both, however far apart. That must be seen in
-    ``min_texts`` different texts, and disclose ``max_disclosure`` of the entity or more. A
-    generalised term keeps ``kept_characters``.
+    A term and an entity occur together if a text has both, however far apart. The term is hidden if
+    it discloses ``max_disclosure`` of the entity or more. A pair seen in fewer than ``min_texts``
+    different texts may be chance, so its score is smoothed: each missing text counts as half a
+    document with the term but without the entity. A generalised term keeps ``kept_characters``.
     """
 
     max_disclosure: float = 0.9
@@ -103,9 +104,8 @@ def _entities(holders: DataFrame, documents: int, policy: Policy) -> DataFrame:
     named = holders.select("digest", "copies", own_entities.alias("entity"))
     own_texts = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)])
     counted = named.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), own_texts.alias("own_texts"), F.count("*").alias("n")
+        F.sum("copies").alias("with_entity"), own_texts.alias("own_texts")
     )
-    counted = counted.where(F.col("n") >= policy.min_texts)
     chosen = counted.groupBy("own_texts", "with_entity").agg(F.min("entity").alias("entity"))
     held = balanced_join(named.drop("copies"), measure(chosen.drop("own_texts")), ["entity"])
     leeway = F.pow(documents / F.col("with_entity"), 1 - policy.max_disclosure)
@@ -150,10 +150,11 @@ def _revealing_forms(holders: DataFrame, corpus: DataFrame, policy: Policy) -> D
     counted = together.groupBy(*_PAIR, "with_entity", "with_form").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("with_both")
     )
-    counted = counted.where(F.col("texts") >= policy.min_texts)
+    missing_texts = F.greatest(policy.min_texts - F.col("texts"), F.lit(0))
+    entity_given_form = F.col("with_both") / (F.col("with_form") + missing_texts / 2)
     # An entity that is in every document has no information to disclose.
     information = F.log(documents / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
+    mutual_information = information + F.log(entity_given_form)
     risky = counted.where(F.try_divide(mutual_information, information) >= policy.max_disclosure)
     revealing = balanced_join(together, measure(risky.select(_PAIR), write_out), _PAIR, "left_semi")
     return write_out(revealing.select("digest", "form").distinct())

@@ -1,6 +1,7 @@
 """Identifiers and the terms that give them away. All people and numbers here are made up."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -69,7 +70,7 @@ def test_very_long_runs_and_very_many_identifiers_are_handled_whole(spark):
 @pytest.mark.parametrize("plans", [{}, AS_IF_LARGE])
 def test_terms_are_hidden_by_how_much_they_disclose(spark, plans):
     # The address is in 4 of 64 texts, so it has 4 bits. "Quillfeather" and "Zyx" disclose all 4,
-    # "bakery" (8 texts) 3, "qui*" (32 texts) 1, and "the" none.
+    # "bakery" (8 texts) 3, "qui*" (32 texts) 1, and "the" none. "b" (1 text) 3.4 after smoothing.
     about = [f"{n}: the bakery Zyx Quillfeather, ZQ@host.example" for n in "abcd"]
     about[0] += f" {'far ' * 30}QUILLFEATHER"
     others = [*["the bakery"] * 4, *["the quiet"] * 28, *["the end"] * 28]
@@ -79,7 +80,7 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, plans):
     assert found[1] == "b: the bakery [REMOVED] Qui*, [EMAIL]"
     assert found[0].endswith("far far QUI*")
     assert found[4:] == others
-    assert stricter[1].text == "b: the [REMOVED] [REMOVED] Qui*, [EMAIL]"
+    assert stricter[1].text == "[REMOVED]: the [REMOVED] [REMOVED] Qui*, [EMAIL]"
 
 
 @pytest.mark.parametrize("plans", [{}, AS_IF_LARGE])
@@ -93,9 +94,40 @@ def test_a_telling_term_is_hidden_however_far_from_the_identifier(spark, plans):
     assert found == [f"Qui* {body}[EMAIL]" for body in bodies] + others
 
 
-def test_copies_of_one_text_are_no_evidence(spark):
-    texts = [*["Quillfeather zq@host.example"] * 5, *[prose(seed, 5) for seed in range(20)]]
-    assert sanitised(spark, texts)[0].text == "Quillfeather [EMAIL]"
+@pytest.mark.parametrize(
+    ("copies", "others", "name"),
+    [(5, 20, "[REMOVED]"), (1, 99, "[REMOVED]"), (1, 20, "Quillfeather")],
+)
+def test_an_identifier_of_one_text_is_scored_by_its_evidence(spark, copies, others, name):
+    # After smoothing, the name discloses 0.94, 0.91 and 0.87 of the address.
+    texts = ["Quillfeather zq@host.example"] * copies + [prose(seed, 5) for seed in range(others)]
+    assert sanitised(spark, texts)[0].text == f"{name} [EMAIL]"
+
+
+@pytest.mark.parametrize("plans", [{}, AS_IF_LARGE])
+def test_hidden_terms_equal_those_of_scoring_every_pair(spark, plans):
+    rng, rows = random.Random(3), []
+    for _ in range(200):
+        people = rng.sample(range(60), rng.choice([0, 0, 1, 3]))
+        terms = [f"w{int(100 * rng.random() ** 3)}" for _ in range(3)]
+        terms += [f"n{person}" for person in people if rng.random() < 0.8]
+        rows += [(*terms, *[f"user{n}@host.example" for n in people])] * rng.choice([1, 1, 3])
+
+    def discloses(term, address):
+        with_term, with_address = ([row for row in rows if own in row] for own in (term, address))
+        both = [row for row in with_term if address in row]
+        chance = len(both) / (len(with_term) + (len({*both}) == 1) / 2)
+        return 1 + math.log(chance) / math.log(len(rows) / len(with_address)) >= 0.9
+
+    def shown(word, row):
+        if "@" in word:
+            return "[EMAIL]"
+        return "[REMOVED]" if any(discloses(word, own) for own in row if "@" in own) else word
+
+    expected = [" ".join(shown(word, row) for word in row) for row in rows]
+    assert sum("[REMOVED]" in text for text in expected) > 50
+    with settings(spark, plans):
+        assert [found.text for found in sanitised(spark, map(" ".join, rows))] == expected
 
 
 def test_the_query_digests_the_spans_of_identifiers(spark, medium_data):
