@@ -18,18 +18,31 @@ from pyspark.sql import functions as F
 from cardlens.llm.columns import text_or_empty, utf8
 from cardlens.llm.context_tree import MAX_ORDER, ContextTree, grams_of
 from cardlens.llm.tasks import map_slices, small_slices
-from cardlens.operators.ordered import ordered_groups, row_number
-from cardlens.operators.sizing import Measured, measure
+from cardlens.operators.sizing import checkpoint, write_out
 
 UNDETERMINED = "und"
+_RESULT = "struct<name: string, score: double, bits: double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, with contexts of up to ``order`` bytes."""
+    """A context tree for each language, with contexts of up to ``order`` bytes.
+
+    The counts stay in the table ``nodes``. The sorted names are cut into ``groups``, whose trees
+    are loaded together.
+    """
 
     order: int
-    trees: dict[str, ContextTree]
+    nodes: DataFrame
+    groups: list[list[str]]
+
+    def trees(self, names: list[str]) -> dict[str, ContextTree]:
+        """The whole trees of these languages."""
+        counts = self.nodes.where(F.col("language").isin(names)).toArrow().to_pandas()
+        return {
+            name: ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
+            for name, own in counts.sort_values("gram").groupby("language")
+        }
 
 
 def fit_languages(
@@ -41,9 +54,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Count the contexts of all texts whose language is not null. Repeated rows count each time.
 
-    ``max_nodes`` bounds the model, which is broadcast, at some 32 bytes a node. The languages share
-    the nodes equally. A tree that outgrows its share sheds its rarest grams, whose bytes are then
-    coded by escaping to shorter contexts.
+    ``max_nodes`` bounds what is broadcast at once, at some 32 bytes a node. Beyond it, the trees
+    are dealt to several groups and a corpus is read once for each, with the same result. A tree
+    that is larger by itself stays whole, as a group of its own.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -56,13 +69,8 @@ def fit_languages(
         )
     )
     forms = F.array(*[_last_bytes(F.col("gram"), length) for length in range(1, order + 2)])
-    nodes = measure(_summed(longest.withColumn("gram", F.explode(forms))))
-    kept = _pruned(nodes, max_nodes).toArrow().to_pandas()
-    trees = {
-        name: ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
-        for name, own in kept.sort_values("gram").groupby("language")
-    }
-    return LanguageModel(order, trees)
+    nodes = checkpoint(_summed(longest.withColumn("gram", F.explode(forms))))
+    return LanguageModel(order, nodes, _groups(nodes, max_nodes))
 
 
 def identify_language(
@@ -74,12 +82,22 @@ def identify_language(
     with score 0 and null bits, and so is every text if the model knows no language. Other odd input
     is treated as the package describes.
     """
-    result_type = "struct<name: string, score: double, bits: double>"
-    undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(result_type)
-    if not model.trees:
-        return docs.withColumn(output, undetermined)
-    names, order = sorted(model.trees), model.order
-    arrays = docs.sparkSession.sparkContext.broadcast([tuple(model.trees[name]) for name in names])
+    undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(_RESULT)
+    has_letter = text_or_empty(text).rlike(r"\p{L}")
+    scored = docs.withColumn(output, undetermined)
+    for pass_no, names in enumerate(model.groups):
+        best = _best_of(model, names, utf8(text))
+        if pass_no:
+            # Storing the earlier results keeps a task from loading two groups of trees.
+            scored, best = write_out(scored), _better(F.col(output), best)
+        scored = scored.withColumn(output, F.when(has_letter, best).otherwise(undetermined))
+    return scored
+
+
+def _best_of(model: LanguageModel, names: list[str], data: Column) -> Column:
+    """The best of these languages, with its probability among them."""
+    trees, order = model.trees(names), model.order
+    arrays = model.nodes.sparkSession.sparkContext.broadcast([tuple(trees[name]) for name in names])
 
     def best_languages(texts: list[bytes]) -> Iterator[tuple]:
         bits = _code_lengths(texts, [ContextTree(*tree) for tree in arrays.value], order)
@@ -87,23 +105,29 @@ def identify_language(
         scores = 1 / np.exp2(fewest - bits).sum(axis=0)
         return zip([names[best] for best in bits.argmin(axis=0)], scores, fewest)
 
-    has_letter = text_or_empty(text).rlike(r"\p{L}")
-    best = map_slices(utf8(text), best_languages, result_type)
-    return docs.withColumn(output, F.when(has_letter, best).otherwise(undetermined))
+    return map_slices(data, best_languages, _RESULT)
+
+
+def _better(earlier: Column, later: Column) -> Column:
+    """The better of two groups' results, with its probability among the languages of both."""
+    best = F.when(later["bits"] < earlier["bits"], later).otherwise(earlier)
+    odds = [F.pow(F.lit(2), best["bits"] - own["bits"]) / own["score"] for own in (earlier, later)]
+    return best.withField("score", 1 / (odds[0] + odds[1]))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
 
 
-def _pruned(nodes: Measured, max_nodes: int) -> DataFrame:
-    sizes = nodes.frame.groupBy("language").count()
-    languages, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
-    if languages * largest <= max_nodes:
-        return nodes.frame
-    # A gram is no more frequent than its shorter forms and sorts after them, so they stay with it.
-    ranked = ordered_groups(nodes, ["language"], [F.desc("n"), "gram"]).add(rank=row_number())
-    return ranked.rows().where(F.col("rank") <= max_nodes // languages).drop("rank")
+def _groups(nodes: DataFrame, max_nodes: int) -> list[list[str]]:
+    groups, room = [], 0
+    for name, size in sorted(nodes.groupBy("language").count().collect()):
+        if size > room:
+            groups.append([])
+            room = max_nodes
+        groups[-1].append(name)
+        room -= size
+    return groups
 
 
 def _last_bytes(gram: Column, length: int) -> Column:

@@ -60,9 +60,29 @@ def test_code_lengths_are_exact(spark, order):
         assert result.score == pytest.approx(1 / (1 + 2 ** -abs(bits["de"] - bits["en"])))
 
 
-def test_a_pruned_tree_is_still_a_complete_code(spark):
-    tree = fitted(spark, max_nodes=80).trees["en"]
-    assert len(tree.grams) == 40
+def test_trees_beyond_the_bound_are_scored_whole_in_passes(spark):
+    texts, model = ["the other thing", "schöne Straßen", "e", "n"], fitted(spark, max_nodes=80)
+    scored = language.identify_language(documents(spark, [*texts, None]), model)
+    *found, without_text = by_id(scored, "language")
+    for text, result in zip(texts, found, strict=True):
+        bits = {name: plain_code_length(name, text, 3) for name in ("de", "en")}
+        assert result.name == min(bits, key=bits.get)
+        assert result.bits == pytest.approx(bits[result.name])
+        assert result.score == pytest.approx(1 / (1 + 2 ** -abs(bits["de"] - bits["en"])))
+    assert without_text == ("und", 0.0, None) and model.groups == [["de"], ["en"]]
+
+
+def test_a_tie_across_passes_goes_to_the_first_name(spark):
+    triplets = frame(spark, "lang string, text string", [(name, "same") for name in "cba"])
+    model = language.fit_languages(triplets, max_nodes=40)
+    for row in language.identify_language(triplets, model).collect():
+        assert row.language[:2] == ("a", pytest.approx(1 / 3))
+    assert model.groups == [["a", "b"], ["c"]]
+
+
+def test_a_tree_beyond_the_bound_is_whole_and_a_complete_code(spark):
+    tree = fitted(spark, max_nodes=80).trees(["en"])["en"]
+    assert len(tree.grams) == len(fitted(spark).trees(["en"])["en"].grams) > 80
     for context in (b" th", b"xhe", b"xyz"):
         grams = int.from_bytes(b"\x01" + context) << 8 | np.arange(256)
         assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
