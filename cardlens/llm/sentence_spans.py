@@ -17,7 +17,18 @@ _SENTENCE = re.compile(
     r"""(?=\S)(?:[^.!?。！？\n]++|[.!?]++["'”’»)\]]*+(?=\S))*+"""
     r"""[.!?。！？]*+["'”’»)\]]*+\s*+"""
 )
-_SPACED_WORD = re.compile(r"\S++\s*+")
+# The scripts that put no spaces between words.
+_UNSPACED = (
+    r"\u0E00-\u109F\u1780-\u17FF"  # Thai, Lao, Tibetan, Myanmar, Khmer
+    r"\u1950-\u19DF\u1A00-\u1AAF\u1B00-\u1B7F"  # Tai scripts, Buginese, Balinese
+    r"\uA000-\uA4CF\uA980-\uA9FF\uAA60-\uAADF"  # Yi, Javanese, more Myanmar, Tai Viet
+    r"\u3040-\u312F\u31A0-\u31FF\uFF66-\uFF9F\U0001AFF0-\U0001B16F"  # Kana, Bopomofo
+    r"\u2E80-\u2FDF\u3005-\u3007\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"  # Han
+)
+_UNSPACED_CHARACTER = re.compile(f"[{_UNSPACED}]")
+# A character of such a script takes the marks and the punctuation behind it along.
+_WORD = re.compile(rf"[^\s{_UNSPACED}]++|[{_UNSPACED}][^\w\s]*+")
+_SPACED_WORD = re.compile(rf"(?:{_WORD.pattern})\s*+")
 
 SPANS_TYPE = """array<struct<
     hash: bigint, check: int, start: int, end: int, repeats_own_text: boolean>>"""
@@ -34,6 +45,8 @@ class SpanRule:
     Text that runs on for over ``run_on_words`` words without ending a sentence, as transcripts do,
     is cut into clauses of up to ``clause_words`` words, and these count as sentences. A passage
     within such text is always found from ``long_words + 2 * clause_words - 1`` words on.
+
+    In a script without spaces, such as Chinese, Japanese or Thai, each character counts as a word.
     """
 
     sentences: int = 3
@@ -81,8 +94,9 @@ class SpanRule:
 
     def _sentences(self, text: str) -> Iterator[tuple[int, list[str]]]:
         """The length and the words of each sentence, or of each clause of one that runs on."""
+        words_of = _WORD.findall if _UNSPACED_CHARACTER.search(text) else str.split
         for sentence in _SENTENCE.findall(text):
-            words = sentence.split()
+            words = words_of(sentence)
             if len(words) <= self.run_on_words:
                 yield len(sentence), words
             else:

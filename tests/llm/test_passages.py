@@ -63,6 +63,25 @@ def test_a_passage_within_unpunctuated_text_goes_and_its_surroundings_stay(spark
         assert len(text.split()) - len(rest.split()) >= 25
 
 
+def test_passages_in_scripts_without_spaces_go_and_stock_phrases_stay(spark):
+    # The sentences are made up for the test.
+    chinese = "今天早上下了大雨。我们留在家里看书。下午太阳又出来了。"
+    japanese = "きのうは雨でした。ねこはソファでねた。きょうは晴れです。"
+    stock = "谢谢。你好。再见。"
+    first = [chinese, japanese, stock]
+    later = [f"开头不同。{chinese}结尾也不同。", japanese, stock]
+    assert left_of(spark, first + later) == [*first, "开头不同。结尾也不同。", "", stock]
+
+
+def test_a_passage_within_text_without_spaces_or_punctuation_goes(spark):
+    ideographs = "".join(map(chr, range(0x5000, 0x5000 + 180)))
+    start, passage, end = ideographs[:60], ideographs[60:120], ideographs[120:]
+    texts = [passage, f"{start}ab 12{passage}{end}"]
+    first, rest = left_of(spark, texts)
+    assert first == passage and rest.startswith(f"{start}ab 12") and rest.endswith(end)
+    assert len(texts[1]) - len(rest) >= 25
+
+
 def test_the_query_empties_later_copies(spark, medium_data):
     texts = by_id(queries.read_table(spark, medium_data, "documents"), "text")
     rows = sorted(queries.remove_repeated_passages(spark, medium_data).collect())
