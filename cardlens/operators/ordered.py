@@ -11,7 +11,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardlens.operators.sizing import Measured, checkpoint, frame_of, hot_key_rows, measure
+from cardlens.operators.sizing import (
+    Measured,
+    checkpoint,
+    frame_of,
+    hot_key_rows,
+    measure,
+    spread,
+    tasks_for,
+)
 from cardlens.operators.skew import hot_keys
 
 _SLICE = "_slice"
@@ -102,12 +110,16 @@ def following(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in ordered groups: ``whole`` holds the ordinary groups and ``sliced`` the hot ones."""
+    """Rows in ordered groups: ``whole`` holds the ordinary groups and ``sliced`` the hot ones.
+
+    If the number of ``tasks`` is given, each slice is windowed by a task of its own.
+    """
 
     whole: DataFrame
     sliced: DataFrame | None
     keys: Sequence[str]
     order: Sequence[Column | str]
+    tasks: int | None = None
 
     def add(self, **columns: Running) -> "OrderedGroups":
         """Add one column per running value."""
@@ -145,7 +157,10 @@ class OrderedGroups:
             name: c.combined(c.within(window), F.col("_carried")[name])
             for name, c in columns.items()
         }
-        joined = self.sliced.select("*", part).join(F.broadcast(carries), "_part", "left")
+        sliced = self.sliced
+        if self.tasks is not None:
+            sliced = sliced.repartitionById(self.tasks, _SLICE)
+        joined = sliced.select("*", part).join(F.broadcast(carries), "_part", "left")
         return joined.withColumns(values).drop("_part", "_carried")
 
 
@@ -156,12 +171,12 @@ def ordered_groups(
 
     The source is read more than once, so :func:`measure` it first unless it is a plain scan.
     """
-    frame = frame_of(source)
+    frame, tasks = frame_of(source), tasks_for(source)
     hot = hot_keys(source, keys)
     if hot is None:
-        return OrderedGroups(frame, None, keys, order)
-    sliced = _cut_into_slices(hot.hot_rows(frame), [*keys, *order])
-    return OrderedGroups(hot.other_rows(frame), sliced, keys, order)
+        return OrderedGroups(spread(frame, keys, tasks), None, keys, order)
+    sliced = _cut_into_slices(hot.hot_rows(frame), [*keys, *order], tasks)
+    return OrderedGroups(spread(hot.other_rows(frame), keys, tasks), sliced, keys, order, tasks)
 
 
 def ordered_table(source: DataFrame | Measured, order: Sequence[Column | str]) -> OrderedGroups:
@@ -170,7 +185,9 @@ def ordered_table(source: DataFrame | Measured, order: Sequence[Column | str]) -
     one_slice = table.frame.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
     if table.rows <= hot_key_rows(table.frame.sparkSession):
         return OrderedGroups(one_slice, None, [], order)
-    return OrderedGroups(one_slice.limit(0), _cut_into_slices(table.frame, order), [], order)
+    tasks = tasks_for(table)
+    sliced = _cut_into_slices(table.frame, order, tasks)
+    return OrderedGroups(one_slice.limit(0), sliced, [], order, tasks)
 
 
 def with_place(source: DataFrame | Measured, order: Sequence[Column | str]) -> DataFrame:
@@ -179,12 +196,15 @@ def with_place(source: DataFrame | Measured, order: Sequence[Column | str]) -> D
     return numbered.withColumn("place", F.col("place").cast("int"))
 
 
-def _cut_into_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _cut_into_slices(
+    frame: DataFrame, order: Sequence[Column | str], slices: int | None
+) -> DataFrame:
+    ranges = order if slices is None else [slices, *order]
     # The input partition breaks ties, so that a long run of equal rows is cut too. Range bounds
     # come from a sample; the checkpoint makes every later read see the same slices.
     return checkpoint(
         frame.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*order, _SLICE)
+        .repartitionByRange(*ranges, _SLICE)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )

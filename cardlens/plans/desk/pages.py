@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.ordered import ordered_groups, row_number
-from cardlens.operators.sizing import Measured, checkpoint, measure
+from cardlens.operators.sizing import Measured, checkpoint, measure, tasks_for
 from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.operators.top import top_per_group
 from cardlens.plans.desk import subjects
@@ -124,7 +124,8 @@ def _rows_of_subjects(
     )
     named = customers.select(F.col("ssn").alias("cust_ssn"), *PERSON, subjects.each_subject())
     people = balanced_join(named, spans, ["subject"])
-    owned = balanced_join(transactions.select(*TRANSACTION_COLUMNS), people, ["cust_ssn"])
+    purchases = transactions.select(*TRANSACTION_COLUMNS)
+    owned = balanced_join(purchases, people, ["cust_ssn"], tasks=tasks_for(purchases))
     return owned.where(subjects.in_period(subjects.day())).drop(*PERIOD)
 
 
@@ -158,7 +159,7 @@ def _lines(
     in_blocks = numbered.withColumn("block", block_of(F.col("number")))
     askers = runs.withColumn("block", F.explode(blocks))
     return (
-        fan_out(in_blocks, askers, [*keys, "block"], probe=False)
+        fan_out(in_blocks, askers, [*keys, "block"], probe=False, tasks=tasks_for(rows))
         .withColumn("line_no", F.col("number") - skipped)
         .where(F.col("line_no").between(1, found_rows))
     )

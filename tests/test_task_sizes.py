@@ -1,10 +1,30 @@
 """What one task or one broadcast has to hold does not grow with the tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from cardlens import sqlspec
+from cardlens.catalog import QUERIES
+from cardlens.operators.ordered import ordered_groups, row_number
+from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.plans.edits.history import audit_trail
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
-from tests.helpers import in_order, plan_of, settings
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_same,
+    in_order,
+    largest_share,
+    plan_of,
+    run_sql,
+    settings,
+)
+
+TASK_ROWS = "spark.cardlens.taskRows"
+SMALL_TASKS = {
+    TASK_ROWS: "1000",
+    "spark.cardlens.hotKeyRows": "400",
+    "spark.sql.shuffle.partitions": "2",
+}
 
 
 def test_the_audit_trail_does_not_broadcast_customers_that_only_seem_small(spark, tmp_path):
@@ -22,3 +42,29 @@ def test_the_audit_trail_does_not_broadcast_customers_that_only_seem_small(spark
         trail = audit_trail(spark.read.parquet(path), edits)
         assert "BroadcastExchange" not in plan_of(trail)
         assert in_order(trail.select("old_value")) == [("x" * 100,)] * 2000
+
+
+@pytest.mark.parametrize("groups", [1, 2000])
+def test_rows_that_look_alike_are_numbered_by_as_many_tasks_as_they_need(spark, groups):
+    rows = spark.range(20_000).selectExpr(f"id % {groups} AS key", "id % 101 AS at")
+    with settings(spark, SMALL_TASKS):
+        numbered = ordered_groups(rows, ["key"], ["at"]).add(n=row_number()).rows()
+        assert largest_share(numbered.where("n > 0")) < 0.1
+        expected = [(key, n + 1) for key in range(groups) for n in range(20_000 // groups)]
+        assert sorted(in_order(numbered.select("key", "n"))) == expected
+
+
+@pytest.mark.parametrize("join", [balanced_join, fan_out])
+def test_a_large_join_uses_the_tasks_that_it_is_given(spark, join):
+    keys = spark.range(2000).toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join(keys, keys, ["key"], probe=False, tasks=20)
+        assert largest_share(joined) < 0.1
+        assert_same(joined, keys)
+
+
+@pytest.mark.parametrize("name", ["request_answer_pages"])
+def test_small_tasks_change_no_result(spark, awkward_data, name):
+    expected = run_sql(sqlspec.statement(name), awkward_data)
+    with settings(spark, AS_IF_LARGE | {TASK_ROWS: "100"}):
+        assert_same(QUERIES[name](spark, awkward_data), expected)
