@@ -7,6 +7,7 @@ from cardlens.functions.dates import parse_day_key
 from cardlens.functions.money import sum_cents, to_cents, to_dollars
 from cardlens.operators.ordered import ordered_table, row_number
 from cardlens.operators.sizing import measure
+from cardlens.operators.skew import summarized
 from cardlens.operators.top import top_per_group
 from cardlens.plans.measures import (
     cents,
@@ -18,6 +19,8 @@ from cardlens.plans.measures import (
     with_state_name,
 )
 
+_FACETS = ("month_key", "branch_code", "cust_cc_no", "transaction_type")
+
 
 def profiles(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per customer on how much, when, where and on what the card is used.
@@ -25,20 +28,35 @@ def profiles(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     One pass counts each customer's transactions by month, by branch, by card and by type. The
     different values are then rows to count, so no customer's values are gathered in memory.
     """
-    facets = ["month_key", "branch_code", "cust_cc_no", "transaction_type"]
-    day = F.col("timed").cast("int")
-    per_value = transactions.groupingSets(
-        [["cust_ssn", facet] for facet in facets], "cust_ssn", *facets
-    ).agg(
-        (F.grouping("transaction_type") == 0).alias("is_type"),
-        F.count("*").alias("rows"),
-        sum_cents(cents()).alias("cents"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+    purchases = transactions.where(F.isnotnull("cust_ssn")).select(
+        F.col("cust_ssn").alias("ssn"),
+        F.col("timed").cast("int").alias("day"),
+        "transaction_value",
+        *_FACETS,
+    )
+    per_customer = summarized(purchases, ["ssn"], _card_use)
+    everyone = customers.select("ssn").distinct().join(per_customer, "ssn", "left")
+    return everyone.fillna(0, ["txn_count", "active_months", "branch_count", "card_count"])
+
+
+def _card_use(purchases: DataFrame) -> DataFrame:
+    """The profile of every ``ssn`` that has purchases."""
+    facet = F.col("facet")
+    values = [F.when(facet == n, F.col(name)).alias(name) for n, name in enumerate(_FACETS)]
+    per_value = (
+        purchases.withColumn("cents", cents())
+        .withColumn("facet", F.explode(F.lit(list(range(len(_FACETS))))))
+        .groupBy("ssn", facet, *values)
+        .agg(
+            F.count("*").alias("rows"),
+            sum_cents("cents").alias("cents"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
     )
-    is_type = F.col("is_type")
+    is_type = facet == _FACETS.index("transaction_type")
     popularity = F.struct(-F.col("rows"), "transaction_type")
-    per_customer = per_value.groupBy(F.col("cust_ssn").alias("ssn")).agg(
+    return per_value.groupBy("ssn").agg(
         F.sum(F.when(is_type, F.col("rows"))).alias("txn_count"),
         to_dollars(sum_cents(F.when(is_type, F.col("cents")))).alias("total_value"),
         parse_day_key(F.min("first_day").cast("string")).alias("first_date"),
@@ -50,8 +68,6 @@ def profiles(customers: DataFrame, transactions: DataFrame) -> DataFrame:
             "top_type"
         ),
     )
-    everyone = customers.select("ssn").distinct().join(per_customer, "ssn", "left")
-    return everyone.fillna(0, ["txn_count", "active_months", "branch_count", "card_count"])
 
 
 def ranking(customers: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from cardlens.operators.ordered import ordered_groups, row_number
 from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.plans.edits.history import audit_trail
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
+from cardlens.plans.spending.customers import profiles
 from tests.helpers import (
     AS_IF_LARGE,
     assert_same,
@@ -63,8 +64,45 @@ def test_a_large_join_uses_the_tasks_that_it_is_given(spark, join):
         assert_same(joined, keys)
 
 
-@pytest.mark.parametrize("name", ["request_answer_pages"])
+@pytest.mark.parametrize("name", ["request_answer_pages", "customer_spend_profile"])
 def test_small_tasks_change_no_result(spark, awkward_data, name):
     expected = run_sql(sqlspec.statement(name), awkward_data)
     with settings(spark, AS_IF_LARGE | {TASK_ROWS: "100"}):
         assert_same(QUERIES[name](spark, awkward_data), expected)
+
+
+def purchases(spark, count):
+    """Four purchases of each customer, all in one partition."""
+    return spark.range(count, numPartitions=1).selectExpr(
+        "id DIV 4 AS cust_ssn",
+        "string(id) AS cust_cc_no",
+        "string(20240101 + id % 12 * 100) AS timed",
+        "string(202401 + id % 12) AS month_key",
+        "id % 7 AS branch_code",
+        "string(id % 5) AS transaction_type",
+        "1.5D AS transaction_value",
+    )
+
+
+def most_groups_in_a_task(result):
+    """Run the frame, and give the rows per task of the aggregate that makes the most."""
+
+    def groups(node):
+        name = node.nodeName()
+        if name.endswith("QueryStage"):
+            return groups(node.plan())
+        children = node.children()
+        most = max((groups(children.apply(n)) for n in range(children.size())), default=0)
+        if not name.endswith("Aggregate"):
+            return most
+        tasks = max(node.outputPartitioning().numPartitions(), 1)
+        return max(most, node.metrics().apply("numOutputRows").value() / tasks)
+
+    result.collect()
+    return groups(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_no_task_holds_the_profiles_of_a_whole_input_partition(spark):
+    with settings(spark, SMALL_TASKS):
+        result = profiles(spark.range(100).toDF("ssn"), purchases(spark, 20_000))
+        assert 0 < most_groups_in_a_task(result) <= 4 * 1000
