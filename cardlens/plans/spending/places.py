@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions import dates
 from cardlens.functions.money import percent, sum_cents, to_dollars
-from cardlens.operators.skew import balanced_join
+from cardlens.operators.skew import balanced_join, summarized
 from cardlens.operators.top import top_per_group
 from cardlens.plans.measures import (
     cents,
@@ -53,13 +53,27 @@ def subtotals(transactions: DataFrame, branches: DataFrame) -> DataFrame:
     group whose value is null.
     """
     levels = ["branch_state", "transaction_type", "month_key"]
-    detail_level = (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level")
-    customer_count = F.count_distinct("cust_ssn").alias("customer_count")
+    level = F.col("detail_level")
+    used = [F.when(level > n, F.col(name)).alias(name) for n, name in enumerate(levels)]
+
+    def per_customer(purchases: DataFrame) -> DataFrame:
+        return (
+            purchases.withColumn("cents", cents())
+            .withColumn("detail_level", F.explode(F.lit(list(range(len(levels) + 1)))))
+            .groupBy("cust_ssn", level, *used)
+            .agg(txn_count(), sum_cents("cents").alias("cents"))
+        )
+
+    located = with_branch_value(transactions, branches, "branch_state")
+    purchases = located.select("cust_ssn", *levels, "transaction_value")
     return (
-        with_branch_value(transactions, branches, "branch_state")
-        .rollup(*levels)
-        .agg(detail_level, txn_count(), customer_count, total_value())
-        .select("detail_level", *levels, "txn_count", "customer_count", "total_value")
+        summarized(purchases, ["cust_ssn"], per_customer)
+        .groupBy(level, *levels)
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
+            F.count("cust_ssn").alias("customer_count"),
+            to_dollars(sum_cents("cents")).alias("total_value"),
+        )
     )
 
 

@@ -10,6 +10,7 @@ from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.plans.edits.history import audit_trail
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
 from cardlens.plans.spending.customers import profiles
+from cardlens.plans.spending.places import subtotals
 from tests.helpers import (
     AS_IF_LARGE,
     assert_same,
@@ -64,7 +65,9 @@ def test_a_large_join_uses_the_tasks_that_it_is_given(spark, join):
         assert_same(joined, keys)
 
 
-@pytest.mark.parametrize("name", ["request_answer_pages", "customer_spend_profile"])
+@pytest.mark.parametrize(
+    "name", ["request_answer_pages", "customer_spend_profile", "state_type_month_subtotals"]
+)
 def test_small_tasks_change_no_result(spark, awkward_data, name):
     expected = run_sql(sqlspec.statement(name), awkward_data)
     with settings(spark, AS_IF_LARGE | {TASK_ROWS: "100"}):
@@ -106,3 +109,9 @@ def test_no_task_holds_the_profiles_of_a_whole_input_partition(spark):
     with settings(spark, SMALL_TASKS):
         result = profiles(spark.range(100).toDF("ssn"), purchases(spark, 20_000))
         assert 0 < most_groups_in_a_task(result) <= 4 * 1000
+
+
+def test_no_task_holds_the_subtotals_of_all_customers_of_an_input_partition(spark):
+    branches = spark.range(7).selectExpr("id AS branch_code", "string(id) AS branch_state")
+    with settings(spark, SMALL_TASKS):
+        assert 0 < most_groups_in_a_task(subtotals(purchases(spark, 20_000), branches)) <= 4 * 1000
