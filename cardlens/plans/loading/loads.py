@@ -141,14 +141,18 @@ def _source_counts(name: str) -> list[Column]:
 
 
 def profile(name: str, published: DataFrame) -> Profile:
-    """Measure the curated table of that name in one pass."""
+    """Measure the curated table of that name."""
     texts = text_columns(published)
-    rows, keys, null_cells, *longest = published.agg(
+    cells = published.agg(
         F.count("*"),
-        F.count_distinct(cleaning.TABLE_KEYS[name]),
         sum(F.count("*") - F.count(column) for column in published.columns),
         *[F.max(F.length(column)) for column in texts],
-    ).first()
+    )
+    # In one aggregate with the others, every key would carry all their counters through a shuffle.
+    distinct = published.agg(F.count_distinct(cleaning.TABLE_KEYS[name]))
+    (rows, null_cells, *longest), (keys,) = run_together(
+        published.sparkSession, cells.first, distinct.first
+    )
     widths = [(name, column, length, length or 1) for column, length in zip(texts, longest)]
     return Profile((rows, keys, null_cells), widths)
 

@@ -1,5 +1,8 @@
 """What one task or one broadcast has to hold does not grow with the tables."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from cardlens.operators.ordered import ordered_groups, row_number
 from cardlens.operators.skew import balanced_join, fan_out
 from cardlens.plans.edits.history import audit_trail
 from cardlens.plans.edits.rules import EDITABLE_FIELDS
+from cardlens.plans.loading.loads import profile
 from cardlens.plans.spending.customers import profiles
 from cardlens.plans.spending.places import subtotals
 from tests.helpers import (
@@ -115,3 +119,12 @@ def test_no_task_holds_the_subtotals_of_all_customers_of_an_input_partition(spar
     branches = spark.range(7).selectExpr("id AS branch_code", "string(id) AS branch_state")
     with settings(spark, SMALL_TASKS):
         assert 0 < most_groups_in_a_task(subtotals(purchases(spark, 20_000), branches)) <= 4 * 1000
+
+
+def test_profiling_a_table_shuffles_only_its_keys(spark):
+    table = purchases(spark, 100).withColumn("transaction_id", F.col("cust_ssn")).repartition(2)
+    with patch.object(type(table), "first", autospec=True, side_effect=type(table).first) as first:
+        assert profile("transactions", table).counts == (100, 25, 0)
+    plans = "".join(plan_of(call.args[0]) for call in first.call_args_list)
+    shuffled = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", plans)
+    assert set(shuffled) == {"transaction_id"}
